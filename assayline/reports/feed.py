@@ -1,0 +1,189 @@
+"""The health of the feed: what senders send, what the topic lost, and how late rows arrive."""
+
+from collections.abc import Sequence
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from assayline.functions.columns import ceil_div, floor_div, sum_or_zero
+from assayline.functions.json_text import json_type, parse_value, utf8_text
+from assayline.functions.times import micros, micros_between, seconds_between, time_slot
+from assayline.operators.lateness import high_water_marks
+from assayline.operators.messages import saved_positions
+from assayline.operators.ordering import values_at
+from assayline.operators.skew import join_computed, join_lookup
+from assayline.operators.validation import valid_rows
+from assayline.schemas import TRANSACTION
+from assayline.session import materialize
+from assayline.settings import DEFAULT_LATENESS, Rules
+
+CANDIDATE_DELAY_MINUTES = (10, 30, 60, 120, 360, 1440)
+LAG_PERCENTILES = (50, 95, 99)
+MAX_SILENCE = timedelta(minutes=30)
+
+_OFFSETS_PER_BLOCK = 100_000
+
+
+def field_usage(messages: DataFrame) -> DataFrame:
+    """Which top-level fields, with which JSON types, each day's object messages carry."""
+    fields = parse_value("text").try_cast("map<string,variant>")
+    # Every object also yields one entry without a name, by which the messages are counted.
+    marker = F.struct(F.lit(None).cast("string").alias("key"), F.parse_json(F.lit("0")))
+    entries = F.concat(F.map_entries(fields), F.array(marker).cast(_ENTRIES))
+    counts = (
+        messages.select("broker_ts", utf8_text("body").alias("text"))
+        .select("broker_ts", F.inline(entries))
+        .groupBy(
+            F.to_date("broker_ts").alias("broker_date"),
+            F.col("key").alias("field_name"),
+            json_type("value").alias("json_type"),
+        )
+        .agg(F.count("*").alias("message_count"), F.min("broker_ts").alias("first_seen"))
+    )
+    counts = materialize(counts, "field-usage")
+
+    objects = counts.where(F.isnull("field_name")).select(
+        "broker_date", F.col("message_count").alias("objects")
+    )
+    all_dates = Window.partitionBy("field_name", "json_type")
+    return join_lookup(counts.where(F.isnotnull("field_name")), objects, ["broker_date"]).select(
+        "broker_date",
+        "field_name",
+        "json_type",
+        "message_count",
+        (F.col("message_count") / F.col("objects")).alias("message_share"),
+        F.col("field_name").isin(TRANSACTION.names).alias("declared"),
+        F.min("first_seen").over(all_dates).alias("first_seen"),
+    )
+
+
+_ENTRIES = "array<struct<key:string,value:variant>>"
+
+
+def lost_offsets(
+    messages: DataFrame, commits: DataFrame, block_size: int = _OFFSETS_PER_BLOCK
+) -> DataFrame:
+    """The runs of offsets that a reader would skip because the topic doesn't hold them.
+
+    A HOLE lies between two messages. An EXPIRED run reaches from the reader's saved position to a
+    partition's first message. Partitions are sorted in blocks of offsets, and only the first
+    message of each block is then compared across blocks.
+    """
+    offset, previous = F.col("msg_offset"), F.col("previous")
+    block = Window.partitionBy("partition_id", "block").orderBy(offset)
+    whole_block = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    breaks = (
+        messages.select("partition_id", offset, "broker_ts")
+        .withColumn("block", floor_div(offset, block_size))
+        .withColumn("previous", F.lag(offset).over(block))
+        .withColumn("block_end", F.max(offset).over(whole_block))
+        .where(previous.isNull() | (offset > previous + 1))
+    )
+    breaks = materialize(breaks, "offset-breaks")
+
+    blocks = Window.partitionBy("partition_id").orderBy("block")
+    block_starts = (
+        breaks.where(previous.isNull())
+        .withColumn("previous", F.lag("block_end").over(blocks))
+        .join(saved_positions(commits), "partition_id", "left")
+    )
+    first_missing = F.coalesce(previous + 1, "next_offset")
+    return (
+        block_starts.unionByName(breaks.where(previous.isNotNull()), allowMissingColumns=True)
+        .where(first_missing < offset)
+        .select(
+            "partition_id",
+            first_missing.alias("first_missing"),
+            (offset - 1).alias("last_missing"),
+            (offset - first_missing).alias("missing_count"),
+            F.when(previous.isNull(), "EXPIRED").otherwise("HOLE").alias("kind"),
+            F.col("broker_ts").alias("resumed_at"),
+        )
+    )
+
+
+def hourly_lag(silver: DataFrame, delayed_from: timedelta = DEFAULT_LATENESS) -> DataFrame:
+    """Exact percentiles of the seconds from event to arrival, for each hour of arrival."""
+    lags = silver.select(
+        F.date_trunc("hour", "ingested_at").alias("arrival_hour"),
+        micros_between("event_ts_utc", "ingested_at").alias("lag"),
+    )
+    positions = {f"p{pct}": ceil_div(F.col("row_count") * pct, 100) for pct in LAG_PERCENTILES}
+    tails = lags.groupBy("arrival_hour").agg(
+        F.max("lag").alias("max"),
+        F.count_if(F.col("lag") >= micros(delayed_from)).alias("delayed_rows"),
+        F.count_if(F.col("lag") < 0).alias("early_rows"),
+    )
+    return (
+        values_at(lags, ["arrival_hour"], "lag", positions)
+        .join(tails, "arrival_hour")
+        .select(
+            "arrival_hour",
+            F.col("row_count").alias("tx_count"),
+            *[(F.col(name) / 1e6).alias(f"{name}_seconds") for name in (*positions, "max")],
+            "delayed_rows",
+            "early_rows",
+        )
+    )
+
+
+def lateness_trade_off(
+    bronze: DataFrame, delays: Sequence[int] = CANDIDATE_DELAY_MINUTES, rules: Rules = Rules()
+) -> DataFrame:
+    """How many rows, and how many whole transactions, each allowance in minutes would lose."""
+    valid = valid_rows(bronze, rules).select("transaction_id", "batch_id", "event_ts_utc")
+    rows = join_computed(valid, high_water_marks(valid), ["batch_id"]).select(
+        "transaction_id", micros_between("event_ts_utc", "newest_before").alias("behind")
+    )
+    per_transaction = rows.groupBy("transaction_id").agg(
+        F.count("*").alias("copies"),
+        *[
+            F.count_if(F.col("behind") >= micros(timedelta(minutes=delay))).alias(f"late_{delay}")
+            for delay in delays
+        ],
+    )
+
+    def losses(delay: int) -> Column:
+        late = F.col(f"late_{delay}")
+        return F.struct(
+            F.lit(delay).alias("delay_minutes"),
+            sum_or_zero(late).alias("late_rows"),
+            F.try_divide(F.sum(late), F.sum("copies")).alias("late_share"),
+            F.count_if(late == F.col("copies")).alias("lost_transactions"),
+        )
+
+    return per_transaction.agg(F.array(*map(losses, delays)).alias("all")).select(F.inline("all"))
+
+
+def outages(
+    silver: DataFrame, quarantine: DataFrame, max_silence: timedelta = MAX_SILENCE
+) -> DataFrame:
+    """The periods longer than ``max_silence`` without any arrival, and the rows they held up."""
+    arrivals = silver.select("ingested_at").union(quarantine.select("ingested_at"))
+    # Such a period cannot fit inside a slot of that length, so only each slot's first and last
+    # arrival matter. The window has no partitions because it sees a single row per slot.
+    gaps = (
+        arrivals.groupBy(time_slot("ingested_at", max_silence).alias("slot"))
+        .agg(F.min("ingested_at").alias("silent_until"), F.max("ingested_at").alias("last"))
+        .select(F.lag("last").over(Window.orderBy("slot")).alias("silent_from"), "silent_until")
+        .where(F.col("silent_until") > F.col("silent_from") + max_silence)
+    )
+    gaps = materialize(gaps, "outages")
+
+    days = F.sequence(F.to_date("silent_from"), F.to_date("silent_until"))
+    sent, arrived = F.col("event_ts_utc"), F.col("ingested_at")
+    rows = silver.select(F.to_date(sent).alias("day"), sent, arrived)
+    held_up = (
+        join_lookup(rows, gaps.withColumn("day", F.explode(days)), ["day"])
+        .where((sent > F.col("silent_from")) & (sent < F.col("silent_until")))
+        .where(arrived >= F.col("silent_until"))
+        .groupBy("silent_from")
+        .count()
+    )
+    return gaps.join(held_up, "silent_from", "left").select(
+        "silent_from",
+        "silent_until",
+        seconds_between("silent_from", "silent_until").alias("silent_seconds"),
+        F.coalesce("count", F.lit(0)).alias("held_up_rows"),
+    )
