@@ -1,21 +1,15 @@
-"""Strict JSON parsing with built-in functions.
-
-Spark's parsers stop after the first value and ignore whatever follows it. Here a text is parsed
-as the first element of an array whose second element is the text's own hash. The hash comes out
-in second place only if the text was exactly one well-formed value.
-"""
+"""Strict JSON parsing with built-in functions."""
 
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
+from pyspark.sql.types import StructType
 
 from assayline.functions.columns import ColumnOrName, as_column
-from assayline.schemas import DOUBLE, LONG, leaf_fields, schema
+from assayline.schemas import DOUBLE, leaf_fields
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_SEAL = "_seal"
 
 # How senders spell the doubles that JSON has no number for.
 _NON_FINITE_TEXTS = ("NaN", "Infinity", "-Infinity")
@@ -26,41 +20,39 @@ def utf8_text(body: ColumnOrName) -> Column:
     return F.try_validate_utf8(as_column(body).cast("string"))
 
 
-def parse_value(text: ColumnOrName) -> Column:
-    """A text as a variant, or null unless it is exactly one standard JSON value."""
-    seal = F.xxhash64(text)
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    return _evaluate_once(
-        pair,
-        lambda parsed: F.when(
-            F.try_variant_get(parsed, "$[1]", "long") == seal,
-            F.try_variant_get(parsed, "$[0]", "variant"),
-        ),
-    )
+def is_json(text: ColumnOrName) -> Column:
+    """Whether a text is exactly one standard JSON value, white space aside. Never null.
+
+    Spark's parsers stop after the first value and ignore whatever follows it. So the text is
+    parsed as the start of an array that ends with the text's own hash, which comes out in second
+    place only if exactly one value precedes it.
+    """
+    seal = F.xxhash64(text).cast("string")
+    pair = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+    return F.get(F.from_json(pair, "array<string>", _STANDARD_JSON), 1).eqNullSafe(seal)
 
 
 def parse_object(text: ColumnOrName, message: StructType) -> Column:
-    """A text as a struct for :func:`object_fields`, or null unless it is one JSON object."""
-    seal = F.xxhash64(text)
-    pair = F.from_json(
-        F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":'), seal, F.lit("}]")),
-        ArrayType(schema(_wire_type(message), **{_SEAL: LONG})),
-        _STANDARD_JSON,
-    )
-    return _evaluate_once(
-        pair, lambda parsed: F.when(F.get(parsed, 1)[_SEAL] == seal, F.get(parsed, 0))
-    )
+    """The declared fields of a text as a struct; they are null unless it is one JSON object."""
+    return F.from_json(_without_trailer(text), message, _STANDARD_JSON)
 
 
-def object_fields(parsed: ColumnOrName, message: StructType) -> list[Column]:
-    """One flat column per field of a parsed object. A missing or mistyped field is null."""
+def object_fields(parsed: ColumnOrName, text: ColumnOrName, message: StructType) -> list[Column]:
+    """One flat column per field of a parsed text. A missing or mistyped field is null."""
     columns = []
     for path, kind in leaf_fields(message).items():
         value = reduce(lambda struct, name: struct[name], path, as_column(parsed))
-        columns.append((_number(value) if kind == DOUBLE else value).alias("_".join(path)))
+        if kind == DOUBLE:
+            value = F.coalesce(value, _non_finite_number(text, path))
+        columns.append(value.alias("_".join(path)))
     return columns
 
 
+def object_entries(text: ColumnOrName) -> Column:
+    """All fields of a text as a map of variants, or null unless it is one JSON object."""
+    return F.try_parse_json(_without_trailer(text)).try_cast("map<string,variant>")
+
+
 def json_type(value: ColumnOrName) -> Column:
     """The JSON type of a variant: string, number, boolean, object, array or null."""
     kind = F.schema_of_variant(value)
@@ -74,20 +66,16 @@ def json_type(value: ColumnOrName) -> Column:
     )
 
 
-def _wire_type(kind: DataType) -> DataType:
-    """Doubles are parsed as variants, so that 12.5, "12.5" and "NaN" can be told apart."""
-    if isinstance(kind, StructType):
-        return schema(**{field.name: _wire_type(field.dataType) for field in kind})
-    return VariantType() if kind == DOUBLE else kind
-
+def _without_trailer(text: ColumnOrName) -> Column:
+    """The text, or null if it could be an object followed by something else.
 
-def _number(value: Column) -> Column:
-    """A variant as a double. The cast alone would also accept "12.5" and true."""
-    coerced = F.schema_of_variant(value).isin("STRING", "BOOLEAN")
-    non_finite = value.try_cast("string").isin(*_NON_FINITE_TEXTS)
-    return F.when(~coerced | non_finite, value.try_cast("double"))
+    Nothing can follow an object whose only closing brace is its last byte. That spares most
+    messages a second parse.
+    """
+    ends_at_brace = F.octet_length(F.substring_index(text, "}", 1)) == F.octet_length(text) - 1
+    return F.when(ends_at_brace | is_json(text), as_column(text))
 
 
-def _evaluate_once(value: Column, use) -> Column:
-    """``use(value)``, with ``value`` computed once however often ``use`` mentions it."""
-    return F.get(F.transform(F.array(value), use), 0)
+def _non_finite_number(text: ColumnOrName, path: tuple[str, ...]) -> Column:
+    spelled = F.get_json_object(text, ".".join(("$", *path)))
+    return F.when(spelled.isin(*_NON_FINITE_TEXTS) & is_json(text), spelled.try_cast("double"))

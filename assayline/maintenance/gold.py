@@ -1,13 +1,14 @@
 """Writing the daily Gold tables: in full, for some dates, or from old partial rows."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayline.operators import gold
 from assayline.schemas import DATE, DOUBLE, LONG, STRING, schema
-from assayline.session import cached, materialize
+from assayline.session import cached, materialize, run_together
 from assayline.sources.lake import Lake
 from assayline.sources.tables import Table
 
@@ -33,6 +34,12 @@ def refresh_gold(lake: Lake, transactions: DataFrame) -> None:
     _write_both(lake, transactions, Table.overwrite_partitions)
 
 
+def refresh_dates(lake: Lake, dates: Collection[str]) -> None:
+    """Recompute some dates from Silver. A date that has lost all its rows is emptied."""
+    replace_dates = partial(Table.replace_partitions, partitions=dates)
+    _write_both(lake, lake.silver.read_partitions(dates), replace_dates)
+
+
 def refresh_for_additions(lake: Lake, additions: DataFrame) -> DataFrame:
     """Bring Gold up to date for rows that are about to join Silver, and report what changed.
 
@@ -69,6 +76,10 @@ def consolidate(lake: Lake, partials: DataFrame) -> Table:
 def _write_both(
     lake: Lake, transactions: DataFrame, write: Callable[[Table, DataFrame], None]
 ) -> None:
+    depth = lake.settings.leaderboard_depth
     with cached(gold.user_totals(transactions)) as totals:
-        write(lake.aggregates_daily, gold.aggregates(totals))
-        write(lake.top_users_daily, gold.top_users(totals, lake.settings.leaderboard_depth))
+        run_together(
+            lake.spark,
+            lambda: write(lake.aggregates_daily, gold.aggregates(totals)),
+            lambda: write(lake.top_users_daily, gold.top_users(totals, depth)),
+        )

@@ -1,8 +1,10 @@
 """Choosing one row among the copies of a transaction, the same one whatever the row order."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,6 +43,22 @@ def last_arrivals(valid: DataFrame) -> DataFrame:
     return first_per_key(valid, ["transaction_id"], order)
 
 
+def thin_copies(valid: DataFrame) -> DataFrame:
+    """Keep only the newest copy of each id among neighbouring rows, without a shuffle.
+
+    Spark's streaming deduplication has no partial step of its own, so without this all copies of
+    a hot id would meet in one task. The newest copy is late only if all the others are.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            newest_first = batch.sort_by([("event_ts_utc", "descending")])
+            ids = newest_first["transaction_id"]
+            yield newest_first.take(pc.index_in(ids.unique(), value_set=ids))
+
+    return valid.mapInArrow(thin, valid.schema)
+
+
 def possible_matches(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """A part of ``stored`` that holds every row whose transaction id is also in ``incoming``.
 
@@ -80,9 +98,8 @@ def unblocked_arrivals(on_time: DataFrame, blocks: DataFrame, hold: timedelta) -
 
     def step(so_far: Column, row: Column) -> Column:
         keep = state(F.concat(so_far["kept"], F.array(row)), row["event_ts_utc"] + hold)
-        blocked = so_far["blocked_until"].isNotNull() & ~(
-            row["cutoff_ts"] >= so_far["blocked_until"]
-        ).eqNullSafe(True)
+        has_lapsed = (row["cutoff_ts"] >= so_far["blocked_until"]).eqNullSafe(True)
+        blocked = so_far["blocked_until"].isNotNull() & ~has_lapsed
         return F.when(blocked, so_far).otherwise(keep)
 
     start = state(F.slice("history", 1, 0), F.col("blocked_until"))

@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from assayline.functions.json_text import object_fields, parse_object, parse_value, utf8_text
+from assayline.functions.json_text import is_json, object_fields, parse_object, utf8_text
 from assayline.functions.times import parse_iso_time
 from assayline.schemas import TRANSACTION
 
-JSON_WHITE_SPACE = " \t\r\n"
+_WHITE_SPACE = " \t\r\n"
 
 # User ids that survive being sent as a 64-bit JSON integer.
 _INTEGER_ID = r"\A[1-9][0-9]{0,17}\z"
@@ -23,8 +23,8 @@ def decode_messages(messages: DataFrame, message: StructType = TRANSACTION) -> D
     envelope = [name for name in messages.columns if name != "body"]
     return (
         messages.withColumn("body", utf8_text("body"))
-        .withColumn("body", parse_object("body", message))
-        .select(*envelope, *object_fields("body", message))
+        .withColumn("_parsed", parse_object("body", message))
+        .select(*envelope, *object_fields("_parsed", "body", message))
         .withColumn("event_ts", parse_iso_time("timestamp"))
         .withColumn("event_date", F.to_date("event_ts"))
     )
@@ -37,7 +37,7 @@ def decode_leniently(messages: DataFrame) -> DataFrame:
     ``parsed``, spelled as it was sent. ``raw_text`` holds other text as it is and other bytes in
     hexadecimal.
     """
-    trimmed = F.btrim("text", F.lit(JSON_WHITE_SPACE))
+    trimmed = F.btrim("text", F.lit(_WHITE_SPACE))
     kind = F.col("kind")
     return (
         messages.withColumn("text", utf8_text("body"))
@@ -45,7 +45,7 @@ def decode_leniently(messages: DataFrame) -> DataFrame:
             "kind",
             F.when(F.col("body").isNull(), "NO_BODY")
             .when(F.col("text").isNull(), "NOT_UTF8")
-            .when(parse_value("text").isNull(), "MALFORMED")
+            .when(~is_json("text"), "MALFORMED")
             .when(trimmed.startswith("{"), "OBJECT")
             .when(trimmed.startswith("["), "ARRAY")
             .otherwise("SCALAR"),

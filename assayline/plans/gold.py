@@ -62,7 +62,7 @@ def gold_refresh_touched_dates(
     The first run in a ``work_dir`` builds Gold from Silver before it refreshes it.
     """
     lake = open_lake(spark, data_dir, work_dir, BRONZE, SILVER)
-    if not lake.top_users_daily.has_data():
+    if not (lake.aggregates_daily.has_data() and lake.top_users_daily.has_data()):
         rebuild_gold(lake, lake.silver.read())
     return refresh_for_additions(lake, missing_from_silver(lake, lake.bronze.read()))
 

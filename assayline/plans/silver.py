@@ -123,7 +123,13 @@ def silver_merge_backlog(
     inserted = maintenance.merge_backlog(lake, lake.bronze.read())
     marks = inserted.select("transaction_id", F.lit(True).alias("inserted"))
     merged = lake.silver.read().select(*CLEAN_TRANSACTION.names)
-    return merged.join(marks, "transaction_id", "left").fillna(False, "inserted")
+    touched = lake.silver.in_partitions(lake.silver.partitions_of(inserted))
+    return (
+        merged.where(touched)
+        .join(marks, "transaction_id", "left")
+        .unionByName(merged.where(~touched), allowMissingColumns=True)
+        .fillna(False, "inserted")
+    )
 
 
 def silver_upsert_corrections(

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayline.functions.columns import ceil_div, floor_div, sum_or_zero
-from assayline.functions.json_text import json_type, parse_value, utf8_text
+from assayline.functions.json_text import json_type, object_entries, utf8_text
 from assayline.functions.times import micros, micros_between, seconds_between, time_slot
 from assayline.operators.lateness import high_water_marks
 from assayline.operators.messages import saved_positions
@@ -27,25 +27,28 @@ _OFFSETS_PER_BLOCK = 100_000
 
 def field_usage(messages: DataFrame) -> DataFrame:
     """Which top-level fields, with which JSON types, each day's object messages carry."""
-    fields = parse_value("text").try_cast("map<string,variant>")
-    # Every object also yields one entry without a name, by which the messages are counted.
-    marker = F.struct(F.lit(None).cast("string").alias("key"), F.parse_json(F.lit("0")))
-    entries = F.concat(F.map_entries(fields), F.array(marker).cast(_ENTRIES))
+    fields = messages.select("broker_ts", utf8_text("body").alias("text")).select(
+        "broker_ts", object_entries("text").alias("entries")
+    )
+    # A message is counted at its first field, or once if it is an empty object.
+    opens_object = F.col("is_object") & (F.coalesce("pos", F.lit(0)) == 0)
     counts = (
-        messages.select("broker_ts", utf8_text("body").alias("text"))
-        .select("broker_ts", F.inline(entries))
+        fields.withColumn("is_object", F.isnotnull("entries"))
+        .select("broker_ts", "is_object", F.posexplode_outer("entries"))
         .groupBy(
             F.to_date("broker_ts").alias("broker_date"),
             F.col("key").alias("field_name"),
             json_type("value").alias("json_type"),
         )
-        .agg(F.count("*").alias("message_count"), F.min("broker_ts").alias("first_seen"))
+        .agg(
+            F.count("*").alias("message_count"),
+            F.min("broker_ts").alias("first_seen"),
+            F.count_if(opens_object).alias("opened"),
+        )
     )
     counts = materialize(counts, "field-usage")
 
-    objects = counts.where(F.isnull("field_name")).select(
-        "broker_date", F.col("message_count").alias("objects")
-    )
+    objects = counts.groupBy("broker_date").agg(F.sum("opened").alias("objects"))
     all_dates = Window.partitionBy("field_name", "json_type")
     return join_lookup(counts.where(F.isnotnull("field_name")), objects, ["broker_date"]).select(
         "broker_date",
@@ -58,9 +61,6 @@ def field_usage(messages: DataFrame) -> DataFrame:
     )
 
 
-_ENTRIES = "array<struct<key:string,value:variant>>"
-
-
 def lost_offsets(
     messages: DataFrame, commits: DataFrame, block_size: int = _OFFSETS_PER_BLOCK
 ) -> DataFrame:

@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _REQUIRED_SETTINGS = {
@@ -61,3 +63,14 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame
     finally:
         frame.unpersist()
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """Run independent Spark actions side by side, so that a small one doesn't idle the cluster.
+
+    Returns, or raises the first error, only when all of them have ended.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for future in futures:
+        future.result()

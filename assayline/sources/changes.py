@@ -24,7 +24,10 @@ _CHANGES = "_changes"
 
 
 class StagedChange:
-    """Changes to one or more tables, written to ``folder`` until :meth:`commit`."""
+    """Changes to one or more tables, written to ``folder`` until :meth:`commit`.
+
+    Several threads may stage outputs at once.
+    """
 
     def __init__(self, folder: OwnFolder) -> None:
         self.folder = folder
@@ -61,7 +64,9 @@ class StagedChange:
         self._staging.discard()
 
     def _add_step(self, table: Table, **details: object) -> str:
-        name = f"staged/{len(self._steps)}"
+        if table.has_sink_log():
+            raise ValueError(f"{table.path} can be changed only by the file sink that writes it")
+        name = f"staged/{uuid.uuid4().hex}"
         target = {
             "path": table.path,
             "schema": table.schema.jsonValue(),

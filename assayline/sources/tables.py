@@ -62,6 +62,10 @@ class Table:
         location = self.location
         return location.is_file() or bool(location.data_names())
 
+    def has_sink_log(self) -> bool:
+        """Whether Spark's file sink owns the table. Readers then see only the files it logged."""
+        return (self.location / "_spark_metadata").exists()
+
     def read(self) -> DataFrame:
         if not self.has_data():
             return empty_frame(self.spark, self.schema)
@@ -165,10 +169,10 @@ class Table:
 
     def _partition_folders(self) -> list[str]:
         """The partitions found by listing, where the folders alone say what the table holds."""
-        names = self.location.names()
-        if self.format != "parquet" or "_spark_metadata" in names:
+        if self.format != "parquet" or self.has_sink_log():
             return []
         prefix = f"{self.partition_by}="
+        names = self.location.names()
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
     def _partition_filter(self, partitions: Collection[str]) -> str:

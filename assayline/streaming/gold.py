@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from assayline.maintenance.gold import refresh_gold
 from assayline.operators import gold
-from assayline.session import cached
+from assayline.session import cached, run_together
 from assayline.sources.lake import Lake
 from assayline.streaming.epochs import Epoch, start_epochs
 from assayline.streaming.queries import observe_arrivals, start_query
@@ -45,5 +45,10 @@ def _refresh(lake: Lake, batch: DataFrame, epoch_number: int) -> None:
 def _stage_partials(lake: Lake, batch: DataFrame, epoch: Epoch) -> None:
     depth = lake.settings.leaderboard_depth
     with cached(gold.user_totals(batch, gold.PER_BATCH)) as totals:
-        epoch.append(lake.aggregates_per_batch, gold.aggregates(totals, gold.PER_BATCH))
-        epoch.append(lake.top_users_per_batch, gold.top_users(totals, depth, gold.PER_BATCH))
+        aggregates = gold.aggregates(totals, gold.PER_BATCH)
+        top_users = gold.top_users(totals, depth, gold.PER_BATCH)
+        run_together(
+            lake.spark,
+            lambda: epoch.append(lake.aggregates_per_batch, aggregates),
+            lambda: epoch.append(lake.top_users_per_batch, top_users),
+        )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from assayline.sources.files import Location
 from assayline.sources.lake import Lake
 
 Job = Callable[[Lake], list[StreamingQuery]]
@@ -14,12 +15,26 @@ Job = Callable[[Lake], list[StreamingQuery]]
 ARRIVALS = "arrivals"
 
 _POLL_SECONDS = 1
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider"
+}
+
+# A local disk renames atomically and checksums its files already. Spark's defaults would do both
+# over again, at the price of several child processes for every checkpoint file.
+_LOCAL_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 
 
 def start_query(lake: Lake, writer: DataStreamWriter, name: str, checkpoint: str) -> StreamingQuery:
     """Start a query. Without a trigger interval it works off what has arrived and then stops."""
+    if Location(lake.spark, checkpoint).is_local():
+        _set_defaults(lake.spark, _LOCAL_CHECKPOINTS)
     interval = lake.settings.trigger_interval
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = writer.queryName(f"{name}{name_suffix(lake)}").trigger(**trigger)
@@ -38,8 +53,7 @@ def observe_arrivals(stream: DataFrame, arrived_at: str) -> DataFrame:
 
 def keep_state_on_disk(spark: SparkSession) -> None:
     """Hold operator state in RocksDB rather than on the heap, unless a store has been chosen."""
-    if spark.conf.get(_STATE_STORE, None) is None:
-        spark.conf.set(_STATE_STORE, _ROCKSDB)
+    _set_defaults(spark, _STATE_ON_DISK)
 
 
 def run_jobs(lake: Lake, *jobs: Job) -> None:
@@ -64,3 +78,9 @@ def await_queries(queries: Iterable[StreamingQuery]) -> None:
     finally:
         for query in running:
             query.stop()
+
+
+def _set_defaults(spark: SparkSession, settings: dict[str, str]) -> None:
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)

@@ -1,10 +1,7 @@
-"""Bronze to Silver: validate, quarantine, drop late rows and keep each transaction once.
-
-Bronze is read once. Silver, quarantine, the late rows and the metrics are committed together, so
-they always agree with each other.
-"""
+"""Bronze to Silver: validate, quarantine, drop late rows and keep each transaction once."""
 
 import logging
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -15,11 +12,12 @@ from assayline.operators import dedup, lateness
 from assayline.operators.skew import join_lookup
 from assayline.operators.validation import classify, passed, rejected
 from assayline.schemas import ARRIVAL, STRING, TIMESTAMP, TRANSACTION, schema
+from assayline.session import run_together
 from assayline.sources.changes import finish_pending
 from assayline.sources.lake import Lake
 from assayline.streaming.epochs import Epoch, start_epochs
 from assayline.streaming.hourly_volume import stage_final_hours
-from assayline.streaming.queries import keep_state_on_disk, observe_arrivals, start_query
+from assayline.streaming.queries import keep_state_on_disk, observe_arrivals
 
 log = logging.getLogger(__name__)
 
@@ -37,24 +35,42 @@ def start_silver(lake: Lake) -> list[StreamingQuery]:
     """Start the Silver job, in the variant that ``dedup_store`` chooses.
 
     With ``table``, ids are looked up in stored rows. The result depends only on the batches, and
-    the job also sees the rows that a backfill or a merge has put in Silver.
+    the job also sees the rows that a backfill or a merge has put in Silver. One query reads Bronze
+    and commits Silver, quarantine, the late rows and the metrics together.
 
     With ``state``, ids live in Spark's state store, so a micro-batch costs the same however long
     the history is. Spark then decides which copy within a micro-batch survives, its watermark
-    follows micro-batches rather than batches, and late rows are counted but not stored.
+    follows micro-batches rather than batches, and late rows show only in the query's progress.
     """
-    if lake.settings.dedup_store == "state":
-        return [*_start_state_store_dedup(lake), *start_quarantine(lake)]
     finish_pending(lake.silver)
-    checkpoint = f"{lake.checkpoint('silver')}/table_{lake.settings.dedup_scope}"
-    stage = partial(_stage_batch, lake)
-    return [start_epochs(lake, _classified_stream(lake), stage, "silver", checkpoint)]
+    settings = lake.settings
+    checkpoint = f"{lake.checkpoint('silver')}/{settings.dedup_store}_{settings.dedup_scope}"
+    classified = _classified_stream(lake)
+    if settings.dedup_store == "table":
+        stage = partial(_stage_batch, lake)
+        return [start_epochs(lake, classified, stage, "silver", checkpoint, cache=True)]
+
+    keep_state_on_disk(lake.spark)
+    unique = drop_repeats(passed(classified), settings.lateness, settings.dedup_scope)
+    stage = partial(_stage_accepted, lake)
+    silver = start_epochs(lake, unique, stage, "silver", checkpoint, cache=True)
+    return [silver, *start_quarantine(lake)]
 
 
 def start_quarantine(lake: Lake) -> list[StreamingQuery]:
-    """Stream only the rejected rows. The ``table`` variant of the Silver job includes this."""
-    writer = lake.quarantine.sink(rejected(_classified_stream(lake)))
-    return [start_query(lake, writer, "quarantine", f"{lake.checkpoint('silver')}/quarantine")]
+    """Stream only the rejected rows and their counts. The Silver job includes this."""
+    checkpoint = f"{lake.checkpoint('silver')}/quarantine"
+    stage = partial(_stage_rejected, lake)
+    return [start_epochs(lake, _classified_stream(lake), stage, "quarantine", checkpoint)]
+
+
+def drop_repeats(valid: DataFrame, delay: timedelta, scope: str) -> DataFrame:
+    """Drop a stream's late rows and repeated ids with Spark's watermark and state store."""
+    threshold = f"{int(delay.total_seconds())} seconds"
+    timed = dedup.thin_copies(valid).withWatermark("event_ts_utc", threshold)
+    if scope == "bounded":
+        return timed.dropDuplicatesWithinWatermark(["transaction_id"])
+    return timed.dropDuplicates(["transaction_id"])
 
 
 def batch_outcomes(lake: Lake) -> DataFrame:
@@ -75,37 +91,41 @@ def _classified_stream(lake: Lake) -> DataFrame:
     return classify(stamped, lake.settings.rules)
 
 
-def _start_state_store_dedup(lake: Lake) -> list[StreamingQuery]:
-    settings = lake.settings
-    keep_state_on_disk(lake.spark)
-    delay = f"{int(settings.lateness.total_seconds())} seconds"
-    valid = passed(_classified_stream(lake)).withWatermark("event_ts_utc", delay)
-    if settings.dedup_scope == "bounded":
-        unique = valid.dropDuplicatesWithinWatermark(["transaction_id"])
-    else:
-        unique = valid.dropDuplicates(["transaction_id"])
-    checkpoint = f"{lake.checkpoint('silver')}/state_{settings.dedup_scope}"
-    return [start_query(lake, lake.silver.sink(unique), "silver", checkpoint)]
+def _stage_accepted(lake: Lake, unique: DataFrame, epoch: Epoch) -> None:
+    accepted = epoch.append(lake.silver, unique)
+    _stage_metrics(lake, _count_rows(accepted, F.lit(ACCEPTED)), epoch)
+
+
+def _stage_rejected(lake: Lake, classified: DataFrame, epoch: Epoch) -> None:
+    stored = epoch.append(lake.quarantine, rejected(classified))
+    _stage_metrics(lake, _count_rows(stored, F.col("validation_reason")), epoch)
 
 
 def _stage_batch(lake: Lake, classified: DataFrame, epoch: Epoch) -> None:
-    settings = lake.settings
     marks = _advance_marks(passed(classified), epoch)
-    cutoffs = lateness.cutoffs(marks, settings.lateness)
+    cutoffs = lateness.cutoffs(marks, lake.settings.lateness)
     timed = join_lookup(classified, cutoffs, ["batch_id"], "left")
-    on_time = passed(timed).where(~lateness.is_late())
+    run_together(
+        lake.spark,
+        lambda: _stage_on_time(lake, timed, marks, epoch),
+        lambda: epoch.append(lake.quarantine, rejected(classified)),
+        lambda: epoch.append(lake.late_rows, passed(timed).where(lateness.is_late())),
+    )
+
 
-    if settings.dedup_scope == "bounded":
+def _stage_on_time(lake: Lake, timed: DataFrame, marks: DataFrame, epoch: Epoch) -> None:
+    on_time = passed(timed).where(~lateness.is_late())
+    if lake.settings.dedup_scope == "bounded":
         accepted = _accept_unblocked(lake, on_time, _next_cutoff(lake, marks), epoch)
     else:
         accepted = _accept_unseen(lake, on_time, epoch)
-    epoch.append(lake.quarantine, rejected(classified))
-    epoch.append(lake.late_rows, passed(timed).where(lateness.is_late()))
-    if settings.hourly_volume:
+    if lake.settings.hourly_volume:
         stage_final_hours(lake, accepted, _next_cutoff(lake, marks), epoch)
+    _stage_metrics(lake, _count_outcomes(timed, accepted), epoch)
+
 
-    counts = _count_outcomes(timed, accepted).withColumn("epoch", F.lit(epoch.number))
-    metrics = epoch.append(lake.batch_metrics, counts)
+def _stage_metrics(lake: Lake, counts: DataFrame, epoch: Epoch) -> None:
+    metrics = epoch.append(lake.batch_metrics, counts.withColumn("epoch", F.lit(epoch.number)))
     if log.isEnabledFor(logging.INFO):
         for row in metrics.orderBy("batch_id", "outcome").take(_LOGGED_METRICS):
             log.info("batch %d: %d rows %s", row.batch_id, row.row_count, row.outcome)
@@ -155,6 +175,11 @@ def _accept_unblocked(
     return accepted
 
 
+def _count_rows(rows: DataFrame, outcome: Column) -> DataFrame:
+    counts = rows.groupBy("batch_id", outcome.alias("outcome")).agg(F.count("*").alias("row_count"))
+    return counts.withColumn("cutoff_ts", F.lit(None))
+
+
 def _count_outcomes(timed: DataFrame, accepted: DataFrame) -> DataFrame:
     """Count per batch. A row on time is a duplicate unless a row written to Silver claims it."""
 
