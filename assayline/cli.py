@@ -14,13 +14,14 @@ from assayline.maintenance import inspection, silver
 from assayline.maintenance.compaction import compact
 from assayline.maintenance.gold import rebuild_gold, refresh_dates
 from assayline.maintenance.reconciliation import reconcile
-from assayline.operators.messages import decode_leniently, encode_messages
+from assayline.operators.messages import decode_leniently, encode_messages, saved_positions
 from assayline.plans.catalog import PLANS
+from assayline.schemas import OFFSET_COMMITS
 from assayline.session import build_session
 from assayline.settings import Settings
 from assayline.sources.lake import Lake
 from assayline.streaming.anomaly_scores import start_anomaly_scores
-from assayline.streaming.bronze import start_bronze
+from assayline.streaming.bronze import resume_from_commits, start_bronze
 from assayline.streaming.daily_limits import start_daily_limits
 from assayline.streaming.gold import start_gold
 from assayline.streaming.heavy_users import start_heavy_users
@@ -88,6 +89,13 @@ def _stream(lake: Lake, args: argparse.Namespace) -> None:
         run_jobs(lake, *[job for name, job in JOBS.items() if name in args.jobs])
 
 
+def _resume(lake: Lake, args: argparse.Namespace) -> DataFrame:
+    """Start the ingest from another reader's saved offsets, catch up and save the positions."""
+    commits = lake.spark.read.schema(OFFSET_COMMITS).parquet(args.commits)
+    resume_from_commits(lake, commits, args.partitions)
+    return saved_positions(lake.positions.read()).orderBy("partition_id")
+
+
 def _progress(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """Show the latest micro-batches of the jobs that ran with --monitor."""
     return progress_report(lake).orderBy("started_at", ascending=False)
@@ -106,10 +114,18 @@ def _merge(lake: Lake, args: argparse.Namespace) -> DataFrame:
 
 def _correct(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """Let the last arrival in Bronze win in Silver, and refresh the Gold dates concerned."""
-    feed = silver.upsert_corrections(lake, lake.bronze.read())
-    dates = feed.select("event_date").union(feed.select("old_event_date")).dropna()
+    return _refresh_gold_for(lake, silver.upsert_corrections(lake, lake.bronze.read()))
+
+
+def _repair(lake: Lake, args: argparse.Namespace) -> DataFrame:
+    """Move misdated Silver rows to their UTC date, and refresh the Gold dates concerned."""
+    return _refresh_gold_for(lake, silver.repair_partitions(lake))
+
+
+def _refresh_gold_for(lake: Lake, changed: DataFrame) -> DataFrame:
+    dates = changed.select("event_date").union(changed.select("old_event_date")).dropna()
     refresh_dates(lake, lake.silver.partitions_of(dates))
-    return feed
+    return changed
 
 
 def _reprocess(lake: Lake, args: argparse.Namespace) -> DataFrame:
@@ -133,7 +149,7 @@ def _inspect(lake: Lake, args: argparse.Namespace) -> DataFrame:
     table = getattr(lake, args.table)
     layer = lake.spark.read.format(table.format).option("mergeSchema", True).load(table.path)
     print(inspection.describe_layer(args.table, layer))
-    return inspection.partition_summary(args.table, layer).orderBy("position")
+    return inspection.partition_summary({args.table: layer}).orderBy("position")
 
 
 def _files(lake: Lake, args: argparse.Namespace) -> DataFrame:
@@ -178,10 +194,14 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("jobs", nargs="+", choices=JOBS)
     stream.add_argument("--once", action="store_true", help="catch up, then stop")
     stream.add_argument("--monitor", action="store_true", help="record each micro-batch")
+    resume = add("resume", _resume)
+    resume.add_argument("commits", help="a Parquet table of saved offsets")
+    resume.add_argument("--partitions", type=int, default=0, help="partitions of the Kafka topic")
     add("progress", _progress)
     add("backfill", _backfill)
     add("merge", _merge).add_argument("source", choices=("bronze", "late_rows"))
     add("correct", _correct)
+    add("repair", _repair)
     add("reprocess", _reprocess)
     add("reconcile", _reconcile)
     add("compact", _compact).add_argument("table", choices=TABLES[1:])

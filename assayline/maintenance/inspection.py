@@ -1,5 +1,8 @@
 """Looking at a stored layer without knowing its schema: columns, rows, partitions and files."""
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,27 +34,32 @@ def describe_layer(name: str, layer: DataFrame) -> str:
     return "\n".join(lines)
 
 
-def partition_summary(name: str, layer: DataFrame) -> DataFrame:
-    """The row count of each partition value, in ascending order with null first.
+def partition_summary(layers: Mapping[str, DataFrame]) -> DataFrame:
+    """Each named layer's row count per partition value, in ascending order with null first.
 
     A layer without a partition column gives a single row.
     """
-    column = partition_column(layer)
-    if column:
-        counts = layer.groupBy(F.col(column).cast("date").alias("partition_value")).count()
-    else:
-        counts = layer.groupBy().count().withColumn("partition_value", F.lit(None).cast("date"))
     partitions = Window.partitionBy("layer")
-    return counts.withColumn("layer", F.lit(name)).select(
+    return reduce(DataFrame.unionByName, map(_partition_counts, layers, layers.values())).select(
         "layer",
         F.row_number().over(partitions.orderBy("partition_value")).alias("position"),
-        F.lit(column).cast("string").alias("partition_column"),
+        "partition_column",
         "partition_value",
         F.col("count").alias("row_count"),
         F.sum("count").over(partitions).alias("layer_rows"),
     )
 
 
+def _partition_counts(name: str, layer: DataFrame) -> DataFrame:
+    column = partition_column(layer)
+    if column:
+        counts = layer.groupBy(F.col(column).cast("date").alias("partition_value")).count()
+    else:
+        counts = layer.groupBy().count().withColumn("partition_value", F.lit(None).cast("date"))
+    labels = {"layer": F.lit(name), "partition_column": F.lit(column).cast("string")}
+    return counts.withColumns(labels)
+
+
 def file_listing(layer: Table) -> DataFrame:
     """Every data file that holds rows, with its path, partition, size and row count.
 

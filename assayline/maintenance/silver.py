@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayline.operators import dedup
-from assayline.operators.validation import classify, passed, rejected, valid_rows
+from assayline.operators.validation import split, valid_rows
 from assayline.schemas import ARRIVAL, TRANSACTION
-from assayline.session import materialize
-from assayline.sources.changes import changing
+from assayline.session import materialize, run_together
+from assayline.sources.changes import StagedChange, changing
 from assayline.sources.lake import Lake
+from assayline.sources.tables import Table
 
 # A re-sent transaction is a correction if one of these differs. Its time may be spelled anew.
 _COMPARED = ("user_id", "amount", "currency", "event_ts_utc")
@@ -19,9 +20,14 @@ _COMPARED = ("user_id", "amount", "currency", "event_ts_utc")
 
 def backfill_silver(lake: Lake) -> None:
     """Replace Silver and quarantine with what all of Bronze gives."""
-    classified = classify(lake.bronze.read(), lake.settings.rules)
-    lake.silver.overwrite(dedup.earliest_versions(passed(classified)))
-    lake.quarantine.overwrite(rejected(classified))
+    if not lake.bronze.location.exists():
+        raise FileNotFoundError(f"there is no Bronze layer at {lake.bronze.path}")
+    valid, invalid = split(lake.bronze.read(), lake.settings.rules)
+    run_together(
+        lake.spark,
+        lambda: lake.silver.overwrite(dedup.earliest_versions(valid)),
+        lambda: lake.quarantine.overwrite(invalid),
+    )
 
 
 def missing_from_silver(lake: Lake, backlog: DataFrame) -> DataFrame:
@@ -44,28 +50,28 @@ def upsert_corrections(lake: Lake, resent: DataFrame) -> DataFrame:
     """Let each transaction's last arrival replace its stored row, and return the change feed.
 
     The feed has the new rows with ``change_type`` (INSERT or UPDATE), ``old_amount`` and
-    ``old_event_date``. Only the partitions that lose a row are rewritten; the others are at most
-    appended to.
+    ``old_event_date``.
     """
     silver = lake.silver
     with changing(silver) as change:
         latest = dedup.last_arrivals(valid_rows(resent, lake.settings.rules))
         latest = materialize(silver.conform(latest), "resent")
         feed = materialize(_changes(silver.read(), latest), "changes")
-
-        outdated = feed.where(F.col("change_type") == "UPDATE").select(
-            "transaction_id", F.col("old_event_date").alias("event_date")
-        )
-        rewritten = silver.partitions_of(outdated)
-        is_rewritten = silver.in_partitions(rewritten)
-        if rewritten:
-            kept = dedup.without_ids(silver.read_partitions(rewritten), outdated)
-            rows = kept.unionByName(silver.conform(feed.where(is_rewritten)))
-            change.replace(silver, rows, rewritten)
-        change.append(silver, feed.where(~is_rewritten))
+        _stage_replacements(change, silver, feed)
     return feed
 
 
+def repair_partitions(lake: Lake) -> DataFrame:
+    """Move misdated rows to their UTC event date, and return them with ``old_event_date``."""
+    true_date = F.to_date("event_ts_utc")
+    with changing(lake.silver) as change:
+        misplaced = lake.silver.read().where(F.col("event_date") != true_date)
+        dates = {"old_event_date": F.col("event_date"), "event_date": true_date}
+        moved = materialize(misplaced.withColumns(dates), "misplaced")
+        _stage_replacements(change, lake.silver, moved)
+    return moved
+
+
 def reprocess_quarantine(lake: Lake) -> DataFrame:
     """Judge the quarantine again by the current rules, and return the rows released to Silver.
 
@@ -77,11 +83,26 @@ def reprocess_quarantine(lake: Lake) -> DataFrame:
         waiting = quarantine.read().select(*TRANSACTION.names, *ARRIVAL.names)
         released = missing_from_silver(lake, waiting)
         change.append(lake.silver, released)
-        still_failing = rejected(classify(waiting, lake.settings.rules))
+        _, still_failing = split(waiting, lake.settings.rules)
         change.replace(quarantine, still_failing, quarantine.partitions())
     return released
 
 
+def _stage_replacements(change: StagedChange, silver: Table, rows: DataFrame) -> None:
+    """Stage ``rows``; each with an ``old_event_date`` replaces the row of its id on that date.
+
+    Only the partitions that lose a row are rewritten. The others are at most appended to.
+    """
+    outdated = rows.select("transaction_id", F.col("old_event_date").alias("event_date")).dropna()
+    rewritten = silver.partitions_of(outdated)
+    is_rewritten = silver.in_partitions(rewritten)
+    if rewritten:
+        kept = silver.read_partitions(rewritten).join(outdated, outdated.columns, "left_anti")
+        content = kept.unionByName(silver.conform(rows.where(is_rewritten)))
+        change.replace(silver, content, rewritten)
+    change.append(silver, rows.where(~is_rewritten))
+
+
 def _changes(stored: DataFrame, latest: DataFrame) -> DataFrame:
     old = dedup.possible_matches(stored, latest).select(
         "transaction_id", *[F.col(name).alias(f"old_{name}") for name in (*_COMPARED, "event_date")]

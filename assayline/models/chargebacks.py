@@ -53,7 +53,8 @@ def _with_usual_amounts(rows: DataFrame, history: DataFrame) -> DataFrame:
         F.try_divide(F.sum("user_sum"), F.sum("user_rows")).alias("currency_mean")
     )
     rows = join_lookup(rows, users, ["user_id", "currency"], "left")
-    return join_computed(rows, currencies, ["currency"], "left").fillna(0, ["user_rows", "user_sum"])
+    rows = join_computed(rows, currencies, ["currency"], "left")
+    return rows.fillna(0, ["user_rows", "user_sum"])
 
 
 def _features() -> dict[str, Column]:

@@ -58,7 +58,8 @@ def segment_users(silver: DataFrame, segments: int = SEGMENTS) -> DataFrame:
 
     point = _standardised(users)
     with cached(users.select(array_to_vector(F.array(*point)).alias("features"))) as points:
-        models = [KMeans(k=segments, seed=seed, maxIter=50, tol=5e-3).fit(points) for seed in range(_STARTS)]
+        k_means = KMeans(k=segments, maxIter=50, tol=5e-3)
+        models = [k_means.setSeed(seed).fit(points) for seed in range(_STARTS)]
     best = min(models, key=lambda model: model.summary.trainingCost)
 
     centres = sorted(centre.tolist() for centre in best.clusterCenters())

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from assayline.functions.times import period_start
 
 
-def date_bounds(rows: DataFrame) -> tuple[Column, Column]:
-    """Find the first and the last ``event_date`` now, as constants; null without rows."""
-    day = F.unix_date("event_date")
+def date_bounds(rows: DataFrame, column: str = "event_date") -> tuple[Column, Column]:
+    """Find the first and the last date of a column now, as constants; null without rows."""
+    day = F.unix_date(column)
     first, last = rows.agg(F.min(day), F.max(day)).first()
     return _date(first), _date(last)
 

@@ -37,11 +37,6 @@ def cutoffs(marks: DataFrame, lateness: timedelta) -> DataFrame:
     return marks.select("batch_id", (F.col("newest_before") - lateness).alias("cutoff_ts"))
 
 
-def with_cutoff(valid: DataFrame, lateness: timedelta) -> DataFrame:
-    """Add ``cutoff_ts`` to valid rows that hold the whole history of batches."""
-    return join_computed(valid, cutoffs(high_water_marks(valid), lateness), ["batch_id"])
-
-
 def is_late() -> Column:
     """Whether a row's event time is at or before its cutoff. Never null."""
     return (F.col("event_ts_utc") <= F.col("cutoff_ts")).eqNullSafe(True)

@@ -23,6 +23,14 @@ def magnitude_band(value: ColumnOrName) -> Column:
     return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_E)
 
 
+def with_range_band(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Add a ``band`` that cuts ``order`` into even ranges, however the values are distributed.
+
+    Spark picks the boundaries anew each time, so store the result before reading it twice.
+    """
+    return rows.repartitionByRange(*order).withColumn("band", F.spark_partition_id())
+
+
 def running_sums(
     rows: DataFrame,
     keys: Sequence[str],

@@ -53,12 +53,12 @@ def estimate_users(sketches: DataFrame, grains: Sequence[str] = USER_GRAINS) ->
 def monthly_quantiles(silver: DataFrame, percents: Sequence[int] = QUANTILE_PERCENTS) -> DataFrame:
     """Approximate percentiles of the finite amounts of each month and currency, in one pass."""
     amounts = F.percentile_approx("amount", [pct / 100 for pct in percents], _QUANTILE_ACCURACY)
+    by_percent = F.map_from_arrays(F.lit(list(percents)), "amounts")
     return (
         silver.where(is_finite("amount"))
         .groupBy(period_start("event_date", "MONTH").alias("month_start"), "currency")
-        .agg(F.count("*").alias("tx_count"), amounts.alias("approx_amount"))
-        .withColumn("pct", F.lit(list(percents)))
-        .select("month_start", "currency", "tx_count", F.inline(F.arrays_zip("pct", "approx_amount")))
+        .agg(F.count("*").alias("tx_count"), amounts.alias("amounts"))
+        .select("*", F.explode(by_percent).alias("pct", "approx_amount"))
         .select("month_start", "currency", "pct", "tx_count", "approx_amount")
     )
 

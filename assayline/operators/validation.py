@@ -78,6 +78,12 @@ def rejected(classified: DataFrame) -> DataFrame:
     return classified.where(F.isnotnull("validation_reason")).withColumn("raw_payload", payload)
 
 
+def split(transactions: DataFrame, rules: Rules = Rules()) -> tuple[DataFrame, DataFrame]:
+    """The valid rows and the rejected rows of a table or stream. Each row is in exactly one."""
+    classified = classify(transactions, rules)
+    return passed(classified), rejected(classified)
+
+
 def valid_rows(transactions: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """The cleaned and dated rows that pass every rule."""
     return passed(classify(transactions, rules))

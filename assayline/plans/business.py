@@ -50,6 +50,13 @@ def chargeback_rates_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def chargeback_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's dispute rate after 7, 14, 30 and 45 days, so that weeks can be compared."""
+    return volumes.dispute_maturity(
+        read_table(spark, data_dir, SILVER), read_table(spark, data_dir, CHARGEBACKS)
+    )
+
+
 def active_users_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     """New users and exact daily, weekly and monthly active users for every day."""
     return users.rolling_active_users(read_table(spark, data_dir, SILVER))

@@ -119,12 +119,29 @@ SELECT date_trunc('week', event_date)::DATE AS week_start, currency, count(*) AS
        count(*) FILTER (WHERE disputed) / count(*) AS dispute_rate,
        {total(where="disputed")} AS disputed_amount, {total(where="NOT disputed")} AS net_amount
 FROM (
-    SELECT *, coalesce(transaction_id IN (SELECT transaction_id FROM chargebacks), false) AS disputed
+    SELECT *, (transaction_id IN (SELECT transaction_id FROM chargebacks)) IS TRUE AS disputed
     FROM silver_transactions
 )
 GROUP BY ALL
 """
 
+CHARGEBACK_MATURITY = f"""
+WITH reports AS (SELECT transaction_id, {utc("reported_at")}::DATE AS reported FROM chargebacks),
+checks AS (
+    SELECT date_trunc('week', event_date)::DATE AS week_start, horizon_days, EXISTS (
+        FROM reports
+        WHERE reports.transaction_id = sales.transaction_id
+          AND reported <= event_date + horizon_days
+    ) AS disputed
+    FROM (SELECT *, unnest([7, 14, 30, 45]) AS horizon_days FROM silver_transactions) AS sales
+)
+SELECT week_start, horizon_days, count(*) AS tx_count,
+       count(*) FILTER (WHERE disputed) AS disputed_count,
+       disputed_count / tx_count AS dispute_rate,
+       (week_start + 6 + horizon_days < (SELECT max(reported) FROM reports)) IS TRUE AS complete
+FROM checks GROUP BY week_start, horizon_days
+"""
+
 ACTIVE_USERS_ROLLING = f"""
 WITH visits AS (
     SELECT DISTINCT user_id, event_date AS day, min(event_date) OVER (PARTITION BY user_id) AS first

@@ -50,6 +50,13 @@ def topic_lost_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def topic_reader_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the topic's reader was behind each partition whenever it saved its position."""
+    return feed.reader_lag(
+        read_table(spark, data_dir, TOPIC), read_table(spark, data_dir, OFFSET_COMMITS)
+    )
+
+
 def ingest_lag_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact percentiles of the time from event to arrival, per hour of arrival."""
     return feed.hourly_lag(read_table(spark, data_dir, SILVER))
@@ -60,6 +67,16 @@ def watermark_delay_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.lateness_trade_off(read_table(spark, data_dir, BRONZE))
 
 
+def dedup_horizon_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The re-sent transactions that a deduplication memory of 1 to 72 hours would miss."""
+    return feed.resend_delays(read_table(spark, data_dir, BRONZE))
+
+
+def sender_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usual lag in hours for each way of writing the time, which reveals local clocks."""
+    return feed.clock_offsets(read_table(spark, data_dir, BRONZE))
+
+
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods of over 30 minutes in which nothing arrived, with the rows each held up."""
     return feed.outages(

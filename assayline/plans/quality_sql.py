@@ -78,7 +78,9 @@ arrivals AS (
 
 REJECT_RATES_DAILY = f"""
 WITH {_ARRIVALS},
-counts AS (SELECT arrived::DATE AS day, validation_reason, count(*) AS n FROM arrivals GROUP BY ALL),
+counts AS (
+    SELECT arrived::DATE AS day, validation_reason, count(*) AS n FROM arrivals GROUP BY ALL
+),
 figures AS (
     SELECT own.day AS arrival_date, own.validation_reason, own.n AS rejected_rows,
            sum(if(other.day = own.day, other.n, 0)) AS all_rows,
@@ -141,6 +143,23 @@ SELECT partition_id, coalesce(previous + 1, saved) AS first_missing,
 FROM held WHERE first_missing < msg_offset
 """
 
+TOPIC_READER_LAG = f"""
+WITH saved AS (
+    SELECT partition_id, committed_at, max(next_offset) AS next_offset
+    FROM offset_commits GROUP BY ALL
+),
+ends AS (
+    SELECT *, (
+        SELECT max(msg_offset) + 1 FROM topic_messages AS topic
+        WHERE topic.partition_id = saved.partition_id AND broker_ts <= committed_at
+    ) AS end_offset
+    FROM saved
+)
+SELECT * REPLACE ({utc("committed_at")} AS committed_at),
+       if(end_offset < next_offset, 0, end_offset - next_offset) AS lag_offsets
+FROM ends
+"""
+
 INGEST_LAG_HOURLY = f"""
 WITH {SILVER},
 hours AS (
@@ -172,6 +191,39 @@ SELECT delay_minutes, coalesce(sum(lost), 0)::BIGINT AS late_rows,
 FROM delays LEFT JOIN per_transaction USING (delay_minutes) GROUP BY ALL
 """
 
+DEDUP_HORIZON_TUNING = f"""
+WITH {judged()},
+repeated AS (
+    SELECT min(ingested_at) AS first, max(ingested_at) AS last
+    FROM valid GROUP BY transaction_id HAVING count(*) > 1
+),
+horizons AS (
+    SELECT horizon_hours, (SELECT count(*) FROM repeated) AS repeated_ids, (
+        SELECT count(*) FROM repeated WHERE last > first + to_hours(horizon_hours)
+    ) AS missed_ids
+    FROM (SELECT unnest([1, 2, 6, 24, 72]) AS horizon_hours)
+)
+SELECT *, missed_ids / nullif(repeated_ids, 0) AS missed_share FROM horizons
+"""
+
+SENDER_CLOCK_OFFSETS = f"""
+WITH {judged()},
+lags AS (
+    SELECT currency, CASE
+        WHEN length(timestamp) <= 10 THEN 'NO_CLOCK'
+        WHEN timestamp LIKE '%Z' THEN 'UTC'
+        WHEN timestamp[-6] IN ('+', '-') THEN 'OFFSET'
+        ELSE 'LOCAL'
+    END AS time_style,
+    floor(epoch(ingested_at - event_ts_utc) / 3600 + 0.5)::BIGINT AS lag_hours, count(*) AS n
+    FROM valid GROUP BY ALL
+)
+SELECT currency, time_style, sum(n)::BIGINT AS row_count,
+       first(lag_hours ORDER BY n DESC, lag_hours) AS usual_lag_hours,
+       max(n) / sum(n) AS usual_share
+FROM lags GROUP BY ALL
+"""
+
 FEED_OUTAGES = f"""
 WITH {SILVER}, {_ARRIVALS},
 gaps AS (

@@ -10,7 +10,7 @@ from assayline.operators.lateness import with_id_lost
 from assayline.plans.workspace import load_once, open_lake
 from assayline.schemas import ARRIVAL, CLEAN_TRANSACTION, TRANSACTION
 from assayline.settings import DEFAULT_CURRENCIES, Rules
-from assayline.sources.export import BRONZE, QUARANTINE, SILVER
+from assayline.sources.export import BRONZE, QUARANTINE, SILVER, read_table
 from assayline.streaming.hourly_volume import hourly_volume_table
 from assayline.streaming.queries import run_jobs
 from assayline.streaming.silver import batch_outcomes, start_quarantine, start_silver
@@ -100,17 +100,18 @@ def silver_backfill(spark: SparkSession, data_dir: str, work_dir: str | None = N
 def silver_regional_settings(
     spark: SparkSession, data_dir: str, rules: Rules = SOUTH_AMERICAN_RULES
 ) -> DataFrame:
-    """Judge every Bronze row by a region's own time zone and currencies."""
-    lake = open_lake(spark, data_dir, None, BRONZE, rules=rules)
-    classified = validation.classify(lake.bronze.read(), lake.settings.rules)
-    return classified.select(*TRANSACTION.names, "event_ts_utc", "validation_reason", "event_date")
+    """Split Bronze by a region's own time zone and currencies, and return both outputs."""
+    valid, invalid = validation.split(read_table(spark, data_dir, BRONZE), rules)
+    both = valid.unionByName(invalid, allowMissingColumns=True)
+    return both.select(*TRANSACTION.names, "event_ts_utc", "validation_reason", "event_date")
 
 
 def strict_validation(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Fill the quarantine under the strict rules and return the rows that only they reject."""
     lake = open_lake(spark, data_dir, work_dir, BRONZE, rules=Rules(strict=True))
     run_jobs(lake, start_quarantine)
-    caught = lake.quarantine.read().where(F.col("validation_reason").isin(*validation.STRICT_REASONS))
+    is_strict = F.col("validation_reason").isin(*validation.STRICT_REASONS)
+    caught = lake.quarantine.read().where(is_strict)
     return caught.select("transaction_id", *_VALUES, "ingested_at", "validation_reason")
 
 
@@ -142,6 +143,16 @@ def silver_upsert_corrections(
     return feed.select("transaction_id", "change_type", *_VALUES, "old_amount", "old_event_date")
 
 
+def silver_repair_partitions(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Move the misdated rows in a copy of Silver to their UTC date, and return them."""
+    lake = open_lake(spark, data_dir, work_dir)
+    load_once(lake.silver, data_dir, SILVER)
+    moved = maintenance.repair_partitions(lake)
+    return moved.select("transaction_id", "event_ts_utc", "old_event_date", "event_date")
+
+
 def quarantine_reprocess(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, rules: Rules = WIDENED_RULES
 ) -> DataFrame:

@@ -142,6 +142,12 @@ WHERE latest.user_id IS DISTINCT FROM silver.user_id
    OR latest.event_ts_utc IS DISTINCT FROM silver.event_ts_utc
 """
 
+SILVER_REPAIR_PARTITIONS = f"""
+WITH {SILVER}
+SELECT transaction_id, event_ts_utc, event_date AS old_event_date, event_ts_utc::DATE AS event_date
+FROM silver WHERE silver.event_date <> event_ts_utc::DATE
+"""
+
 _ANY_TIME = rf"""coalesce({iso_time("timestamp")}, CASE
     WHEN regexp_full_match(timestamp, '\d{{10}}') THEN make_timestamp(timestamp::BIGINT * 1000000)
     WHEN regexp_full_match(timestamp, '\d{{13}}') THEN make_timestamp(timestamp::BIGINT * 1000)

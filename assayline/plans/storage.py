@@ -1,7 +1,6 @@
 """Plans that look at how the layers are stored."""
 
 import sys
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,9 +13,8 @@ LAYERS = (export.TOPIC, export.BRONZE, export.SILVER, export.QUARANTINE, export.
 
 def layer_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each layer's schema and ten rows on standard error; return its rows per partition."""
-    summaries = []
-    for name in LAYERS:
-        layer = configure(spark).read.parquet(export.table_path(data_dir, name))
+    configure(spark)
+    layers = {name: spark.read.parquet(export.table_path(data_dir, name)) for name in LAYERS}
+    for name, layer in layers.items():
         print(inspection.describe_layer(name, layer), file=sys.stderr)
-        summaries.append(inspection.partition_summary(name, layer))
-    return reduce(DataFrame.unionByName, summaries)
+    return inspection.partition_summary(layers)

@@ -6,6 +6,7 @@ from assayline.session import scratch_folder
 from assayline.settings import Settings
 from assayline.sources import export
 from assayline.sources.changes import changing
+from assayline.sources.files import Location
 from assayline.sources.lake import Lake
 from assayline.sources.tables import Table
 
@@ -13,10 +14,12 @@ from assayline.sources.tables import Table
 def open_lake(
     spark: SparkSession, data_dir: str, work_dir: str | None, *inputs: str, **settings: object
 ) -> Lake:
-    """A lake in ``work_dir`` that reads the layers named in ``inputs`` from the export, in place."""
+    """A lake in ``work_dir`` that reads the layers in ``inputs`` from the export, in place."""
     locations = {}
     for name in inputs:
         path = export.table_path(data_dir, name)
+        if not Location(spark, path).exists():
+            raise FileNotFoundError(path)
         locations |= {
             export.TOPIC: {"topic": path, "topic_format": "parquet"},
             export.BRONZE: {"bronze_path": path, "bronze_partition_column": "ingestion_date"},

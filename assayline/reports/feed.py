@@ -19,6 +19,7 @@ from assayline.session import materialize
 from assayline.settings import DEFAULT_LATENESS, Rules
 
 CANDIDATE_DELAY_MINUTES = (10, 30, 60, 120, 360, 1440)
+CANDIDATE_MEMORY_HOURS = (1, 2, 6, 24, 72)
 LAG_PERCENTILES = (50, 95, 99)
 MAX_SILENCE = timedelta(minutes=30)
 
@@ -103,6 +104,44 @@ def lost_offsets(
     )
 
 
+def reader_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
+    """How many offsets a reader was behind the end of its partition at each of its commits.
+
+    ``end_offset`` follows the highest offset stored by then, and is null if the topic holds no
+    message that old. The running maximum is taken minute by minute and carried between minutes.
+    """
+    stored = messages.select(
+        "partition_id", F.col("broker_ts").alias("time"), (F.col("msg_offset") + 1).alias("end")
+    )
+    saved = commits.select("partition_id", F.col("committed_at").alias("time"), "next_offset")
+    minute = time_slot("time", timedelta(minutes=1)).alias("minute")
+    events = stored.unionByName(saved, allowMissingColumns=True).select("*", minute)
+
+    minutes = Window.partitionBy("partition_id").orderBy("minute")
+    earlier_minutes = minutes.rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        events.groupBy("partition_id", "minute")
+        .agg(F.max("end").alias("carried"))
+        .withColumn("carried", F.max("carried").over(earlier_minutes))
+    )
+    own_minute = Window.partitionBy("partition_id", "minute").orderBy("time")
+    end = F.greatest("end", "carried")
+    return (
+        events.groupBy("partition_id", "minute", "time")
+        .agg(F.max("end").alias("end"), F.max("next_offset").alias("next_offset"))
+        .withColumn("end", F.max("end").over(own_minute))
+        .where(F.isnotnull("next_offset"))
+        .join(carried, ["partition_id", "minute"])
+        .select(
+            "partition_id",
+            F.col("time").alias("committed_at"),
+            "next_offset",
+            end.alias("end_offset"),
+            (end - F.least(end, "next_offset")).alias("lag_offsets"),
+        )
+    )
+
+
 def hourly_lag(silver: DataFrame, delayed_from: timedelta = DEFAULT_LATENESS) -> DataFrame:
     """Exact percentiles of the seconds from event to arrival, for each hour of arrival."""
     lags = silver.select(
@@ -156,6 +195,62 @@ def lateness_trade_off(
     return per_transaction.agg(F.array(*map(losses, delays)).alias("all")).select(F.inline("all"))
 
 
+def resend_delays(
+    bronze: DataFrame, horizons: Sequence[int] = CANDIDATE_MEMORY_HOURS, rules: Rules = Rules()
+) -> DataFrame:
+    """For each horizon in hours, the repeated ids whose copies arrive further apart than that.
+
+    These are the transactions that a deduplication with that much memory would count twice.
+    """
+    span = micros_between(F.min("ingested_at"), F.max("ingested_at"))
+    repeated = (
+        valid_rows(bronze, rules)
+        .groupBy("transaction_id")
+        .agg(F.count("*").alias("copies"), span.alias("span"))
+        .where(F.col("copies") > 1)
+    )
+
+    def misses(hours: int) -> Column:
+        missed = F.count_if(F.col("span") > micros(timedelta(hours=hours)))
+        return F.struct(
+            F.lit(hours).alias("horizon_hours"),
+            F.count("*").alias("repeated_ids"),
+            missed.alias("missed_ids"),
+            F.try_divide(missed, F.count("*")).alias("missed_share"),
+        )
+
+    return repeated.agg(F.array(*map(misses, horizons)).alias("all")).select(F.inline("all"))
+
+
+def clock_offsets(bronze: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """The commonest lag in whole hours, for each currency and way of writing the time.
+
+    Rows usually arrive within seconds. If those of style LOCAL, which name no zone, mostly lag by
+    three hours, their senders' clocks are at UTC-3 and the rows are wrongly dropped as late.
+    """
+    text = F.col("timestamp")
+    style = (
+        F.when(text.endswith("Z"), "UTC")
+        .when(text.rlike(r"[+-]\d\d:\d\d$"), "OFFSET")
+        .when(text.contains(":"), "LOCAL")
+        .otherwise("NO_CLOCK")
+    )
+    hour = micros(timedelta(hours=1))
+    lag_hours = floor_div(micros_between("event_ts_utc", "ingested_at") + hour // 2, hour)
+    commonest = F.min_by("lag_hours", F.struct(-F.col("count"), "lag_hours"))
+    return (
+        valid_rows(bronze, rules)
+        .groupBy("currency", style.alias("time_style"), lag_hours.alias("lag_hours"))
+        .count()
+        .groupBy("currency", "time_style")
+        .agg(
+            F.sum("count").alias("row_count"),
+            commonest.alias("usual_lag_hours"),
+            (F.max("count") / F.sum("count")).alias("usual_share"),
+        )
+    )
+
+
 def outages(
     silver: DataFrame, quarantine: DataFrame, max_silence: timedelta = MAX_SILENCE
 ) -> DataFrame:

@@ -29,11 +29,12 @@ def velocity_features(silver: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     also gets copies of the minutes an hour and a day before it, in which its look-backs end, and
     the whole minutes in between come from a table of totals per minute.
     """
+    is_hot = has_hot_key(silver, ["user_id"])
     rows = silver.select(
         *dict.fromkeys(["transaction_id", "user_id", "currency", "event_ts_utc", *keep]),
         cents("amount").alias("cents"),
         F.unix_micros("event_ts_utc").alias("time"),
-        F.when(has_hot_key(silver, ["user_id"]), time_slot("event_ts_utc", _MINUTE)).alias("minute"),
+        F.when(is_hot, time_slot("event_ts_utc", _MINUTE)).alias("minute"),
     )
     shifts = F.when(F.isnull("minute"), F.lit([0])).otherwise(
         F.lit([0, _HOUR_MINUTES, _DAY_MINUTES])

@@ -1,5 +1,6 @@
 """Volume over time: by period, as a daily trend, as restated, in dollars and net of disputes."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -15,6 +16,7 @@ from assayline.session import materialize
 
 ROLLUP_GRAINS = ("WEEK", "MONTH", "QUARTER")
 ALL_CURRENCIES = "*"
+MATURITY_DAYS = (7, 14, 30, 45)
 
 # A day's books close this long after the day ends.
 CLOSING_DELAY = timedelta(hours=2)
@@ -106,9 +108,9 @@ def restatements(silver: DataFrame, closing_delay: timedelta = CLOSING_DELAY) ->
 
 def usd_volume(silver: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """Each day's volume and largest user across currencies, at the rates then in force."""
-    rows = silver.where(is_finite("amount")).select(*gold.DAILY, "user_id", "amount", "event_ts_utc")
+    rows = silver.select(*gold.DAILY, "user_id", "amount", "event_ts_utc")
     return (
-        with_usd_rate(rows, fx_rates)
+        with_usd_rate(rows.where(is_finite("amount")), fx_rates)
         .groupBy("event_date", "user_id")
         .agg(
             F.count("usd_rate").alias("priced"),
@@ -145,3 +147,36 @@ def weekly_dispute_rates(silver: DataFrame, chargebacks: DataFrame) -> DataFrame
             to_amount(sum_cents("amount", where=~disputed)).alias("net_amount"),
         )
     )
+
+
+def dispute_maturity(
+    silver: DataFrame, chargebacks: DataFrame, horizons: Sequence[int] = MATURITY_DAYS
+) -> DataFrame:
+    """The share of each week's transactions disputed within so many calendar days of their date.
+
+    Disputes take weeks to arrive, so recent weeks look better than they are. Compared at the same
+    horizon they don't. A horizon is ``complete`` once the chargeback feed has passed it for all
+    seven days of the week.
+    """
+    reports = chargebacks.select("transaction_id", F.to_date("reported_at").alias("reported"))
+    _, feed_reaches = date_bounds(reports, "reported")
+    first_reports = reports.groupBy("transaction_id").agg(F.min("reported").alias("reported"))
+    by_delay = (
+        silver.join(first_reports, "transaction_id", "left")
+        .groupBy(
+            period_start("event_date", "WEEK").alias("week_start"),
+            F.datediff("reported", "event_date").alias("delay"),
+        )
+        .count()
+    )
+
+    horizon = F.col("horizon_days")
+    disputed = sum_or_zero(F.when(F.col("delay") <= horizon, F.col("count")))
+    complete = F.date_add("week_start", horizon + 6) < feed_reaches
+    return (
+        by_delay.withColumn("horizon_days", F.explode(F.lit(list(horizons))))
+        .groupBy("week_start", "horizon_days")
+        .agg(F.sum("count").alias("tx_count"), disputed.alias("disputed_count"))
+        .withColumn("dispute_rate", F.col("disputed_count") / F.col("tx_count"))
+        .withColumn("complete", complete.eqNullSafe(True))
+    )

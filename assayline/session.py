@@ -16,11 +16,13 @@ _REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A name that is repeated in one JSON object takes its last value.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Without this, a small cached result keeps one task for every shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the session settings that the library's results depend on."""
+    """Apply the session settings that the library relies on."""
     for name, value in _REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
     return spark

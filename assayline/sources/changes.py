@@ -8,7 +8,7 @@ finishes publishing from the staged files and computes nothing again, so no row
 import json
 import uuid
 from collections.abc import Collection, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -58,6 +58,12 @@ class StagedChange:
         else:
             _staged_copy(table, self._add_step(table)).append(rows)
 
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Write an intermediate result and read it back. It lasts until the commit."""
+        path = f"{self._staging.path}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return self.folder.spark.read.schema(rows.schema).parquet(path)
+
     def commit(self) -> None:
         (self.folder / _MANIFEST).write_text(json.dumps(self._steps))
         publish(self.folder)
@@ -108,13 +114,9 @@ def finish_pending(table: Table) -> None:
 
 
 @contextmanager
-def changing(table: Table) -> Iterator[StagedChange]:
-    """Stage a change to ``table``, and commit it if the block ends without an error.
-
-    Read the table inside the block: an interrupted earlier change is completed on entry.
-    """
-    finish_pending(table)
-    folder = OwnFolder(table.spark, f"{table.path}/{_CHANGES}/{uuid.uuid4().hex}")
+def staging(root: Location) -> Iterator[StagedChange]:
+    """Stage a change in a new folder under ``root``, and commit it unless the block fails."""
+    folder = OwnFolder(root.spark, f"{root.path}/{uuid.uuid4().hex}")
     change = StagedChange(folder)
     try:
         yield change
@@ -125,6 +127,15 @@ def changing(table: Table) -> Iterator[StagedChange]:
     folder.discard()
 
 
+def changing(table: Table) -> AbstractContextManager[StagedChange]:
+    """Complete any interrupted change to ``table``, then start :func:`staging` a new one.
+
+    Read the table only inside the block.
+    """
+    finish_pending(table)
+    return staging(table.location / _CHANGES)
+
+
 def _staged_copy(table: Table, path: str) -> Table:
     return Table(table.spark, path, table.schema, table.partition_by)
 

@@ -2,9 +2,9 @@
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
-from datetime import date, timedelta
 from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -24,11 +24,9 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def nearby_dates(dates: Collection[str], before: int = 0, after: int = 0) -> set[str]:
     """Date partitions together with those up to some days before and after each."""
-    return {
-        str(date.fromisoformat(day) + timedelta(days=shift))
-        for day in dates
-        for shift in range(-before, after + 1)
-    }
+    # Unlike Python's dates, NumPy's reach beyond the years 1 and 9999, which unset clocks send.
+    shifts = range(-before, after + 1)
+    return {str(np.datetime64(day) + shift) for day in dates for shift in shifts}
 
 
 def assign_tasks(rows: DataFrame, group: Column, task_counts: Mapping[str, int]) -> DataFrame:
@@ -122,7 +120,14 @@ class Table:
         self._writer(rows).mode("append").options(**options).save(self.path)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace all rows of the table."""
+        """Replace all rows of the table. A folder that holds anything else is refused."""
+        foreign = [
+            name
+            for name in self.location.data_names()
+            if not name.startswith((f"{self.partition_by}=", "part-"))
+        ]
+        if foreign:
+            raise ValueError(f"{self.path} doesn't look like this table: it holds {foreign[0]}")
         writer = self._writer(rows).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").save(self.path)
 

@@ -10,7 +10,7 @@ from assayline.operators.messages import decode_messages, saved_positions
 from assayline.schemas import MESSAGE_VERSIONS
 from assayline.settings import Settings
 from assayline.sources.lake import Lake
-from assayline.sources.topic import offsets_setting
+from assayline.sources.topic import EARLIEST, offsets_setting
 from assayline.streaming.queries import observe_arrivals, run_jobs, start_query
 
 
@@ -44,14 +44,16 @@ def bronze_rows(messages: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def resume_from_commits(lake: Lake, commits: DataFrame) -> None:
+def resume_from_commits(lake: Lake, commits: DataFrame, partition_count: int = 0) -> None:
     """Take over from a reader that saved its positions, catch up, and save the positions reached.
 
     A partition without a commit starts at its earliest message, and so does one whose position
-    the topic no longer holds. Running this again adds only messages that are new.
+    the topic no longer holds. Running this again adds only messages that are new. Kafka wants a
+    start for every partition, so give its ``partition_count`` if some were never committed.
     """
     # One entry per partition of the topic.
-    starts = dict(saved_positions(commits).collect())
+    saved = dict(saved_positions(commits).collect())
+    starts = dict.fromkeys(range(partition_count), EARLIEST) | saved
     offsets = offsets_setting(lake.settings.topic, starts)
     settings = replace(lake.settings, starting_offsets=offsets, trigger_interval=None)
     run_jobs(Lake(lake.spark, settings), start_bronze)

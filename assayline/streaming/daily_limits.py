@@ -1,7 +1,6 @@
 """An alert for the transaction that takes a user's volume for the day over a limit."""
 
 from collections.abc import Mapping
-from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -9,10 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from assayline.functions.money import cents, to_amount
-from assayline.functions.times import time_slot
 from assayline.operators.dedup import first_per_key
-from assayline.operators.ordering import running_sums
-from assayline.operators.skew import has_hot_key
+from assayline.operators.ordering import running_sums, with_range_band
+from assayline.operators.skew import join_lookup
 from assayline.schemas import CENTS, DATE, DOUBLE, LONG, STRING, schema
 from assayline.sources.lake import Lake
 from assayline.sources.tables import Table
@@ -23,6 +21,7 @@ DEFAULT_LIMIT = 5_000
 LIMITS = {"ARS": 5_000_000}
 
 _USER_DAY = schema(event_date=DATE, currency=STRING, user_id=STRING)
+_KEY = _USER_DAY.names
 _ARRIVAL_ORDER = ("batch_id", "ingested_at", "transaction_id")
 
 BREACHES = schema(
@@ -30,7 +29,7 @@ BREACHES = schema(
 )
 
 # What each micro-batch added to a user's day.
-_SPENDING = schema(_USER_DAY, cents=CENTS, count=LONG)
+_SPENDING = schema(_USER_DAY, cents=CENTS, positive_cents=CENTS, count=LONG)
 
 
 def breaches_table(lake: Lake) -> Table:
@@ -45,40 +44,44 @@ def start_daily_limits(
     limit_cents = F.coalesce(*by_currency, F.lit(default_limit)).cast("long") * 100
     rows = (
         lake.silver.stream()
-        .select(*_USER_DAY.names, *_ARRIVAL_ORDER, cents("amount").alias("cents"))
+        .select(*_KEY, *_ARRIVAL_ORDER, cents("amount").alias("cents"))
         .where(F.isnotnull("cents"))
     )
     stage = partial(_stage_batch, lake, limit_cents)
-    return [start_epochs(lake, rows, stage, "daily_limits", cache=True)]
+    return [start_epochs(lake, rows, stage, "daily_limits")]
 
 
 def _stage_batch(lake: Lake, limit_cents: Column, batch: DataFrame, epoch: Epoch) -> None:
-    key = _USER_DAY.names
     spending, breaches = lake.table("state/daily_spending", _SPENDING), breaches_table(lake)
-    rows = batch.withColumn("count", F.lit(1))
-    dates = spending.partitions_of(rows)
-
-    # Earlier spending enters as one opening row per group, whose null arrival sorts first.
-    opening = _sum_per_user_day(spending.read_partitions(dates))
-    minute = F.struct("batch_id", time_slot("ingested_at", timedelta(minutes=1)).alias("minute"))
-    running = running_sums(
-        rows.unionByName(opening, allowMissingColumns=True),
-        key,
-        _ARRIVAL_ORDER,
-        band=F.when(has_hot_key(rows, key), minute),
-        measures=["cents", "count"],
+    added = batch.groupBy(*_KEY).agg(
+        F.sum("cents").alias("cents"),
+        F.sum(F.greatest("cents", F.lit(0))).alias("positive_cents"),
+        F.count("*").alias("count"),
     )
-    over = running.where(F.isnotnull("transaction_id") & (F.col("running_cents") > limit_cents))
-    alerts = (
-        first_per_key(over, key, ["running_count"])
-        .join(breaches.read_partitions(dates), key, "left_anti")
-        .withColumn("running_amount", to_amount("running_cents"))
+    added = epoch.append(spending, added)
+    dates = spending.partitions_of(added)
+    opening = (
+        spending.read_partitions(dates)
+        .groupBy(*_KEY)
+        .agg(F.sum("cents").alias("opening_cents"), F.sum("count").alias("opening_count"))
     )
-    epoch.append(breaches, alerts)
-    epoch.append(spending, _sum_per_user_day(rows))
-
 
-def _sum_per_user_day(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*_USER_DAY.names).agg(
-        F.sum("cents").alias("cents"), F.sum("count").alias("count")
+    # Few groups can reach their limit, and only their rows have to be put in order.
+    within_reach = (
+        added.join(opening, _KEY, "left")
+        .fillna(0, ["opening_cents", "opening_count"])
+        .where(F.col("opening_cents") + F.col("positive_cents") > limit_cents)
+        .join(breaches.read_partitions(dates), _KEY, "left_anti")
+        .select(*opening.columns)
+    )
+    rows = join_lookup(batch, epoch.materialize(within_reach), _KEY).withColumn("count", F.lit(1))
+    rows = epoch.materialize(with_range_band(rows, [*_KEY, *_ARRIVAL_ORDER]))
+
+    spent = F.col("opening_cents") + F.col("running_cents")
+    over = (
+        running_sums(rows, _KEY, _ARRIVAL_ORDER, F.col("band"), ["cents", "count"])
+        .where(spent > limit_cents)
+        .withColumn("running_amount", to_amount(spent))
+        .withColumn("running_count", F.col("opening_count") + F.col("running_count"))
     )
+    epoch.append(breaches, first_per_key(over, _KEY, ["running_count"]))

@@ -58,13 +58,13 @@ class EpochSink:
         self._committed: list[OwnFolder] = []
 
     def __call__(self, batch: DataFrame, number: int) -> None:
-        sealed = self._sealed_epochs()
+        sealed_number, sealed = self._last_sealed()
         with cached(batch) if self._cache else nullcontext():
             is_empty = batch.count() == 0 if self._cache else batch.isEmpty()
-            if number in sealed:
-                publish(sealed[number])
+            if number == sealed_number:
+                publish(sealed)
             elif not is_empty:
-                self._commit(batch, number, sealed[max(sealed)] if sealed else None)
+                self._commit(batch, number, previous=sealed)
 
     def _commit(self, batch: DataFrame, number: int, previous: Location | None) -> None:
         folder = OwnFolder(self._root.spark, f"{self._root.path}/{number}-{uuid.uuid4().hex}")
@@ -80,13 +80,12 @@ class EpochSink:
             self._committed.pop().discard()
         self._committed.append(folder)
 
-    def _sealed_epochs(self) -> dict[int, Location]:
-        attempts = {name: self._root / name for name in self._root.names()}
-        return {
-            int(name.partition("-")[0]): folder
-            for name, folder in attempts.items()
-            if is_sealed(folder)
-        }
+    def _last_sealed(self) -> tuple[int, Location] | tuple[None, None]:
+        attempts = [(int(name.partition("-")[0]), name) for name in self._root.data_names()]
+        for number, name in sorted(attempts, reverse=True):
+            if is_sealed(self._root / name):
+                return number, self._root / name
+        return None, None
 
 
 def start_epochs(

@@ -7,12 +7,13 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQueryListener
 
 from assayline.functions.columns import sum_or_zero
-from assayline.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, schema
+from assayline.schemas import DOUBLE, LONG, STRING, TIMESTAMP, schema
+from assayline.sources.changes import staging
 from assayline.sources.lake import Lake
 from assayline.sources.tables import Table
 from assayline.streaming.queries import ARRIVALS, name_suffix
@@ -34,7 +35,6 @@ PROGRESS = schema(
     late_rows=LONG,
     state_rows=LONG,
     state_bytes=LONG,
-    run_date=DATE,
 )
 
 _NO_WATERMARK = "1970-01-01T00:00:00.000Z"
@@ -42,7 +42,7 @@ _FLUSH_SECONDS = 120
 
 
 def progress_table(lake: Lake) -> Table:
-    return lake.table("monitoring/stream_progress", PROGRESS, "run_date")
+    return lake.table("monitoring/stream_progress", PROGRESS, "job")
 
 
 def progress_record(job: str, progress: dict) -> dict:
@@ -74,7 +74,6 @@ def progress_record(job: str, progress: dict) -> dict:
         "late_rows": state("numRowsDroppedByWatermark"),
         "state_rows": state("numRowsTotal"),
         "state_bytes": state("memoryUsedBytes"),
-        "run_date": started.date().isoformat(),
     }
 
 
@@ -96,8 +95,10 @@ class ProgressRecorder(StreamingQueryListener):
         if event.progress.runId in self._running:
             job = event.progress.name.removesuffix(self._suffix)
             record = json.dumps(progress_record(job, json.loads(event.progress.json)))
-            row = F.from_json(F.lit(record), PROGRESS)
-            self._table.append(self._table.spark.range(1).select(F.inline(F.array(row))))
+            row = F.inline(F.array(F.from_json(F.lit(record), PROGRESS)))
+            # Staging lets jobs in other processes append to the same table at the same time.
+            with staging(self._table.location / "_incoming") as change:
+                change.append(self._table, self._table.spark.range(0, 1, 1, 1).select(row))
 
     def onQueryTerminated(self, event) -> None:
         with self._changed:
@@ -129,13 +130,14 @@ def progress_report(lake: Lake) -> DataFrame:
     Spark sees no watermark and no state store in that job, so its cutoff, its late rows and the
     ids it has come to remember are taken from its own batch metrics.
     """
-    progress = progress_table(lake).read().drop("run_date")
+    progress = progress_table(lake).read()
     if lake.settings.dedup_store == "state":
         return progress
 
-    def rows(outcome: str):
+    def rows(outcome: str) -> Column:
         return sum_or_zero(F.when(F.col("outcome") == outcome, F.col("row_count")))
 
+    forgets_nothing = F.lit(lake.settings.dedup_scope == "global")
     remembered = F.sum("accepted").over(Window.partitionBy("job").orderBy("epoch"))
     silver = (
         lake.batch_metrics.read()
@@ -145,7 +147,7 @@ def progress_report(lake: Lake) -> DataFrame:
             rows(LATE).alias("own_late_rows"),
             rows(ACCEPTED).alias("accepted"),
         )
-        .withColumn("own_state_rows", F.when(F.lit(lake.settings.dedup_scope == "global"), remembered))
+        .withColumn("own_state_rows", F.when(forgets_nothing, remembered))
     )
     completed = {
         name: F.coalesce(name, f"own_{name}") for name in ("cutoff_ts", "late_rows", "state_rows")

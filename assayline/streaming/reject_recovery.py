@@ -14,10 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from assayline.functions.times import seconds_between
 from assayline.operators.dedup import possible_matches
-from assayline.operators.skew import join_computed
+from assayline.operators.skew import join_lookup
 from assayline.operators.validation import is_blank
 from assayline.schemas import BOOLEAN, DATE, DOUBLE, STRING, TIMESTAMP, schema
-from assayline.session import cached
 from assayline.sources.lake import Lake
 from assayline.sources.tables import Table, nearby_dates
 from assayline.streaming.epochs import Epoch, start_epochs
@@ -48,26 +47,6 @@ def start_reject_recovery(lake: Lake) -> list[StreamingQuery]:
     return [start_epochs(lake, arrivals, partial(_stage_batch, lake), "reject_recovery")]
 
 
-def match_recoveries(rejections: DataFrame, acceptances: DataFrame) -> DataFrame:
-    """Add ``recovered``, ``accepted_at`` and ``wait_seconds`` to each rejection."""
-    rejected_at, accepted_at = F.col("rejected_at"), F.col("accepted_at")
-    deadline = rejected_at + timedelta(days=RECOVERY_DAYS)
-    # Silver holds an id once, or a few times if its deduplication is bounded.
-    times = (
-        possible_matches(acceptances, rejections)
-        .groupBy("transaction_id")
-        .agg(F.collect_set(accepted_at).alias("times"))
-    )
-    first_in_time = F.array_min(F.filter("times", lambda time: time.between(rejected_at, deadline)))
-    return (
-        join_computed(rejections, times, ["transaction_id"], "left")
-        .withColumn("accepted_at", first_in_time)
-        .withColumn("recovered", accepted_at.isNotNull())
-        .withColumn("wait_seconds", seconds_between(rejected_at, accepted_at))
-        .drop("times")
-    )
-
-
 def _stage_batch(lake: Lake, batch: DataFrame, epoch: Epoch) -> None:
     acceptances = lake.table("state/acceptances", _ACCEPTANCES, "arrival_date")
     recoveries = recoveries_table(lake)
@@ -76,12 +55,31 @@ def _stage_batch(lake: Lake, batch: DataFrame, epoch: Epoch) -> None:
     accepted = batch.where(~is_rejected).withColumnRenamed("ingested_at", "accepted_at")
     accepted = epoch.append(acceptances, accepted)
     rejected = batch.where(is_rejected).withColumnRenamed("ingested_at", "rejected_at")
-    with cached(rejected.distinct()) as rejected:
-        dates = {
-            *recoveries.partitions_of(rejected),
-            *nearby_dates(acceptances.partitions_of(accepted), before=RECOVERY_DAYS),
-        }
-        known = recoveries.read_partitions(dates).select(*rejected.columns)
-        earlier = acceptances.read_partitions(nearby_dates(dates, after=RECOVERY_DAYS))
-        outcomes = match_recoveries(known.union(rejected).distinct(), accepted.union(earlier))
-        epoch.replace(recoveries, outcomes, dates)
+    rejected = epoch.materialize(rejected)
+    dates = {
+        *recoveries.partitions_of(rejected),
+        *nearby_dates(acceptances.partitions_of(accepted), before=RECOVERY_DAYS),
+    }
+
+    rejections = rejected.union(recoveries.read_partitions(dates).select(*rejected.columns))
+    earlier = acceptances.read_partitions(nearby_dates(dates, after=RECOVERY_DAYS))
+    # Silver holds an id once, or a few times if its deduplication is bounded.
+    times = (
+        possible_matches(accepted.union(earlier), rejections)
+        .groupBy("transaction_id")
+        .agg(F.collect_set("accepted_at").alias("times"))
+    )
+    matched = join_lookup(rejections, epoch.materialize(times), ["transaction_id"], "left")
+    epoch.replace(recoveries, _outcomes(matched).distinct(), dates)
+
+
+def _outcomes(matched: DataFrame) -> DataFrame:
+    rejected_at = F.col("rejected_at")
+    deadline = rejected_at + timedelta(days=RECOVERY_DAYS)
+    in_time = F.filter("times", lambda time: time.between(rejected_at, deadline))
+    return (
+        matched.withColumn("accepted_at", F.array_min(in_time))
+        .withColumn("recovered", F.isnotnull("accepted_at"))
+        .withColumn("wait_seconds", seconds_between(rejected_at, "accepted_at"))
+        .drop("times")
+    )

@@ -45,17 +45,18 @@ def start_sessions(lake: Lake) -> list[StreamingQuery]:
 def session_fragments(transactions: DataFrame) -> DataFrame:
     """Group each user's rows by slots as long as the pause, within which no session can end.
 
-    However busy a user is, this leaves at most 48 rows per day to be put in order.
+    However busy a user is, this leaves at most 48 rows per day and currency to be put in order.
     """
+    slot = time_slot("event_ts_utc", MAX_PAUSE).alias("slot")
     return (
-        transactions.groupBy("user_id", time_slot("event_ts_utc", MAX_PAUSE).alias("slot"))
+        transactions.groupBy("user_id", "currency", slot)
         .agg(
             F.min("event_ts_utc").alias("session_start"),
             F.max("event_ts_utc").alias("session_end"),
             F.count("*").alias("tx_count"),
-            F.collect_set("currency").alias("currencies"),
         )
-        .drop("slot")
+        .withColumn("currencies", F.array("currency"))
+        .drop("currency", "slot")
     )
 
 

@@ -15,6 +15,7 @@ from assayline.schemas import ARRIVAL, STRING, TIMESTAMP, TRANSACTION, schema
 from assayline.session import run_together
 from assayline.sources.changes import finish_pending
 from assayline.sources.lake import Lake
+from assayline.sources.tables import empty_frame
 from assayline.streaming.epochs import Epoch, start_epochs
 from assayline.streaming.hourly_volume import stage_final_hours
 from assayline.streaming.queries import keep_state_on_disk, observe_arrivals
@@ -92,7 +93,10 @@ def _classified_stream(lake: Lake) -> DataFrame:
 
 
 def _stage_accepted(lake: Lake, unique: DataFrame, epoch: Epoch) -> None:
-    accepted = epoch.append(lake.silver, unique)
+    # A stateful query has adaptive execution switched off. Starting from a frame of the lake's
+    # own session brings it back, and with it the sizing of files.
+    rows = empty_frame(lake.spark, unique.schema).union(unique)
+    accepted = epoch.append(lake.silver, rows)
     _stage_metrics(lake, _count_rows(accepted, F.lit(ACCEPTED)), epoch)
 
 

@@ -53,11 +53,12 @@ def _stage_batch(lake: Lake, min_transactions: int, batch: DataFrame, epoch: Epo
     alerts = velocity_alerts_table(lake)
 
     added = epoch.append(slots, _count_slots(batch))
-    dates = alerts.partitions_of(_with_windows(added))
+    dates = alerts.partitions_of(_with_windows(added.select("slot_start").distinct()))
     # A window that starts just before midnight reaches into the next day.
     counts = added.union(slots.read_partitions(nearby_dates(dates, after=1)))
+    # Even a hot user has few counts, so they are shuffled once, before each is copied per window.
     current = (
-        _with_windows(counts)
+        _with_windows(counts.repartition("user_id"))
         .where(alerts.in_partitions(dates))
         .groupBy("user_id", "window_start", "window_end", "window_date")
         .agg(

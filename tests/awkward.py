@@ -125,9 +125,10 @@ def _raw_fields(random: Random, ids: list[str], around: datetime) -> dict:
         (sent - timedelta(hours=3)).strftime("%Y-%m-%dT%H:%M:%S-03:00"),
     ]
     transaction_id = random.choice(ids)
+    strangers = [f"{transaction_id}-{n}" for n in range(50)]
     return {
         "transaction_id": mostly([transaction_id, f" {transaction_id} "], [None, "", " ", "\t"]),
-        "user_id": mostly(USERS + [" 3 "] + [f"{transaction_id}-{n}" for n in range(50)], [None, " "]),
+        "user_id": mostly(USERS + [" 3 "] + strangers, [None, " "]),
         "amount": mostly(AMOUNTS + NOT_FINITE, [None, 0.0, -0.0, -1.005, -math.inf]),
         "currency": mostly(CURRENCIES + [" usd "], [None, "", "GBP", " brl", "USD\t", "ＵSD"]),
         "timestamp": mostly(spellings, BAD_TIMES + ["2024", "2024-04", "1970-01-01"]),
@@ -141,7 +142,7 @@ def _bronze(random: Random, silver: list[dict]) -> list[dict]:
         now = at("2024-04-01 09:00") + timedelta(hours=2 * batch_id)
         for _ in range(70):
             arrived = now - timedelta(hours=random.choice([0, 0, 0, 2, 3]))
-            arrival = {"batch_id": batch_id, "ingested_at": arrived, "ingestion_date": arrived.date()}
+            arrival = dict(batch_id=batch_id, ingested_at=arrived, ingestion_date=arrived.date())
             rows.append(_raw_fields(random, ids, now) | arrival)
     only_invalid = [rows[0] | {"amount": None, "batch_id": batch_id} for batch_id in (2, 8)]
     unchanged = [row | arrival for row in silver[20:60]]
@@ -205,7 +206,7 @@ def _partials(random: Random) -> list[dict]:
     rows = []
     for _ in range(60):
         total, count = random.choice([0.1, 1.005, 7.0] + NOT_FINITE), random.choice([1, 3])
-        group = {"event_date": at(random.choice(DAYS)).date(), "currency": random.choice(CURRENCIES)}
+        group = dict(event_date=at(random.choice(DAYS)).date(), currency=random.choice(CURRENCIES))
         figures = {"total_amount": total, "tx_count": count, "avg_amount": total / count}
         rows.append(group | figures | {"unique_users": count})
     return rows

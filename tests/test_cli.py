@@ -1,6 +1,6 @@
 import pytest
 
-from assayline.cli import main
+from assayline.cli import JOBS, main
 from assayline.settings import Settings
 from assayline.sources.lake import Lake
 from tests.helpers import json_body, rows_of, transaction, values_of
@@ -55,6 +55,15 @@ def test_a_lake_is_filled_repaired_and_inspected(spark, environ, tmp_path, capsy
     assert volumes() == [("USD", 20.0)]
 
 
+def test_every_job_copes_with_the_first_and_last_possible_times(spark, environ, tmp_path):
+    times = ["0001-01-01T00:00:00Z", "9999-12-31T23:59:59Z"]
+    send(tmp_path / "inbox" / "1.json", *[transaction(time, timestamp=time) for time in times])
+    main(["stream", *JOBS, "--once"], environ | {"HOURLY_VOLUME": "true"})
+
+    aggregates = Lake(spark, Settings.from_env(environ)).aggregates_daily
+    assert aggregates.partitions() == ["0001-01-01", "9999-12-31"]
+
+
 def test_a_plan_writes_its_result(spark, environ, awkward_dir, tmp_path):
     output = str(tmp_path / "result")
     main(["--output", output, "plan", "watermark_delay_tuning", awkward_dir], environ)

@@ -56,8 +56,8 @@ def test_quantiles(spark, each_dir):
 def test_heavy_users_among_more_users_than_the_sketch_tracks(lake):
     counts = Counter()
     # Only "steady" has 1% of all rows. "burst" has it in the first delivery alone.
-    for delivery, busy in enumerate([{"steady": 205, "burst": 250}, {"steady": 205}, {"steady": 205}]):
-        users = [f"{delivery}-{n}" for n in range(20_000)] + list(Counter(busy).elements())
+    for delivery, burst in enumerate([250, 0, 0]):
+        users = [f"{delivery}-{n}" for n in range(20_000)] + ["steady"] * 205 + ["burst"] * burst
         counts.update(users)
         row = transaction("t")
         deliver(lake.silver, *[row | {"user_id": user} for user in users])

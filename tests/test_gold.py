@@ -26,7 +26,8 @@ BOARD = ("user_id", "amount_sum", "rank")
 
 
 def payment(user_id, amount, batch_id=0, time="10:00"):
-    return transaction(f"{user_id}-{amount}", time, user_id=user_id, amount=amount, batch_id=batch_id)
+    name = f"{user_id}-{amount}"
+    return transaction(name, time, user_id=user_id, amount=amount, batch_id=batch_id)
 
 
 FIRST_BATCH = [payment("u1", 60.0), payment("u2", 50.0)]

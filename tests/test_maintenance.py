@@ -41,6 +41,16 @@ def test_backfill_keeps_late_rows_and_replaces_what_was_there(lake):
     assert values_of(lake.quarantine.read()) == ["bad"]
 
 
+def test_a_wrong_path_never_costs_data(make_lake, tmp_path):
+    lake = make_lake(quarantine_path=str(tmp_path))
+    deliver(lake.silver, transaction("a"))
+    with pytest.raises(FileNotFoundError):
+        silver.backfill_silver(lake)
+    with pytest.raises(ValueError, match="doesn't look like this table"):
+        lake.quarantine.overwrite(lake.silver.read())
+    assert values_of(lake.silver.read()) == ["a"]
+
+
 def test_a_merge_that_was_stopped_midway_can_be_run_again(lake):
     deliver(lake.silver, transaction("held", amount=1.0))
     deliver(lake.bronze, transaction("held"), transaction("b"), transaction("c", NEXT_DAY))
@@ -71,6 +81,20 @@ def test_a_correction_leaves_its_old_partition_even_as_its_last_row(lake):
     assert silver.upsert_corrections(lake, lake.bronze.read()).isEmpty()
 
 
+def test_repair_moves_misdated_rows_and_keeps_their_neighbours(lake):
+    first, second, third = (at(f"2024-01-0{day}").date() for day in (1, 2, 3))
+    deliver(
+        lake.silver,
+        transaction("a", NEXT_DAY, event_date=first),
+        transaction("b", NEXT_DAY),
+        transaction("c", "2024-01-03", event_date=second),
+    )
+    assert values_of(silver.repair_partitions(lake)) == ["a", "c"]
+    assert values_of(silver.repair_partitions(lake)) == []
+    repaired = rows_of(lake.silver.read(), "transaction_id", "event_date")
+    assert repaired == [("a", second), ("b", second), ("c", third)]
+
+
 def test_reprocessing_releases_once_and_updates_the_reasons_of_the_rest(make_lake):
     lake = make_lake(rules=Rules("USD,GBP", legacy_times=True))
     undated = {"event_ts_utc": None, "event_date": None}
@@ -97,7 +121,8 @@ def test_a_refresh_equals_a_rebuild_and_leaves_other_dates_unwritten(spark, lake
     deliver(lake.silver, transaction("a"), transaction("b", NEXT_DAY))
     rebuild_gold(lake, lake.silver.read())
     files_before = data_files(lake.aggregates_daily)
-    additions = frame(spark, SILVER, [transaction("c", user_id="2"), transaction("d", currency="EUR")])
+    new_rows = [transaction("c", user_id="2"), transaction("d", currency="EUR")]
+    additions = frame(spark, SILVER, new_rows)
 
     report = refresh_for_additions(lake, additions)
 

@@ -139,6 +139,6 @@ def test_user_ids_are_sent_as_numbers_only_if_nothing_is_lost(spark):
 
 def test_published_silver_decodes_to_the_same_values(spark, awkward_dir):
     replayed = silver_replay_to_topic(spark, awkward_dir)
-    original = read_table(spark, awkward_dir, SILVER)
-    assert repr(rows_of(replayed, *TRANSACTION.names)) == repr(rows_of(original, *TRANSACTION.names))
+    original = rows_of(read_table(spark, awkward_dir, SILVER), *TRANSACTION.names)
+    assert repr(rows_of(replayed.drop("body"))) == repr(original)
     assert replayed.where(F.col("body").contains("\n")).isEmpty()

@@ -159,8 +159,8 @@ def test_each_kind_of_user_gets_a_segment_when_only_one_feature_varies(spark, ki
 
 def clip(amounts):
     kept, passes = np.log(amounts), 0
-    while kept.min() < kept.max() and not (inside := abs(kept - kept.mean()) <= 3 * kept.std()).all():
-        kept, passes = kept[inside], passes + 1
+    while (outside := abs(kept - kept.mean()) > 3 * kept.std()).any():
+        kept, passes = kept[~outside], passes + 1
     limits = [math.exp(kept.mean() + sigmas * kept.std()) for sigmas in (0, -3, 3)]
     return (*limits, len(kept), len(amounts) - len(kept), passes)
 

@@ -53,8 +53,8 @@ def test_every_location_follows_from_the_environment_name(spark):
 
 
 def test_single_locations_can_be_moved(spark):
-    environ = {"DATA_ROOT": "/lake/", "GOLD_OUTPUT_PATH": "/marts", "GOLD_CHECKPOINT_PATH": "/state"}
-    lake = Lake(spark, Settings.from_env(environ))
+    moved = {"GOLD_OUTPUT_PATH": "/marts", "GOLD_CHECKPOINT_PATH": "/state"}
+    lake = Lake(spark, Settings.from_env({"DATA_ROOT": "/lake/"} | moved))
     assert lake.silver.path == "/lake/silver/transactions"
     assert lake.top_users_daily.path == "/marts/top_users_daily"
     assert lake.checkpoint("gold") == "/state"

@@ -11,7 +11,16 @@ from assayline.streaming import silver
 from assayline.streaming.hourly_volume import hourly_volume_table
 from assayline.streaming.queries import run_jobs
 from assayline.streaming.silver import batch_outcomes, start_silver
-from tests.helpers import add_file, deliver, failing, naive, rows_of, transaction, values_of
+from tests.helpers import (
+    add_file,
+    data_files,
+    deliver,
+    failing,
+    naive,
+    rows_of,
+    transaction,
+    values_of,
+)
 
 
 def run_batch(lake, batch_id, *rows):
@@ -33,6 +42,7 @@ def test_late_rows_and_repeats_across_restarts(make_lake, store, scope, expected
     run_batch(lake, 3, *[transaction(name, time) for name, time in last.items()])
 
     assert values_of(lake.silver.read()) == expected
+    assert len(data_files(lake.silver)) == 3
     assert values_of(lake.quarantine.read()) == ["c"]
     assert {(1, "ACCEPTED", 2), (1, "AMOUNT_NULL", 1)} <= set(rows_of(batch_outcomes(lake)))
 

@@ -103,7 +103,8 @@ def test_thinning_keeps_the_newest_copy_of_each_id(spark):
 
 
 def test_copies_and_leaders_are_cut_down_before_the_shuffle(spark, sample_dir):
-    unique = dedup.earliest_versions(valid_rows(export.read_table(spark, sample_dir, export.BRONZE)))
+    bronze = export.read_table(spark, sample_dir, export.BRONZE)
+    unique = dedup.earliest_versions(valid_rows(bronze))
     plan = physical_plan(gold.top_users(gold.user_totals(unique)))
     assert "row_number(), 1, Partial" in plan
     assert "10, Partial" in plan

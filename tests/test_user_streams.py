@@ -54,7 +54,8 @@ def test_a_limit_is_breached_once_and_only_strictly_above_it(lake):
     amounts = {"at-limit": 5000.0, "over": 0.01, "further": 9000.0}
     for batch_id, (name, amount) in enumerate(amounts.items()):
         ignored = transaction(f"a-{name}", amount=math.inf, batch_id=batch_id)
-        follow(lake, start_daily_limits, ignored, transaction(name, amount=amount, batch_id=batch_id))
+        counted = transaction(name, amount=amount, batch_id=batch_id)
+        follow(lake, start_daily_limits, ignored, counted)
 
     columns = ("transaction_id", "running_amount", "running_count")
     assert rows_of(breaches_table(lake).read(), *columns) == [("over", 5000.01, 2)]
