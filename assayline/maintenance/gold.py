@@ -68,7 +68,7 @@ def refresh_for_additions(lake: Lake, additions: DataFrame) -> DataFrame:
 
 def consolidate(lake: Lake, partials: DataFrame) -> Table:
     """Replace the consolidated table with one true row per date and currency of ``partials``."""
-    table = lake.gold_table("aggregates_consolidated", CONSOLIDATED)
+    table = lake.gold_summary("aggregates_consolidated", CONSOLIDATED)
     table.overwrite(gold.consolidate_partials(partials))
     return table
 

@@ -66,15 +66,16 @@ MEAN_AMOUNT = f"{total()} / nullif(count(*) FILTER (WHERE isfinite(amount)), 0)"
 
 # After judged(): each valid row with its batch's cutoff, and the rows that reach Silver.
 STREAMED = f"""
+batches AS (SELECT batch_id, max(event_ts_utc) AS newest FROM valid GROUP BY ALL),
+marks AS (
+    SELECT own.batch_id, max(earlier.newest) AS newest_before
+    FROM batches AS own LEFT JOIN batches AS earlier ON earlier.batch_id < own.batch_id
+    GROUP BY ALL
+),
 timed AS (
     SELECT *, newest_before - INTERVAL 2 HOUR AS cutoff_ts,
            coalesce(event_ts_utc <= cutoff_ts, false) AS late
-    FROM (
-        SELECT *, max(event_ts_utc) OVER (
-            ORDER BY batch_id RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-        ) AS newest_before
-        FROM valid
-    )
+    FROM valid JOIN marks USING (batch_id)
 ),
 accepted AS (
     SELECT * FROM timed WHERE NOT late

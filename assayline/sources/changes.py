@@ -5,6 +5,7 @@ them. If it stops before the seal, no table has changed. If it stops after the s
 finishes publishing from the staged files and computes nothing again, so no row is lost or doubled.
 """
 
+import dataclasses
 import json
 import uuid
 from collections.abc import Collection, Iterator, Mapping
@@ -34,11 +35,11 @@ class StagedChange:
         self._staging = OwnFolder(folder.spark, f"{folder.path}/staged")
         self._steps: list[dict] = []
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+    def append(self, table: Table, rows: DataFrame) -> Table:
         """Stage rows to add to ``table``. The returned copy can be read until the commit."""
         staged = _staged_copy(table, self._add_step(table))
         staged.append(rows)
-        return staged.read()
+        return staged
 
     def replace(
         self,
@@ -56,7 +57,7 @@ class StagedChange:
             path = self._add_step(table, replaces=held, file_counts=file_counts)
             table.conform(rows).write.parquet(path)
         else:
-            _staged_copy(table, self._add_step(table)).append(rows)
+            self.append(table, rows)
 
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Write an intermediate result and read it back. It lasts until the commit."""
@@ -73,12 +74,8 @@ class StagedChange:
         if table.has_sink_log():
             raise ValueError(f"{table.path} can be changed only by the file sink that writes it")
         name = f"staged/{uuid.uuid4().hex}"
-        target = {
-            "path": table.path,
-            "schema": table.schema.jsonValue(),
-            "partition_by": table.partition_by,
-            "format": table.format,
-        }
+        target = vars(table) | {"schema": table.schema.jsonValue()}
+        del target["spark"]
         self._steps.append({"staged": name, "table": target, **details})
         return f"{self.folder.path}/{name}"
 
@@ -137,7 +134,7 @@ def changing(table: Table) -> AbstractContextManager[StagedChange]:
 
 
 def _staged_copy(table: Table, path: str) -> Table:
-    return Table(table.spark, path, table.schema, table.partition_by)
+    return dataclasses.replace(table, path=path, format="parquet")
 
 
 def _move_data(source: Location, target: Location) -> None:

@@ -1,5 +1,7 @@
 """The tables and checkpoints of one environment."""
 
+from dataclasses import replace
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
@@ -30,12 +32,12 @@ class Lake:
         )
         self.late_rows = self.table("silver/late_rows", schemas.LATE_ROWS)
         self.batch_metrics = self.table("silver/batch_metrics", schemas.BATCH_METRICS, None)
-        self.aggregates_daily = self.gold_table("aggregates_daily", schemas.AGGREGATES_DAILY)
-        self.top_users_daily = self.gold_table("top_users_daily", schemas.TOP_USERS_DAILY)
-        self.aggregates_per_batch = self.gold_table(
+        self.aggregates_daily = self.gold_summary("aggregates_daily", schemas.AGGREGATES_DAILY)
+        self.top_users_daily = self.gold_summary("top_users_daily", schemas.TOP_USERS_DAILY)
+        self.aggregates_per_batch = self.gold_summary(
             "aggregates_per_batch", schemas.AGGREGATES_PER_BATCH
         )
-        self.top_users_per_batch = self.gold_table(
+        self.top_users_per_batch = self.gold_summary(
             "top_users_per_batch", schemas.TOP_USERS_PER_BATCH
         )
 
@@ -57,6 +59,12 @@ class Lake:
         folder = self.settings.gold_path or self._under_root("gold")
         return self.table(name, schema, partition_by, path=f"{folder}/{name}")
 
+    def gold_summary(
+        self, name: str, schema: StructType, partition_by: str = "event_date"
+    ) -> Table:
+        """A Gold table whose partitions don't grow with the traffic."""
+        return replace(self.gold_table(name, schema, partition_by), summary=True)
+
     def checkpoint(self, job: str) -> str:
         """The checkpoint folder of a streaming job."""
         chosen = {

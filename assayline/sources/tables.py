@@ -15,6 +15,8 @@ from assayline.sources.files import Location
 # A partition is named by the text of its value, as in its folder's name.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_SUMMARY_WRITERS = 8
+
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame that the optimizer knows to be empty, so that joins with it cost nothing."""
@@ -40,13 +42,17 @@ def assign_tasks(rows: DataFrame, group: Column, task_counts: Mapping[str, int])
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet or Delta table. One that was never written reads as empty."""
+    """A Parquet or Delta table. One that was never written reads as empty.
+
+    A ``summary`` table has only a few rows per partition, however large its input.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: str | None = "event_date"
     format: str = "parquet"
+    summary: bool = False
 
     @property
     def location(self) -> Location:
@@ -202,6 +208,9 @@ class Table:
         rows = self.conform(rows)
         if file_counts:
             rows = assign_tasks(rows, self.partition_name(), file_counts)
+        elif self.summary:
+            # The cost lies in creating the files, so keep them from being left to a single task.
+            rows = rows.repartition(_SUMMARY_WRITERS, self.partition_by)
         else:
             # Rebalancing gathers a small partition in one file and splits a large one over tasks.
             rows = rows.hint("rebalance", *self.partition_columns)

@@ -58,8 +58,8 @@ def _stage_batch(lake: Lake, limit_cents: Column, batch: DataFrame, epoch: Epoch
         F.sum(F.greatest("cents", F.lit(0))).alias("positive_cents"),
         F.count("*").alias("count"),
     )
-    added = epoch.append(spending, added)
-    dates = spending.partitions_of(added)
+    staged = epoch.append(spending, added)
+    dates = staged.partitions()
     opening = (
         spending.read_partitions(dates)
         .groupBy(*_KEY)
@@ -68,7 +68,8 @@ def _stage_batch(lake: Lake, limit_cents: Column, batch: DataFrame, epoch: Epoch
 
     # Few groups can reach their limit, and only their rows have to be put in order.
     within_reach = (
-        added.join(opening, _KEY, "left")
+        staged.read()
+        .join(opening, _KEY, "left")
         .fillna(0, ["opening_cents", "opening_count"])
         .where(F.col("opening_cents") + F.col("positive_cents") > limit_cents)
         .join(breaches.read_partitions(dates), _KEY, "left_anti")

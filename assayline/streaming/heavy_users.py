@@ -24,7 +24,7 @@ HEAVY_USERS = schema(week_start=DATE, user_id=STRING, approx_tx_count=LONG, week
 
 
 def heavy_users_table(lake: Lake) -> Table:
-    return lake.gold_table("heavy_users_weekly", HEAVY_USERS, "week_start")
+    return lake.gold_summary("heavy_users_weekly", HEAVY_USERS, "week_start")
 
 
 def start_heavy_users(lake: Lake) -> list[StreamingQuery]:

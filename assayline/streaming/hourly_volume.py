@@ -25,7 +25,7 @@ _RECENT_HOURS = schema(
 
 
 def hourly_volume_table(lake: Lake) -> Table:
-    return lake.gold_table("volume_hourly", HOURLY_VOLUME)
+    return lake.gold_summary("volume_hourly", HOURLY_VOLUME)
 
 
 def stage_final_hours(lake: Lake, accepted: DataFrame, next_cutoff: Column, epoch: Epoch) -> None:

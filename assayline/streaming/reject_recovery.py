@@ -53,19 +53,19 @@ def _stage_batch(lake: Lake, batch: DataFrame, epoch: Epoch) -> None:
     is_rejected = F.isnotnull("validation_reason")
 
     accepted = batch.where(~is_rejected).withColumnRenamed("ingested_at", "accepted_at")
-    accepted = epoch.append(acceptances, accepted)
+    added = epoch.append(acceptances, accepted)
     rejected = batch.where(is_rejected).withColumnRenamed("ingested_at", "rejected_at")
     rejected = epoch.materialize(rejected)
     dates = {
         *recoveries.partitions_of(rejected),
-        *nearby_dates(acceptances.partitions_of(accepted), before=RECOVERY_DAYS),
+        *nearby_dates(added.partitions(), before=RECOVERY_DAYS),
     }
 
     rejections = rejected.union(recoveries.read_partitions(dates).select(*rejected.columns))
     earlier = acceptances.read_partitions(nearby_dates(dates, after=RECOVERY_DAYS))
     # Silver holds an id once, or a few times if its deduplication is bounded.
     times = (
-        possible_matches(accepted.union(earlier), rejections)
+        possible_matches(added.read().union(earlier), rejections)
         .groupBy("transaction_id")
         .agg(F.collect_set("accepted_at").alias("times"))
     )

@@ -96,12 +96,12 @@ def _stage_accepted(lake: Lake, unique: DataFrame, epoch: Epoch) -> None:
     # A stateful query has adaptive execution switched off. Starting from a frame of the lake's
     # own session brings it back, and with it the sizing of files.
     rows = empty_frame(lake.spark, unique.schema).union(unique)
-    accepted = epoch.append(lake.silver, rows)
+    accepted = epoch.append(lake.silver, rows).read()
     _stage_metrics(lake, _count_rows(accepted, F.lit(ACCEPTED)), epoch)
 
 
 def _stage_rejected(lake: Lake, classified: DataFrame, epoch: Epoch) -> None:
-    stored = epoch.append(lake.quarantine, rejected(classified))
+    stored = epoch.append(lake.quarantine, rejected(classified)).read()
     _stage_metrics(lake, _count_rows(stored, F.col("validation_reason")), epoch)
 
 
@@ -131,7 +131,7 @@ def _stage_on_time(lake: Lake, timed: DataFrame, marks: DataFrame, epoch: Epoch)
 def _stage_metrics(lake: Lake, counts: DataFrame, epoch: Epoch) -> None:
     metrics = epoch.append(lake.batch_metrics, counts.withColumn("epoch", F.lit(epoch.number)))
     if log.isEnabledFor(logging.INFO):
-        for row in metrics.orderBy("batch_id", "outcome").take(_LOGGED_METRICS):
+        for row in metrics.read().orderBy("batch_id", "outcome").take(_LOGGED_METRICS):
             log.info("batch %d: %d rows %s", row.batch_id, row.row_count, row.outcome)
 
 
@@ -160,7 +160,7 @@ def _accept_unseen(lake: Lake, on_time: DataFrame, epoch: Epoch) -> DataFrame:
     arrivals = dedup.first_arrivals(on_time)
     if lake.silver.has_data():
         arrivals = dedup.without_ids(arrivals, dedup.possible_matches(lake.silver.read(), on_time))
-    return epoch.append(lake.silver, arrivals)
+    return epoch.append(lake.silver, arrivals).read()
 
 
 def _accept_unblocked(
@@ -168,7 +168,7 @@ def _accept_unblocked(
 ) -> DataFrame:
     hold = lake.settings.lateness
     blocks = epoch.recall("blocks", BLOCKS)
-    accepted = epoch.append(lake.silver, dedup.unblocked_arrivals(on_time, blocks, hold))
+    accepted = epoch.append(lake.silver, dedup.unblocked_arrivals(on_time, blocks, hold)).read()
     still_blocking = (
         blocks.union(accepted.select("transaction_id", F.col("event_ts_utc") + hold))
         .where(F.col("blocked_until") > next_cutoff)

@@ -52,7 +52,7 @@ def _stage_batch(lake: Lake, min_transactions: int, batch: DataFrame, epoch: Epo
     slots = lake.table("state/velocity_slots", _SLOT_COUNTS, "slot_date")
     alerts = velocity_alerts_table(lake)
 
-    added = epoch.append(slots, _count_slots(batch))
+    added = epoch.append(slots, _count_slots(batch)).read()
     dates = alerts.partitions_of(_with_windows(added.select("slot_start").distinct()))
     # A window that starts just before midnight reaches into the next day.
     counts = added.union(slots.read_partitions(nearby_dates(dates, after=1)))
