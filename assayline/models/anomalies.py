@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from assayline.functions.columns import sum_or_zero
 from assayline.functions.money import log_amount
 from assayline.functions.times import slot_start, time_slot
+from assayline.operators.skew import join_salted
 from assayline.schemas import BOOLEAN, DATE, DOUBLE, LONG, STRING, schema
 
 ANOMALY_THRESHOLD = 3.5
@@ -127,8 +128,7 @@ def score(transactions: DataFrame, profiles: DataFrame, slots: DataFrame) -> Dat
     size = log_amount("amount")
     deviation = F.coalesce(F.abs(size - F.col("usual_size")) / F.col("size_spread"), F.lit(0.0))
     return (
-        _with_slot(transactions)
-        .join(expectations, list(_SLOT_KEY))
+        join_salted(_with_slot(transactions), expectations, _SLOT_KEY)
         .withColumn("amount_score", F.when(size.isNull(), _BAD_AMOUNT_SCORE).otherwise(deviation))
         .withColumn("anomaly_score", F.hypot("amount_score", F.hypot("hour_score", "pace_score")))
         .withColumn("is_anomaly", F.col("anomaly_score") >= ANOMALY_THRESHOLD)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from assayline.functions.money import log_amount
 from assayline.models.logistic import fit_probability
+from assayline.operators.activity import with_recent_activity
 from assayline.operators.skew import join_computed, join_lookup
-from assayline.reports.risk import velocity_features
 from assayline.reports.volumes import with_disputed
 from assayline.session import materialize
 
@@ -25,8 +25,8 @@ def risk_scores(silver: DataFrame, chargebacks: DataFrame, split: datetime) -> D
     disputes are not all reported yet, scores rank transactions but understate their probability.
     """
     is_past = F.col("event_ts_utc") < F.lit(split)
-    rows = velocity_features(silver, keep=("currency", "amount"))
-    rows = _with_usual_amounts(rows, silver.where(is_past))
+    rows = silver.select("transaction_id", "user_id", "event_ts_utc", "currency", "amount")
+    rows = _with_usual_amounts(with_recent_activity(rows), silver.where(is_past))
     rows = with_disputed(rows, chargebacks.where(F.col("reported_at") < F.lit(split)))
 
     features = _features()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from assayline.functions.columns import ColumnOrName, as_column
 from assayline.operators.skew import join_computed
+from assayline.session import materialize
 
 _BANDS_PER_E = 256
 
@@ -31,6 +32,29 @@ def with_range_band(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame
     return rows.repartitionByRange(*order).withColumn("band", F.spark_partition_id())
 
 
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], is_hot: Column
+) -> DataFrame:
+    """Add ``previous_<c>`` for each column ``c`` of ``order``, from the row before in its group.
+
+    The groups for which ``is_hot`` holds are cut into ranges. Each range lends its last row to
+    the next, to serve as a predecessor there.
+    """
+    parts = rows.where(~is_hot).withColumns({"band": F.lit(-1), "_lent": F.lit(False)})
+    hot, full_order = rows.where(is_hot), [*keys, *order]
+    if not hot.isEmpty():
+        ranges = materialize(with_range_band(hot, full_order), "ranges")
+        last_rows = ranges.groupBy("band").agg(
+            F.max_by(F.struct(*rows.columns), F.struct(*full_order)).alias("last")
+        )
+        lent = last_rows.select("last.*", F.col("band") + 1, F.lit(True))
+        parts = parts.union(ranges.withColumn("_lent", F.lit(False))).union(lent)
+
+    in_order = Window.partitionBy(*keys, "band").orderBy(*order)
+    previous = {f"previous_{name}": F.lag(name).over(in_order) for name in order}
+    return parts.withColumns(previous).where(~F.col("_lent")).drop("band", "_lent")
+
+
 def running_sums(
     rows: DataFrame,
     keys: Sequence[str],

@@ -52,12 +52,19 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, with a ``lookup`` that has few rows per key.
 
-    The lookup is broadcast if it proves small enough. Otherwise the rows of hot keys are salted
-    and their lookup rows repeated once per salt. ``lookup`` is read twice, so pass a stored or
-    materialized frame. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    The lookup is broadcast if it proves small enough, and joined with salts otherwise. It is read
+    twice, so pass a stored or materialized frame. ``how`` is ``inner``, ``left``, ``left_semi`` or
+    ``left_anti``.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
+    return join_salted(rows, lookup, keys, how)
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join with the rows of hot keys spread over salts, and their lookup rows copied to each."""
     salts = F.when(has_hot_key(rows, keys), salt_count(rows)).otherwise(1)
     # The input partition spreads identical rows, and unlike a random number it is the same
     # when a lost task is run again.

@@ -2,146 +2,39 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayline.functions.money import cents, is_finite, to_amount
-from assayline.functions.times import micros, seconds_between, time_slot
-from assayline.operators.ordering import magnitude_band, running_sums
+from assayline.functions.times import seconds_between
+from assayline.operators.activity import with_recent_activity
+from assayline.operators.ordering import magnitude_band, running_sums, with_previous
 from assayline.operators.skew import has_hot_key, join_computed
 
 DOUBLE_CHARGE_GAP = timedelta(seconds=60)
 OUTLIER_FACTOR = 10
 OUTLIER_MIN_HISTORY = 10
 
-_MINUTE = timedelta(minutes=1)
-_HOUR_MINUTES = 60
-_DAY_MINUTES = 24 * 60
 
-
-def velocity_features(silver: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """For each transaction, its user's activity in the hour and in the day before it.
-
-    Only strictly earlier rows count. ``amount_24h`` covers the transaction's own currency. The
-    columns in ``keep`` are passed through.
-
-    An ordinary user is one window partition. A hot user is cut into minutes: a minute's partition
-    also gets copies of the minutes an hour and a day before it, in which its look-backs end, and
-    the whole minutes in between come from a table of totals per minute.
-    """
-    is_hot = has_hot_key(silver, ["user_id"])
-    rows = silver.select(
-        *dict.fromkeys(["transaction_id", "user_id", "currency", "event_ts_utc", *keep]),
-        cents("amount").alias("cents"),
-        F.unix_micros("event_ts_utc").alias("time"),
-        F.when(is_hot, time_slot("event_ts_utc", _MINUTE)).alias("minute"),
-    )
-    shifts = F.when(F.isnull("minute"), F.lit([0])).otherwise(
-        F.lit([0, _HOUR_MINUTES, _DAY_MINUTES])
-    )
-    one, minute = F.lit(1), micros(_MINUTE)
-    by_user = Window.partitionBy("user_id", "minute").orderBy("time")
-    by_currency = Window.partitionBy("user_id", "minute", "currency").orderBy("time")
-    nearby = (
-        rows.withColumn("shift", F.explode(shifts))
-        .withColumn("minute", F.col("minute") + F.col("shift"))
-        .repartition("user_id", "minute")
-        .withColumns(
-            {
-                "previous": F.max("time").over(_before(by_user)),
-                "count_1h": _trailing_sum(one, by_user, _HOUR_MINUTES * minute),
-                "count_24h": _trailing_sum(one, by_user, _DAY_MINUTES * minute),
-                "cents_24h": _trailing_sum(F.col("cents"), by_currency, _DAY_MINUTES * minute),
-            }
-        )
-        .where(F.col("shift") == 0)
-    )
-
-    def with_between(name: str) -> Column:
-        return F.col(name) + F.coalesce(f"between_{name}", F.lit(0))
-
-    since_previous = (F.col("time") - F.greatest("previous", "between_previous")) / 1e6
-    return nearby.join(_minutes_between(rows), ["user_id", "minute", "currency"], "left").select(
-        "transaction_id",
-        "user_id",
-        "event_ts_utc",
-        since_previous.alias("seconds_since_previous"),
-        with_between("count_1h").alias("count_1h"),
-        with_between("count_24h").alias("count_24h"),
-        to_amount(with_between("cents_24h")).alias("amount_24h"),
-        *keep,
-    )
-
-
-def _minutes_between(rows: DataFrame) -> DataFrame:
-    """For each minute of a hot user, the activity in the minutes that its partition lacks."""
-    by_user = Window.partitionBy("user_id").orderBy("minute")
-    by_currency = Window.partitionBy("user_id", "currency").orderBy("minute")
-
-    def rest_of_hour(value: Column, window: WindowSpec) -> Column:
-        return _trailing_sum(value, window, _HOUR_MINUTES - 1)
-
-    def rest_of_day(value: Column, window: WindowSpec) -> Column:
-        an_hour_ago = _trailing_sum(value, window, _HOUR_MINUTES) - rest_of_hour(value, window)
-        return _trailing_sum(value, window, _DAY_MINUTES - 1) - an_hour_ago
-
-    return (
-        rows.where(F.isnotnull("minute"))
-        .groupBy("user_id", "minute", "currency")
-        .agg(F.count("*").alias("rows"), F.sum("cents").alias("cents"), F.max("time").alias("time"))
-        .select(
-            "user_id",
-            "minute",
-            "currency",
-            F.max("time").over(_before(by_user)).alias("between_previous"),
-            rest_of_hour(F.col("rows"), by_user).alias("between_count_1h"),
-            rest_of_day(F.col("rows"), by_user).alias("between_count_24h"),
-            rest_of_day(F.col("cents"), by_currency).alias("between_cents_24h"),
-        )
-    )
-
-
-def _before(window: WindowSpec, distance: int = 0) -> WindowSpec:
-    """The frame of all rows that are more than ``distance`` before the current one."""
-    return window.rangeBetween(Window.unboundedPreceding, -distance - 1)
-
-
-def _trailing_sum(value: Column, window: WindowSpec, span: int) -> Column:
-    """The sum over the earlier rows within ``span``.
-
-    Spark sums a sliding frame anew for every row, which is quadratic in a burst. The difference
-    of two growing frames is linear.
-    """
-    up_to_now, too_old = (F.sum(value).over(_before(window, distance)) for distance in (0, span))
-    return F.coalesce(up_to_now, F.lit(0)) - F.coalesce(too_old, F.lit(0))
+def velocity_features(silver: DataFrame) -> DataFrame:
+    """For each transaction, its user's activity in the hour and in the day before it."""
+    rows = silver.select("transaction_id", "user_id", "event_ts_utc", "currency", "amount")
+    return with_recent_activity(rows).drop("currency", "amount")
 
 
 def double_charges(silver: DataFrame, max_gap: timedelta = DOUBLE_CHARGE_GAP) -> DataFrame:
-    """Transactions that follow one with the same user, currency and amount within ``max_gap``.
-
-    Rows are compared within short slots of time, so a busy user is spread over many tasks. A row
-    near the end of its slot is also copied to the next, to serve as a predecessor there.
-    """
-    width = 10 * max_gap
-    time = F.col("event_ts_utc")
-    own_slot = time_slot(time, width)
-    same_charge = Window.partitionBy("user_id", "currency", "amount", "slot").orderBy(
-        time, "transaction_id"
-    )
+    """Transactions that follow one with the same user, currency and amount within ``max_gap``."""
+    charge, order = ["user_id", "currency", "amount"], ["event_ts_utc", "transaction_id"]
+    rows = silver.where(is_finite("amount")).select(*charge, *order)
     return (
-        silver.where(is_finite("amount"))
-        .withColumn("slot", F.explode(F.sequence(own_slot, time_slot(time + max_gap, width))))
-        .withColumn("previous_transaction_id", F.lag("transaction_id").over(same_charge))
-        .withColumn("previous_time", F.lag(time).over(same_charge))
-        .where((F.col("slot") == own_slot) & (F.col("previous_time") >= time - max_gap))
+        with_previous(rows, charge, order, is_hot=has_hot_key(silver, ["user_id"]))
+        .where(F.col("previous_event_ts_utc") >= F.col("event_ts_utc") - max_gap)
         .select(
             "transaction_id",
             "previous_transaction_id",
-            "user_id",
-            "currency",
-            "amount",
-            time,
-            seconds_between("previous_time", time).alias("gap_seconds"),
+            *charge,
+            "event_ts_utc",
+            seconds_between("previous_event_ts_utc", "event_ts_utc").alias("gap_seconds"),
         )
     )
 

@@ -97,6 +97,8 @@ class Table:
             path = f"{folder}{slash}{{{name}}}"
         elif not location.exists():
             self._create()
+        if self.format == "delta":
+            options["skipChangeCommits"] = "true"
         reader = self._reader(self.spark.readStream).options(**options)
         return reader.load(path).select(*self.schema.names)
 

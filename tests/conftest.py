@@ -12,6 +12,14 @@ from assayline.sources.lake import Lake
 from tests.awkward import awkward_tables
 from tests.helpers import session_settings, write_export
 
+# The tests run thousands of tiny jobs, so reuse compiled code and list folders without a job.
+LOW_OVERHEAD = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -22,6 +30,7 @@ def spark() -> SparkSession:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config(map=LOW_OVERHEAD)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -53,7 +62,12 @@ def each_dir(request: pytest.FixtureRequest) -> str:
 @pytest.fixture
 def skew_paths(spark: SparkSession) -> Iterator[None]:
     """Make small data take the paths for large data: nothing is broadcast and keys turn hot."""
-    settings = {HOT_KEY_ROWS: 12, BROADCAST_BYTES: -1, "spark.sql.autoBroadcastJoinThreshold": -1}
+    settings = {
+        HOT_KEY_ROWS: 12,
+        BROADCAST_BYTES: -1,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "2k",
+    }
     with session_settings(spark, settings):
         yield
 

@@ -1,5 +1,6 @@
 """The operators that spread hot groups give the plain answer, and really do spread them."""
 
+from itertools import pairwise
 from random import Random
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from assayline.operators import dedup, gold
 from assayline.operators.components import connected_components
 from assayline.operators.messages import decode_messages
-from assayline.operators.ordering import magnitude_band, running_sums, values_at
+from assayline.operators.ordering import magnitude_band, running_sums, values_at, with_previous
 from assayline.operators.skew import has_hot_key, join_lookup
 from assayline.operators.validation import valid_rows
 from assayline.schemas import DOUBLE, LONG, SILVER, STRING, schema
@@ -75,6 +76,18 @@ def test_running_sums_carry_across_bands(spark):
     ]
 
 
+@pytest.mark.parametrize("size", [3, 200])
+def test_predecessors_are_found_across_ranges(spark, size):
+    groups = {"a": spread_values(size), "b": spread_values(size + 1), "cold": [1.0, 2.0]}
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        linked = with_previous(keyed(spark, **groups), ["key"], ["value"], F.col("key") != "cold")
+    assert rows_of(linked) == [
+        (key, value, previous)
+        for key, values in groups.items()
+        for previous, value in pairwise([None, *sorted(values)])
+    ]
+
+
 def test_values_are_selected_by_position_through_ties(spark):
     values = sorted(spread_values(200) + [0.0] * 50 + [1000.0, 1000.01, 1000.02])
     positions = {f"at_{n}": F.lit(n) for n in (1, 100, 125, 252)} | {"last": F.col("row_count")}
