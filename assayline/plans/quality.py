@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assayline.reports import feed, quality
+from assayline.reports import quality, timeliness, topic
 from assayline.sources.export import BRONZE, OFFSET_COMMITS, QUARANTINE, SILVER, TOPIC, read_table
 
 
@@ -40,45 +40,45 @@ def quarantine_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that senders use each day, declared or not."""
-    return feed.field_usage(read_table(spark, data_dir, TOPIC))
+    return topic.field_usage(read_table(spark, data_dir, TOPIC))
 
 
 def topic_lost_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of offsets that the ingest would skip without a word."""
-    return feed.lost_offsets(
+    return topic.lost_offsets(
         read_table(spark, data_dir, TOPIC), read_table(spark, data_dir, OFFSET_COMMITS)
     )
 
 
 def topic_reader_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the topic's reader was behind each partition whenever it saved its position."""
-    return feed.reader_lag(
+    return topic.reader_lag(
         read_table(spark, data_dir, TOPIC), read_table(spark, data_dir, OFFSET_COMMITS)
     )
 
 
 def ingest_lag_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact percentiles of the time from event to arrival, per hour of arrival."""
-    return feed.hourly_lag(read_table(spark, data_dir, SILVER))
+    return timeliness.hourly_lag(read_table(spark, data_dir, SILVER))
 
 
 def watermark_delay_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and transactions that lateness allowances from 10 minutes to a day would lose."""
-    return feed.lateness_trade_off(read_table(spark, data_dir, BRONZE))
+    return timeliness.lateness_trade_off(read_table(spark, data_dir, BRONZE))
 
 
 def dedup_horizon_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The re-sent transactions that a deduplication memory of 1 to 72 hours would miss."""
-    return feed.resend_delays(read_table(spark, data_dir, BRONZE))
+    return timeliness.resend_delays(read_table(spark, data_dir, BRONZE))
 
 
 def sender_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usual lag in hours for each way of writing the time, which reveals local clocks."""
-    return feed.clock_offsets(read_table(spark, data_dir, BRONZE))
+    return timeliness.clock_offsets(read_table(spark, data_dir, BRONZE))
 
 
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods of over 30 minutes in which nothing arrived, with the rows each held up."""
-    return feed.outages(
+    return timeliness.outages(
         read_table(spark, data_dir, SILVER), read_table(spark, data_dir, QUARANTINE)
     )

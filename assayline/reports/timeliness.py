@@ -1,4 +1,4 @@
-"""The health of the feed: what senders send, what the topic lost, and how late rows arrive."""
+"""How late rows arrive, what that costs, and when none arrived at all."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -7,14 +7,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayline.functions.columns import ceil_div, floor_div, sum_or_zero
-from assayline.functions.json_text import json_type, object_entries, utf8_text
 from assayline.functions.times import micros, micros_between, seconds_between, time_slot
 from assayline.operators.lateness import high_water_marks
-from assayline.operators.messages import saved_positions
 from assayline.operators.ordering import values_at
 from assayline.operators.skew import join_computed, join_lookup
 from assayline.operators.validation import valid_rows
-from assayline.schemas import TRANSACTION
 from assayline.session import materialize
 from assayline.settings import DEFAULT_LATENESS, Rules
 
@@ -23,124 +20,6 @@ CANDIDATE_MEMORY_HOURS = (1, 2, 6, 24, 72)
 LAG_PERCENTILES = (50, 95, 99)
 MAX_SILENCE = timedelta(minutes=30)
 
-_OFFSETS_PER_BLOCK = 100_000
-
-
-def field_usage(messages: DataFrame) -> DataFrame:
-    """Which top-level fields, with which JSON types, each day's object messages carry."""
-    fields = messages.select("broker_ts", utf8_text("body").alias("text")).select(
-        "broker_ts", object_entries("text").alias("entries")
-    )
-    # A message is counted at its first field, or once if it is an empty object.
-    opens_object = F.col("is_object") & (F.coalesce("pos", F.lit(0)) == 0)
-    counts = (
-        fields.withColumn("is_object", F.isnotnull("entries"))
-        .select("broker_ts", "is_object", F.posexplode_outer("entries"))
-        .groupBy(
-            F.to_date("broker_ts").alias("broker_date"),
-            F.col("key").alias("field_name"),
-            json_type("value").alias("json_type"),
-        )
-        .agg(
-            F.count("*").alias("message_count"),
-            F.min("broker_ts").alias("first_seen"),
-            F.count_if(opens_object).alias("opened"),
-        )
-    )
-    counts = materialize(counts, "field-usage")
-
-    objects = counts.groupBy("broker_date").agg(F.sum("opened").alias("objects"))
-    all_dates = Window.partitionBy("field_name", "json_type")
-    return join_lookup(counts.where(F.isnotnull("field_name")), objects, ["broker_date"]).select(
-        "broker_date",
-        "field_name",
-        "json_type",
-        "message_count",
-        (F.col("message_count") / F.col("objects")).alias("message_share"),
-        F.col("field_name").isin(TRANSACTION.names).alias("declared"),
-        F.min("first_seen").over(all_dates).alias("first_seen"),
-    )
-
-
-def lost_offsets(
-    messages: DataFrame, commits: DataFrame, block_size: int = _OFFSETS_PER_BLOCK
-) -> DataFrame:
-    """The runs of offsets that a reader would skip because the topic doesn't hold them.
-
-    A HOLE lies between two messages. An EXPIRED run reaches from the reader's saved position to a
-    partition's first message. Partitions are sorted in blocks of offsets, and only the first
-    message of each block is then compared across blocks.
-    """
-    offset, previous = F.col("msg_offset"), F.col("previous")
-    block = Window.partitionBy("partition_id", "block").orderBy(offset)
-    whole_block = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    breaks = (
-        messages.select("partition_id", offset, "broker_ts")
-        .withColumn("block", floor_div(offset, block_size))
-        .withColumn("previous", F.lag(offset).over(block))
-        .withColumn("block_end", F.max(offset).over(whole_block))
-        .where(previous.isNull() | (offset > previous + 1))
-    )
-    breaks = materialize(breaks, "offset-breaks")
-
-    blocks = Window.partitionBy("partition_id").orderBy("block")
-    block_starts = (
-        breaks.where(previous.isNull())
-        .withColumn("previous", F.lag("block_end").over(blocks))
-        .join(saved_positions(commits), "partition_id", "left")
-    )
-    first_missing = F.coalesce(previous + 1, "next_offset")
-    return (
-        block_starts.unionByName(breaks.where(previous.isNotNull()), allowMissingColumns=True)
-        .where(first_missing < offset)
-        .select(
-            "partition_id",
-            first_missing.alias("first_missing"),
-            (offset - 1).alias("last_missing"),
-            (offset - first_missing).alias("missing_count"),
-            F.when(previous.isNull(), "EXPIRED").otherwise("HOLE").alias("kind"),
-            F.col("broker_ts").alias("resumed_at"),
-        )
-    )
-
-
-def reader_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
-    """How many offsets a reader was behind the end of its partition at each of its commits.
-
-    ``end_offset`` follows the highest offset stored by then, and is null if the topic holds no
-    message that old. The running maximum is taken minute by minute and carried between minutes.
-    """
-    stored = messages.select(
-        "partition_id", F.col("broker_ts").alias("time"), (F.col("msg_offset") + 1).alias("end")
-    )
-    saved = commits.select("partition_id", F.col("committed_at").alias("time"), "next_offset")
-    minute = time_slot("time", timedelta(minutes=1)).alias("minute")
-    events = stored.unionByName(saved, allowMissingColumns=True).select("*", minute)
-
-    minutes = Window.partitionBy("partition_id").orderBy("minute")
-    earlier_minutes = minutes.rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        events.groupBy("partition_id", "minute")
-        .agg(F.max("end").alias("carried"))
-        .withColumn("carried", F.max("carried").over(earlier_minutes))
-    )
-    own_minute = Window.partitionBy("partition_id", "minute").orderBy("time")
-    end = F.greatest("end", "carried")
-    return (
-        events.groupBy("partition_id", "minute", "time")
-        .agg(F.max("end").alias("end"), F.max("next_offset").alias("next_offset"))
-        .withColumn("end", F.max("end").over(own_minute))
-        .where(F.isnotnull("next_offset"))
-        .join(carried, ["partition_id", "minute"])
-        .select(
-            "partition_id",
-            F.col("time").alias("committed_at"),
-            "next_offset",
-            end.alias("end_offset"),
-            (end - F.least(end, "next_offset")).alias("lag_offsets"),
-        )
-    )
-
 
 def hourly_lag(silver: DataFrame, delayed_from: timedelta = DEFAULT_LATENESS) -> DataFrame:
     """Exact percentiles of the seconds from event to arrival, for each hour of arrival."""

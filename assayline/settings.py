@@ -81,6 +81,7 @@ class Settings:
     leaderboard_depth: int = DEFAULT_DEPTH
 
     trigger_interval: str | None = None
+    max_bytes_per_trigger: int | None = None
     user_buckets: int = 16
     target_file_bytes: int = 128 * 2**20
 
@@ -176,6 +177,7 @@ _VARIABLES = {
     "GOLD_MODE": ("gold_mode", str),
     "LEADERBOARD_DEPTH": ("leaderboard_depth", int),
     "TRIGGER_INTERVAL": ("trigger_interval", str),
+    "MAX_BYTES_PER_TRIGGER": ("max_bytes_per_trigger", int),
     "USER_BUCKETS": ("user_buckets", int),
     "TARGET_FILE_BYTES": ("target_file_bytes", int),
 }

@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from assayline import schemas
@@ -65,6 +65,11 @@ class Lake:
         """A Gold table whose partitions don't grow with the traffic."""
         return replace(self.gold_table(name, schema, partition_by), summary=True)
 
+    def follow(self, table: Table) -> DataFrame:
+        """Stream a table, in micro-batches of about ``max_bytes_per_trigger`` at most."""
+        limit = self.settings.max_bytes_per_trigger
+        return table.stream(maxBytesPerTrigger=limit) if limit else table.stream()
+
     def checkpoint(self, job: str) -> str:
         """The checkpoint folder of a streaming job."""
         chosen = {

@@ -23,7 +23,7 @@ def user_profiles_table(lake: Lake) -> UserTable:
 
 def start_anomaly_scores(lake: Lake) -> list[StreamingQuery]:
     """Append a score for every Silver row. Scores and profiles are committed together."""
-    rows = lake.silver.stream().drop("timestamp", "ingested_at")
+    rows = lake.follow(lake.silver).drop("timestamp", "ingested_at")
     return [start_epochs(lake, rows, partial(_stage_batch, lake), "anomaly_scores")]
 
 

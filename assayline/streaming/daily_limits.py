@@ -43,7 +43,7 @@ def start_daily_limits(
     by_currency = [F.when(F.col("currency") == code, limit) for code, limit in limits.items()]
     limit_cents = F.coalesce(*by_currency, F.lit(default_limit)).cast("long") * 100
     rows = (
-        lake.silver.stream()
+        lake.follow(lake.silver)
         .select(*_KEY, *_ARRIVAL_ORDER, cents("amount").alias("cents"))
         .where(F.isnotnull("cents"))
     )

@@ -32,7 +32,7 @@ def start_gold(lake: Lake) -> list[StreamingQuery]:
 
 
 def _follow_silver(lake: Lake, *columns: str) -> DataFrame:
-    rows = lake.silver.stream().select(*columns, "ingested_at")
+    rows = lake.follow(lake.silver).select(*columns, "ingested_at")
     return observe_arrivals(rows, "ingested_at").select(*columns)
 
 

@@ -33,7 +33,7 @@ def start_heavy_users(lake: Lake) -> list[StreamingQuery]:
         "approx_top_k", F.col("user_id"), F.lit(_POSSIBLE_USERS), F.lit(_TRACKED_USERS)
     )
     weeks = (
-        lake.silver.stream()
+        lake.follow(lake.silver)
         .groupBy(period_start("event_date", "WEEK").alias("week_start"))
         .agg(F.count("*").alias("week_rows"), leaders.alias("leaders"))
     )

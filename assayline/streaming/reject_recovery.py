@@ -37,8 +37,8 @@ def recoveries_table(lake: Lake) -> Table:
 
 def start_reject_recovery(lake: Lake) -> list[StreamingQuery]:
     """Keep one outcome per rejection. One that is still waiting reads as not recovered."""
-    accepted = lake.silver.stream().select("transaction_id", "ingested_at")
-    rejected = lake.quarantine.stream().select(*accepted.columns, "validation_reason")
+    accepted = lake.follow(lake.silver).select("transaction_id", "ingested_at")
+    rejected = lake.follow(lake.quarantine).select(*accepted.columns, "validation_reason")
     arrivals = (
         rejected.unionByName(accepted, allowMissingColumns=True)
         .where(~is_blank("transaction_id"))

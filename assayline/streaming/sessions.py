@@ -38,7 +38,7 @@ def sessions_table(lake: Lake) -> Table:
 
 def start_sessions(lake: Lake) -> list[StreamingQuery]:
     """Keep the sessions table up to date. A late row may extend a session or join two."""
-    rows = lake.silver.stream().select("user_id", "currency", "event_ts_utc")
+    rows = lake.follow(lake.silver).select("user_id", "currency", "event_ts_utc")
     return [start_epochs(lake, rows, partial(_stage_batch, sessions_table(lake)), "sessions")]
 
 

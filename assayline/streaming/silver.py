@@ -81,7 +81,7 @@ def batch_outcomes(lake: Lake) -> DataFrame:
 
 
 def _classified_stream(lake: Lake) -> DataFrame:
-    bronze = lake.bronze.stream().select(*TRANSACTION.names, *ARRIVAL.names)
+    bronze = lake.follow(lake.bronze).select(*TRANSACTION.names, *ARRIVAL.names)
     # Bronze files from other writers have no arrival columns; they arrive with this micro-batch.
     now = F.current_timestamp()
     arrival = {

@@ -47,7 +47,7 @@ def lifetime_totals(transactions: DataFrame) -> DataFrame:
 def start_user_totals(lake: Lake) -> list[StreamingQuery]:
     """Aggregate Silver in the state store and upsert the totals that each micro-batch changes."""
     keep_state_on_disk(lake.spark)
-    totals = lifetime_totals(lake.silver.stream())
+    totals = lifetime_totals(lake.follow(lake.silver))
     stage = partial(_stage_batch, user_totals_table(lake))
     return [start_epochs(lake, totals, stage, "user_totals", output_mode="update", cache=True)]
 

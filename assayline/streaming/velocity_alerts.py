@@ -43,7 +43,7 @@ def start_velocity_alerts(
     lake: Lake, min_transactions: int = MIN_TRANSACTIONS
 ) -> list[StreamingQuery]:
     """Keep one row per user and window with at least ``min_transactions`` up to date."""
-    rows = lake.silver.stream().select("user_id", "currency", "event_ts_utc")
+    rows = lake.follow(lake.silver).select("user_id", "currency", "event_ts_utc")
     stage = partial(_stage_batch, lake, min_transactions)
     return [start_epochs(lake, rows, stage, "velocity_alerts")]
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from assayline.operators.messages import decode_leniently, decode_messages, encode_messages
 from assayline.plans.ingest import lenient_message_decode, silver_replay_to_topic
-from assayline.reports.feed import field_usage
+from assayline.reports.topic import field_usage
 from assayline.schemas import MESSAGES, TRANSACTION, TRANSACTION_WITH_ORIGIN
 from assayline.sources.export import SILVER, TOPIC, read_table
 from tests.helpers import assert_same_rows, frame, message, naive, rows_of, transaction, values_of

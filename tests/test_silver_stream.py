@@ -76,6 +76,16 @@ def test_a_batch_that_spans_micro_batches_keeps_its_cutoff_and_revises_no_hour(m
     assert rows_of(hours, "hour_start", "tx_count") == [(naive("10:00"), 1)]
 
 
+def test_a_backlog_can_be_worked_off_in_small_steps(make_lake):
+    lake = make_lake(max_bytes_per_trigger=1)
+    for name in "aab":
+        deliver(lake.bronze, transaction(name))
+    run_jobs(lake, start_silver)
+
+    assert values_of(lake.batch_metrics.read(), "epoch") == [0, 1, 2]
+    assert rows_of(batch_outcomes(lake)) == [(0, "ACCEPTED", 2), (0, "DUPLICATE", 1)]
+
+
 def test_bounded_deduplication_forgets_ids_that_no_longer_block(spark, make_lake):
     lake = make_lake(dedup_scope="bounded")
     times = {"gone": "10:00", "kept": "10:01", "newest": "14:00"}
