@@ -58,7 +58,7 @@ TABLES = (
     "top_users_per_batch",
 )
 
-DEFAULT_TRIGGER_INTERVAL = "10 seconds"
+DEFAULT_TRIGGER_INTERVAL = "1 minute"
 
 Command = Callable[[Lake, argparse.Namespace], DataFrame | None]
 

@@ -9,6 +9,7 @@ from assayline.operators import validation
 from assayline.operators.lateness import with_id_lost
 from assayline.plans.workspace import load_once, open_lake
 from assayline.schemas import ARRIVAL, CLEAN_TRANSACTION, TRANSACTION
+from assayline.session import run_together
 from assayline.settings import DEFAULT_CURRENCIES, Rules
 from assayline.sources.export import BRONZE, QUARANTINE, SILVER, read_table
 from assayline.streaming.hourly_volume import hourly_volume_table
@@ -158,6 +159,9 @@ def quarantine_reprocess(
 ) -> DataFrame:
     """Judge a copy of the quarantine by wider rules, and return the rows released to Silver."""
     lake = open_lake(spark, data_dir, work_dir, rules=rules)
-    load_once(lake.silver, data_dir, SILVER)
-    load_once(lake.quarantine, data_dir, QUARANTINE)
+    run_together(
+        spark,
+        lambda: load_once(lake.silver, data_dir, SILVER),
+        lambda: load_once(lake.quarantine, data_dir, QUARANTINE),
+    )
     return maintenance.reprocess_quarantine(lake).select(*CLEAN_TRANSACTION.names)

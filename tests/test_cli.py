@@ -1,9 +1,10 @@
 import pytest
 
 from assayline.cli import JOBS, main
+from assayline.schemas import OFFSET_COMMITS
 from assayline.settings import Settings
 from assayline.sources.lake import Lake
-from tests.helpers import json_body, rows_of, transaction, values_of
+from tests.helpers import add_file, at, deliver, json_body, message, rows_of, transaction, values_of
 
 
 @pytest.fixture
@@ -42,6 +43,7 @@ def test_a_lake_is_filled_repaired_and_inspected(spark, environ, tmp_path, capsy
     assert "late" in run("merge late_rows")
     assert "pounds" in run("reprocess", ALLOWED_CURRENCIES="usd,gbp")
     assert "UPDATE" in run("correct")
+    assert "old_event_date" in run("repair")
     assert volumes() == [("GBP", 10.0), ("USD", 25.0)]
 
     assert "Partition column: event_date" in run("inspect bronze")
@@ -64,6 +66,18 @@ def test_every_job_copes_with_the_first_and_last_possible_times(spark, environ,
     assert aggregates.partitions() == ["0001-01-01", "9999-12-31"]
 
 
+def test_resuming_reports_the_positions_reached(lake, environ, tmp_path, capsys):
+    deliver(lake.topic.table, message(7, None), message(4321, None), message(0, None, partition=1))
+    commit = {"partition_id": 0, "next_offset": 8, "committed_at": at("09:00")}
+    add_file(tmp_path / "commits", OFFSET_COMMITS, [commit])
+
+    archive = {"TOPIC_FORMAT": "parquet", "KAFKA_TOPIC": lake.settings.topic}
+    main(["resume", str(tmp_path / "commits"), "--partitions", "2"], environ | archive)
+
+    assert values_of(lake.bronze.read(), "msg_offset") == [0, 4321]
+    assert "|4322 " in capsys.readouterr().out
+
+
 def test_a_plan_writes_its_result(spark, environ, awkward_dir, tmp_path):
     output = str(tmp_path / "result")
     main(["--output", output, "plan", "watermark_delay_tuning", awkward_dir], environ)

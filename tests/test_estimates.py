@@ -8,20 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from assayline.operators import sketches
-from assayline.plans import estimates
+from assayline.plans import estimates, estimates_sql
 from assayline.streaming.heavy_users import heavy_users_table, start_heavy_users
 from assayline.streaming.queries import run_jobs
 from tests.helpers import at, deliver, rows_of, sql_rows, transaction, values_of
 
 
 def test_distinct_users(spark, each_dir):
-    exact = sql_rows(
-        each_dir,
-        """SELECT grain, date_trunc(grain, event_date)::DATE, currency, count(*),
-                  count(DISTINCT user_id)
-           FROM (SELECT *, unnest(['DAY', 'WEEK', 'MONTH']) AS grain FROM silver_transactions)
-           GROUP BY ALL ORDER BY ALL""",
-    )
+    exact = sql_rows(each_dir, estimates_sql.EXACT_DISTINCT_USERS)
     estimated = rows_of(estimates.approx_distinct_users(spark, each_dir))
     assert estimated == [(*key, pytest.approx(users, rel=0.05, abs=2)) for *key, users in exact]
 
@@ -37,11 +31,7 @@ def test_distinct_users_far_beyond_the_size_of_a_sketch(spark):
 
 
 def test_quantiles(spark, each_dir):
-    groups = sql_rows(
-        each_dir,
-        """SELECT date_trunc('month', event_date)::DATE, currency, list(amount ORDER BY amount)
-           FROM silver_transactions WHERE isfinite(amount) GROUP BY ALL""",
-    )
+    groups = sql_rows(each_dir, estimates_sql.SORTED_MONTHLY_AMOUNTS)
     amounts_of = {(month, currency): amounts for month, currency, amounts in groups}
     quantiles = rows_of(estimates.approx_amount_quantiles(spark, each_dir))
 
@@ -53,6 +43,17 @@ def test_quantiles(spark, each_dir):
         assert first - slack <= count * pct / 100 <= last + slack
 
 
+def test_heavy_users(spark, each_dir):
+    reported = {row[:2]: row[2:] for row in rows_of(estimates.approx_heavy_users(spark, each_dir))}
+    for week, user, count, week_rows in sql_rows(each_dir, estimates_sql.WEEKLY_ROWS_PER_USER):
+        if figures := reported.pop((week, user), None):
+            assert count >= 0.005 * week_rows
+            assert figures == (pytest.approx(count, abs=0.001 * week_rows), week_rows)
+        else:
+            assert count < 0.01 * week_rows
+    assert not reported
+
+
 def test_heavy_users_among_more_users_than_the_sketch_tracks(lake):
     counts = Counter()
     # Only "steady" has 1% of all rows. "burst" has it in the first delivery alone.
@@ -70,12 +71,7 @@ def test_heavy_users_among_more_users_than_the_sketch_tracks(lake):
 
 
 def test_seen_ids(spark, each_dir):
-    exact = sql_rows(
-        each_dir,
-        """SELECT id, count(*), id IN (SELECT transaction_id FROM silver_transactions)
-           FROM (SELECT trim(transaction_id, ' ') AS id FROM bronze_transactions)
-           WHERE id <> '' GROUP BY id ORDER BY id""",
-    )
+    exact = sql_rows(each_dir, estimates_sql.EXACT_SEEN_IDS)
     screened = rows_of(estimates.approx_seen_ids(spark, each_dir))
 
     assert [row[:2] for row in screened] == [row[:2] for row in exact]

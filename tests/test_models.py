@@ -1,7 +1,7 @@
 """The learned results, judged on held-out periods or against a plain recomputation."""
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import timedelta
 
 import numpy as np
@@ -15,6 +15,7 @@ from assayline.models.forecast import forecast_week
 from assayline.models.segments import FEATURES, segment_users
 from assayline.plans import predictions
 from assayline.plans.business import amount_limits_clipped
+from assayline.plans.predictions_sql import SEGMENT_FEATURES
 from assayline.plans.user_streams import stream_anomaly_scores
 from assayline.reports.distributions import clipped_limits
 from assayline.schemas import SILVER
@@ -125,15 +126,7 @@ def test_forecast_for_new_dormant_and_future_currencies(spark):
 
 def test_segments_are_tight_clusters_of_the_right_features(spark, sample_dir):
     users = predictions.user_segments(spark, sample_dir)
-    assert_matches_sql(
-        users.drop("segment"),
-        sample_dir,
-        """SELECT user_id, ln(count(*)) AS log_count, avg(level) AS spend_level,
-                  avg((epoch_us(event_ts_utc) // 3600000000 % 24 < 6)::INTEGER) AS night_share
-           FROM (SELECT *, ln(amount) - avg(ln(amount)) OVER (PARTITION BY currency) AS level
-                 FROM silver_transactions WHERE isfinite(amount) AND amount > 0)
-           GROUP BY ALL""",
-    )
+    assert_matches_sql(users.drop("segment"), sample_dir, SEGMENT_FEATURES)
 
     table = np.array(rows_of(users, *FEATURES, "segment"))
     points, segments = table[:, :3], table[:, 3].astype(int)
@@ -166,12 +159,12 @@ def clip(amounts):
 
 
 def test_clipped_limits_equal_clipping_a_plain_list(spark, each_dir):
-    groups = sql_rows(
-        each_dir,
-        """SELECT currency, list(amount) FROM silver_transactions
-           WHERE isfinite(amount) AND amount > 0 GROUP BY ALL""",
-    )
-    expected = [(currency, *clip(amounts)) for currency, amounts in groups]
+    groups = defaultdict(list)
+    silver = export.read_table(spark, each_dir, export.SILVER)
+    for currency, amount in rows_of(silver, "currency", "amount"):
+        if 0 < amount < math.inf:
+            groups[currency].append(amount)
+    expected = [(currency, *clip(amounts)) for currency, amounts in groups.items()]
     assert_same_rows(rows_of(amount_limits_clipped(spark, each_dir)), expected)
 
 
