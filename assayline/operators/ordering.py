@@ -5,8 +5,6 @@ and a small table of band totals tells it what lies before it.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -115,24 +113,29 @@ def values_at(
     """
     rows = rows.select(*keys, value, magnitude_band(value).alias("_band"))
     size, below = F.col("count"), F.col("_below")
-    holds = {name: (below < at) & (at <= below + size) for name, at in positions.items()}
 
-    group = Window.partitionBy(*keys)
+    def holds(position: Column) -> Column:
+        return (below < position) & (position <= below + size)
+
+    group = Window.partitionBy(*keys).orderBy("_band")
+    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     wanted_bands = (
         rows.groupBy(*keys, "_band")
         .count()
-        .withColumn("row_count", F.sum(size).over(group))
-        .withColumn("_below", F.sum(size).over(group.orderBy("_band")) - size)
-        .where(reduce(or_, holds.values()))
+        .withColumns(
+            {"row_count": F.sum(size).over(whole_group), "_below": F.sum(size).over(group) - size}
+        )
+        .where(F.exists(F.array(*positions.values()), holds))
         .drop("count")
     )
 
     band = Window.partitionBy(*keys, "_band").orderBy(value)
+    found = [F.max(F.when(holds(at), F.col(value))).alias(name) for name, at in positions.items()]
     return (
         join_computed(rows, wanted_bands, [*keys, "_band"])
         .groupBy(*wanted_bands.columns, value)
         .count()
         .withColumn("_below", below + F.sum(size).over(band) - size)
         .groupBy(*keys, "row_count")
-        .agg(*[F.max(F.when(test, F.col(value))).alias(name) for name, test in holds.items()])
+        .agg(*found)
     )

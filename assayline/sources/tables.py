@@ -3,11 +3,12 @@
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from itertools import accumulate
+from typing import TypeVar
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 from assayline.sources.files import Location
@@ -17,6 +18,8 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 _SUMMARY_WRITERS = 8
 
+_Reader = TypeVar("_Reader", DataFrameReader, DataStreamReader)
+
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame that the optimizer knows to be empty, so that joins with it cost nothing."""
@@ -196,7 +199,7 @@ class Table:
             tests.append(f"`{self.partition_by}` IS NULL")
         return " OR ".join(tests)
 
-    def _reader(self, reader):
+    def _reader(self, reader: _Reader) -> _Reader:
         if self.format == "delta":
             return reader.format("delta")
         # Spark returns a partition column last. Declaring it there keeps a stream's columns
