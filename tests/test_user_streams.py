@@ -77,3 +77,10 @@ def test_a_rejection_is_recovered_whichever_stream_runs_ahead(lake):
         ("too-slow", False, None),
         ("waits", True, 0.0),
     ]
+
+
+def test_an_acceptance_alone_recovers_a_rejection_of_the_day_before(lake):
+    deliver(lake.quarantine, transaction("a", "23:00", validation_reason="AMOUNT_NULL"))
+    run_jobs(lake, start_reject_recovery)
+    follow(lake, start_reject_recovery, transaction("a", "2024-01-02 01:00"))
+    assert rows_of(recoveries_table(lake).read(), "recovered", "wait_seconds") == [(True, 7200.0)]
