@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayline.operators.skew import salt_count
-from assayline.session import materialize
+from assayline.session import Scratch
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,9 +22,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .select(F.greatest(left, right).alias("node"), F.least(left, right).alias("neighbour"))
         .distinct()
     )
-    links = materialize(links, "links")
+    scratch = Scratch(edges.sparkSession, "links")
+    links = scratch.store(links)
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)), "links")
+        previous, scratch = scratch, Scratch(edges.sparkSession, "links")
+        links = scratch.store(_small_star(_large_star(links)))
+        previous.release()
     centres = links.select("neighbour", "neighbour").distinct()
     return links.union(centres).withColumnRenamed("neighbour", "component")
 

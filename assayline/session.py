@@ -9,6 +9,8 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from assayline.sources.files import OwnFolder
+
 _REQUIRED_SETTINGS = {
     # Dates, hours and time texts without an offset all mean UTC, whatever the host's zone.
     "spark.sql.session.timeZone": "UTC",
@@ -49,12 +51,33 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Write ``frame`` to the scratch space and read it back.
 
     The result has no lineage, outlives any executor and can be read many times at the cost of
-    a columnar scan.
+    a columnar scan. Its files stay; steps that only lead up to a result belong in a ``Scratch``.
     """
-    spark = frame.sparkSession
-    folder = scratch_folder(spark, label)
+    return _store(frame, scratch_folder(frame.sparkSession, label))
+
+
+class Scratch:
+    """Materialized frames that are needed only for a while. Leaving a ``with`` block frees them."""
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self._folder = OwnFolder(spark, scratch_folder(spark, label))
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.release()
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        return _store(frame, f"{self._folder.path}/{uuid.uuid4().hex}")
+
+    def release(self) -> None:
+        self._folder.discard()
+
+
+def _store(frame: DataFrame, folder: str) -> DataFrame:
     frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
 @contextmanager
