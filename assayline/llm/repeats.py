@@ -5,8 +5,8 @@ between two shards, so text is sharded by content instead. A window's *anchor* i
 among its substrings of a third of its length, and a *fragment* is a run of windows with one
 anchor. Equal windows have equal anchors, so they meet when fragments are sharded by anchor.
 
-1. Blocks of documents report their anchors. Where all fragments of an anchor are copies of one
-   another, or there is only one, nothing needs sorting and the text stays where it is.
+1. Blocks of documents report their anchors. Where an anchor occurs in just one fragment, or in
+   copies of it, and only once there, nothing needs sorting and the text stays where it is.
 2. The other fragments go to shards, a block's copies of one fragment only once. Each shard builds
    a suffix array, whose common prefixes show the equal windows. All but the earliest are repeats.
 3. An anchor with very many fragments, as at the edge of boilerplate, is salted over shards. The
@@ -55,6 +55,7 @@ _REPEATS, _UNDECIDED = 0, 1
 _LAST_ID = np.iinfo(np.int64).max
 _FRAGMENT_WINDOWS = 128
 _CACHE_BYTES = 2**14
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def find_repeats(
@@ -110,7 +111,10 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
 
 
 class _Fragments(NamedTuple):
-    """A block's fragments, sorted by anchor, content and position."""
+    """A block's fragments, sorted by anchor, content and position.
+
+    A fragment can repeat one of its own windows only if its anchor ``recurs`` in it.
+    """
 
     data: bytes
     anchors: np.ndarray
@@ -118,11 +122,12 @@ class _Fragments(NamedTuple):
     doc_ids: np.ndarray
     starts: np.ndarray
     windows: np.ndarray
+    recurs: np.ndarray
 
     @classmethod
     def of(cls, docs: pa.Table, length: int) -> "_Fragments":
         data, offsets = joined_bytes(docs["text"])
-        changes, anchors = _anchor_runs(data, length)
+        changes, anchors, renewals = _anchor_runs(data, length)
         long_enough = np.flatnonzero(np.diff(offsets) >= length)
         firsts, ends = offsets[long_enough], offsets[long_enough + 1] - length + 1
 
@@ -141,36 +146,49 @@ class _Fragments(NamedTuple):
         contents = hash_spans(data, starts, starts + windows + length - 1)
         doc_ids = docs["doc_id"].cast(pa.int64()).fill_null(_LAST_ID).to_numpy()
         doc_ids = doc_ids[long_enough][owners[run]]
-        order = np.lexsort((contents, anchors))
-        return cls(data, *(part[order] for part in (anchors, contents, doc_ids, starts, windows)))
-
-
-def _anchor_runs(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where the anchor of the window that starts there changes, and what it changes to."""
-    changes, anchors = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+        recurs = np.searchsorted(renewals, starts + 1) < np.searchsorted(renewals, starts + windows)
+        order = np.argsort(anchors)
+        alone = run_starts(anchors[order])
+        tied = ~(alone & np.roll(alone, -1))
+        rest = order[tied]
+        order[tied] = rest[np.lexsort((rest, contents[rest], anchors[rest]))]
+        columns = (anchors, contents, doc_ids, starts, windows, recurs)
+        return cls(data, *(column[order] for column in columns))
+
+
+def _anchor_runs(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The windows at which the anchor changes, their anchors, and those that it enters anew."""
+    found = [(np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64))]
     previous = None
     for start in range(0, len(data) - length + 1, _CACHE_BYTES):
         size = min(_CACHE_BYTES + length - 1, len(data) - start)
-        lowest, covered = mix(np.ndarray(size - 7, "<u8", data, start, strides=1).copy()), 8
+        hashes, covered = np.ndarray(size - 7, "<u8", data, start, strides=1).copy(), 8
         while 2 * covered <= length // 3:
-            lowest, covered = chain(lowest[:-covered], lowest[covered:]), 2 * covered
-        compared = 1
+            # A collision costs only some sorting, so a cheap hash will do for these steps.
+            left = hashes[:-covered] * _MULTIPLIER
+            left ^= left >> 32
+            left *= np.uint64(2 * covered + 1)
+            hashes, covered = np.add(left, hashes[covered:], out=left), 2 * covered
+        hashes *= _MULTIPLIER
+
+        lowest, compared = hashes, 1
         while covered < length:
             step = min(compared, length - covered)
             lowest = np.minimum(lowest[:-step], lowest[step:])
             compared, covered = compared + step, covered + step
         is_new = run_starts(lowest)
         is_new[0], previous = lowest[0] != previous, lowest[-1]
-        at = np.flatnonzero(is_new)
-        changes.append(start + at)
-        anchors.append(lowest[at])
-    return np.concatenate(changes), np.concatenate(anchors)
+        changes = np.flatnonzero(is_new)
+        renewals = np.flatnonzero((lowest == hashes[compared - 1 :]) & ~is_new)
+        found.append((start + changes, lowest[changes], start + renewals))
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
 def _report_anchors(length: int, buckets: int, block: int, docs: pa.Table) -> pa.Table:
     found = _Fragments.of(docs, length)
     firsts = run_starts(found.anchors)
-    variants = np.bincount(np.cumsum(firsts) - 1, run_starts(found.anchors, found.contents))
+    distinct = run_starts(found.anchors, found.contents)
+    variants = np.bincount(np.cumsum(firsts) - 1, distinct * (1 + found.recurs))
     anchors = found.anchors[firsts]
     records = records_of(_ANCHOR, anchors, found.contents[firsts], found.doc_ids[firsts], variants)
     return to_cells(records, bucket_of(anchors, buckets), block)
