@@ -50,6 +50,26 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return starts
 
 
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different hashes in ascending order, and the number of each given hash among them.
+
+    Sorting the high bits with the position attached is several times faster than an indirect
+    sort, and leaves only a few neighbours out of order.
+    """
+    position_bits = len(hashes).bit_length()
+    packed = hashes >> position_bits << position_bits | np.arange(len(hashes), dtype=np.uint64)
+    packed.sort()
+    order = np.bitwise_and(packed, np.uint64(2**position_bits - 1), out=packed).view(np.int64)
+    hashes = hashes[order]
+    if np.any(hashes[1:] < hashes[:-1]):
+        correction = np.argsort(hashes, kind="stable")
+        order, hashes = order[correction], hashes[correction]
+    firsts = run_starts(hashes)
+    numbers = np.empty(len(hashes), np.int32)
+    numbers[order] = np.cumsum(firsts, dtype=np.int32) - 1
+    return hashes[firsts], numbers
+
+
 def sum_by(owners: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
     """The sum of each of ``count`` owners' values, as doubles."""
     return np.bincount(owners, values, count).astype(np.float64, copy=False)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from assayline.functions.columns import sum_or_zero
-from assayline.llm.arrays import run_starts
+from assayline.llm.arrays import distinct_hashes, run_starts
 from assayline.llm.columns import text_or_empty
 
 CELLS = "target int, source int, kind int, records binary"
@@ -140,7 +140,7 @@ def total_counts(requests: DataFrame) -> DataFrame:
     def add_up(key: tuple, cells: pa.Table) -> pa.Table:
         bucket, kind = (part.as_py() for part in key)
         records, blocks = from_cells(cells, COUNT_REQUEST, kind)
-        _, index = np.unique(records["key"], return_inverse=True)
+        _, index = distinct_hashes(records["key"])
         totals = np.bincount(index, records["count"]).astype(np.int64)
         return to_cells(totals[index], blocks, bucket, kind)
 

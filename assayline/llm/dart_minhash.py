@@ -46,7 +46,7 @@ def weighted_shingles(texts: Texts, width: int) -> WeightedSets:
     words = split_words(texts, BETWEEN_SPACES)
     padded_starts = offsets_of(np.maximum(words.counts, width))
     padded = np.zeros(padded_starts[-1], np.uint64)
-    padded[ranges(padded_starts[:-1], words.counts)] = words.vocabulary_hashes()[words.ids]
+    padded[ranges(padded_starts[:-1], words.counts)] = words.hashes()
     hashes = padded
     for later in range(1, width):
         hashes = chain(hashes[:-1], padded[later:])
@@ -66,7 +66,8 @@ def signatures(sets: WeightedSets, size: int) -> np.ndarray:
     """One row per set with the rank of each coordinate's earliest dart, which identifies it."""
     unhit = np.iinfo(np.uint64).max
     earliest = np.full((sets.count, size), unhit)
-    darts_per_cell = np.repeat(np.arange(9), np.diff(_POISSON_STEPS.round(), prepend=0).astype(int))
+    shares = np.diff(_POISSON_STEPS.round(), prepend=0).astype(int)
+    darts_per_cell = np.repeat(np.arange(len(shares), dtype=np.uint8), shares)
 
     # A region is cut into cells of area 1: strips of weight by levels of rank.
     strips = np.ceil(sets.weights).astype(np.int64)

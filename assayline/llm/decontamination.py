@@ -124,7 +124,7 @@ class _Phrases(NamedTuple):
         owners = owners_of(windows)
         starts = ranges(offsets_of(words.counts)[:-1], windows)
         columns = (part.astype(np.int32) for part in (starts, starts + lengths[owners], owners))
-        return cls(words.ids, words.vocabulary, *columns, items["item_id"].combine_chunks())
+        return cls(*words.numbered(), *columns, items["item_id"].combine_chunks())
 
 
 def _search_shard(
@@ -161,10 +161,11 @@ def _search_shard(
 def _occurrences(words: Words, phrases: _Phrases) -> tuple[np.ndarray, np.ndarray, pa.Table]:
     """The word ranges at which phrases occur in a shard, and which items occur in which text."""
     ends = offsets_of(words.counts)[1:]
-    index = FMIndex(np.insert(words.ids + _FIRST_WORD, ends, _DOCUMENT_END))
+    ids, vocabulary = words.numbered()
+    index = FMIndex(np.insert(ids + _FIRST_WORD, ends, _DOCUMENT_END))
 
     translation = np.full(len(phrases.vocabulary) + 1, -1)
-    in_phrases = pc.index_in(words.vocabulary, phrases.vocabulary).fill_null(-1).to_numpy()
+    in_phrases = pc.index_in(vocabulary, phrases.vocabulary).fill_null(-1).to_numpy()
     translation[in_phrases] = np.arange(len(in_phrases)) + _FIRST_WORD
     symbols = translation[phrases.ids]
     unknown_before = offsets_of(symbols < 0)
@@ -185,7 +186,7 @@ def _occurrences(words: Words, phrases: _Phrases) -> tuple[np.ndarray, np.ndarra
     fan_out = np.bincount(owned, minlength=len(example))
     items = owning_items[ranges(offsets_of(fan_out)[held], fan_out[held])]
     holders, items = _distinct_pairs(np.repeat(holders, fan_out[held]), items)
-    in_texts = pa.table({"document": holders, "item": phrases.item_ids.take(items)})
+    in_texts = pa.table({"document": holders, "item": phrases.item_ids.take(items)}).drop_null()
     return starts, starts + lengths[example][located], in_texts
 
 

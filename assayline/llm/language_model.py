@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayline.llm.arrays import chain, offsets_of, owners_of, ranges, sum_by
+from assayline.llm.arrays import chain, distinct_hashes, offsets_of, owners_of, ranges, sum_by
 from assayline.llm.blocks import COUNT_REQUEST, Blocks, from_cells, request_counts, total_counts
 from assayline.llm.texts import BETWEEN_SPACES, split_words
 
@@ -84,9 +84,9 @@ class _Tokens(NamedTuple):
     @classmethod
     def of(cls, docs: pa.Table) -> "_Tokens":
         words = split_words(docs["text"], BETWEEN_SPACES)
-        hashes, ids = np.unique(np.append(words.vocabulary_hashes(), _END_HASH), return_inverse=True)
-        stream = np.insert(ids.astype(np.int32)[words.ids], offsets_of(words.counts)[1:], ids[-1])
-        return cls(stream, hashes, words.counts + 1)
+        stream = np.insert(words.hashes(), offsets_of(words.counts)[1:], _END_HASH)
+        hashes, ids = distinct_hashes(stream)
+        return cls(ids, hashes, words.counts + 1)
 
     def ngrams(self, order: int, spare_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each length: the distinct keys, and which of them ends at each token (-1: none)."""
@@ -97,8 +97,8 @@ class _Tokens(NamedTuple):
             keys = chain(np.roll(keys, 1), words)
             fits = depth >= length - 2
             index = np.full(len(keys), -1, np.int32)
-            distinct, index[fits] = np.unique(keys[fits] >> spare_bits, return_inverse=True)
-            yield distinct << spare_bits, index
+            distinct, index[fits] = distinct_hashes(keys[fits] >> spare_bits << spare_bits)
+            yield distinct, index
 
 
 class _Automaton:

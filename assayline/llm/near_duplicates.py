@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayline.llm.arrays import list_column, run_starts, struct_column
+from assayline.llm.arrays import distinct_hashes, list_column, run_starts, struct_column
 from assayline.llm.blocks import Blocks, from_cells, request_counts, total_counts
 from assayline.llm.columns import fingerprint, sliced_udf, text_or_empty, unused_name
 from assayline.llm.dart_minhash import (
@@ -264,7 +264,7 @@ def _rarest_shingles(
     similarity: Similarity, block: int, docs: pa.Table, answers: pa.Table
 ) -> pa.Table:
     sets = _block_shingles(docs, similarity.width)
-    holders = from_cells(answers, np.int64)[0][np.unique(sets.elements, return_inverse=True)[1]]
+    holders = from_cells(answers, np.int64)[0][distinct_hashes(sets.elements)[1]]
     rarest_first = np.argsort(sets.owners << 40 | holders, kind="stable")
     weights, totals = sets.weights[rarest_first], sets.totals()[sets.owners]
     before = np.cumsum(weights) - weights

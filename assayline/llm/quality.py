@@ -9,6 +9,7 @@ A text's features are which words it holds, how large a share of its tokens has
 ``Aaa,`` or ``AAA!!``), and how varied its words are.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from assayline.llm.arrays import list_column, mix, owners_of, run_starts, struct_column, sum_by
 from assayline.llm.columns import sliced_udf, with_fields
-from assayline.llm.texts import LETTERS_AND_DIGITS, Words, split_words
+from assayline.llm.texts import LETTERS_AND_DIGITS, split_words
 from assayline.operators.skew import join_lookup
 from assayline.session import Scratch
 
@@ -147,12 +148,13 @@ _SHAPES = bytes(map(_shape_of, range(256)))
 
 def _features(texts: pa.Array) -> _Features:
     words = split_words(texts, LETTERS_AND_DIGITS)
-    word_rows, word_slots, uses = _slot_counts(words, words.vocabulary_hashes())
+    word_rows, word_slots, uses = _slot_counts(words.counts, words.hashes())
 
     shapes = split_words(texts, _SHAPES)
-    brief = pc.replace_substring_regex(shapes.vocabulary, r"(a)a+|(AA)A+|(0)0+", r"\1\2\3")
-    shape_hashes = mix(shapes._replace(vocabulary=brief).vocabulary_hashes())
-    shape_rows, shape_slots, shaped = _slot_counts(shapes, shape_hashes)
+    numbers, vocabulary = shapes.numbered()
+    brief = pc.replace_substring_regex(vocabulary, r"(a)a+|(AA)A+|(0)0+", r"\1\2\3")
+    shape_hashes = mix(split_words(brief, _SHAPES).hashes())[numbers]
+    shape_rows, shape_slots, shaped = _slot_counts(shapes.counts, shape_hashes)
 
     # The chance that two of a text's words are the same one, on a scale of powers of two.
     sameness = sum_by(word_rows, uses * (uses - 1.0), len(texts)) / (words.counts**2 + 1.0)
@@ -167,12 +169,13 @@ def _features(texts: pa.Array) -> _Features:
     )
 
 
-def _slot_counts(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _slot_counts(lengths: np.ndarray, hashes: np.ndarray) -> _Features:
+    """How many of each text's hashes fall in each slot."""
     slots = (hashes >> 64 - _HASH_BITS).view(np.int64)
-    keys = np.sort(owners_of(words.counts) << _HASH_BITS | slots[words.ids])
+    keys = np.sort(owners_of(lengths) << _HASH_BITS | slots)
     firsts = np.flatnonzero(run_starts(keys))
     counts, keys = np.diff(firsts, append=len(keys)), keys[firsts]
-    return keys >> _HASH_BITS, keys & 2**_HASH_BITS - 1, counts
+    return _Features(keys >> _HASH_BITS, keys & 2**_HASH_BITS - 1, counts)
 
 
 def _feature_lists(texts: pa.Array) -> pa.StructArray:
@@ -197,8 +200,9 @@ def _fit(features: _Features, ratings: np.ndarray, sparsity: float, steps: int)
     column = np.full(2**_HASH_BITS, -1, np.int32)
     column[slots] = np.arange(len(slots))
     used = column[features.slots] >= 0
-    rows, values = features.rows[used], features.values[used].astype(np.float64)
-    columns = column[features.slots[used]].astype(np.int64)
+    rows, columns, values = features.rows[used], column[features.slots[used]], features.values[used]
+    scores_of = _sparse_product(rows, columns, values, len(levels))
+    slopes_of = _sparse_product(columns, rows, values, len(slots))
 
     # After the first threshold come the logarithms of the gaps, which keeps them in order.
     below = np.cumsum(np.bincount(levels))[:-1] / len(levels)
@@ -208,10 +212,9 @@ def _fit(features: _Features, ratings: np.ndarray, sparsity: float, steps: int)
     penalties = np.append(sparsity * penalties, np.zeros(len(spacing)))
     mean = square = np.zeros(len(parameters))
     for step in range(1, steps + 1):
-        scores = sum_by(rows, weights[columns] * values, len(levels))
-        by_score, by_threshold = _loss_slopes(scores, levels, _thresholds(spacing))
+        by_score, by_threshold = _loss_slopes(scores_of(weights), levels, _thresholds(spacing))
         by_spacing = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, np.exp(spacing[1:]))
-        slope = np.append(sum_by(columns, by_score[rows] * values, len(slots)), by_spacing)
+        slope = np.append(slopes_of(by_score), by_spacing)
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         rate = _LEARNING_RATE * (1 - step / (steps + 1)) / np.sqrt(square / (1 - 0.99**step) + 1e-9)
         parameters -= rate * mean
@@ -241,6 +244,23 @@ def _screen(features: _Features, levels: np.ndarray) -> tuple[np.ndarray, np.nda
     return slots, effect[slots] ** -2
 
 
+def _sparse_product(
+    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, height: int
+) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that multiplies the matrix with these entries by a vector."""
+    order = np.argsort(rows, kind="stable")
+    rows, columns, values = rows[order], columns[order].astype(np.intp), values[order]
+    firsts = np.flatnonzero(run_starts(rows))
+
+    def multiply(vector: np.ndarray) -> np.ndarray:
+        product = np.zeros(height)
+        terms = vector.astype(np.float32).take(columns)
+        product[rows[firsts]] = np.add.reduceat(np.multiply(terms, values, out=terms), firsts)
+        return product
+
+    return multiply
+
+
 def _thresholds(spacing: np.ndarray) -> np.ndarray:
     return np.cumsum(np.append(spacing[0], np.exp(spacing[1:])))
 

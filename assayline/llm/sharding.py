@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assayline.llm.arrays import list_column
 from assayline.operators.ordering import running_sums
 from assayline.operators.skew import has_hot_key, join_lookup, join_salted, salt_count
 from assayline.session import Scratch, materialize
@@ -72,16 +73,14 @@ def _place_groups(groups: DataFrame, shards: int) -> DataFrame:
     size, shard, count = np.fromiter(steps, np.dtype((np.int64, 3))).T
     stop = np.cumsum(count)
     stop -= (stop - count)[np.searchsorted(-size, -size)]
-    quotas = (
-        pa.table({"size": size, "shard": shard.astype(np.int32), "stop": stop})
-        .group_by("size", use_threads=False)
-        .aggregate([("shard", "list"), ("stop", "list")])
-    )
+    values, run = np.unique(-size, return_inverse=True)
+    columns = [list_column(run, part, len(values)) for part in (shard.astype(np.int32), stop)]
+    quotas = pa.table([-values, *columns], ["size", "shards", "stops"])
     quotas = groups.sparkSession.createDataFrame(quotas)
 
     numbered = _numbered(groups, "size", "group", has_hot_key(groups, ["size"]))
-    filled = F.size(F.filter("stop_list", lambda stop: stop <= F.col("number")))
-    shard = F.get("shard_list", filled).alias("shard")
+    filled = F.size(F.filter("stops", lambda stop: stop <= F.col("number")))
+    shard = F.get("shards", filled).alias("shard")
     return join_lookup(numbered, quotas, ["size"]).select("group", shard)
 
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from assayline.llm.arrays import offsets_of, run_starts
+from assayline.llm.arrays import chain, mix, offsets_of, run_starts
 
 # An alphabet maps each byte to its folded form, or to a space if it separates words.
 # Both of these fold A-Z to a-z and keep every byte outside ASCII.
@@ -22,19 +22,31 @@ Texts = pa.Array | pa.ChunkedArray
 
 
 class Words(NamedTuple):
-    """The words of some texts, in order. ``starts`` and ``stops`` index the texts' joined bytes."""
+    """The words of some texts, in order, as spans of the texts' joined and folded bytes."""
 
-    ids: np.ndarray
-    vocabulary: pa.Array
-    counts: np.ndarray
+    data: bytes
     starts: np.ndarray
     stops: np.ndarray
+    counts: np.ndarray
     text_offsets: np.ndarray
 
-    def vocabulary_hashes(self) -> np.ndarray:
-        """A 64-bit hash for each id, which is the same for a word in every task."""
-        words = self.vocabulary.to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+    def numbered(self) -> tuple[np.ndarray, pa.Array]:
+        """Each word's number in a vocabulary of the different words, and that vocabulary."""
+        words = binary_column(self.data.translate(None, b" "), self.stops - self.starts)
+        coded = words.dictionary_encode()
+        return coded.indices.to_numpy(), coded.dictionary
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word. Most words are covered by their first and last 8 bytes."""
+        eights = np.ndarray(len(self.data) + 1, "<u8", self.data + bytes(8), strides=1)
+        lengths = self.stops - self.starts
+        beyond_word = (64 - 8 * np.minimum(lengths, 8)).view(np.uint64)
+        hashes = chain(mix(eights[self.starts] << beyond_word), lengths)
+        longer = np.flatnonzero(lengths > 8)
+        hashes[longer] = chain(hashes[longer], eights[self.stops[longer] - 8])
+        longer = longer[lengths[longer] > 16]
+        hashes[longer] = hash_spans(self.data, self.starts[longer], self.stops[longer])
+        return hashes
 
 
 def joined_bytes(texts: Texts) -> tuple[bytes, np.ndarray]:
@@ -56,7 +68,6 @@ def binary_column(data: bytes | np.ndarray, lengths: np.ndarray) -> pa.Array:
 
 
 def split_words(texts: Texts, alphabet: bytes) -> Words:
-    """Split texts into words, and number the different words."""
     data, offsets = joined_bytes(texts)
     data = data.translate(alphabet)
     inside = np.frombuffer(data, np.uint8) != 32
@@ -65,9 +76,7 @@ def split_words(texts: Texts, alphabet: bytes) -> Words:
     continues[offsets] = False
     starts = np.flatnonzero(inside & ~continues[:-1])
     stops = np.flatnonzero(inside & ~continues[1:]) + 1
-    coded = binary_column(data.translate(None, b" "), stops - starts).dictionary_encode()
-    counts = np.diff(np.searchsorted(starts, offsets))
-    return Words(coded.indices.to_numpy(), coded.dictionary, counts, starts, stops, offsets)
+    return Words(data, starts, stops, np.diff(np.searchsorted(starts, offsets)), offsets)
 
 
 def hash_spans(data: bytes, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:

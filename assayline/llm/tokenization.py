@@ -11,7 +11,7 @@ from assayline.llm.arrays import offsets_of
 from assayline.llm.texts import Texts, row_slices, split_words
 
 _KEEP_CASE = bytes(32 if bytes([byte]).isspace() else byte for byte in range(256))
-_PROBE = "  Two  words,\tit's\r\n1 2\x0b3\x0c. . é ́a "
+_PROBE = "  Two  words,\tit's\r\n1 2\x0b3\x0c. . e\u0301 \u0301a "
 _ENCODE_BYTES = 2**15
 
 
@@ -36,17 +36,18 @@ class Encoder:
         if not self._by_word:
             return self._encode(texts.fill_null(""))
         words = split_words(texts, _KEEP_CASE)
-        entry = np.full(len(words.vocabulary) + 1, -1)
-        cached = pc.index_in(self._words, words.vocabulary).fill_null(-1).to_numpy()
+        numbers, vocabulary = words.numbered()
+        entry = np.full(len(vocabulary) + 1, -1)
+        cached = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
         entry[cached] = np.arange(len(cached))
         unseen = np.flatnonzero(entry[:-1] < 0)
         entry[unseen] = len(cached) + np.arange(len(unseen))
-        new_words = words.vocabulary.take(unseen)
+        new_words = vocabulary.take(unseen)
         word_ids = pa.concat_arrays([self._word_ids, self._encode(new_words)])
         self._words = pa.concat_arrays([self._words, new_words])[: self._cached_words]
         self._word_ids = word_ids[: self._cached_words]
 
-        per_word = word_ids.take(entry[:-1]).take(words.ids)
+        per_word = word_ids.take(entry[:-1]).take(numbers)
         offsets = per_word.offsets.take(offsets_of(words.counts))
         return pa.LargeListArray.from_arrays(offsets, per_word.values)
 
