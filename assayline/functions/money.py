@@ -3,17 +3,25 @@
 Amounts travel as doubles, but a sum of doubles depends on row order, and with it the ties on a
 leaderboard. All sums are therefore taken in whole cents and turned back at the very end. NaN and
 infinite amounts have no cents: they count as rows and add nothing.
+
+A finite amount can be too large for a decimal. So *cents* are a struct of two parts that are added
+separately: ``oversized``, a double in currency units for amounts from 10**26, and the decimal
+``exact`` for all others. Such structs can be grouped and sorted as they are.
 """
 
 import math
+from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from assayline.functions.columns import ColumnOrName, as_column, sum_or_zero
 
 # Below this size a double tells any two cent values apart.
 _EXACT_BELOW = 1e13
+_OVERSIZED_FROM = 1e26
+
+PARTS = ("oversized", "exact")
 
 
 def is_finite(amount: ColumnOrName) -> Column:
@@ -22,24 +30,42 @@ def is_finite(amount: ColumnOrName) -> Column:
 
 
 def cents(amount: ColumnOrName) -> Column:
-    """An amount in whole cents, rounded half up; null unless it is finite and below 10**26."""
+    """An amount in cents, rounded half up. Both parts are null unless it is finite."""
     amount = as_column(amount)
-    scaled = F.rint(amount * 100)
+    scaled, fits = F.rint(amount * 100), F.abs(amount) < _OVERSIZED_FROM
     # Nearly every amount is whole cents already, which spares the slow cast of a double.
     already_whole = (F.abs(amount) < _EXACT_BELOW) & (scaled / 100 == amount)
-    return F.when(already_whole, scaled.cast("long").cast("decimal(28,0)")).otherwise(
-        (amount.try_cast("decimal(28,2)") * 100).cast("decimal(28,0)")
+    exact = (
+        F.when(already_whole, scaled.cast("long").cast("decimal(28,0)"))
+        .when(fits, (amount.try_cast("decimal(28,2)") * 100).cast("decimal(28,0)"))
+        .when(is_finite(amount), 0)
     )
+    oversized = F.when(fits, 0.0).when(is_finite(amount), amount)
+    return F.struct(oversized.alias("oversized"), exact.alias("exact"))
+
+
+def by_part(function: Callable[..., Column], *values: ColumnOrName) -> Column:
+    """Apply a linear function, such as a sum or a difference, to values in cents."""
+    values = list(map(as_column, values))
+    return F.struct(*[function(*[value[part] for value in values]).alias(part) for part in PARTS])
+
+
+def add_cents(values: ColumnOrName, over: WindowSpec | None = None) -> Column:
+    """Aggregate, or with ``over`` a window function: the sum of cents, 0 if there are none."""
+    if over is None:
+        return by_part(sum_or_zero, values)
+    return by_part(lambda part: F.coalesce(F.sum(part).over(over), F.lit(0)), values)
 
 
 def sum_cents(amount: ColumnOrName, where: Column | None = None) -> Column:
-    """Aggregate: the exact sum in cents of the finite amounts, 0 if there are none."""
-    return sum_or_zero(cents(amount) if where is None else F.when(where, cents(amount)))
+    """Aggregate: the sum in cents of the finite amounts, 0 if there are none."""
+    return add_cents(cents(amount if where is None else F.when(where, as_column(amount))))
 
 
 def to_amount(total_cents: ColumnOrName) -> Column:
     """Cents as a double in currency units."""
-    return as_column(total_cents).cast("double") / 100
+    total = as_column(total_cents)
+    return total["oversized"] + total["exact"].cast("double") / 100
 
 
 def mean_amount(total_cents: ColumnOrName, count: ColumnOrName) -> Column:

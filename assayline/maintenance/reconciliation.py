@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayline.functions.money import sum_cents, to_amount
+from assayline.functions.money import add_cents, by_part, sum_cents, to_amount
 from assayline.operators import dedup, lateness
 from assayline.operators.skew import join_computed
 from assayline.operators.validation import classify, passed
@@ -38,7 +38,7 @@ def reconcile(lake: Lake) -> DataFrame:
     mismatches = missing.orderBy(*_KEY).take(_SHOWN_MISMATCHES)
     if mismatches:
         details = "; ".join(
-            f"{row.fate} lacks {row.row_count} rows and {row.cents} cents"
+            f"{row.fate} lacks {row.row_count} rows and {row.cents.exact} cents"
             f" of batch {row.batch_id} in {row.currency}"
             for row in mismatches
         )
@@ -77,10 +77,18 @@ def _totals(rows: DataFrame, rules: Rules) -> DataFrame:
 
 def _subtract(totals: DataFrame, others: DataFrame) -> DataFrame:
     """The differences between two tables of totals, where there are any."""
-    negated = others.select(*_KEY, -F.col("row_count"), -F.col("cents"))
+    negated = others.select(*_KEY, -F.col("row_count"), by_part(F.negate, "cents"))
+    # Sums of oversized amounts are doubles, and agree only up to rounding.
+    rounding = F.sum(F.abs("cents.oversized")) * 1e-9
+    differs = (F.col("cents.exact") != 0) | (F.abs("cents.oversized") > F.col("rounding"))
     return (
         totals.union(negated)
         .groupBy(*_KEY)
-        .agg(F.sum("row_count").alias("row_count"), F.sum("cents").alias("cents"))
-        .where((F.col("row_count") != 0) | (F.col("cents") != 0))
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            add_cents("cents").alias("cents"),
+            rounding.alias("rounding"),
+        )
+        .where((F.col("row_count") != 0) | differs)
+        .drop("rounding")
     )

@@ -5,12 +5,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from assayline.functions.money import cents, sum_cents, to_amount
+from assayline.functions.money import PARTS, cents, sum_cents, to_amount
 from assayline.functions.times import micros, seconds_between, time_slot
 from assayline.operators.skew import has_hot_key, join_computed
 
 _INSTANT = ("user_id", "currency", "event_ts_utc")
-_SUMS = ("count_1h", "count_24h", "cents_24h")
+_SUMS = ("count_1h", "count_24h", *PARTS)
 
 _MINUTE = timedelta(minutes=1)
 _HOUR_MINUTES = 60
@@ -35,7 +35,7 @@ def with_recent_activity(transactions: DataFrame) -> DataFrame:
         seconds_between("previous", "event_ts_utc").alias("seconds_since_previous"),
         "count_1h",
         "count_24h",
-        to_amount("cents_24h").alias("amount_24h"),
+        to_amount(F.struct(*PARTS)).alias("amount_24h"),
     )
 
 
@@ -50,7 +50,7 @@ def _look_back(rows: DataFrame, *partition: str) -> DataFrame:
             "previous": F.max("event_ts_utc").over(_before(any_currency)),
             "count_1h": _trailing_sum("rows", any_currency, hour),
             "count_24h": _trailing_sum("rows", any_currency, day),
-            "cents_24h": _trailing_sum("cents", own_currency, day),
+            **{part: _trailing_sum(f"cents.{part}", own_currency, day) for part in PARTS},
         }
     )
 
@@ -103,7 +103,7 @@ def _minutes_between(minutes: DataFrame) -> DataFrame:
         F.max("last").over(_before(any_currency)).alias("between_previous"),
         rest_of_hour("rows", any_currency).alias("between_count_1h"),
         rest_of_day("rows", any_currency).alias("between_count_24h"),
-        rest_of_day("cents", own_currency).alias("between_cents_24h"),
+        *[rest_of_day(f"cents.{part}", own_currency).alias(f"between_{part}") for part in PARTS],
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayline.functions.columns import ColumnOrName, sum_or_zero
-from assayline.functions.money import is_finite, mean_amount, sum_cents, to_amount
+from assayline.functions.money import add_cents, is_finite, mean_amount, sum_cents, to_amount
 from assayline.schemas import GOLD_PARTIALS
 from assayline.settings import DEFAULT_DEPTH
 
@@ -34,9 +34,9 @@ def aggregates(totals: DataFrame, group: Sequence[str] = DAILY) -> DataFrame:
     have it. ``distinct_users`` is the number of different users.
     """
     return totals.groupBy(*group).agg(
-        to_amount(F.sum("cents")).alias("total_amount"),
+        to_amount(add_cents("cents")).alias("total_amount"),
         F.sum("tx_count").alias("tx_count"),
-        mean_amount(F.sum("cents"), F.sum("finite_count")).alias("avg_amount"),
+        mean_amount(add_cents("cents"), F.sum("finite_count")).alias("avg_amount"),
         sum_or_zero(F.when(F.isnotnull("user_id"), F.col("tx_count"))).alias("unique_users"),
         F.count("user_id").alias("distinct_users"),
     )

@@ -5,9 +5,11 @@ and a small table of band totals tells it what lies before it.
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from assayline.functions.columns import ColumnOrName, as_column
 from assayline.operators.skew import join_computed
@@ -64,8 +66,28 @@ def running_sums(
 
     The first sums the group's rows in ``order`` up to and including the row; the second sums
     them all. ``band`` must not fall along ``order``. It is null for the groups that one task
-    can sort, and these take no part in the table of band totals.
+    can sort, and these take no part in the table of band totals. A measure that is a struct is
+    summed field by field.
     """
+    kinds = {name: rows.schema[name].dataType for name in measures}
+    structs = {name: kind.names for name, kind in kinds.items() if isinstance(kind, StructType)}
+    fields = {f"{name}_{part}": F.col(name)[part] for name in structs for part in structs[name]}
+    flat = [name for name in measures if name not in structs] + list(fields)
+    summed = _running_sums(rows.withColumns(fields), keys, order, band, flat).drop(*fields)
+    for prefix, (name, parts) in product(("running", "group"), structs.items()):
+        sums = {part: f"{prefix}_{name}_{part}" for part in parts}
+        struct = F.struct(*[F.col(column).alias(part) for part, column in sums.items()])
+        summed = summed.withColumn(f"{prefix}_{name}", struct).drop(*sums.values())
+    return summed
+
+
+def _running_sums(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    band: Column,
+    measures: Sequence[str],
+) -> DataFrame:
     rows = rows.withColumn("_band", band)
 
     bands = Window.partitionBy(*keys)

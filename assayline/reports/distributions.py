@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayline.functions.columns import ceil_div, floor_div
-from assayline.functions.money import is_finite, sum_cents, to_amount
+from assayline.functions.money import add_cents, by_part, is_finite, sum_cents, to_amount
 from assayline.functions.times import period_start
 from assayline.operators.gold import DAILY
 from assayline.operators.ordering import magnitude_band, running_sums, values_at
@@ -87,30 +87,43 @@ def monthly_concentration(silver: DataFrame) -> DataFrame:
     levels = (
         silver.groupBy(period_start("event_date", "MONTH").alias(group[0]), "currency", "user_id")
         .agg(sum_cents("amount").alias("cents"))
-        .where(F.col("cents") > 0)
+        .where(to_amount("cents") > 0)
         .groupBy(*group, "cents")
-        .agg(F.count("*").alias("users"), F.sum("cents").alias("volume"))
+        .agg(F.count("*").alias("users"), add_cents("cents").alias("volume"))
     )
     levels = materialize(levels, "volume-levels")
-    band = F.when(has_hot_key(levels, group), -magnitude_band("cents"))
+    band = F.when(has_hot_key(levels, group), -magnitude_band(to_amount("cents")))
     ranked = running_sums(levels, group, [F.desc("cents")], band, ["users", "volume"])
 
     cents, users, volume = F.col("cents"), F.col("users"), F.col("volume")
     users_above = F.col("running_users") - users
     users_below = F.col("group_users") - F.col("running_users")
-    twice_missing_to_half = F.col("group_volume") - 2 * (F.col("running_volume") - volume)
+    twice_missing_to_half = by_part(
+        lambda whole, through, own: whole - 2 * (through - own),
+        "group_volume",
+        "running_volume",
+        volume,
+    )
 
     def taken_from_level(wanted: Column) -> Column:
         return F.least(F.greatest(wanted, F.lit(0)), users)
 
     in_top_percent = taken_from_level(ceil_div("group_users", 100) - users_above)
-    in_top_half = taken_from_level(ceil_div(F.greatest(twice_missing_to_half, F.lit(0)), 2 * cents))
-    total = to_amount(F.sum(volume))
-    spread = to_amount(F.sum(volume * (users_below - users_above)))
+    in_top_half = F.when(
+        F.col("group_volume.oversized") == 0,
+        taken_from_level(ceil_div(twice_missing_to_half["exact"], 2 * cents["exact"])),
+    ).otherwise(F.ceil(taken_from_level(to_amount(twice_missing_to_half) / 2 / to_amount(cents))))
+    in_top_half = F.when(to_amount(twice_missing_to_half) > 0, in_top_half).otherwise(0)
+
+    def weighted_sum(values: Column, weight: Column) -> Column:
+        return to_amount(by_part(lambda part: F.sum(part * weight), values))
+
+    total = to_amount(add_cents(volume))
+    spread = weighted_sum(volume, users_below - users_above)
     return ranked.groupBy(*group).agg(
         F.sum(users).alias("user_count"),
         total.alias("total_amount"),
-        (to_amount(F.sum(cents * in_top_percent)) / total).alias("top_percent_share"),
+        (weighted_sum(cents, in_top_percent) / total).alias("top_percent_share"),
         F.sum(in_top_half).alias("users_for_half"),
         (spread / (F.sum(users) * total)).alias("gini"),
     )

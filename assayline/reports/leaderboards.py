@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from assayline.functions.money import to_amount
+from assayline.functions.money import add_cents, to_amount
 from assayline.operators import gold
 from assayline.operators.ordering import magnitude_band, running_sums
 from assayline.operators.skew import has_hot_key, join_computed
@@ -20,9 +20,9 @@ def daily_ranks(silver: DataFrame) -> DataFrame:
     """
     totals = materialize(gold.user_totals(silver).drop("finite_count"), "user-totals")
     sums = totals.groupBy(*gold.DAILY, "cents").agg(
-        F.lit(1).alias("step"), F.sum("cents").alias("volume")
+        F.lit(1).alias("step"), add_cents("cents").alias("volume")
     )
-    band = F.when(has_hot_key(totals, gold.DAILY), -magnitude_band("cents"))
+    band = F.when(has_hot_key(totals, gold.DAILY), -magnitude_band(to_amount("cents")))
     ranks = running_sums(sums, gold.DAILY, [F.desc("cents")], band, ["step", "volume"]).select(
         *gold.DAILY,
         "cents",
@@ -54,7 +54,7 @@ def trailing_top_users(
         .repartition("currency", "user_id")
         .withColumn("event_date", F.explode(ends))
         .groupBy(*gold.DAILY, "user_id")
-        .agg(F.sum("cents").alias("cents"), F.sum("tx_count").alias("tx_count"))
+        .agg(add_cents("cents").alias("cents"), F.sum("tx_count").alias("tx_count"))
     )
     with_rows = silver.select(*gold.DAILY).distinct()
     return gold.top_users(windows, depth).join(with_rows, list(gold.DAILY))
@@ -74,7 +74,7 @@ def streaks(silver: DataFrame, depth: int = DEFAULT_DEPTH) -> DataFrame:
             F.max("event_date").alias("last_date"),
             F.count("*").cast("int").alias("streak_days"),
             F.min("rank").alias("best_rank"),
-            to_amount(F.sum("cents")).alias("amount_sum"),
+            to_amount(add_cents("cents")).alias("amount_sum"),
         )
         .where(F.col("streak_days") > 1)
         .drop("run")

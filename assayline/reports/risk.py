@@ -1,11 +1,12 @@
 """Signals on single transactions: recent activity, double charges and unusual amounts."""
 
 from datetime import timedelta
+from operator import add
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayline.functions.money import cents, is_finite, to_amount
+from assayline.functions.money import by_part, cents, is_finite, to_amount
 from assayline.functions.times import seconds_between
 from assayline.operators.activity import with_recent_activity
 from assayline.operators.ordering import magnitude_band, running_sums, with_previous
@@ -47,7 +48,7 @@ def amount_outliers(
     rows = silver.where(is_finite("amount")).select(
         "transaction_id", *group, cents("amount").alias("cents")
     )
-    band = F.when(has_hot_key(rows, group), magnitude_band("cents"))
+    band = F.when(has_hot_key(rows, group), magnitude_band(to_amount("cents")))
     ranked = running_sums(rows.groupBy(*group, "cents").count(), group, ["cents"], band, ["count"])
 
     # The two middle values, which may be one and the same, are those with at most half of the
@@ -59,11 +60,15 @@ def amount_outliers(
     medians = (
         ranked.where(size >= min_history)
         .groupBy(*group, size.alias("history_count"))
-        .agg((F.min(middle) + F.max(middle)).alias("twice_median"), F.max("cents").alias("cents"))
+        .agg(
+            by_part(add, F.min(middle), F.max(middle)).alias("twice_median"),
+            F.max("cents").alias("cents"),
+        )
     )
 
-    is_outlier = (twice_median > 0) & (2 * F.col("cents") > factor * twice_median)
+    margin = by_part(lambda own, usual: 2 * own - factor * usual, "cents", twice_median)
     amount, median = to_amount("cents"), to_amount(twice_median) / 2
+    is_outlier = (median > 0) & (to_amount(margin) > 0)
     return (
         join_computed(rows, medians.where(is_outlier).drop("cents"), group)
         .where(is_outlier)

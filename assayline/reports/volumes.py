@@ -2,12 +2,20 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from operator import sub
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayline.functions.columns import sum_or_zero
-from assayline.functions.money import is_finite, mean_amount, sum_cents, to_amount
+from assayline.functions.money import (
+    add_cents,
+    by_part,
+    is_finite,
+    mean_amount,
+    sum_cents,
+    to_amount,
+)
 from assayline.functions.times import period_start
 from assayline.operators import gold
 from assayline.operators.calendar import date_bounds, with_periods
@@ -62,21 +70,22 @@ def daily_trend(silver: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("event_date", every_day)
         .join(daily, list(gold.DAILY), "left")
-        .fillna(0, ["tx_count", "cents"])
+        .fillna(0, "tx_count")
+        .withColumn("cents", by_part(F.zeroifnull, "cents"))
     )
 
     days = Window.partitionBy("currency").orderBy("event_date")
     week = days.rowsBetween(-6, 0)
     month = Window.partitionBy("currency", period_start("event_date", "MONTH"))
     week_ago = F.lag("cents", 7).over(days)
-    change = F.try_divide(to_amount(F.col("cents") - week_ago), to_amount(week_ago))
+    change = F.try_divide(to_amount(by_part(sub, "cents", week_ago)), to_amount(week_ago))
     return series.select(
         *gold.DAILY,
         "tx_count",
         to_amount("cents").alias("total_amount"),
-        mean_amount(F.sum("cents").over(week), F.count("*").over(week)).alias("avg_7d"),
+        mean_amount(add_cents("cents", week), F.count("*").over(week)).alias("avg_7d"),
         change.alias("week_change"),
-        to_amount(F.sum("cents").over(month.orderBy("event_date"))).alias("month_to_date"),
+        to_amount(add_cents("cents", month.orderBy("event_date"))).alias("month_to_date"),
     )
 
 
@@ -96,9 +105,9 @@ def restatements(silver: DataFrame, closing_delay: timedelta = CLOSING_DELAY) ->
         .groupBy(*gold.DAILY)
         .agg(
             F.sum("closed_rows").alias("closed_tx_count"),
-            to_amount(F.sum("closed_cents")).alias("closed_amount"),
+            to_amount(add_cents("closed_cents")).alias("closed_amount"),
             F.sum("final_rows").alias("final_tx_count"),
-            to_amount(F.sum("final_cents")).alias("final_amount"),
+            to_amount(add_cents("final_cents")).alias("final_amount"),
             F.count_if(F.col("closed_rows") == 0).alias("added_users"),
             F.max("settled_at").alias("settled_at"),
         )

@@ -17,7 +17,6 @@ from pyspark.sql.types import (
 
 BINARY = BinaryType()
 BOOLEAN = BooleanType()
-CENTS = DecimalType(38, 0)
 DATE = DateType()
 DOUBLE = DoubleType()
 INT = IntegerType()
@@ -32,6 +31,9 @@ def schema(*bases: StructType, **fields: DataType) -> StructType:
     return StructType(inherited + [StructField(name, kind) for name, kind in fields.items()])
 
 
+# A sum of money; ``functions.money`` explains the two parts.
+CENTS = schema(oversized=DOUBLE, exact=DecimalType(38, 0))
+
 TRANSACTION = schema(
     transaction_id=STRING, user_id=STRING, amount=DOUBLE, currency=STRING, timestamp=STRING
 )

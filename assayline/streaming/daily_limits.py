@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping
 from functools import partial
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from assayline.functions.money import cents, to_amount
+from assayline.functions.money import add_cents, by_part, cents, is_finite, sum_cents, to_amount
 from assayline.operators.dedup import first_per_key
 from assayline.operators.ordering import running_sums, with_range_band
 from assayline.operators.skew import join_lookup
@@ -41,21 +42,18 @@ def start_daily_limits(
 ) -> list[StreamingQuery]:
     """Append at most one alert per user, day and currency, taking rows in order of arrival."""
     by_currency = [F.when(F.col("currency") == code, limit) for code, limit in limits.items()]
-    limit_cents = F.coalesce(*by_currency, F.lit(default_limit)).cast("long") * 100
-    rows = (
-        lake.follow(lake.silver)
-        .select(*_KEY, *_ARRIVAL_ORDER, cents("amount").alias("cents"))
-        .where(F.isnotnull("cents"))
-    )
-    stage = partial(_stage_batch, lake, limit_cents)
+    limit = F.coalesce(*by_currency, F.lit(default_limit))
+    rows = lake.follow(lake.silver).where(is_finite("amount"))
+    rows = rows.select(*_KEY, *_ARRIVAL_ORDER, "amount")
+    stage = partial(_stage_batch, lake, limit)
     return [start_epochs(lake, rows, stage, "daily_limits")]
 
 
-def _stage_batch(lake: Lake, limit_cents: Column, batch: DataFrame, epoch: Epoch) -> None:
+def _stage_batch(lake: Lake, limit: Column, batch: DataFrame, epoch: Epoch) -> None:
     spending, breaches = lake.table("state/daily_spending", _SPENDING), breaches_table(lake)
     added = batch.groupBy(*_KEY).agg(
-        F.sum("cents").alias("cents"),
-        F.sum(F.greatest("cents", F.lit(0))).alias("positive_cents"),
+        sum_cents("amount").alias("cents"),
+        sum_cents("amount", where=F.col("amount") > 0).alias("positive_cents"),
         F.count("*").alias("count"),
     )
     staged = epoch.append(spending, added)
@@ -63,26 +61,28 @@ def _stage_batch(lake: Lake, limit_cents: Column, batch: DataFrame, epoch: Epoch
     opening = (
         spending.read_partitions(dates)
         .groupBy(*_KEY)
-        .agg(F.sum("cents").alias("opening_cents"), F.sum("count").alias("opening_count"))
+        .agg(add_cents("cents").alias("opening_cents"), F.sum("count").alias("opening_count"))
     )
 
     # Few groups can reach their limit, and only their rows have to be put in order.
     within_reach = (
         staged.read()
         .join(opening, _KEY, "left")
-        .fillna(0, ["opening_cents", "opening_count"])
-        .where(F.col("opening_cents") + F.col("positive_cents") > limit_cents)
+        .fillna(0, "opening_count")
+        .withColumn("opening_cents", by_part(F.zeroifnull, "opening_cents"))
+        .where(to_amount(by_part(add, "opening_cents", "positive_cents")) > limit)
         .join(breaches.read_partitions(dates), _KEY, "left_anti")
         .select(*opening.columns)
     )
-    rows = join_lookup(batch, epoch.materialize(within_reach), _KEY).withColumn("count", F.lit(1))
+    rows = join_lookup(batch, epoch.materialize(within_reach), _KEY)
+    rows = rows.withColumns({"cents": cents("amount"), "count": F.lit(1)})
     rows = epoch.materialize(with_range_band(rows, [*_KEY, *_ARRIVAL_ORDER]))
 
-    spent = F.col("opening_cents") + F.col("running_cents")
+    spent = to_amount(by_part(add, "opening_cents", "running_cents"))
     over = (
         running_sums(rows, _KEY, _ARRIVAL_ORDER, F.col("band"), ["cents", "count"])
-        .where(spent > limit_cents)
-        .withColumn("running_amount", to_amount(spent))
+        .where(spent > limit)
+        .withColumn("running_amount", spent)
         .withColumn("running_count", F.col("opening_count") + F.col("running_count"))
     )
     epoch.append(breaches, first_per_key(over, _KEY, ["running_count"]))

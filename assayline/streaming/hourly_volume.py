@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayline.functions.money import sum_cents, to_amount
+from assayline.functions.money import add_cents, sum_cents, to_amount
 from assayline.schemas import CENTS, DATE, DOUBLE, LONG, STRING, TIMESTAMP, schema
 from assayline.sources.lake import Lake
 from assayline.sources.tables import Table
@@ -42,7 +42,7 @@ def stage_final_hours(lake: Lake, accepted: DataFrame, next_cutoff: Column, epoc
         hours = hours.where(F.unix_micros(hour_end) > last_cutoff)
     totals = (
         hours.groupBy("hour_start", "currency")
-        .agg(F.sum("tx_count").alias("tx_count"), F.sum("cents").alias("cents"))
+        .agg(F.sum("tx_count").alias("tx_count"), add_cents("cents").alias("cents"))
         .withColumn("cutoff_ts", next_cutoff)
     )
 

@@ -20,12 +20,13 @@ def evaluate(spark, kind, function, inputs):
 
 def test_cents_are_rounded_half_up_as_the_amount_is_written(spark):
     cases = {19.99: 1999, 1.005: 101, -1.005: -101, 0.004: 0, 0.125: 13, 1e20: Decimal(10**22)}
-    assert evaluate(spark, DOUBLE, cents, cases) == list(cases.values())
+    assert evaluate(spark, DOUBLE, lambda x: cents(x)["exact"], cases) == list(cases.values())
 
 
-def test_amounts_without_cents_are_null_rather_than_an_error(spark):
+def test_only_amounts_that_are_not_finite_lack_cents(spark):
     amounts = [math.nan, math.inf, -math.inf, 1e300, None]
-    assert evaluate(spark, DOUBLE, cents, amounts) == [None] * 5
+    restored = evaluate(spark, DOUBLE, lambda x: to_amount(cents(x)), amounts)
+    assert restored == [None, None, None, 1e300, None]
     assert evaluate(spark, DOUBLE, is_finite, amounts) == [False, False, False, True, None]
 
 
