@@ -70,10 +70,11 @@ def _without_trailer(text: ColumnOrName) -> Column:
     """The text, or null if it could be an object followed by something else.
 
     Nothing can follow an object whose only closing brace is its last byte. That spares most
-    messages a second parse.
+    messages a second parse, unless a nested object opens: Spark forgives errors inside one.
     """
     ends_at_brace = F.octet_length(F.substring_index(text, "}", 1)) == F.octet_length(text) - 1
-    return F.when(ends_at_brace | is_json(text), as_column(text))
+    is_flat = F.octet_length(F.substring_index(text, "{", 2)) == F.octet_length(text)
+    return F.when(ends_at_brace & is_flat | is_json(text), as_column(text))
 
 
 def _non_finite_number(text: ColumnOrName, path: tuple[str, ...]) -> Column:

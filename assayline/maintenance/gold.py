@@ -6,9 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assayline.functions.money import sum_cents, to_amount
 from assayline.operators import gold
 from assayline.schemas import DATE, DOUBLE, LONG, STRING, schema
-from assayline.session import cached, materialize, run_together
+from assayline.session import cached, run_together
 from assayline.sources.lake import Lake
 from assayline.sources.tables import Table
 
@@ -47,23 +48,24 @@ def refresh_for_additions(lake: Lake, additions: DataFrame) -> DataFrame:
     each date and currency that gains a row.
     """
     dates = lake.silver.partitions_of(additions)
-    gaining = additions.select(*gold.DAILY).distinct()
-    before = gaining.join(lake.aggregates_daily.read_partitions(dates), list(gold.DAILY), "left")
-    old_figures = materialize(
-        before.select(
-            *gold.DAILY,
-            F.coalesce("tx_count", F.lit(0)).alias("old_tx_count"),
-            F.coalesce("total_amount", F.lit(0.0)).alias("old_total_amount"),
-        ),
-        "old-gold",
+    stored, added = lake.silver.read_partitions(dates), lake.silver.conform(additions)
+    refresh_gold(lake, stored.union(added))
+
+    is_old = F.col("is_old")
+    old_figures = (
+        stored.withColumn("is_old", F.lit(True))
+        .union(added.withColumn("is_old", F.lit(False)))
+        .groupBy(*gold.DAILY)
+        .agg(
+            F.count_if(is_old).alias("old_tx_count"),
+            to_amount(sum_cents("amount", where=is_old)).alias("old_total_amount"),
+        )
     )
-
-    refresh_gold(lake, lake.silver.read_partitions(dates).union(lake.silver.conform(additions)))
-
     new_figures = lake.aggregates_daily.read_partitions(dates).select(
         *gold.DAILY, "tx_count", "total_amount", "distinct_users"
     )
-    return old_figures.join(new_figures, list(gold.DAILY))
+    has_gained = F.col("tx_count") > F.col("old_tx_count")
+    return old_figures.join(new_figures, list(gold.DAILY)).where(has_gained)
 
 
 def consolidate(lake: Lake, partials: DataFrame) -> Table:

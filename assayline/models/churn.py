@@ -11,18 +11,24 @@ from assayline.models.logistic import fit_probability
 from assayline.session import materialize
 
 IDLE_DAYS = 14
+TRAINING_SNAPSHOTS = 4
 
-_TRAINING_SNAPSHOTS = 4
 _DAYS_BETWEEN_SNAPSHOTS = 7
 
 
-def churn_scores(silver: DataFrame, split: datetime, idle_days: int = IDLE_DAYS) -> DataFrame:
+def churn_scores(
+    silver: DataFrame,
+    split: datetime,
+    idle_days: int = IDLE_DAYS,
+    training_snapshots: int = TRAINING_SNAPSHOTS,
+) -> DataFrame:
     """Score each user known before ``split`` on having no transaction in the next ``idle_days``.
 
-    The model learns from weekly snapshots of every user's history that lie far enough back for
-    their outcome to be known at ``split``. No row from ``split`` on is read.
+    The model learns from the latest ``training_snapshots`` weekly snapshots whose outcome is known
+    at ``split``. Each covers every user's whole history up to its date, so the number bounds the
+    training rows per user and not the data behind them. No row from ``split`` on is read.
     """
-    vantage_points = [idle_days + n * _DAYS_BETWEEN_SNAPSHOTS for n in range(_TRAINING_SNAPSHOTS)]
+    vantage_points = [idle_days + n * _DAYS_BETWEEN_SNAPSHOTS for n in range(training_snapshots)]
     snapshots = materialize(_snapshots(silver, split, [0, *vantage_points], idle_days), "churn")
     is_current = F.col("days_back") == 0
     score = fit_probability(snapshots.where(~is_current), _features(idle_days), F.col("went_idle"))

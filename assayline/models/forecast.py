@@ -9,7 +9,7 @@ from assayline.functions.columns import floor_div
 from assayline.functions.times import micros, micros_between
 from assayline.session import materialize
 
-HISTORY_WEEKS = 12
+HALF_LIFE_WEEKS = 8
 
 _HOUR = timedelta(hours=1)
 _WEEK_HOURS = 7 * 24
@@ -21,64 +21,67 @@ _CREDIBLE_ROWS = 100
 _TREND_WEEKS = 4
 
 
-def forecast_week(silver: DataFrame, start: datetime) -> DataFrame:
+def forecast_week(
+    silver: DataFrame, start: datetime, half_life_weeks: float = HALF_LIFE_WEEKS
+) -> DataFrame:
     """Forecast the 168 hours from ``start``, and set the counts seen so far beside the forecast.
 
     A forecast is a weekly level, extrapolated from the trend of the weeks before, times the hour's
-    share of a week. Only rows before ``start`` affect it.
+    share of a week. All rows before ``start`` affect it, with a weight that halves for every
+    ``half_life_weeks`` of age.
     """
     hour = F.col("hour")
-    grid = materialize(_hourly_counts(silver, start), "hourly-counts")
-    history = grid.where(hour < 0)
+    counts = materialize(_hourly_counts(silver, start), "hourly-counts")
+    history = counts.where(hour < 0).withColumn("week", floor_div(hour, _WEEK_HOURS))
+    weight = F.pow(2.0, F.col("week") / half_life_weeks)
     return (
-        grid.where(hour >= 0)
-        .join(_weekly_levels(history), "currency")
-        .join(_weekly_shapes(history), ["currency", "hour"])
+        _weekly_shapes(history, weight)
+        .join(_weekly_levels(history, weight), "currency")
+        .join(counts, ["currency", "hour"], "left")
         .select(
             "currency",
             (F.lit(start) + F.lit(_HOUR) * hour).alias("hour_start"),
-            F.col("count").alias("actual_count"),
+            F.zeroifnull("count").alias("actual_count"),
             (F.col("level") * F.col("share")).alias("forecast_count"),
         )
     )
 
 
 def _hourly_counts(silver: DataFrame, start: datetime) -> DataFrame:
-    """A count, 0 if need be, for each known currency and each hour numbered from ``start``."""
+    """A count for each currency and each hour with rows, numbered from ``start``."""
     hour = floor_div(micros_between(F.lit(start), "event_ts_utc"), micros(_HOUR))
-    counts = (
+    return (
         silver.where(F.col("event_ts_utc") < F.lit(start + _WEEK_HOURS * _HOUR))
         .groupBy("currency", hour.alias("hour"))
         .count()
     )
-    counts = materialize(counts, "busy-hours")
-    hours = F.sequence(F.lit(-HISTORY_WEEKS * _WEEK_HOURS), F.lit(_WEEK_HOURS - 1))
-    return (
-        counts.where(F.col("hour") < 0)
-        .groupBy("currency")
-        .agg(F.min("hour").alias("first_hour"))
-        .withColumn("hour", F.explode(hours))
-        .join(counts, ["currency", "hour"], "left")
-        .fillna(0, "count")
-    )
 
 
-def _weekly_levels(history: DataFrame) -> DataFrame:
+def _weekly_levels(history: DataFrame, weight: Column) -> DataFrame:
     """The expected total of week 0. The days before a currency first appeared are ignored."""
-    since_launch = floor_div("hour", 24) >= floor_div("first_hour", 24)
+    week, rows = F.col("week"), F.zeroifnull("rows")
+    hours = F.least((week + 1) * _WEEK_HOURS - F.col("launch"), F.lit(_WEEK_HOURS))
+    weekly = history.groupBy("currency", "week").agg(F.sum("count").alias("rows"))
     weeks = (
-        history.where(since_launch)
-        .groupBy("currency", floor_div("hour", _WEEK_HOURS).alias("week"))
-        .agg(F.sum("count").alias("rows"), F.count("*").alias("hours"))
+        history.groupBy("currency")
+        .agg(F.min(floor_div("hour", 24) * 24).alias("launch"), F.min("week").alias("week"))
+        .withColumn("week", F.explode(F.sequence(week, F.lit(-1))))
+        .join(weekly, ["currency", "week"], "left")
     )
-    full_week = F.when(F.col("hours") == _WEEK_HOURS, F.col("rows"))
-    mean = F.sum("rows") / F.sum("hours") * _WEEK_HOURS
-    trend = F.greatest(F.regr_intercept(full_week, "week"), F.lit(0.0))
-    level = F.when(F.count(full_week) >= _TREND_WEEKS, trend).otherwise(mean)
+    is_full = hours == _WEEK_HOURS
+
+    def mean(value: Column) -> Column:
+        return F.try_divide(F.sum(F.when(is_full, weight * value)), F.sum(F.when(is_full, weight)))
+
+    covariance = mean(week * rows) - mean(week) * mean(rows)
+    slope = F.try_divide(covariance, mean(week * week) - mean(week) ** 2)
+    trend = F.greatest(mean(rows) - slope * mean(week), F.lit(0.0))
+    average = F.sum(rows) / F.sum(hours) * _WEEK_HOURS
+    level = F.when(F.count_if(is_full) >= _TREND_WEEKS, trend).otherwise(average)
     return weeks.groupBy("currency").agg(level.alias("level"))
 
 
-def _weekly_shapes(history: DataFrame) -> DataFrame:
+def _weekly_shapes(history: DataFrame, weight: Column) -> DataFrame:
     """Each hour's share of a week.
 
     It starts from the hour of the day, and is corrected for the weekday and then for the very
@@ -92,9 +95,13 @@ def _weekly_shapes(history: DataFrame) -> DataFrame:
         return F.col("expected") * (seen + _CREDIBLE_ROWS) / (expected + _CREDIBLE_ROWS)
 
     weekday = floor_div("hour", 24)
+    every_hour = F.explode(F.sequence(F.lit(0), F.lit(_WEEK_HOURS - 1))).alias("hour")
+    unseen = history.select("currency").distinct().select("*", every_hour, F.lit(0.0).alias("seen"))
+    seen = history.select("currency", F.pmod("hour", F.lit(_WEEK_HOURS)), weight * F.col("count"))
     return (
-        history.groupBy("currency", F.pmod("hour", F.lit(_WEEK_HOURS)).alias("hour"))
-        .agg(F.sum("count").alias("seen"))
+        unseen.union(seen)
+        .groupBy("currency", "hour")
+        .agg(F.sum("seen").alias("seen"))
         .repartition("currency")
         .withColumn("expected", total("seen", F.col("hour") % 24) / 7)
         .withColumn("expected", corrected(total("seen", weekday), total("expected", weekday)))

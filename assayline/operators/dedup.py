@@ -85,14 +85,24 @@ def unblocked_arrivals(on_time: DataFrame, blocks: DataFrame, hold: timedelta) -
     ``on_time`` begins. An id brings at most one row per batch to the fold below, however many
     copies it has.
     """
+    histories = arrival_histories(on_time).join(blocks, "transaction_id", "left")
+    return histories.select("transaction_id", F.inline(kept_arrivals(hold, F.col("blocked_until"))))
+
+
+def arrival_histories(on_time: DataFrame) -> DataFrame:
+    """Each id's ``history``: its earliest version in every batch that brought it, in order."""
     candidates = first_per_key(
         on_time, ["transaction_id", "batch_id"], [*VERSION_ORDER, "ingested_at"]
     )
     others = [name for name in on_time.columns if name not in ("transaction_id", "batch_id")]
-    histories = candidates.groupBy("transaction_id").agg(
+    return candidates.groupBy("transaction_id").agg(
         F.sort_array(F.collect_list(F.struct("batch_id", *others))).alias("history")
     )
 
+
+def kept_arrivals(hold: timedelta, blocked_until: Column | None = None) -> Column:
+    """The rows of a ``history`` that :func:`unblocked_arrivals` keeps."""
+
     def state(kept: Column, blocked_until: Column) -> Column:
         return F.struct(kept.alias("kept"), blocked_until.alias("blocked_until"))
 
@@ -102,7 +112,5 @@ def unblocked_arrivals(on_time: DataFrame, blocks: DataFrame, hold: timedelta) -
         blocked = so_far["blocked_until"].isNotNull() & ~has_lapsed
         return F.when(blocked, so_far).otherwise(keep)
 
-    start = state(F.slice("history", 1, 0), F.col("blocked_until"))
-    return histories.join(blocks, "transaction_id", "left").select(
-        "transaction_id", F.inline(F.aggregate("history", start, step)["kept"])
-    )
+    start = state(F.slice("history", 1, 0), F.lit(blocked_until).cast("timestamp"))
+    return F.aggregate("history", start, step)["kept"]

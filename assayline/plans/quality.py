@@ -69,7 +69,7 @@ def watermark_delay_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_horizon_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The re-sent transactions that a deduplication memory of 1 to 72 hours would miss."""
-    return timeliness.resend_delays(read_table(spark, data_dir, BRONZE))
+    return timeliness.memory_trade_off(read_table(spark, data_dir, BRONZE))
 
 
 def sender_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:

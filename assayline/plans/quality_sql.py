@@ -192,14 +192,16 @@ FROM delays LEFT JOIN per_transaction USING (delay_minutes) GROUP BY ALL
 """
 
 DEDUP_HORIZON_TUNING = f"""
-WITH {judged()},
+WITH {judged()}, {STREAMED},
 repeated AS (
-    SELECT min(ingested_at) AS first, max(ingested_at) AS last
-    FROM valid GROUP BY transaction_id HAVING count(*) > 1
+    SELECT accepted.event_ts_utc AS kept, max(later.cutoff_ts) AS last_cutoff
+    FROM accepted JOIN timed AS later USING (transaction_id)
+    WHERE later.batch_id > accepted.batch_id AND NOT later.late
+    GROUP BY transaction_id, kept
 ),
 horizons AS (
     SELECT horizon_hours, (SELECT count(*) FROM repeated) AS repeated_ids, (
-        SELECT count(*) FROM repeated WHERE last > first + to_hours(horizon_hours)
+        SELECT count(*) FROM repeated WHERE last_cutoff >= kept + to_hours(horizon_hours)
     ) AS missed_ids
     FROM (SELECT unnest([1, 2, 6, 24, 72]) AS horizon_hours)
 )

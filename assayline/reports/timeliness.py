@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from assayline.functions.columns import ceil_div, floor_div, sum_or_zero
 from assayline.functions.times import micros, micros_between, seconds_between, time_slot
-from assayline.operators.lateness import high_water_marks
+from assayline.operators.dedup import arrival_histories, kept_arrivals
+from assayline.operators.lateness import cutoffs, high_water_marks, is_late
 from assayline.operators.ordering import values_at
 from assayline.operators.skew import join_computed, join_lookup
 from assayline.operators.validation import valid_rows
@@ -74,23 +75,23 @@ def lateness_trade_off(
     return per_transaction.agg(F.array(*map(losses, delays)).alias("all")).select(F.inline("all"))
 
 
-def resend_delays(
-    bronze: DataFrame, horizons: Sequence[int] = CANDIDATE_MEMORY_HOURS, rules: Rules = Rules()
+def memory_trade_off(
+    bronze: DataFrame,
+    horizons: Sequence[int] = CANDIDATE_MEMORY_HOURS,
+    rules: Rules = Rules(),
+    lateness: timedelta = DEFAULT_LATENESS,
 ) -> DataFrame:
-    """For each horizon in hours, the repeated ids whose copies arrive further apart than that.
+    """For each hold in hours, the ids that bounded deduplication would let through again.
 
-    These are the transactions that a deduplication with that much memory would count twice.
+    This applies the Silver job's own rule. ``repeated_ids`` are those at stake: the ids that arrive
+    on time in more than one batch.
     """
-    span = micros_between(F.min("ingested_at"), F.max("ingested_at"))
-    repeated = (
-        valid_rows(bronze, rules)
-        .groupBy("transaction_id")
-        .agg(F.count("*").alias("copies"), span.alias("span"))
-        .where(F.col("copies") > 1)
-    )
+    valid = valid_rows(bronze, rules)
+    timed = join_computed(valid, cutoffs(high_water_marks(valid), lateness), ["batch_id"])
+    repeated = arrival_histories(timed.where(~is_late())).where(F.size("history") > 1)
 
     def misses(hours: int) -> Column:
-        missed = F.count_if(F.col("span") > micros(timedelta(hours=hours)))
+        missed = F.count_if(F.size(kept_arrivals(timedelta(hours=hours))) > 1)
         return F.struct(
             F.lit(hours).alias("horizon_hours"),
             F.count("*").alias("repeated_ids"),

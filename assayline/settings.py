@@ -74,6 +74,7 @@ class Settings:
     rules: Rules = Rules()
     lateness: timedelta = DEFAULT_LATENESS
     dedup_scope: str = "global"
+    dedup_hold: timedelta = DEFAULT_LATENESS
     dedup_store: str = "table"
     hourly_volume: bool = False
 
@@ -102,8 +103,8 @@ class Settings:
         for name in ("leaderboard_depth", "user_buckets", "target_file_bytes"):
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1")
-        if self.lateness < timedelta(0):
-            raise ValueError("lateness must not be negative")
+        if min(self.lateness, self.dedup_hold) < timedelta(0):
+            raise ValueError("dedup_hold and lateness must not be negative")
         if self.hourly_volume and self.dedup_store != "table":
             raise ValueError("hourly_volume needs dedup_store='table'")
         if self.topic_format == "text" and self.starting_offsets != "earliest":
@@ -172,6 +173,7 @@ _VARIABLES = {
     "TABLE_FORMAT": ("table_format", str),
     "LATENESS_MINUTES": ("lateness", _minutes),
     "DEDUP_SCOPE": ("dedup_scope", str),
+    "DEDUP_HOLD_MINUTES": ("dedup_hold", _minutes),
     "DEDUP_STORE": ("dedup_store", str),
     "HOURLY_VOLUME": ("hourly_volume", _flag),
     "GOLD_MODE": ("gold_mode", str),

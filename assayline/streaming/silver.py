@@ -166,7 +166,7 @@ def _accept_unseen(lake: Lake, on_time: DataFrame, epoch: Epoch) -> DataFrame:
 def _accept_unblocked(
     lake: Lake, on_time: DataFrame, next_cutoff: Column, epoch: Epoch
 ) -> DataFrame:
-    hold = lake.settings.lateness
+    hold = lake.settings.dedup_hold
     blocks = epoch.recall("blocks", BLOCKS)
     accepted = epoch.append(lake.silver, dedup.unblocked_arrivals(on_time, blocks, hold)).read()
     still_blocking = (

@@ -142,3 +142,8 @@ def test_published_silver_decodes_to_the_same_values(spark, awkward_dir):
     original = rows_of(read_table(spark, awkward_dir, SILVER), *TRANSACTION.names)
     assert repr(rows_of(replayed.drop("body"))) == repr(original)
     assert replayed.where(F.col("body").contains("\n")).isEmpty()
+
+
+def test_a_broken_nested_object_spoils_the_whole_body(spark):
+    body = b'{"transaction_id": "t1", "amount": 1, "device":{"os":}'
+    assert decode(spark, [body], "transaction_id", fields=TRANSACTION_WITH_ORIGIN) == [(None,)]

@@ -124,6 +124,13 @@ def test_forecast_for_new_dormant_and_future_currencies(spark):
     assert_same_rows(rows_of(totals), [("NEW", 168, 7.0), ("OLD", 168, 0.0)])
 
 
+def test_forecast_learns_from_history_of_any_age(spark):
+    rows = [transaction("new", "2023-12-31 10:00"), transaction("old", "2023-06-04 03:00")]
+    forecast = forecast_week(frame(spark, SILVER, rows), at("2024-01-01"))
+    hours = values_of(forecast.where("forecast_count > 0"), "hour_start")
+    assert {hour.hour for hour in hours} == {3, 10}
+
+
 def test_segments_are_tight_clusters_of_the_right_features(spark, sample_dir):
     users = predictions.user_segments(spark, sample_dir)
     assert_matches_sql(users.drop("segment"), sample_dir, SEGMENT_FEATURES)
