@@ -1,13 +1,17 @@
 """Rewriting the many small files that streaming leaves behind into few large ones."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from assayline.functions.columns import ceil_div
 from assayline.functions.money import sum_cents, to_amount
 from assayline.maintenance.inspection import file_listing, files_per_partition
 from assayline.session import materialize
 from assayline.sources.changes import changing
+from assayline.sources.rewrites import Effect
 from assayline.sources.tables import Table
 
 
@@ -25,7 +29,9 @@ def compact(table: Table, target_file_bytes: int) -> DataFrame:
         # One entry per partition folder.
         file_counts = dict(fragmented.select(table.partition_name(), needed).collect())
         if file_counts:
-            change.replace(table, table.read_partitions(file_counts), file_counts, file_counts)
+            stored = _as_stored(table)
+            rows = stored.read_partitions(file_counts)
+            change.replace(stored, rows, file_counts, file_counts, Effect.KEEPS)
 
     after = file_listing(table).groupBy(column).agg(F.count("*").alias("files_after"))
     return before.join(after, before[column].eqNullSafe(after[column])).select(
@@ -40,3 +46,11 @@ def control_totals(transactions: DataFrame) -> DataFrame:
         F.count_distinct("transaction_id").alias("distinct_ids"),
         to_amount(sum_cents("amount")).alias("amount_checksum"),
     )
+
+
+def _as_stored(table: Table) -> Table:
+    """The table with the columns that its files have, which another writer may have chosen."""
+    found = table.spark.read.format(table.format).option("mergeSchema", True).load(table.path)
+    declared = [field for field in table.schema if field.name in found.columns]
+    others = [field for field in found.schema if field.name not in table.schema.names]
+    return replace(table, schema=StructType(declared + others))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayline.operators import dedup
+from assayline.operators.skew import possible_matches
 from assayline.operators.validation import split, valid_rows
 from assayline.schemas import ARRIVAL, TRANSACTION
 from assayline.session import materialize, run_together
@@ -34,7 +35,7 @@ def missing_from_silver(lake: Lake, backlog: DataFrame) -> DataFrame:
     """The earliest valid version of each transaction in ``backlog`` that Silver doesn't hold."""
     versions = dedup.earliest_versions(valid_rows(backlog, lake.settings.rules))
     versions = materialize(lake.silver.conform(versions), "backlog")
-    held = dedup.possible_matches(lake.silver.read(), versions)
+    held = possible_matches(lake.silver.read(), versions)
     return materialize(dedup.without_ids(versions, held), "missing")
 
 
@@ -104,7 +105,7 @@ def _stage_replacements(change: StagedChange, silver: Table, rows: DataFrame) ->
 
 
 def _changes(stored: DataFrame, latest: DataFrame) -> DataFrame:
-    old = dedup.possible_matches(stored, latest).select(
+    old = possible_matches(stored, latest).select(
         "transaction_id", *[F.col(name).alias(f"old_{name}") for name in (*_COMPARED, "event_date")]
     )
     unchanged = reduce(and_, [F.col(name).eqNullSafe(F.col(f"old_{name}")) for name in _COMPARED])

@@ -33,15 +33,27 @@ def aggregates(totals: DataFrame, group: Sequence[str] = DAILY) -> DataFrame:
     ``unique_users`` counts the rows that name a user, as existing Gold tables and their readers
     have it. ``distinct_users`` is the number of different users.
     """
+    figures = ("total_amount", "tx_count", "avg_amount", "unique_users", "distinct_users")
+    return with_amounts(group_sums(totals, group)).select(*group, *figures)
+
+
+def group_sums(totals: DataFrame, group: Sequence[str] = DAILY) -> DataFrame:
+    """The counts of :func:`aggregates`, with the amounts still as ``cents`` and ``finite_count``."""
     return totals.groupBy(*group).agg(
-        to_amount(add_cents("cents")).alias("total_amount"),
+        add_cents("cents").alias("cents"),
         F.sum("tx_count").alias("tx_count"),
-        mean_amount(add_cents("cents"), F.sum("finite_count")).alias("avg_amount"),
+        F.sum("finite_count").alias("finite_count"),
         sum_or_zero(F.when(F.isnotnull("user_id"), F.col("tx_count"))).alias("unique_users"),
         F.count("user_id").alias("distinct_users"),
     )
 
 
+def with_amounts(sums: DataFrame) -> DataFrame:
+    """Add ``total_amount`` and ``avg_amount`` to the result of :func:`group_sums`."""
+    mean = mean_amount("cents", "finite_count")
+    return sums.withColumns({"total_amount": to_amount("cents"), "avg_amount": mean})
+
+
 def leaders(
     totals: DataFrame, depth: int = DEFAULT_DEPTH, group: Sequence[str] = DAILY
 ) -> DataFrame:

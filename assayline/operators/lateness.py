@@ -9,8 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from assayline.operators.dedup import possible_matches
-from assayline.operators.skew import join_computed
+from assayline.operators.skew import join_computed, possible_matches
 from assayline.schemas import LONG, TIMESTAMP, schema
 
 HIGH_WATER = schema(batch_id=LONG, newest_before=TIMESTAMP, newest_through=TIMESTAMP)

@@ -21,6 +21,9 @@ BROADCAST_BYTES = "spark.assayline.broadcastBytes"
 _DEFAULT_HOT_KEY_ROWS = 250_000
 _DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
+_BYTES_PER_WORD = 48
+_FEWEST_WORDS = 1024
+
 # A key that is not among this many largest holds less than a 20,000th of the rows.
 _LARGEST_KEYS = 20_000
 
@@ -42,9 +45,30 @@ def salt_count(frame: DataFrame) -> int:
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Measure a frame now, and say whether every executor can hold a copy of it."""
-    limit = int(frame.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
     row_bytes = sum((_field_bytes(field) for field in frame.schema), F.lit(16))
-    return frame.agg(sum_or_zero(row_bytes)).first()[0] <= limit
+    return frame.agg(sum_or_zero(row_bytes)).first()[0] <= _broadcast_limit(frame)
+
+
+def possible_matches(
+    stored: DataFrame, incoming: DataFrame, keys: Sequence[str] = ("transaction_id",)
+) -> DataFrame:
+    """The rows of ``stored`` whose keys are in ``incoming``, and those of a few other keys.
+
+    The stored table is screened while it is scanned, so a batch never causes the whole history to
+    be shuffled. The screen is a Bloom filter, of which only the words with a set bit are
+    broadcast. It can't outgrow the broadcast limit: at the default one, it lets through 1 in
+    2,000 other keys for a batch of a million, and 1 in 40 for ten million.
+    """
+    words = max(_broadcast_limit(stored) // _BYTES_PER_WORD, _FEWEST_WORDS)
+    key_hash = F.xxhash64(*keys)
+    word = F.pmod(key_hash, words)
+    # A shift uses only the lowest six bits of its distance.
+    one = F.lit(1).cast("long")
+    bits = [F.call_function("shiftleft", one, F.hash(key_hash, F.lit(n))) for n in range(3)]
+    mask = bits[0].bitwiseOR(bits[1]).bitwiseOR(bits[2])
+    screen = incoming.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    passes = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask)
+    return stored.join(F.broadcast(screen), passes, "left_semi")
 
 
 def join_lookup(
@@ -80,6 +104,10 @@ def join_computed(
     return join_lookup(rows, materialize(lookup, "lookup"), keys, how)
 
 
+def _broadcast_limit(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
+
+
 def _field_bytes(field: StructField) -> Column:
     if isinstance(field.dataType, (StringType, BinaryType)):
         return F.coalesce(F.octet_length(field.name), F.lit(0)) + 16

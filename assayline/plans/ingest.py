@@ -66,18 +66,16 @@ def topic_to_gold(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     return lake.aggregates_daily.read().drop("unique_users")
 
 
-def stream_progress_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the topic day by day through all three stages and return each micro-batch's figures.
+def stream_progress_monitor(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Run all three stages under the monitor, and return the figures of every micro-batch so far.
 
     These are its throughput, duration, backlog, cutoff, late rows and state size.
     """
-    archive = read_table(spark, data_dir, TOPIC)
-    lake = _lake_with_own_topic(spark, "parquet", dedup_store="state")
-    day = F.to_date("broker_ts")
+    lake = open_lake(spark, data_dir, work_dir, TOPIC, batch_by="broker_date", dedup_store="state")
     with recording_progress(lake):
-        for (date,) in sorted(archive.select(day).distinct().collect()):
-            lake.topic.publish(archive.where(day == date))
-            run_jobs(lake, start_bronze, start_silver, start_gold)
+        run_jobs(lake, start_bronze, start_silver, start_gold)
     return progress_report(lake)
 
 
@@ -94,6 +92,6 @@ def silver_replay_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_messages(published).select(*TRANSACTION.names, F.col("text").alias("body"))
 
 
-def _lake_with_own_topic(spark: SparkSession, topic_format: str, **settings: object) -> Lake:
+def _lake_with_own_topic(spark: SparkSession, topic_format: str) -> Lake:
     root = scratch_folder(spark, "replay")
-    return Lake(spark, Settings(root, topic=f"{root}/topic", topic_format=topic_format, **settings))
+    return Lake(spark, Settings(root, topic=f"{root}/topic", topic_format=topic_format))

@@ -56,15 +56,6 @@ def silver_bounded_dedup(
     return lake.silver.read().select("batch_id", "transaction_id", *_VALUES)
 
 
-def silver_state_store_dedup(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
-) -> DataFrame:
-    """Run the Silver job on Spark's watermark and state store, and return the accepted ids."""
-    lake = open_lake(spark, data_dir, work_dir, BRONZE, dedup_store="state")
-    run_jobs(lake, start_silver)
-    return lake.silver.read().select("transaction_id")
-
-
 def late_rows_capture(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the Silver job and return the late rows, marked if Silver never got their id."""
     lake = open_lake(spark, data_dir, work_dir, BRONZE)

@@ -73,12 +73,6 @@ SELECT batch_id, transaction_id, {_VALUES}
 FROM candidates SEMI JOIN emitted USING (transaction_id, batch_id)
 """
 
-# For a first run, in which Spark's watermark still stands at the start of 1970.
-SILVER_STATE_STORE_DEDUP = f"""
-WITH {judged()}
-SELECT DISTINCT transaction_id FROM valid WHERE event_ts_utc > TIMESTAMP '1970-01-01'
-"""
-
 LATE_ROWS_CAPTURE = f"""
 WITH {judged()}, {STREAMED}
 SELECT batch_id, transaction_id, {_VALUES}, cutoff_ts,

@@ -22,6 +22,28 @@ _REQUIRED_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+# What Delta Lake's documentation asks of a session, besides its package.
+_DELTA_SETTINGS = {
+    "spark.sql.extensions": "io.delta.sql.DeltaSparkSessionExtension",
+    "spark.sql.catalog.spark_catalog": "org.apache.spark.sql.delta.catalog.DeltaCatalog",
+}
+
+_THREADS = 16
+
+
+def require_delta(spark: SparkSession) -> None:
+    """Refuse a session that was not started with Delta Lake's extension and catalog."""
+    missing = [
+        f"--conf {name}={value}"
+        for name, value in _DELTA_SETTINGS.items()
+        if value not in (spark.conf.get(name, None) or "")
+    ]
+    if missing:
+        raise ValueError(
+            "the table format delta needs a session started with the package io.delta:delta-spark"
+            f" and {' '.join(missing)}"
+        )
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the session settings that the library relies on."""
@@ -95,7 +117,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
 
     Returns, or raises the first error, only when all of them have ended.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(_THREADS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     for future in futures:
         future.result()

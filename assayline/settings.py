@@ -82,8 +82,8 @@ class Settings:
     leaderboard_depth: int = DEFAULT_DEPTH
 
     trigger_interval: str | None = None
-    max_bytes_per_trigger: int | None = None
     user_buckets: int = 16
+    user_fold_epochs: int = 60
     target_file_bytes: int = 128 * 2**20
 
     def __post_init__(self) -> None:
@@ -95,12 +95,12 @@ class Settings:
             "table_format": ("parquet", "delta"),
             "dedup_scope": ("global", "bounded"),
             "dedup_store": ("table", "state"),
-            "gold_mode": ("daily", "per_batch"),
+            "gold_mode": ("daily", "per_batch", "both"),
         }
         for name, allowed in choices.items():
             if getattr(self, name) not in allowed:
                 raise ValueError(f"{name} is {getattr(self, name)!r}; expected one of {allowed}")
-        for name in ("leaderboard_depth", "user_buckets", "target_file_bytes"):
+        for name in ("leaderboard_depth", "user_buckets", "user_fold_epochs", "target_file_bytes"):
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1")
         if min(self.lateness, self.dedup_hold) < timedelta(0):
@@ -179,7 +179,7 @@ _VARIABLES = {
     "GOLD_MODE": ("gold_mode", str),
     "LEADERBOARD_DEPTH": ("leaderboard_depth", int),
     "TRIGGER_INTERVAL": ("trigger_interval", str),
-    "MAX_BYTES_PER_TRIGGER": ("max_bytes_per_trigger", int),
     "USER_BUCKETS": ("user_buckets", int),
+    "USER_FOLD_EPOCHS": ("user_fold_epochs", int),
     "TARGET_FILE_BYTES": ("target_file_bytes", int),
 }

@@ -9,12 +9,15 @@ import dataclasses
 import json
 import uuid
 from collections.abc import Collection, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from assayline.sources.files import Location, OwnFolder
+from assayline.sources.rewrites import Effect
 from assayline.sources.tables import Table
 
 _MANIFEST = "manifest.json"
@@ -23,6 +26,8 @@ _PUBLISHED = "published"
 # Readers of a table skip this folder because of its underscore.
 _CHANGES = "_changes"
 
+_MOVERS = 8
+
 
 class StagedChange:
     """Changes to one or more tables, written to ``folder`` until :meth:`commit`.
@@ -47,6 +52,7 @@ class StagedChange:
         rows: DataFrame,
         partitions: Collection[str],
         file_counts: Mapping[str, int] | None = None,
+        effect: Effect = Effect.CHANGES,
     ) -> None:
         """Stage ``rows``, which may be computed from ``table``, as the content of ``partitions``.
 
@@ -54,11 +60,38 @@ class StagedChange:
         """
         held = sorted(set(partitions) & set(table.partitions()))
         if held:
-            path = self._add_step(table, replaces=held, file_counts=file_counts)
+            path = self._add_step(table, replaces=held, file_counts=file_counts, effect=effect)
             table.conform(rows).write.parquet(path)
         else:
             self.append(table, rows)
 
+    def revise(self, table: Table, before: DataFrame, after: DataFrame) -> None:
+        """Stage the rows ``after`` in place of the stored rows ``before``. Neither has repeats.
+
+        Only the partitions in which a row really changes or goes are rewritten.
+        """
+        if not table.has_data():
+            self.append(table, after)
+            return
+        names = table.schema.names
+        difference = self.materialize(
+            table.conform(before)
+            .withColumn("sign", F.lit(-1))
+            .union(table.conform(after).withColumn("sign", F.lit(1)))
+            .groupBy(*names)
+            .agg(F.sum("sign").alias("sign"))
+            .where(F.col("sign") != 0)
+        )
+        outdated, added = (difference.where(F.col("sign") == sign).drop("sign") for sign in (-1, 1))
+        rewritten = table.partitions_of(outdated)
+        is_rewritten = table.in_partitions(rewritten)
+        if rewritten:
+            gone = outdated.select(F.struct(*names).alias("gone"))
+            stored = table.read_partitions(rewritten)
+            kept = stored.join(gone, F.struct(*names) == F.col("gone"), "left_anti")
+            self.replace(table, kept.union(added.where(is_rewritten)), rewritten)
+        self.append(table, added.where(~is_rewritten))
+
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Write an intermediate result and read it back. It lasts until the commit."""
         path = f"{self._staging.path}/{uuid.uuid4().hex}"
@@ -94,7 +127,8 @@ def publish(folder: Location) -> None:
         table = Table(folder.spark, schema=schema, **step["table"])
         staged = _staged_copy(table, f"{folder.path}/{step['staged']}")
         if "replaces" in step:
-            table.replace_partitions(staged.read(), step["replaces"], step["file_counts"])
+            effect = Effect(step["effect"])
+            table.replace_partitions(staged.read(), step["replaces"], step["file_counts"], effect)
         elif table.format == "delta":
             table.append(staged.read(), txnAppId=staged.path, txnVersion=0)
         else:
@@ -139,10 +173,17 @@ def _staged_copy(table: Table, path: str) -> Table:
 
 def _move_data(source: Location, target: Location) -> None:
     """Move data files into a table. They keep their names, so a stream reads each just once."""
-    target.make_folder()
+    names = source.data_names()
+    if names:
+        target.make_folder()
     present = set(target.names())
-    for name in source.data_names():
+
+    def move(name: str) -> None:
         if name not in present:
             (source / name).move_to(target / name)
         elif not (source / name).is_file():
             _move_data(source / name, target / name)
+
+    # On an object store each move is a copy, which is worth waiting for side by side.
+    with ThreadPoolExecutor(_MOVERS) as pool:
+        list(pool.map(move, names))

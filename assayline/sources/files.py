@@ -25,9 +25,6 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
-    def is_local(self) -> bool:
-        return self._files.getUri().getScheme() == "file"
-
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it doesn't exist."""
         if not self._files.isDirectory(self._path):

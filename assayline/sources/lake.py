@@ -2,11 +2,11 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from assayline import schemas
-from assayline.session import configure
+from assayline.session import configure, require_delta
 from assayline.settings import Settings
 from assayline.sources.tables import Table
 from assayline.sources.topic import open_topic
@@ -16,6 +16,8 @@ class Lake:
     """Resolves the settings into locations. Opening a lake reads and writes nothing."""
 
     def __init__(self, spark: SparkSession, settings: Settings) -> None:
+        if settings.table_format == "delta":
+            require_delta(spark)
         self.spark = configure(spark)
         self.settings = settings
         self.topic = open_topic(spark, settings)
@@ -24,12 +26,15 @@ class Lake:
             settings.bronze_path or self._under_root("bronze/transactions"),
             schemas.bronze_schema(schemas.MESSAGE_VERSIONS[settings.message_version]),
             settings.bronze_partition_column,
+            followed=True,
         )
         self.positions = self.table("bronze/positions", schemas.OFFSET_COMMITS, None)
-        self.silver = self.table("silver/transactions", schemas.SILVER, path=settings.silver_path)
-        self.quarantine = self.table(
+        silver = self.table("silver/transactions", schemas.SILVER, path=settings.silver_path)
+        quarantine = self.table(
             "quarantine/transactions", schemas.QUARANTINE, path=settings.quarantine_path
         )
+        self.silver = replace(silver, followed=True)
+        self.quarantine = replace(quarantine, followed=True)
         self.late_rows = self.table("silver/late_rows", schemas.LATE_ROWS)
         self.batch_metrics = self.table("silver/batch_metrics", schemas.BATCH_METRICS, None)
         self.aggregates_daily = self.gold_summary("aggregates_daily", schemas.AGGREGATES_DAILY)
@@ -65,11 +70,6 @@ class Lake:
         """A Gold table whose partitions don't grow with the traffic."""
         return replace(self.gold_table(name, schema, partition_by), summary=True)
 
-    def follow(self, table: Table) -> DataFrame:
-        """Stream a table, in micro-batches of about ``max_bytes_per_trigger`` at most."""
-        limit = self.settings.max_bytes_per_trigger
-        return table.stream(maxBytesPerTrigger=limit) if limit else table.stream()
-
     def checkpoint(self, job: str) -> str:
         """The checkpoint folder of a streaming job."""
         chosen = {

@@ -1,7 +1,9 @@
 """A stored table: its location, schema and partitioning, and the ways to read and write it."""
 
 from collections.abc import Collection, Mapping
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 from typing import TypeVar
 
@@ -11,11 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
+from assayline.session import run_together
 from assayline.sources.files import Location
+from assayline.sources.rewrites import Effect, RewriteLog
 
 # A partition is named by the text of its value, as in its folder's name.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# By default a file stream ignores files that are a week older than the newest, as a restore leaves.
+FILES_OF_ANY_AGE = {"maxFileAge": "1000000d"}
+
 _SUMMARY_WRITERS = 8
 
 _Reader = TypeVar("_Reader", DataFrameReader, DataStreamReader)
@@ -47,7 +54,8 @@ def assign_tasks(rows: DataFrame, group: Column, task_counts: Mapping[str, int])
 class Table:
     """A Parquet or Delta table. One that was never written reads as empty.
 
-    A ``summary`` table has only a few rows per partition, however large its input.
+    A ``summary`` table has only a few rows per partition, however large its input. A ``followed``
+    one is read by streams, and logs its rewrites for them.
     """
 
     spark: SparkSession
@@ -56,6 +64,7 @@ class Table:
     partition_by: str | None = "event_date"
     format: str = "parquet"
     summary: bool = False
+    followed: bool = False
 
     @property
     def location(self) -> Location:
@@ -76,7 +85,7 @@ class Table:
     def read(self) -> DataFrame:
         if not self.has_data():
             return empty_frame(self.spark, self.schema)
-        return self._reader(self.spark.read).load(self.path).select(*self.schema.names)
+        return self._declared(self._reader(self.spark.read).load(self.path))
 
     def read_partitions(self, partitions: Collection[str]) -> DataFrame:
         """Read some partitions without listing the files of the others."""
@@ -91,7 +100,7 @@ class Table:
         reader = self._reader(self.spark.read).option("basePath", self.path)
         return reader.load(paths).select(*self.schema.names)
 
-    def stream(self, **options: object) -> DataFrame:
+    def stream(self, wanted: Column | None = None, **options: object) -> DataFrame:
         """Follow the rows appended to the table, starting with those that it holds already."""
         location, path = self.location, self.path
         if location.is_file():
@@ -100,10 +109,8 @@ class Table:
             path = f"{folder}{slash}{{{name}}}"
         elif not location.exists():
             self._create()
-        if self.format == "delta":
-            options["skipChangeCommits"] = "true"
-        reader = self._reader(self.spark.readStream).options(**options)
-        return reader.load(path).select(*self.schema.names)
+        rows = self._reader(self.spark.readStream).options(**FILES_OF_ANY_AGE, **options).load(path)
+        return self._declared(rows if wanted is None else rows.where(wanted))
 
     def partitions(self) -> list[str]:
         """The partitions that the table holds."""
@@ -140,7 +147,8 @@ class Table:
         if foreign:
             raise ValueError(f"{self.path} doesn't look like this table: it holds {foreign[0]}")
         writer = self._writer(rows).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").save(self.path)
+        with self._rewriting(None, Effect.CHANGES):
+            writer.mode("overwrite").save(self.path)
 
     def overwrite_partitions(
         self, rows: DataFrame, file_counts: Mapping[str, int] | None = None
@@ -150,30 +158,57 @@ class Table:
         ``file_counts`` fixes the number of files for each of these partitions.
         """
         writer = self._writer(rows, file_counts).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").save(self.path)
+        # Delta's own streams skip a commit that only lays the same rows out anew.
+        writer.option("dataChange", not file_counts).mode("overwrite").save(self.path)
 
     def replace_partitions(
         self,
         rows: DataFrame,
         partitions: Collection[str],
         file_counts: Mapping[str, int] | None = None,
+        effect: Effect = Effect.CHANGES,
     ) -> None:
         """As :meth:`overwrite_partitions`, but any of ``partitions`` without rows ends up empty."""
         vacated = (set(partitions) & set(self.partitions())) - set(self.partitions_of(rows))
-        self.overwrite_partitions(rows, file_counts)
-        nothing = empty_frame(self.spark, self.schema)
-        for value in vacated:
-            if self.format == "delta":
-                writer = self._writer(nothing).mode("overwrite")
-                writer.option("replaceWhere", self._partition_filter([value])).save(self.path)
-            else:
-                nothing.drop(self.partition_by).write.mode("overwrite").parquet(self._folder(value))
+        with self._rewriting(partitions, effect):
+            self.overwrite_partitions(rows, file_counts)
+            run_together(self.spark, *[partial(self._vacate, value) for value in vacated])
 
     def sink(self, stream: DataFrame) -> DataStreamWriter:
         """Append a stream through the format's own exactly-once sink."""
         writer = stream.select(*self.schema.names).writeStream.format(self.format)
         return writer.partitionBy(*self.partition_columns).option("path", self.path)
 
+    def _rewriting(
+        self, partitions: Collection[str] | None, effect: Effect
+    ) -> AbstractContextManager[None]:
+        """Log that the block rewrites some partitions, or with ``None`` the whole table."""
+        if not (self.followed and self.format == "parquet" and self.has_data()):
+            return nullcontext()
+
+        def files() -> DataFrame:
+            if not self.has_data():
+                return empty_frame(self.spark, StructType().add("path", "string"))
+            rows = self.read() if partitions is None else self.read_partitions(partitions)
+            return rows.select(F.col("_metadata.file_path").alias("path")).distinct()
+
+        return RewriteLog(self.location).recording(partitions or self.partitions(), effect, files)
+
+    def _vacate(self, value: str) -> None:
+        nothing = empty_frame(self.spark, self.schema)
+        if self.format == "delta":
+            writer = self._writer(nothing).mode("overwrite")
+            writer.option("replaceWhere", self._partition_filter([value])).save(self.path)
+        else:
+            nothing.drop(self.partition_by).write.mode("overwrite").parquet(self._folder(value))
+
+    def _declared(self, rows: DataFrame) -> DataFrame:
+        """The declared columns. Those that another writer's table lacks are null."""
+        missing = [field for field in self.schema if field.name not in rows.columns]
+        for field in missing:
+            rows = rows.withColumn(field.name, F.lit(None).cast(field.dataType))
+        return rows.select(*self.schema.names)
+
     def _create(self) -> None:
         if self.format == "delta":
             self.append(empty_frame(self.spark, self.schema))

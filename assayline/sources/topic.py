@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from assayline import schemas
 from assayline.settings import Settings
 from assayline.sources.files import Location
-from assayline.sources.tables import Table
+from assayline.sources.tables import FILES_OF_ANY_AGE, Table
 
 # Kafka's codes for the two ends of a partition.
 EARLIEST = -2
@@ -118,7 +118,7 @@ class MessageFolder:
     def stream(self, checkpoint: str) -> DataFrame:
         Location(self.spark, self.settings.topic).make_folder()
         reader = self.spark.readStream.options(**_rate_limit(self.settings, "maxFilesPerTrigger"))
-        return self._as_messages(reader.text(self.settings.topic))
+        return self._as_messages(reader.options(**FILES_OF_ANY_AGE).text(self.settings.topic))
 
     def publish(self, messages: DataFrame) -> None:
         lines = messages.select(F.col("body").cast("string"))

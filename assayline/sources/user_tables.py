@@ -1,4 +1,4 @@
-"""Tables with a few rows per user, which are updated in place."""
+"""Tables with a few rows per user, which change all the time."""
 
 from collections.abc import Sequence
 
@@ -6,35 +6,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from assayline.schemas import INT, schema
+from assayline.operators.dedup import first_per_key
+from assayline.operators.skew import possible_matches
+from assayline.schemas import INT, LONG, schema
 from assayline.sources.changes import StagedChange
 from assayline.sources.lake import Lake
 
 
 class UserTable:
-    """A Gold table partitioned by a hash of ``user_id``, so that an upsert skips idle buckets.
+    """A Gold table to which changed rows are appended. Of each ``key``, the last version counts.
 
-    The number of buckets must stay the same for as long as the table exists.
+    The table is partitioned by a hash of ``user_id``. Every ``user_fold_epochs`` versions, one
+    bucket in turn is rewritten without its outdated rows. The number of buckets must stay the same
+    for as long as the table exists.
     """
 
-    def __init__(self, lake: Lake, name: str, fields: StructType) -> None:
-        self.table = lake.gold_table(name, schema(fields, user_bucket=INT), "user_bucket")
-        self._bucket = F.pmod(F.xxhash64("user_id"), lake.settings.user_buckets).cast("int")
+    def __init__(self, lake: Lake, name: str, fields: StructType, key: Sequence[str]) -> None:
+        stored = schema(fields, version=LONG, user_bucket=INT)
+        self.table = lake.gold_table(name, stored, "user_bucket")
+        self._fields, self._key, self._settings = fields.names, key, lake.settings
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("user_bucket")
+        return self._latest(self.table.read()).select(*self._fields)
 
     def read_users(self, users: DataFrame) -> DataFrame:
         """The rows of the distinct ``users``."""
-        rows = self.table.read_partitions(self._buckets_of(users)).drop("user_bucket")
-        return rows.join(users, "user_id", "left_semi")
-
-    def upsert(self, change: StagedChange, rows: DataFrame, key: Sequence[str]) -> None:
-        """Stage ``rows``, one per ``key``, in place of any stored rows with the same key."""
-        buckets = self._buckets_of(rows)
-        kept = self.table.read_partitions(buckets).join(rows, list(key), "left_anti")
-        merged = kept.unionByName(rows.withColumn("user_bucket", self._bucket))
-        change.replace(self.table, merged, buckets)
-
-    def _buckets_of(self, rows: DataFrame) -> list[str]:
-        return self.table.partitions_of(rows.select(self._bucket.alias("user_bucket")))
+        rows = possible_matches(self.table.read(), users, ["user_id"])
+        return self._latest(rows.join(users, "user_id", "left_semi")).select(*self._fields)
+
+    def upsert(self, change: StagedChange, rows: DataFrame, version: int) -> None:
+        """Stage ``rows``, one per key. ``version`` must be higher with every call."""
+        buckets = self._settings.user_buckets
+        folds, since_fold = divmod(version + 1, self._settings.user_fold_epochs)
+        bucket = F.pmod(F.xxhash64("user_id"), buckets)
+        rows = self.table.conform(rows.withColumns({"version": F.lit(version), "user_bucket": bucket}))
+        if not since_fold:
+            due = [str(folds % buckets)]
+            is_due = self.table.in_partitions(due)
+            folded = self._latest(self.table.read_partitions(due).union(rows.where(is_due)))
+            change.replace(self.table, folded, due)
+            rows = rows.where(~is_due)
+        change.append(self.table, rows)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, self._key, [F.desc("version")])

@@ -10,7 +10,7 @@ from assayline.session import cached
 from assayline.sources.lake import Lake
 from assayline.sources.tables import Table
 from assayline.sources.user_tables import UserTable
-from assayline.streaming.epochs import Epoch, start_epochs
+from assayline.streaming.epochs import Epoch, EpochJob
 
 
 def anomaly_scores_table(lake: Lake) -> Table:
@@ -18,13 +18,14 @@ def anomaly_scores_table(lake: Lake) -> Table:
 
 
 def user_profiles_table(lake: Lake) -> UserTable:
-    return UserTable(lake, "user_profiles", anomalies.PROFILES)
+    return UserTable(lake, "user_profiles", anomalies.PROFILES, anomalies.PROFILE_KEY)
 
 
 def start_anomaly_scores(lake: Lake) -> list[StreamingQuery]:
     """Append a score for every Silver row. Scores and profiles are committed together."""
-    rows = lake.follow(lake.silver).drop("timestamp", "ingested_at")
-    return [start_epochs(lake, rows, partial(_stage_batch, lake), "anomaly_scores")]
+    job = EpochJob(lake, "anomaly_scores")
+    rows = job.follow(lake.silver).drop("timestamp", "ingested_at")
+    return [job.start(rows, partial(_stage_batch, lake), cache=True)]
 
 
 def _stage_batch(lake: Lake, batch: DataFrame, epoch: Epoch) -> None:
@@ -32,4 +33,4 @@ def _stage_batch(lake: Lake, batch: DataFrame, epoch: Epoch) -> None:
     with cached(anomalies.slot_sums(batch)) as slots:
         profiles = table.read_users(slots.select("user_id").distinct())
         epoch.append(anomaly_scores_table(lake), anomalies.score(batch, profiles, slots))
-        table.upsert(epoch, anomalies.learn(profiles, slots), anomalies.PROFILE_KEY)
+        table.upsert(epoch, anomalies.learn(profiles, slots), epoch.number)

@@ -11,11 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from assayline.functions.money import add_cents, by_part, cents, is_finite, sum_cents, to_amount
 from assayline.operators.dedup import first_per_key
 from assayline.operators.ordering import running_sums, with_range_band
-from assayline.operators.skew import join_lookup
+from assayline.operators.skew import join_lookup, possible_matches
 from assayline.schemas import CENTS, DATE, DOUBLE, LONG, STRING, schema
 from assayline.sources.lake import Lake
 from assayline.sources.tables import Table
-from assayline.streaming.epochs import Epoch, start_epochs
+from assayline.streaming.epochs import Epoch, EpochJob
 
 # Daily limits in units of each currency.
 DEFAULT_LIMIT = 5_000
@@ -41,12 +41,13 @@ def start_daily_limits(
     lake: Lake, limits: Mapping[str, int] = LIMITS, default_limit: int = DEFAULT_LIMIT
 ) -> list[StreamingQuery]:
     """Append at most one alert per user, day and currency, taking rows in order of arrival."""
+    job = EpochJob(lake, "daily_limits")
     by_currency = [F.when(F.col("currency") == code, limit) for code, limit in limits.items()]
     limit = F.coalesce(*by_currency, F.lit(default_limit))
-    rows = lake.follow(lake.silver).where(is_finite("amount"))
+    rows = job.follow(lake.silver).where(is_finite("amount"))
     rows = rows.select(*_KEY, *_ARRIVAL_ORDER, "amount")
     stage = partial(_stage_batch, lake, limit)
-    return [start_epochs(lake, rows, stage, "daily_limits")]
+    return [job.start(rows, stage, cache=True)]
 
 
 def _stage_batch(lake: Lake, limit: Column, batch: DataFrame, epoch: Epoch) -> None:
@@ -59,10 +60,11 @@ def _stage_batch(lake: Lake, limit: Column, batch: DataFrame, epoch: Epoch) -> N
     staged = epoch.append(spending, added)
     dates = staged.partitions()
     opening = (
-        spending.read_partitions(dates)
+        possible_matches(spending.read_partitions(dates), staged.read(), _KEY)
         .groupBy(*_KEY)
         .agg(add_cents("cents").alias("opening_cents"), F.sum("count").alias("opening_count"))
     )
+    alerted = possible_matches(breaches.read_partitions(dates), staged.read(), _KEY)
 
     # Few groups can reach their limit, and only their rows have to be put in order.
     within_reach = (
@@ -71,7 +73,7 @@ def _stage_batch(lake: Lake, limit: Column, batch: DataFrame, epoch: Epoch) -> N
         .fillna(0, "opening_count")
         .withColumn("opening_cents", by_part(F.zeroifnull, "opening_cents"))
         .where(to_amount(by_part(add, "opening_cents", "positive_cents")) > limit)
-        .join(breaches.read_partitions(dates), _KEY, "left_anti")
+        .join(alerted, _KEY, "left_anti")
         .select(*opening.columns)
     )
     rows = join_lookup(batch, epoch.materialize(within_reach), _KEY)

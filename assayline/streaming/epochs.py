@@ -4,8 +4,9 @@
 staged change, so a second attempt either starts from untouched tables or only finishes publishing.
 """
 
+import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Sequence
 from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,7 @@ from assayline.session import cached
 from assayline.sources.changes import StagedChange, is_sealed, publish
 from assayline.sources.files import Location, OwnFolder
 from assayline.sources.lake import Lake
+from assayline.sources.rewrites import Follower, RewriteLog
 from assayline.sources.tables import Table, empty_frame
 from assayline.streaming.queries import start_query
 
@@ -40,6 +42,13 @@ class Epoch(StagedChange):
         state.append(rows)
         return state.read()
 
+    def first_seen(self, name: str, items: Collection[str]) -> set[str]:
+        """Those of a few ``items`` that the previous epoch was not given under ``name``."""
+        (self.folder / f"{name}.json").write_text(json.dumps(list(items)))
+        if self._previous is None:
+            return set(items)
+        return set(items) - set(json.loads((self._previous / f"{name}.json").read_text()))
+
 
 Stage = Callable[[DataFrame, Epoch], None]
 
@@ -47,20 +56,26 @@ Stage = Callable[[DataFrame, Epoch], None]
 class EpochSink:
     """A ``foreachBatch`` function that commits what ``stage`` makes of each micro-batch.
 
-    Set ``cache`` if ``stage`` reads the micro-batch several times, and always after a stateful
-    operator, which commits its own state only when every partition has been read.
+    Spark counts a micro-batch's input each time it is read. So set ``cache`` unless ``stage`` reads
+    it exactly once, and always after a stateful operator, which commits its own state only when
+    every partition has been read. Without it, ``stage`` is also given empty micro-batches.
     """
 
-    def __init__(self, checkpoint: Location, stage: Stage, cache: bool = False) -> None:
+    def __init__(
+        self, checkpoint: Location, stage: Stage, cache: bool, followers: Sequence[Follower]
+    ) -> None:
+        self._followers = followers
         self._root = checkpoint / "epochs"
         self._stage = stage
         self._cache = cache
         self._committed: list[OwnFolder] = []
 
     def __call__(self, batch: DataFrame, number: int) -> None:
+        for follower in self._followers:
+            follower.check()
         sealed_number, sealed = self._last_sealed()
         with cached(batch) if self._cache else nullcontext():
-            is_empty = batch.count() == 0 if self._cache else batch.isEmpty()
+            is_empty = self._cache and batch.count() == 0
             if number == sealed_number:
                 publish(sealed)
             elif not is_empty:
@@ -88,20 +103,30 @@ class EpochSink:
         return None, None
 
 
-def start_epochs(
-    lake: Lake,
-    stream: DataFrame,
-    stage: Stage,
-    name: str,
-    checkpoint: str | None = None,
-    output_mode: str = "append",
-    cache: bool = False,
-) -> StreamingQuery:
-    """Start a query that calls ``stage`` for each micro-batch that has rows."""
-    checkpoint = checkpoint or lake.checkpoint(name)
-    sink = EpochSink(Location(lake.spark, checkpoint), stage, cache)
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(sink)
-    return start_query(lake, writer, name, checkpoint)
+class EpochJob:
+    """A query that follows tables and commits its micro-batches as epochs."""
+
+    def __init__(self, lake: Lake, name: str, checkpoint: str | None = None) -> None:
+        self.checkpoint = Location(lake.spark, checkpoint or lake.checkpoint(name))
+        self._lake, self._name = lake, name
+        self._followers: list[Follower] = []
+
+    def follow(self, table: Table, can_start_over: bool = False) -> DataFrame:
+        """Stream the rows appended to a table. :class:`Follower` says how rewrites are treated."""
+        follower = Follower(RewriteLog(table.location), self.checkpoint, can_start_over)
+        self._followers.append(follower)
+        return table.stream(follower.is_wanted())
+
+    def starts_over(self) -> dict[str, list[str]]:
+        """By rewrite, the partitions whose rows the stream delivers afresh."""
+        return {name: parts for each in self._followers for name, parts in each.starts_over.items()}
+
+    def start(
+        self, stream: DataFrame, stage: Stage, output_mode: str = "append", cache: bool = False
+    ) -> StreamingQuery:
+        sink = EpochSink(self.checkpoint, stage, cache, self._followers)
+        writer = stream.writeStream.outputMode(output_mode).foreachBatch(sink)
+        return start_query(self._lake, writer, self._name, self.checkpoint.path)
 
 
 def _state(folder: Location, name: str, schema: StructType) -> Table:

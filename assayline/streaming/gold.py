@@ -1,54 +1,142 @@
 """Silver to Gold: one query keeps both the aggregates and the leaderboards up to date."""
 
+from collections.abc import Callable, Collection, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from assayline.maintenance.gold import refresh_gold
+from assayline.functions.money import add_cents, to_amount
 from assayline.operators import gold
+from assayline.operators.skew import possible_matches
+from assayline.schemas import CENTS, DATE, LONG, STRING, schema
 from assayline.session import cached, run_together
 from assayline.sources.lake import Lake
-from assayline.streaming.epochs import Epoch, start_epochs
-from assayline.streaming.queries import observe_arrivals, start_query
+from assayline.sources.tables import Table
+from assayline.streaming.epochs import Epoch, EpochJob
+from assayline.streaming.queries import observe_arrivals
+
+_SUMS = schema(event_date=DATE, currency=STRING, cents=CENTS, tx_count=LONG, finite_count=LONG)
+_DAYS = schema(_SUMS, unique_users=LONG, distinct_users=LONG)
+
+# What each micro-batch added to a user's day.
+_USER_DAYS = schema(_SUMS, user_id=STRING)
+_USER_DAY = (*gold.DAILY, "user_id")
 
 
 def start_gold(lake: Lake) -> list[StreamingQuery]:
-    """Follow Silver, in the mode that ``gold_mode`` chooses. No row is dropped, however late.
+    """Follow Silver, in one ``gold_mode`` or in ``both``. No row is dropped, however late.
 
-    ``daily`` recomputes the dates that a micro-batch touches from Silver, so the figures are true
-    daily ones, and neither a retry nor a compaction of Silver can count a row twice.
+    ``daily`` adds each micro-batch to running totals and upserts the dates that it touches. It
+    reads a Silver row once, and again only if a repair rewrites the row's date.
 
-    ``per_batch`` appends each batch's own figures and never reads old rows. Its totals can be
-    summed over batches; its leaderboards cannot.
+    ``per_batch`` appends each batch's own figures. Its totals can be summed over batches; its
+    leaderboards cannot. Rows without a ``batch_id`` get the number of their micro-batch.
     """
-    mode = lake.settings.gold_mode
-    checkpoint = f"{lake.checkpoint('gold')}/{mode}"
-    if mode == "per_batch":
-        rows = _follow_silver(lake, *gold.PER_BATCH, "user_id", "amount")
-        return [start_epochs(lake, rows, partial(_stage_partials, lake), "gold", checkpoint)]
-    writer = _follow_silver(lake, "event_date").writeStream
-    return [start_query(lake, writer.foreachBatch(partial(_refresh, lake)), "gold", checkpoint)]
+    modes = {"daily": [_prepare_daily], "per_batch": [_prepare_per_batch]}
+    modes["both"] = modes["daily"] + modes["per_batch"]
+    # Neither query starts if one of them refuses to follow Silver.
+    starts = [prepare(lake) for prepare in modes[lake.settings.gold_mode]]
+    return [start() for start in starts]
+
+
+def _prepare_daily(lake: Lake) -> Callable[[], StreamingQuery]:
+    job = EpochJob(lake, "gold", f"{lake.checkpoint('gold')}/daily")
+    rows = _observed(job.follow(lake.silver, can_start_over=True), *_USER_DAY, "amount")
+    user_days = Table(lake.spark, f"{job.checkpoint.path}/user_days", _USER_DAYS)
+    return partial(job.start, rows, partial(_stage_days, lake, user_days, job.starts_over()))
 
 
-def _follow_silver(lake: Lake, *columns: str) -> DataFrame:
-    rows = lake.follow(lake.silver).select(*columns, "ingested_at")
-    return observe_arrivals(rows, "ingested_at").select(*columns)
+def _prepare_per_batch(lake: Lake) -> Callable[[], StreamingQuery]:
+    job = EpochJob(lake, "gold_per_batch", f"{lake.checkpoint('gold')}/per_batch")
+    rows = _observed(job.follow(lake.silver), "batch_id", *_USER_DAY, "amount")
+    return partial(job.start, rows, partial(_stage_partials, lake))
 
 
-def _refresh(lake: Lake, batch: DataFrame, epoch_number: int) -> None:
-    dates = lake.silver.partitions_of(batch)
-    if dates:
-        refresh_gold(lake, lake.silver.read_partitions(dates))
+def _observed(silver: DataFrame, *columns: str) -> DataFrame:
+    return observe_arrivals(silver.select(*columns, "ingested_at"), "ingested_at").select(*columns)
 
 
 def _stage_partials(lake: Lake, batch: DataFrame, epoch: Epoch) -> None:
     depth = lake.settings.leaderboard_depth
+    batch = batch.fillna(epoch.number, "batch_id")
     with cached(gold.user_totals(batch, gold.PER_BATCH)) as totals:
-        aggregates = gold.aggregates(totals, gold.PER_BATCH)
-        top_users = gold.top_users(totals, depth, gold.PER_BATCH)
-        run_together(
-            lake.spark,
-            lambda: epoch.append(lake.aggregates_per_batch, aggregates),
-            lambda: epoch.append(lake.top_users_per_batch, top_users),
-        )
+        if totals.count():
+            aggregates = gold.aggregates(totals, gold.PER_BATCH)
+            top_users = gold.top_users(totals, depth, gold.PER_BATCH)
+            run_together(
+                lake.spark,
+                lambda: epoch.append(lake.aggregates_per_batch, aggregates),
+                lambda: epoch.append(lake.top_users_per_batch, top_users),
+            )
+
+
+def _stage_days(
+    lake: Lake, user_days: Table, rewrites: Mapping[str, list[str]], batch: DataFrame, epoch: Epoch
+) -> None:
+    forgotten = {date for name in epoch.first_seen("rewrites", rewrites) for date in rewrites[name]}
+    is_forgotten = user_days.in_partitions(forgotten).eqNullSafe(True)
+
+    with cached(gold.user_totals(batch)) as added:
+        lowest = added.groupBy(user_days.partition_name()).agg(F.min(to_amount("cents")))
+        lowest_by_date = dict(lowest.collect())
+        dates = {*lowest_by_date, *forgotten}
+        continued = (dates - forgotten) & set(user_days.partitions())
+        has_fallen = any(lowest_by_date[date] < 0 for date in continued)
+        totals = _contenders(lake, user_days, added, continued, has_fallen, epoch)
+
+        def stage_aggregates() -> None:
+            changes = gold.group_sums(added).drop("distinct_users")
+            newcomers = totals.groupBy(*gold.DAILY).agg(F.count_if("is_new").alias("distinct_users"))
+            days = (
+                epoch.recall("days", _DAYS)
+                .where(~is_forgotten)
+                .unionByName(changes, allowMissingColumns=True)
+                .unionByName(newcomers, allowMissingColumns=True)
+                .groupBy(*gold.DAILY)
+                .agg(*_added_up(_DAYS.names[2:]))
+            )
+            touched = epoch.remember("days", _DAYS, days).where(user_days.in_partitions(dates))
+            epoch.replace(lake.aggregates_daily, gold.with_amounts(touched), dates)
+
+        def stage_state() -> None:
+            if forgotten:
+                epoch.replace(user_days, added.where(is_forgotten), forgotten)
+            epoch.append(user_days, added.where(~is_forgotten))
+
+        leaders = gold.top_users(totals, lake.settings.leaderboard_depth)
+        stage_leaders = partial(epoch.replace, lake.top_users_daily, leaders, dates)
+        run_together(lake.spark, stage_aggregates, stage_leaders, stage_state)
+
+
+def _contenders(
+    lake: Lake,
+    user_days: Table,
+    added: DataFrame,
+    continued: Collection[str],
+    has_fallen: bool,
+    epoch: Epoch,
+) -> DataFrame:
+    """The new daily totals of the users who can be leaders, and whether each ``is_new`` that day.
+
+    Those are the old leaders and the users of this micro-batch. Only if a sum has fallen, which
+    takes a negative amount, can any other user move up.
+    """
+    added = added.withColumn("is_new", F.lit(True))
+    if not continued:
+        return added
+    earlier = user_days.read_partitions(continued)
+    if not has_fallen:
+        leaders = lake.top_users_daily.read_partitions(continued).select(*_USER_DAY)
+        earlier = possible_matches(earlier, leaders.union(added.select(*_USER_DAY)), _USER_DAY)
+    totals = (
+        added.unionByName(earlier.withColumn("is_new", F.lit(False)))
+        .groupBy(*_USER_DAY)
+        .agg(*_added_up(_SUMS.names[2:]), F.every("is_new").alias("is_new"))
+    )
+    return epoch.materialize(totals)
+
+
+def _added_up(names: Collection[str]) -> list[Column]:
+    return [(add_cents(name) if name == "cents" else F.sum(name)).alias(name) for name in names]

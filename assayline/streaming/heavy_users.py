@@ -10,7 +10,7 @@ from assayline.functions.times import period_start
 from assayline.schemas import DATE, LONG, STRING, schema
 from assayline.sources.lake import Lake
 from assayline.sources.tables import Table
-from assayline.streaming.epochs import Epoch, start_epochs
+from assayline.streaming.epochs import Epoch, EpochJob
 
 # A frequent-items sketch of this size miscounts by less than 0.1% of a week's rows. Reporting from
 # 0.75% thus finds every user with 1% of the rows and none with less than 0.5%.
@@ -29,16 +29,17 @@ def heavy_users_table(lake: Lake) -> Table:
 
 def start_heavy_users(lake: Lake) -> list[StreamingQuery]:
     """Hold one sketch per week in the state store, and rewrite the weeks that receive rows."""
+    job = EpochJob(lake, "heavy_users")
     leaders = F.call_function(
         "approx_top_k", F.col("user_id"), F.lit(_POSSIBLE_USERS), F.lit(_TRACKED_USERS)
     )
     weeks = (
-        lake.follow(lake.silver)
+        job.follow(lake.silver)
         .groupBy(period_start("event_date", "WEEK").alias("week_start"))
         .agg(F.count("*").alias("week_rows"), leaders.alias("leaders"))
     )
     stage = partial(_stage_batch, heavy_users_table(lake))
-    return [start_epochs(lake, weeks, stage, "heavy_users", output_mode="update", cache=True)]
+    return [job.start(weeks, stage, output_mode="update", cache=True)]
 
 
 def _stage_batch(table: Table, weeks: DataFrame, epoch: Epoch) -> None:

@@ -1,6 +1,8 @@
 """Each hour's volume per currency, published once, when no row can join the hour any more.
 
-This is an optional output of the Silver job, because only that job knows the cutoff.
+This is an optional output of the Silver job, because only that job knows the cutoff. If another
+writer delivers a batch in parts, a later part can still add to a published hour. Its rows are then
+appended as a supplement, so that an hour's rows always add up to what Silver accepted.
 """
 
 from datetime import timedelta
@@ -31,17 +33,14 @@ def hourly_volume_table(lake: Lake) -> Table:
 def stage_final_hours(lake: Lake, accepted: DataFrame, next_cutoff: Column, epoch: Epoch) -> None:
     """Add accepted rows to the open hours, and append those that end by ``next_cutoff``."""
     earlier = epoch.recall("hours", _RECENT_HOURS)
-    last_cutoff = earlier.agg(F.unix_micros(F.max("cutoff_ts"))).first()[0]
     hour_end = F.col("hour_start") + timedelta(hours=1)
 
     added = accepted.groupBy(
         F.date_trunc("hour", "event_ts_utc").alias("hour_start"), "currency"
     ).agg(F.count("*").alias("tx_count"), sum_cents("amount").alias("cents"))
-    hours = added.unionByName(earlier.drop("cutoff_ts"))
-    if last_cutoff is not None:
-        hours = hours.where(F.unix_micros(hour_end) > last_cutoff)
     totals = (
-        hours.groupBy("hour_start", "currency")
+        added.unionByName(earlier.where(hour_end > F.col("cutoff_ts")).drop("cutoff_ts"))
+        .groupBy("hour_start", "currency")
         .agg(F.sum("tx_count").alias("tx_count"), add_cents("cents").alias("cents"))
         .withColumn("cutoff_ts", next_cutoff)
     )

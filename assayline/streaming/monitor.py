@@ -125,14 +125,12 @@ def recording_progress(lake: Lake) -> Iterator[None]:
 
 
 def progress_report(lake: Lake) -> DataFrame:
-    """The monitoring table, completed for a Silver job that keeps its state in tables.
+    """The monitoring table, completed for the Silver job.
 
-    Spark sees no watermark and no state store in that job, so its cutoff, its late rows and the
-    ids it has come to remember are taken from its own batch metrics.
+    That job applies the lateness rule itself, so its cutoff, its late rows and the ids it has come
+    to remember are taken from its own batch metrics.
     """
     progress = progress_table(lake).read()
-    if lake.settings.dedup_store == "state":
-        return progress
 
     def rows(outcome: str) -> Column:
         return sum_or_zero(F.when(F.col("outcome") == outcome, F.col("row_count")))

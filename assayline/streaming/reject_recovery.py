@@ -2,7 +2,7 @@
 
 A stream-stream join would need a watermark to report a rejection that is never recovered, and
 would then drop the rows of whichever stream lags. Here both sides are stored by date of arrival,
-and a micro-batch matches again only the dates that it can affect.
+and a micro-batch matches again only its own ids, on the dates that it can affect.
 """
 
 from datetime import timedelta
@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from assayline.functions.times import seconds_between
-from assayline.operators.dedup import possible_matches
-from assayline.operators.skew import join_lookup
+from assayline.operators.skew import join_lookup, possible_matches
 from assayline.operators.validation import is_blank
 from assayline.schemas import BOOLEAN, DATE, DOUBLE, STRING, TIMESTAMP, schema
 from assayline.sources.lake import Lake
 from assayline.sources.tables import Table, nearby_dates
-from assayline.streaming.epochs import Epoch, start_epochs
+from assayline.streaming.epochs import Epoch, EpochJob
 
 RECOVERY_DAYS = 1
 
@@ -37,14 +36,15 @@ def recoveries_table(lake: Lake) -> Table:
 
 def start_reject_recovery(lake: Lake) -> list[StreamingQuery]:
     """Keep one outcome per rejection. One that is still waiting reads as not recovered."""
-    accepted = lake.follow(lake.silver).select("transaction_id", "ingested_at")
-    rejected = lake.follow(lake.quarantine).select(*accepted.columns, "validation_reason")
+    job = EpochJob(lake, "reject_recovery")
+    accepted = job.follow(lake.silver).select("transaction_id", "ingested_at")
+    rejected = job.follow(lake.quarantine).select(*accepted.columns, "validation_reason")
     arrivals = (
         rejected.unionByName(accepted, allowMissingColumns=True)
         .where(~is_blank("transaction_id"))
         .withColumn("arrival_date", F.to_date("ingested_at"))
     )
-    return [start_epochs(lake, arrivals, partial(_stage_batch, lake), "reject_recovery")]
+    return [job.start(arrivals, partial(_stage_batch, lake), cache=True)]
 
 
 def _stage_batch(lake: Lake, batch: DataFrame, epoch: Epoch) -> None:
@@ -61,7 +61,8 @@ def _stage_batch(lake: Lake, batch: DataFrame, epoch: Epoch) -> None:
         *nearby_dates(added.partitions(), before=RECOVERY_DAYS),
     }
 
-    rejections = rejected.union(recoveries.read_partitions(dates).select(*rejected.columns))
+    stored = possible_matches(recoveries.read_partitions(dates), batch)
+    rejections = rejected.union(stored.select(*rejected.columns))
     earlier = acceptances.read_partitions(nearby_dates(dates, after=RECOVERY_DAYS))
     # Silver holds an id once, or a few times if its deduplication is bounded.
     times = (
@@ -70,7 +71,7 @@ def _stage_batch(lake: Lake, batch: DataFrame, epoch: Epoch) -> None:
         .agg(F.collect_set("accepted_at").alias("times"))
     )
     matched = join_lookup(rejections, epoch.materialize(times), ["transaction_id"], "left")
-    epoch.replace(recoveries, _outcomes(matched).distinct(), dates)
+    epoch.revise(recoveries, stored, _outcomes(matched).distinct())
 
 
 def _outcomes(matched: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Spending sessions: a user's transactions up to the next pause of more than 30 minutes.
 
 The sessions table is its own state. It is partitioned by the date on which a session ends, because
-a new row cannot change a session that ended more than one pause before it.
+a new row cannot change a session that ended more than one pause before it. A micro-batch merges
+only the sessions of its own users, and rewrites only the dates on which one of them changes.
 """
 
 from datetime import timedelta
@@ -13,11 +14,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
 
 from assayline.functions.times import time_slot
+from assayline.operators.skew import possible_matches
 from assayline.schemas import DATE, LONG, STRING, TIMESTAMP, schema
 from assayline.session import cached
 from assayline.sources.lake import Lake
 from assayline.sources.tables import Table
-from assayline.streaming.epochs import Epoch, start_epochs
+from assayline.streaming.epochs import Epoch, EpochJob
 
 MAX_PAUSE = timedelta(minutes=30)
 
@@ -38,8 +40,9 @@ def sessions_table(lake: Lake) -> Table:
 
 def start_sessions(lake: Lake) -> list[StreamingQuery]:
     """Keep the sessions table up to date. A late row may extend a session or join two."""
-    rows = lake.follow(lake.silver).select("user_id", "currency", "event_ts_utc")
-    return [start_epochs(lake, rows, partial(_stage_batch, sessions_table(lake)), "sessions")]
+    job = EpochJob(lake, "sessions")
+    rows = job.follow(lake.silver).select("user_id", "currency", "event_ts_utc")
+    return [job.start(rows, partial(_stage_batch, sessions_table(lake)))]
 
 
 def session_fragments(transactions: DataFrame) -> DataFrame:
@@ -64,6 +67,7 @@ def merge_sessions(fragments: DataFrame) -> DataFrame:
     """Join each user's fragments, which may overlap, unless too long a pause parts them."""
     in_order = Window.partitionBy("user_id").orderBy("session_start")
     reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    currencies = F.sort_array(F.array_distinct(F.flatten(F.collect_set("currencies"))))
     return (
         fragments.withColumn("opens", F.col("session_start") > reached + MAX_PAUSE)
         .withColumn("session", F.count_if("opens").over(in_order))
@@ -72,7 +76,7 @@ def merge_sessions(fragments: DataFrame) -> DataFrame:
             F.min("session_start").alias("session_start"),
             F.max("session_end").alias("session_end"),
             F.sum("tx_count").alias("tx_count"),
-            F.array_distinct(F.flatten(F.collect_set("currencies"))).alias("currencies"),
+            currencies.alias("currencies"),
         )
         .withColumns({"currency_count": F.size("currencies"), "end_date": F.to_date("session_end")})
         .drop("session")
@@ -83,6 +87,10 @@ def _stage_batch(sessions: Table, batch: DataFrame, epoch: Epoch) -> None:
     with cached(session_fragments(batch)) as fragments:
         horizon = F.to_date(F.min("session_start") - MAX_PAUSE).cast("string")
         first_date = fragments.agg(horizon).first()[0]
+        if first_date is None:
+            return
         dates = [date for date in sessions.partitions() if date >= first_date]
-        stored = sessions.read_partitions(dates).select(*fragments.columns)
-        epoch.replace(sessions, merge_sessions(stored.union(fragments)), dates)
+        stored = possible_matches(sessions.read_partitions(dates), fragments, ["user_id"])
+        with cached(stored):
+            merged = merge_sessions(stored.select(*fragments.columns).union(fragments))
+            epoch.revise(sessions, stored, merged)

@@ -1,7 +1,6 @@
 """Bronze to Silver: validate, quarantine, drop late rows and keep each transaction once."""
 
 import logging
-from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -9,16 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from assayline.operators import dedup, lateness
-from assayline.operators.skew import join_lookup
+from assayline.operators.skew import join_lookup, possible_matches
 from assayline.operators.validation import classify, passed, rejected
-from assayline.schemas import ARRIVAL, STRING, TIMESTAMP, TRANSACTION, schema
+from assayline.schemas import ARRIVAL, LONG, SILVER, STRING, TIMESTAMP, TRANSACTION, schema
 from assayline.session import run_together
 from assayline.sources.changes import finish_pending
 from assayline.sources.lake import Lake
-from assayline.sources.tables import empty_frame
-from assayline.streaming.epochs import Epoch, start_epochs
+from assayline.sources.tables import Table, empty_frame
+from assayline.streaming.epochs import Epoch, EpochJob
 from assayline.streaming.hourly_volume import stage_final_hours
-from assayline.streaming.queries import keep_state_on_disk, observe_arrivals
+from assayline.streaming.queries import await_queries, keep_state_on_disk, observe_arrivals
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +26,7 @@ DUPLICATE = "DUPLICATE"
 LATE = "LATE"
 
 BLOCKS = schema(transaction_id=STRING, blocked_until=TIMESTAMP)
+_REACHED = schema(epoch=LONG)
 
 # The most metric rows of one micro-batch that are logged. The table holds all of them.
 _LOGGED_METRICS = 100
@@ -35,53 +35,43 @@ _LOGGED_METRICS = 100
 def start_silver(lake: Lake) -> list[StreamingQuery]:
     """Start the Silver job, in the variant that ``dedup_store`` chooses.
 
-    With ``table``, ids are looked up in stored rows. The result depends only on the batches, and
-    the job also sees the rows that a backfill or a merge has put in Silver. One query reads Bronze
-    and commits Silver, quarantine, the late rows and the metrics together.
+    One query reads Bronze and commits its outputs and their metrics together. Both variants give
+    the same rows, which depend only on the batches.
 
-    With ``state``, ids live in Spark's state store, so a micro-batch costs the same however long
-    the history is. Spark then decides which copy within a micro-batch survives, its watermark
-    follows micro-batches rather than batches, and late rows show only in the query's progress.
+    With ``table``, each micro-batch scans Silver's ids, and so also sees the rows that a backfill
+    or a merge has put there. With ``state``, a second query holds the ids in Spark's state store,
+    so a micro-batch costs the same however long the history is. Bounded deduplication needs
+    neither, since it remembers only the last hours.
     """
     finish_pending(lake.silver)
-    settings = lake.settings
-    checkpoint = f"{lake.checkpoint('silver')}/{settings.dedup_store}_{settings.dedup_scope}"
-    classified = _classified_stream(lake)
-    if settings.dedup_store == "table":
-        stage = partial(_stage_batch, lake)
-        return [start_epochs(lake, classified, stage, "silver", checkpoint, cache=True)]
-
-    keep_state_on_disk(lake.spark)
-    unique = drop_repeats(passed(classified), settings.lateness, settings.dedup_scope)
-    stage = partial(_stage_accepted, lake)
-    silver = start_epochs(lake, unique, stage, "silver", checkpoint, cache=True)
-    return [silver, *start_quarantine(lake)]
+    job = EpochJob(lake, "silver", _checkpoint(lake))
+    query = job.start(_classified_stream(lake, job), partial(_stage_batch, lake), cache=True)
+    if not _uses_state_store(lake):
+        return [query]
+    if not lake.settings.trigger_interval:
+        await_queries([query])
+    return [query, _start_id_store(lake)]
 
 
 def start_quarantine(lake: Lake) -> list[StreamingQuery]:
     """Stream only the rejected rows and their counts. The Silver job includes this."""
-    checkpoint = f"{lake.checkpoint('silver')}/quarantine"
-    stage = partial(_stage_rejected, lake)
-    return [start_epochs(lake, _classified_stream(lake), stage, "quarantine", checkpoint)]
-
-
-def drop_repeats(valid: DataFrame, delay: timedelta, scope: str) -> DataFrame:
-    """Drop a stream's late rows and repeated ids with Spark's watermark and state store."""
-    threshold = f"{int(delay.total_seconds())} seconds"
-    timed = dedup.thin_copies(valid).withWatermark("event_ts_utc", threshold)
-    if scope == "bounded":
-        return timed.dropDuplicatesWithinWatermark(["transaction_id"])
-    return timed.dropDuplicates(["transaction_id"])
+    job = EpochJob(lake, "quarantine", f"{lake.checkpoint('silver')}/quarantine")
+    return [job.start(_classified_stream(lake, job), partial(_stage_rejected, lake))]
 
 
 def batch_outcomes(lake: Lake) -> DataFrame:
     """How many rows of each batch were accepted, late, duplicate or rejected for each reason."""
     metrics = lake.batch_metrics.read()
-    return metrics.groupBy("batch_id", "outcome").agg(F.sum("row_count").alias("row_count"))
+    counts = metrics.groupBy("batch_id", "outcome").agg(F.sum("row_count").alias("row_count"))
+    return counts.where(F.col("row_count") != 0)
+
 
+def _checkpoint(lake: Lake) -> str:
+    return f"{lake.checkpoint('silver')}/{lake.settings.dedup_store}_{lake.settings.dedup_scope}"
 
-def _classified_stream(lake: Lake) -> DataFrame:
-    bronze = lake.follow(lake.bronze).select(*TRANSACTION.names, *ARRIVAL.names)
+
+def _classified_stream(lake: Lake, job: EpochJob) -> DataFrame:
+    bronze = job.follow(lake.bronze).select(*TRANSACTION.names, *ARRIVAL.names)
     # Bronze files from other writers have no arrival columns; they arrive with this micro-batch.
     now = F.current_timestamp()
     arrival = {
@@ -92,12 +82,34 @@ def _classified_stream(lake: Lake) -> DataFrame:
     return classify(stamped, lake.settings.rules)
 
 
-def _stage_accepted(lake: Lake, unique: DataFrame, epoch: Epoch) -> None:
-    # A stateful query has adaptive execution switched off. Starting from a frame of the lake's
-    # own session brings it back, and with it the sizing of files.
-    rows = empty_frame(lake.spark, unique.schema).union(unique)
-    accepted = epoch.append(lake.silver, rows).read()
-    _stage_metrics(lake, _count_rows(accepted, F.lit(ACCEPTED)), epoch)
+def _uses_state_store(lake: Lake) -> bool:
+    return lake.settings.dedup_store == "state" and lake.settings.dedup_scope == "global"
+
+
+def _candidates(lake: Lake) -> Table:
+    """Each epoch's first copy of the ids that came on time. They count as duplicates so far."""
+    return Table(lake.spark, f"{_checkpoint(lake)}/candidates", schema(SILVER, epoch=LONG), "epoch")
+
+
+def _start_id_store(lake: Lake) -> StreamingQuery:
+    keep_state_on_disk(lake.spark)
+    job = EpochJob(lake, "silver_ids", f"{lake.checkpoint('silver')}/ids")
+    ids = job.follow(_candidates(lake)).select("transaction_id", "epoch", "ingested_at")
+    unseen = observe_arrivals(ids, "ingested_at").dropDuplicates(["transaction_id"])
+    return job.start(unseen, partial(_stage_unseen, lake), cache=True)
+
+
+def _stage_unseen(lake: Lake, unseen: DataFrame, epoch: Epoch) -> None:
+    """The state store passes any one copy of a new id, so look up which copy came first."""
+    (first,) = epoch.recall("reached", _REACHED).first() or (0,)
+    (last,) = epoch.remember("reached", _REACHED, unseen.agg(F.max("epoch").alias("epoch"))).first()
+    copies = _candidates(lake).read_partitions([str(number) for number in range(first, last + 1)])
+    accepted = dedup.first_arrivals(copies.join(unseen, "transaction_id", "left_semi"))
+    with cached(accepted):
+        epoch.append(lake.silver, accepted)
+        claims = accepted.select("epoch", "batch_id", _claim()).groupBy("epoch", "batch_id", "outcome")
+        counts = claims.agg(F.sum("rows").alias("row_count"), F.lit(None).alias("cutoff_ts"))
+        epoch.append(lake.batch_metrics, counts)
 
 
 def _stage_rejected(lake: Lake, classified: DataFrame, epoch: Epoch) -> None:
@@ -121,6 +133,10 @@ def _stage_on_time(lake: Lake, timed: DataFrame, marks: DataFrame, epoch: Epoch)
     on_time = passed(timed).where(~lateness.is_late())
     if lake.settings.dedup_scope == "bounded":
         accepted = _accept_unblocked(lake, on_time, _next_cutoff(lake, marks), epoch)
+    elif _uses_state_store(lake):
+        firsts = dedup.first_arrivals(on_time).withColumn("epoch", F.lit(epoch.number))
+        epoch.append(_candidates(lake), firsts)
+        accepted = empty_frame(lake.spark, SILVER)
     else:
         accepted = _accept_unseen(lake, on_time, epoch)
     if lake.settings.hourly_volume:
@@ -159,7 +175,7 @@ def _next_cutoff(lake: Lake, marks: DataFrame) -> Column:
 def _accept_unseen(lake: Lake, on_time: DataFrame, epoch: Epoch) -> DataFrame:
     arrivals = dedup.first_arrivals(on_time)
     if lake.silver.has_data():
-        arrivals = dedup.without_ids(arrivals, dedup.possible_matches(lake.silver.read(), on_time))
+        arrivals = dedup.without_ids(arrivals, possible_matches(lake.silver.read(), on_time))
     return epoch.append(lake.silver, arrivals).read()
 
 
@@ -186,16 +202,18 @@ def _count_rows(rows: DataFrame, outcome: Column) -> DataFrame:
 
 def _count_outcomes(timed: DataFrame, accepted: DataFrame) -> DataFrame:
     """Count per batch. A row on time is a duplicate unless a row written to Silver claims it."""
-
-    def entry(outcome: str, rows: int) -> Column:
-        return F.struct(F.lit(outcome).alias("outcome"), F.lit(rows).alias("rows"))
-
     outcome = F.coalesce("validation_reason", F.when(lateness.is_late(), LATE), F.lit(DUPLICATE))
     read = timed.select("batch_id", "cutoff_ts", outcome.alias("outcome"), F.lit(1).alias("rows"))
-    claims = F.inline(F.array(entry(ACCEPTED, 1), entry(DUPLICATE, -1)))
     return (
-        read.unionByName(accepted.select("batch_id", claims), allowMissingColumns=True)
+        read.unionByName(accepted.select("batch_id", _claim()), allowMissingColumns=True)
         .groupBy("batch_id", "outcome")
         .agg(F.sum("rows").alias("row_count"), F.max("cutoff_ts").alias("cutoff_ts"))
         .where(F.col("row_count") > 0)
     )
+
+
+def _claim() -> Column:
+    """Two entries of ``outcome`` and ``rows`` that turn one duplicate into an accepted row."""
+    entries = ((ACCEPTED, 1), (DUPLICATE, -1))
+    structs = [F.struct(F.lit(name).alias("outcome"), F.lit(n).alias("rows")) for name, n in entries]
+    return F.inline(F.array(*structs))

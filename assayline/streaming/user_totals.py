@@ -10,7 +10,7 @@ from assayline.functions.money import sum_cents, to_amount
 from assayline.schemas import DOUBLE, LONG, STRING, TIMESTAMP, schema
 from assayline.sources.lake import Lake
 from assayline.sources.user_tables import UserTable
-from assayline.streaming.epochs import Epoch, start_epochs
+from assayline.streaming.epochs import Epoch, EpochJob
 from assayline.streaming.queries import keep_state_on_disk
 
 _KEY = ("user_id", "currency")
@@ -28,7 +28,7 @@ USER_TOTALS = schema(
 
 
 def user_totals_table(lake: Lake) -> UserTable:
-    return UserTable(lake, "user_totals", USER_TOTALS)
+    return UserTable(lake, "user_totals", USER_TOTALS, _KEY)
 
 
 def lifetime_totals(transactions: DataFrame) -> DataFrame:
@@ -46,11 +46,12 @@ def lifetime_totals(transactions: DataFrame) -> DataFrame:
 
 def start_user_totals(lake: Lake) -> list[StreamingQuery]:
     """Aggregate Silver in the state store and upsert the totals that each micro-batch changes."""
+    job = EpochJob(lake, "user_totals")
     keep_state_on_disk(lake.spark)
-    totals = lifetime_totals(lake.follow(lake.silver))
+    totals = lifetime_totals(job.follow(lake.silver))
     stage = partial(_stage_batch, user_totals_table(lake))
-    return [start_epochs(lake, totals, stage, "user_totals", output_mode="update", cache=True)]
+    return [job.start(totals, stage, output_mode="update", cache=True)]
 
 
 def _stage_batch(table: UserTable, changed: DataFrame, epoch: Epoch) -> None:
-    table.upsert(epoch, changed, _KEY)
+    table.upsert(epoch, changed, epoch.number)

@@ -1,7 +1,7 @@
 """Alerts for users who make many transactions within a sliding ten-minute window.
 
 A row counts however late it is, so no window could ever leave a state store. The counts are kept
-in a table by date instead, and a micro-batch reads back only the dates that it touches.
+in a table by date instead, and a micro-batch recounts only its own users and dates.
 """
 
 from datetime import timedelta
@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from assayline.functions.times import slot_start, time_slot
+from assayline.operators.skew import possible_matches
 from assayline.schemas import DATE, LONG, STRING, TIMESTAMP, schema
 from assayline.sources.lake import Lake
 from assayline.sources.tables import Table, nearby_dates
-from assayline.streaming.epochs import Epoch, start_epochs
+from assayline.streaming.epochs import Epoch, EpochJob
 
 MIN_TRANSACTIONS = 5
 WINDOW_MINUTES = 10
@@ -43,9 +44,10 @@ def start_velocity_alerts(
     lake: Lake, min_transactions: int = MIN_TRANSACTIONS
 ) -> list[StreamingQuery]:
     """Keep one row per user and window with at least ``min_transactions`` up to date."""
-    rows = lake.follow(lake.silver).select("user_id", "currency", "event_ts_utc")
+    job = EpochJob(lake, "velocity_alerts")
+    rows = job.follow(lake.silver).select("user_id", "currency", "event_ts_utc")
     stage = partial(_stage_batch, lake, min_transactions)
-    return [start_epochs(lake, rows, stage, "velocity_alerts")]
+    return [job.start(rows, stage)]
 
 
 def _stage_batch(lake: Lake, min_transactions: int, batch: DataFrame, epoch: Epoch) -> None:
@@ -55,7 +57,8 @@ def _stage_batch(lake: Lake, min_transactions: int, batch: DataFrame, epoch: Epo
     added = epoch.append(slots, _count_slots(batch)).read()
     dates = alerts.partitions_of(_with_windows(added.select("slot_start").distinct()))
     # A window that starts just before midnight reaches into the next day.
-    counts = added.union(slots.read_partitions(nearby_dates(dates, after=1)))
+    earlier = slots.read_partitions(nearby_dates(dates, after=1))
+    counts = added.union(possible_matches(earlier, added, ["user_id"]))
     # Even a hot user has few counts, so they are shuffled once, before each is copied per window.
     current = (
         _with_windows(counts.repartition("user_id"))
@@ -67,7 +70,8 @@ def _stage_batch(lake: Lake, min_transactions: int, batch: DataFrame, epoch: Epo
         )
         .where(F.col("tx_count") >= min_transactions)
     )
-    epoch.replace(alerts, current, dates)
+    stored = possible_matches(alerts.read_partitions(dates), added, ["user_id"])
+    epoch.revise(alerts, stored, current)
 
 
 def _count_slots(transactions: DataFrame) -> DataFrame:
