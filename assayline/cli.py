@@ -7,16 +7,17 @@ import os
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import nullcontext
 from dataclasses import replace
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
-from assayline.maintenance import inspection, silver
+from assayline.maintenance import erasure, inspection, retention, silver
 from assayline.maintenance.compaction import compact
 from assayline.maintenance.gold import rebuild_gold, refresh_dates
 from assayline.maintenance.reconciliation import reconcile
 from assayline.operators.messages import decode_leniently, encode_messages, saved_positions
 from assayline.plans.catalog import PLANS
-from assayline.schemas import OFFSET_COMMITS
+from assayline.schemas import ERASURE_REQUESTS, OFFSET_COMMITS
 from assayline.session import build_session
 from assayline.settings import Settings
 from assayline.sources.lake import Lake
@@ -144,6 +145,19 @@ def _compact(lake: Lake, args: argparse.Namespace) -> DataFrame:
     return compact(table, lake.settings.target_file_bytes).orderBy(table.partition_by)
 
 
+def _erase(lake: Lake, args: argparse.Namespace) -> DataFrame:
+    """Remove the rows of users who asked to be forgotten, and restate daily Gold."""
+    requests = lake.spark.read.schema(ERASURE_REQUESTS).parquet(args.requests)
+    return erasure.erase_users(lake, requests).orderBy("layer", "partition_value", "currency")
+
+
+def _archive(lake: Lake, args: argparse.Namespace) -> DataFrame:
+    """Move a table's rows that are past their retention into its monthly archive."""
+    table = getattr(lake, args.table)
+    retention.apply_retention(table, args.run_date, lake.settings.retention)
+    return retention.monthly_totals(args.table.upper(), table).orderBy("month_start", "store")
+
+
 def _inspect(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """Show a table's schema, ten rows, and its row count per partition."""
     table = getattr(lake, args.table)
@@ -205,6 +219,10 @@ def _parser() -> argparse.ArgumentParser:
     add("reprocess", _reprocess)
     add("reconcile", _reconcile)
     add("compact", _compact).add_argument("table", choices=TABLES[1:])
+    add("erase", _erase).add_argument("requests", help="a Parquet table with a column user_id")
+    archive = add("archive", _archive)
+    archive.add_argument("table", choices=("silver", "quarantine"))
+    archive.add_argument("--run-date", type=date.fromisoformat, default=datetime.now(UTC).date())
     add("inspect", _inspect).add_argument("table", choices=TABLES)
     add("files", _files).add_argument("table", choices=TABLES)
     add("peek", _peek)

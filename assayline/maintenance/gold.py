@@ -1,12 +1,14 @@
-"""Writing the daily Gold tables: in full, for some dates, or from old partial rows."""
+"""Writing the daily Gold tables in full, for some dates or from partial rows, and checking them."""
 
 from collections.abc import Callable, Collection
 from functools import partial
+from operator import sub
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayline.functions.money import sum_cents, to_amount
+from assayline.functions.columns import sum_or_zero
+from assayline.functions.money import add_cents, by_part, is_finite, sum_cents, to_amount
 from assayline.operators import gold
 from assayline.schemas import DATE, DOUBLE, LONG, STRING, schema
 from assayline.session import cached, run_together
@@ -75,6 +77,74 @@ def consolidate(lake: Lake, partials: DataFrame) -> Table:
     return table
 
 
+def audit(stored: DataFrame, silver: DataFrame) -> DataFrame:
+    """Compare sharded daily Gold with Silver, and list the dates and currencies that are wrong.
+
+    The ``finding`` is the first that applies of MISSING (no Gold row), ORPHANED (no Silver row),
+    DOUBLED (a shard has several rows) and STALE (other figures, or a total that is not finite).
+    """
+    shards = stored.groupBy(*gold.DAILY, "shard_id").agg(
+        F.count("*").alias("gold_rows"),
+        F.sum("tx_count").alias("gold_tx_count"),
+        sum_cents("total_amount").alias("gold_cents"),
+        F.count_if(~is_finite("total_amount")).alias("spoiled_rows"),
+    )
+    truth = silver.groupBy(*gold.DAILY).agg(
+        F.count("*").alias("silver_tx_count"), sum_cents("amount").alias("silver_cents")
+    )
+    counts = ("silver_tx_count", "gold_rows", "gold_tx_count", "spoiled_rows")
+    groups = (
+        shards.unionByName(truth, allowMissingColumns=True)
+        .groupBy(*gold.DAILY)
+        .agg(
+            *[sum_or_zero(name).alias(name) for name in counts],
+            *[add_cents(name).alias(name) for name in ("silver_cents", "gold_cents")],
+            F.max("gold_rows").alias("most_in_a_shard"),
+        )
+    )
+    is_stale = (
+        (F.col("gold_tx_count") != F.col("silver_tx_count"))
+        | (to_amount(by_part(sub, "gold_cents", "silver_cents")) != 0)
+        | (F.col("spoiled_rows") > 0)
+    )
+    finding = (
+        F.when(F.col("gold_rows") == 0, "MISSING")
+        .when(F.col("silver_tx_count") == 0, "ORPHANED")
+        .when(F.col("most_in_a_shard") > 1, "DOUBLED")
+        .when(is_stale, "STALE")
+    )
+    return groups.where(finding.isNotNull()).select(
+        *gold.DAILY,
+        finding.alias("finding"),
+        "silver_tx_count",
+        to_amount("silver_cents").alias("silver_amount"),
+        "gold_rows",
+        "gold_tx_count",
+        to_amount("gold_cents").alias("gold_amount"),
+    )
+
+
+def leaderboard_summary(lake: Lake) -> DataFrame:
+    """The daily leaders with their day's totals, and how the per-batch tables saw that day.
+
+    ``partial_rows`` counts the batches that brought rows for the date and currency, and
+    ``batch_listings`` those in which the user was among the leaders.
+    """
+    day, user_day = list(gold.DAILY), [*gold.DAILY, "user_id"]
+    totals = lake.aggregates_daily.read().select(
+        *day, F.col("tx_count").alias("day_tx_count"), F.col("total_amount").alias("day_amount")
+    )
+    partials = lake.aggregates_per_batch.read().groupBy(day).agg(F.count("*").alias("partial_rows"))
+    listings = lake.top_users_per_batch.read().groupBy(user_day)
+    return (
+        lake.top_users_daily.read()
+        .join(totals, day)
+        .join(partials, day, "left")
+        .join(listings.agg(F.count("*").alias("batch_listings")), user_day, "left")
+        .fillna(0, ["partial_rows", "batch_listings"])
+    )
+
+
 def _write_both(
     lake: Lake, transactions: DataFrame, write: Callable[[Table, DataFrame], None]
 ) -> None:

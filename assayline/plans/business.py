@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assayline.reports import distributions, leaderboards, users, volumes
+from assayline.plans.workspace import open_lake
+from assayline.reports import distributions, leaderboards, statements, users, volumes
+from assayline.session import Scratch
 from assayline.sources.export import CHARGEBACKS, FX_RATES, SILVER, read_table
 
 
@@ -85,3 +87,15 @@ def volume_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 def amount_limits_clipped(spark: SparkSession, data_dir: str) -> DataFrame:
     """A plausible range of amounts per currency, free of outliers."""
     return distributions.clipped_limits(read_table(spark, data_dir, SILVER))
+
+
+def user_monthly_statements(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Store and return every account's payments and reversals per month, with running balances."""
+    lake = open_lake(spark, data_dir, work_dir, SILVER)
+    table = lake.gold_table("statements", statements.STATEMENT_LINES, "month_start")
+    postings = statements.postings(lake.silver.read(), read_table(spark, data_dir, CHARGEBACKS))
+    with Scratch(spark, "postings") as scratch:
+        table.overwrite(statements.statement_lines(scratch.store(postings)))
+    return table.read()

@@ -219,3 +219,32 @@ SELECT month_start, currency, n AS user_count, volume::DOUBLE AS total_amount,
        sum((2 * i - n - 1) * x)::DOUBLE / (n * volume::DOUBLE) AS gini
 FROM ranked GROUP BY month_start, currency, n, volume
 """
+
+_POSTING_ORDER = "posted_at, transaction_id, line_type"
+
+USER_MONTHLY_STATEMENTS = f"""
+WITH {SILVER},
+lines AS (
+    SELECT user_id, currency, transaction_id, 'PAYMENT' AS line_type, event_ts_utc AS posted_at,
+           {exact("amount")} AS amount
+    FROM silver
+    UNION ALL
+    SELECT user_id, currency, transaction_id, 'REVERSAL', greatest(event_ts_utc, reported),
+           -{exact("amount")}
+    FROM silver JOIN (
+        SELECT transaction_id, min({utc("reported_at")}) AS reported FROM chargebacks GROUP BY ALL
+    ) USING (transaction_id)
+),
+summed AS (
+    SELECT *, row_number() OVER statement AS line_number,
+           coalesce(sum(amount) OVER statement, 0) AS this_month,
+           coalesce(sum(amount) OVER account, 0) AS ever
+    FROM (SELECT *, date_trunc('month', posted_at)::DATE AS month_start FROM lines)
+    WINDOW account AS (PARTITION BY user_id, currency ORDER BY {_POSTING_ORDER}),
+           statement AS (PARTITION BY user_id, currency, month_start ORDER BY {_POSTING_ORDER})
+)
+SELECT user_id, currency, month_start, line_number, transaction_id, line_type, posted_at,
+       amount::DOUBLE AS line_amount, (ever - this_month)::DOUBLE AS opening_balance,
+       ever::DOUBLE AS balance
+FROM summed
+"""

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayline.maintenance.gold import consolidate, rebuild_gold, refresh_for_additions
+from assayline.maintenance.gold import audit, consolidate, rebuild_gold, refresh_for_additions
 from assayline.maintenance.silver import missing_from_silver
 from assayline.operators.dedup import earliest_versions
 from assayline.operators.gold import DAILY
 from assayline.operators.validation import valid_rows
 from assayline.plans.workspace import open_lake
-from assayline.sources.export import BRONZE, GOLD_PARTIALS, SILVER, read_table
+from assayline.sources.export import BRONZE, GOLD_DAILY_STORED, GOLD_PARTIALS, SILVER, read_table
 from assayline.sources.lake import Lake
 from assayline.streaming.gold import start_gold
 from assayline.streaming.queries import run_jobs
@@ -75,6 +75,11 @@ def gold_consolidate_partials(
     return consolidate(lake, read_table(spark, data_dir, GOLD_PARTIALS)).read()
 
 
+def gold_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dates of stored daily Gold that are missing, orphaned, doubled or stale."""
+    return audit(read_table(spark, data_dir, GOLD_DAILY_STORED), read_table(spark, data_dir, SILVER))
+
+
 def _follow_silver(spark: SparkSession, data_dir: str, work_dir: str | None, mode: str) -> Lake:
     lake = open_lake(spark, data_dir, work_dir, SILVER, gold_mode=mode)
     run_jobs(lake, start_gold)

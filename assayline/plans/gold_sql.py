@@ -70,3 +70,27 @@ SELECT event_date, currency, {total("total_amount")} AS total_amount,
        count(*) AS partial_rows, sum(copies - 1)::BIGINT AS repeated_rows
 FROM partials GROUP BY ALL
 """
+
+GOLD_CONSISTENCY_AUDIT = f"""
+WITH truth AS (
+    SELECT event_date, currency, count(*) AS n, {total()} AS amount
+    FROM silver_transactions GROUP BY ALL
+),
+stored AS (
+    SELECT event_date, currency, count(*) AS written, count(DISTINCT shard_id) AS shards,
+           sum(tx_count)::BIGINT AS n, {total("total_amount")} AS amount,
+           bool_and(isfinite(total_amount)) AS finite
+    FROM gold_daily_stored GROUP BY ALL
+)
+SELECT event_date, currency, CASE
+           WHEN stored.n IS NULL THEN 'MISSING'
+           WHEN truth.n IS NULL THEN 'ORPHANED'
+           WHEN written > shards THEN 'DOUBLED'
+           WHEN stored.n <> truth.n OR stored.amount <> truth.amount OR NOT finite THEN 'STALE'
+       END AS finding,
+       coalesce(truth.n, 0) AS silver_tx_count, coalesce(truth.amount, 0) AS silver_amount,
+       coalesce(written, 0) AS gold_rows, coalesce(stored.n, 0) AS gold_tx_count,
+       coalesce(stored.amount, 0) AS gold_amount
+FROM truth FULL JOIN stored USING (event_date, currency)
+WHERE finding IS NOT NULL
+"""

@@ -1,14 +1,21 @@
-"""Plans that look at how the layers are stored."""
+"""Plans that look at the stored layers, or take rows out of them."""
 
 import sys
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assayline.maintenance import inspection
-from assayline.session import configure
+from assayline.maintenance import erasure, inspection, retention
+from assayline.maintenance.gold import rebuild_gold
+from assayline.plans.workspace import load_once, open_lake
+from assayline.session import configure, run_together
+from assayline.settings import Settings
 from assayline.sources import export
+from assayline.sources.tables import Table
 
 LAYERS = (export.TOPIC, export.BRONZE, export.SILVER, export.QUARANTINE, export.GOLD_PARTIALS)
+RETENTION_RUN_DATE = date(2024, 4, 1)
 
 
 def layer_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,3 +25,43 @@ def layer_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, layer in layers.items():
         print(inspection.describe_layer(name, layer), file=sys.stderr)
     return inspection.partition_summary(layers)
+
+
+def silver_erase_users(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Erase the users who asked for it from copies of all layers; return what went and stayed."""
+    lake = open_lake(spark, data_dir, work_dir, bronze_partition_column="ingestion_date")
+    # Silver comes first: loading it completes an interrupted erasure, which spans all tables.
+    load_once(lake.silver, data_dir, export.SILVER)
+    loads = [
+        partial(load_once, lake.bronze, data_dir, export.BRONZE),
+        partial(load_once, lake.quarantine, data_dir, export.QUARANTINE),
+    ]
+    if not (lake.aggregates_daily.has_data() and lake.top_users_daily.has_data()):
+        loads.append(partial(rebuild_gold, lake, lake.silver.read()))
+    run_together(spark, *loads)
+    return erasure.erase_users(lake, export.read_table(spark, data_dir, export.ERASURE_REQUESTS))
+
+
+def layer_retention(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    run_date: date = RETENTION_RUN_DATE,
+    period: timedelta = Settings.retention,
+) -> DataFrame:
+    """Archive the old rows of copies of Silver and quarantine; return control totals per month."""
+    lake = open_lake(spark, data_dir, work_dir)
+
+    def archive(table: Table, name: str) -> None:
+        load_once(table, data_dir, name)
+        retention.apply_retention(table, run_date, period)
+
+    run_together(
+        spark,
+        partial(archive, lake.silver, export.SILVER),
+        partial(archive, lake.quarantine, export.QUARANTINE),
+    )
+    totals = retention.monthly_totals("SILVER", lake.silver)
+    return totals.union(retention.monthly_totals("QUARANTINE", lake.quarantine))

@@ -1,5 +1,7 @@
 """Lakes whose inputs are tables of an export."""
 
+from dataclasses import replace
+
 from pyspark.sql import SparkSession
 
 from assayline.session import scratch_folder
@@ -34,4 +36,5 @@ def load_once(table: Table, data_dir: str, name: str) -> None:
     """Give a job that changes a table its own copy of it, unless an earlier run did."""
     with changing(table) as change:
         if not table.has_data():
-            change.append(table, export.read_table(table.spark, data_dir, name))
+            rows = export.read_table(table.spark, data_dir, name)
+            change.append(replace(table, schema=rows.schema), rows)

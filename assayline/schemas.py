@@ -100,6 +100,8 @@ GOLD_PARTIALS = schema(
     unique_users=LONG,
 )
 
+GOLD_DAILY_STORED = schema(schema(shard_id=LONG), GOLD_PARTIALS, written_at=TIMESTAMP)
+
 AGGREGATES_DAILY = schema(GOLD_PARTIALS, distinct_users=LONG)
 
 TOP_USERS_DAILY = schema(
@@ -114,4 +116,6 @@ CHARGEBACKS = schema(
     chargeback_id=LONG, transaction_id=STRING, reported_at=TIMESTAMP, reason=STRING
 )
 
+ERASURE_REQUESTS = schema(user_id=STRING, requested_at=TIMESTAMP)
+
 FX_RATES = schema(currency=STRING, quoted_at=TIMESTAMP, usd_rate=DOUBLE)

@@ -84,6 +84,7 @@ class Settings:
     trigger_interval: str | None = None
     user_buckets: int = 16
     user_fold_epochs: int = 60
+    retention: timedelta = timedelta(days=45)
     target_file_bytes: int = 128 * 2**20
 
     def __post_init__(self) -> None:
@@ -103,8 +104,9 @@ class Settings:
         for name in ("leaderboard_depth", "user_buckets", "user_fold_epochs", "target_file_bytes"):
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1")
-        if min(self.lateness, self.dedup_hold) < timedelta(0):
-            raise ValueError("dedup_hold and lateness must not be negative")
+        for name in ("lateness", "dedup_hold", "retention"):
+            if getattr(self, name) < timedelta(0):
+                raise ValueError(f"{name} must not be negative")
         if self.hourly_volume and self.dedup_store != "table":
             raise ValueError("hourly_volume needs dedup_store='table'")
         if self.topic_format == "text" and self.starting_offsets != "earliest":
@@ -133,6 +135,10 @@ def _minutes(text: str) -> timedelta:
     return timedelta(minutes=int(text))
 
 
+def _days(text: str) -> timedelta:
+    return timedelta(days=int(text))
+
+
 def _read(environ: Mapping[str, str], variables: dict) -> dict:
     values = {}
     for variable, (field, parse) in variables.items():
@@ -181,5 +187,6 @@ _VARIABLES = {
     "TRIGGER_INTERVAL": ("trigger_interval", str),
     "USER_BUCKETS": ("user_buckets", int),
     "USER_FOLD_EPOCHS": ("user_fold_epochs", int),
+    "RETENTION_DAYS": ("retention", _days),
     "TARGET_FILE_BYTES": ("target_file_bytes", int),
 }

@@ -11,6 +11,8 @@ BRONZE = "bronze_transactions"
 SILVER = "silver_transactions"
 QUARANTINE = "quarantine_transactions"
 GOLD_PARTIALS = "gold_partials"
+GOLD_DAILY_STORED = "gold_daily_stored"
+ERASURE_REQUESTS = "erasure_requests"
 CHARGEBACKS = "chargebacks"
 FX_RATES = "fx_rates"
 
@@ -21,6 +23,8 @@ SCHEMAS = {
     SILVER: schemas.SILVER,
     QUARANTINE: schemas.QUARANTINE,
     GOLD_PARTIALS: schemas.GOLD_PARTIALS,
+    GOLD_DAILY_STORED: schemas.GOLD_DAILY_STORED,
+    ERASURE_REQUESTS: schemas.ERASURE_REQUESTS,
     CHARGEBACKS: schemas.CHARGEBACKS,
     FX_RATES: schemas.FX_RATES,
 }
