@@ -73,6 +73,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         export.BRONZE: _bronze(random, silver),
         export.QUARANTINE: _quarantine(random, silver),
         export.TOPIC: _messages(random),
+        export.ERASURE_REQUESTS: [{"user_id": name} for name in (" 1007", "7", "7", "é1", "", None)],
+        export.GOLD_DAILY_STORED: _stored_gold(silver),
         export.OFFSET_COMMITS: _commits(),
         export.GOLD_PARTIALS: _partials(random),
         export.CHARGEBACKS: _chargebacks(random, silver),
@@ -212,6 +214,16 @@ def _partials(random: Random) -> list[dict]:
     return rows
 
 
+def _stored_gold(silver: list[dict]) -> list[dict]:
+    """A shard per transaction, with one date missing, one row doubled and one that is foreign."""
+    rows = [
+        row | {"shard_id": shard, "tx_count": 1, "total_amount": row["amount"]}
+        for shard, row in enumerate(silver)
+        if row["event_date"] != at(DAYS[0]).date()
+    ]
+    return [*rows, rows[0], rows[0] | {"currency": "BRL"}]
+
+
 def _chargebacks(random: Random, silver: list[dict]) -> list[dict]:
     ids = [row["transaction_id"] for row in silver[:60]] + [None, "unknown", " s70"] * 3
     rows = [

@@ -1,13 +1,14 @@
 import math
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.types import StructType
 
 from assayline.maintenance.compaction import compact
 from assayline.operators import gold
-from assayline.schemas import SILVER
+from assayline.schemas import CLEAN_TRANSACTION, SILVER
 from assayline.sources import changes
-from assayline.sources.tables import Table
 from assayline.streaming.gold import start_gold
 from assayline.streaming.queries import run_jobs
 from tests.helpers import (
@@ -68,7 +69,7 @@ def test_daily_mode_replaces_only_the_dates_that_a_batch_touches(make_lake):
 def test_daily_mode_is_not_misled_by_a_retry_or_by_compaction(lake):
     deliver(lake.silver, *FIRST_BATCH)
     deliver(lake.silver, *SECOND_BATCH)
-    with failing(Table, "overwrite_partitions", 1), pytest.raises(StreamingQueryException):
+    with failing(changes, "_move_data", 1), pytest.raises(StreamingQueryException):
         run_jobs(lake, start_gold)
     run_jobs(lake, start_gold)
     compact(lake.silver, lake.settings.target_file_bytes)
@@ -100,3 +101,36 @@ def test_an_empty_batch_writes_nothing(make_lake, tmp_path, mode):
     add_file(lake.silver.path, SILVER, [])
     run_jobs(lake, start_gold)
     assert not (tmp_path / "gold").exists()
+
+
+def test_daily_mode_opens_no_silver_file_twice_and_copes_with_a_falling_sum(make_lake):
+    lake = make_lake(leaderboard_depth=1)
+    deliver(lake.silver, *FIRST_BATCH)
+    run_jobs(lake, start_gold)
+    for name in data_files(lake.silver):
+        Path(lake.silver.path, name).write_text("made up: no longer Parquet")
+    deliver(lake.silver, payment("u3", 1.0))
+    run_jobs(lake, start_gold)
+    assert rows_of(lake.top_users_daily.read(), *BOARD) == [("u1", 60.0, 1)]
+
+    deliver(lake.silver, payment("u1", -55.0))
+    run_jobs(lake, start_gold)
+    assert rows_of(lake.top_users_daily.read(), *BOARD) == [("u2", 50.0, 1)]
+    assert rows_of(lake.aggregates_daily.read(), "total_amount", "distinct_users") == [(56.0, 3)]
+
+
+def test_both_modes_follow_a_table_without_arrival_columns(spark, make_lake):
+    lake = make_lake(gold_mode="both")
+    for batch in (FIRST_BATCH, SECOND_BATCH):
+        columns = StructType(CLEAN_TRANSACTION.fields[:-1])
+        add_file(f"{lake.silver.path}/event_date=2024-01-01", columns, batch)
+        run_jobs(lake, start_gold)
+    assert rows_of(lake.aggregates_per_batch.read(), "batch_id", "tx_count") == [(0, 2), (1, 2)]
+    assert values_of(lake.aggregates_daily.read(), "tx_count") == [4]
+    compact(lake.silver, lake.settings.target_file_bytes)
+    assert spark.read.parquet(lake.silver.path).columns == CLEAN_TRANSACTION.names
+
+
+def test_a_session_that_is_not_set_up_for_delta_is_refused(make_lake):
+    with pytest.raises(ValueError, match="--conf spark.sql.extensions=io.delta"):
+        make_lake(table_format="delta")

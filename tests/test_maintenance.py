@@ -124,6 +124,7 @@ def test_a_refresh_equals_a_rebuild_and_leaves_other_dates_unwritten(spark, lake
     new_rows = [transaction("c", user_id="2"), transaction("d", currency="EUR")]
     additions = frame(spark, SILVER, new_rows)
 
+    refresh_for_additions(lake, additions)
     report = refresh_for_additions(lake, additions)
 
     assert rows_of(report.drop("event_date")) == [

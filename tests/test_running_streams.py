@@ -6,13 +6,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from assayline.cli import JOBS
 from assayline.plans.ingest import stream_progress_monitor
 from assayline.sources.export import TOPIC, read_table
 from assayline.streaming import gold
 from assayline.streaming.bronze import start_bronze
 from assayline.streaming.monitor import progress_report, recording_progress
 from assayline.streaming.queries import run_jobs
-from assayline.streaming.silver import start_silver
+from assayline.streaming.silver import start_quarantine, start_silver
 from tests.helpers import deliver, failing, json_body, message, naive, rows_of, transaction
 
 STAGES = (start_bronze, start_silver, gold.start_gold)
@@ -42,7 +43,7 @@ def test_stages_that_start_on_empty_layers_pick_up_new_partitions(make_lake):
 def test_one_failing_job_stops_the_others(spark, make_lake):
     lake = make_lake(trigger_interval="200 milliseconds")
     deliver(lake.silver, transaction("a"))
-    with failing(gold, "refresh_gold"), pytest.raises(StreamingQueryException):
+    with failing(gold, "_stage_days"), pytest.raises(StreamingQueryException):
         run_jobs(lake, *STAGES)
     assert spark.streams.active == []
 
@@ -70,8 +71,15 @@ def test_monitor_follows_a_replay_through_all_stages(spark, awkward_dir):
 
     assert sum(of_job("bronze", "input_rows")) == read_table(spark, awkward_dir, TOPIC).count()
     assert of_job("silver", "input_rows") == of_job("bronze", "input_rows")
-    assert of_job("silver", "state_rows")[-1] == sum(of_job("gold", "input_rows"))
-    cutoffs = [None, naive("2024-04-05 21:00"), naive("2024-04-05 23:00")]
-    assert of_job("silver", "cutoff_ts") == cutoffs
+    assert of_job("silver_ids", "state_rows") == of_job("gold", "input_rows")
+    assert of_job("silver", "cutoff_ts") == [naive("2024-04-05 23:00")]
     for figures in rows_of(progress, "duration_ms", "rows_per_second", "backlog_seconds"):
         assert min(figures) > 0
+
+
+def test_every_job_reports_the_rows_that_were_delivered(lake):
+    deliver(lake.topic.table, *[message(n, json_body(transaction(str(n)))) for n in range(7)])
+    with recording_progress(lake):
+        run_jobs(lake, *JOBS.values(), start_quarantine)
+    reported = rows_of(progress_report(lake), "job", "input_rows")
+    assert len(reported) == len(JOBS) + 1 and reported == [(job, 7) for job, _ in reported]

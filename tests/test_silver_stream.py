@@ -12,6 +12,7 @@ from assayline.streaming.hourly_volume import hourly_volume_table
 from assayline.streaming.queries import run_jobs
 from assayline.streaming.silver import batch_outcomes, start_silver
 from tests.helpers import (
+    Interrupted,
     add_file,
     data_files,
     deliver,
@@ -64,7 +65,7 @@ def test_neither_an_invalid_nor_a_late_row_uses_up_an_id_or_moves_the_cutoff(lak
     assert "batch 4: 1 rows DUPLICATE" in caplog.messages
 
 
-def test_a_batch_that_spans_micro_batches_keeps_its_cutoff_and_revises_no_hour(make_lake):
+def test_a_batch_that_spans_micro_batches_keeps_its_cutoff_and_supplements_its_hours(make_lake):
     lake = make_lake(hourly_volume=True)
     deliver(lake.bronze, transaction("a", "10:00", batch_id=1))
     run_batch(lake, 2, transaction("b", "20:00"))
@@ -73,17 +74,28 @@ def test_a_batch_that_spans_micro_batches_keeps_its_cutoff_and_revises_no_hour(m
     assert values_of(lake.silver.read()) == ["a", "b", "c"]
     assert rows_of(batch_outcomes(lake)) == [(1, "ACCEPTED", 1), (2, "ACCEPTED", 2), (2, "LATE", 1)]
     hours = hourly_volume_table(lake).read()
-    assert rows_of(hours, "hour_start", "tx_count") == [(naive("10:00"), 1)]
+    assert rows_of(hours, "hour_start", "tx_count") == [(naive("10:00"), 1)] * 2
 
 
-def test_a_backlog_can_be_worked_off_in_small_steps(make_lake):
-    lake = make_lake(max_bytes_per_trigger=1)
-    for name in "aab":
-        deliver(lake.bronze, transaction(name))
-    run_jobs(lake, start_silver)
+def test_the_state_store_keeps_the_first_copy_and_accounts_for_every_row(make_lake):
+    lake = make_lake(dedup_store="state")
+    first = [transaction("a", "12:00", amount=2.0), transaction("a", "12:30"), transaction(None)]
+    with failing(silver, "_start_id_store"), pytest.raises(Interrupted):
+        run_batch(lake, 1, *first)
+    run_batch(lake, 2, transaction("a", "11:00"), transaction("b", "10:30"))
+    run_batch(lake, 3, transaction("a", "13:00"), transaction("b", "13:00", amount=3.0))
 
-    assert values_of(lake.batch_metrics.read(), "epoch") == [0, 1, 2]
-    assert rows_of(batch_outcomes(lake)) == [(0, "ACCEPTED", 2), (0, "DUPLICATE", 1)]
+    kept = rows_of(lake.silver.read(), "transaction_id", "amount", "batch_id")
+    assert kept == [("a", 2.0, 1), ("b", 3.0, 3)]
+    assert rows_of(batch_outcomes(lake)) == [
+        (1, "ACCEPTED", 1),
+        (1, "DUPLICATE", 1),
+        (1, "MISSING_TRANSACTION_ID", 1),
+        (2, "DUPLICATE", 1),
+        (2, "LATE", 1),
+        (3, "ACCEPTED", 1),
+        (3, "DUPLICATE", 1),
+    ]
 
 
 def test_bounded_deduplication_forgets_ids_that_no_longer_block(spark, make_lake):

@@ -10,7 +10,7 @@ from assayline.operators import dedup, gold
 from assayline.operators.components import connected_components
 from assayline.operators.messages import decode_messages
 from assayline.operators.ordering import magnitude_band, running_sums, values_at, with_previous
-from assayline.operators.skew import has_hot_key, join_lookup
+from assayline.operators.skew import has_hot_key, join_lookup, possible_matches
 from assayline.operators.validation import valid_rows
 from assayline.schemas import DOUBLE, LONG, SILVER, STRING, schema
 from assayline.sources import export
@@ -106,15 +106,6 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     assert rows_of(labels) == [(node, min(group)) for group in groups for node in group]
 
 
-def test_thinning_keeps_the_newest_copy_of_each_id(spark):
-    rows = [transaction("hot", "10:00")] * 99 + [transaction("hot", "11:00"), transaction("cold")]
-    thinned = dedup.thin_copies(frame(spark, SILVER, rows).coalesce(1))
-    assert rows_of(thinned, "transaction_id", "timestamp") == [
-        ("cold", "2024-01-01T10:00:00Z"),
-        ("hot", "2024-01-01T11:00:00Z"),
-    ]
-
-
 def test_copies_and_leaders_are_cut_down_before_the_shuffle(spark, sample_dir):
     bronze = export.read_table(spark, sample_dir, export.BRONZE)
     unique = dedup.earliest_versions(valid_rows(bronze))
@@ -130,12 +121,16 @@ def test_decoding_needs_no_shuffle_and_parses_the_fields_once(spark, sample_dir)
     assert plan.count("from_json(StructField") == 1
 
 
-def test_a_small_batch_filters_the_stored_ids_without_shuffling_them(spark, sample_dir):
+@pytest.mark.usefixtures("skew_paths")
+def test_a_batch_too_large_to_broadcast_screens_the_stored_ids_before_any_shuffle(spark, sample_dir):
     stored = export.read_table(spark, sample_dir, export.SILVER)
-    matches = dedup.possible_matches(stored, frame(spark, SILVER, [transaction("a")]))
-    plan = physical_plan(matches.select("transaction_id"))
-    assert "hashpartitioning" not in plan
-    assert "ReadSchema: struct<transaction_id:string>" in plan
+    known = values_of(stored)[::20]
+    incoming = frame(spark, SILVER, map(transaction, [*known, *map(str, range(2000))]))
+    matches = possible_matches(stored, incoming).select("transaction_id")
+    of_stored, _, _ = physical_plan(matches).partition("BroadcastExchange")
+    assert "ReadSchema: struct<transaction_id:string>" in of_stored and "Exchange" not in of_stored
+    passed = set(values_of(matches))
+    assert set(known) <= passed and len(passed) < 1.2 * len(known)
 
 
 def test_reading_some_dates_opens_no_other_files(lake):

@@ -3,14 +3,14 @@ import math
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from assayline.sources.tables import Table
+from assayline.sources import changes
 from assayline.streaming.daily_limits import breaches_table, start_daily_limits
 from assayline.streaming.queries import run_jobs
 from assayline.streaming.reject_recovery import recoveries_table, start_reject_recovery
 from assayline.streaming.sessions import sessions_table, start_sessions
 from assayline.streaming.user_totals import start_user_totals, user_totals_table
 from assayline.streaming.velocity_alerts import start_velocity_alerts, velocity_alerts_table
-from tests.helpers import deliver, failing, naive, rows_of, transaction
+from tests.helpers import data_files, deliver, failing, naive, rows_of, transaction
 
 
 def follow(lake, job, *rows):
@@ -19,7 +19,7 @@ def follow(lake, job, *rows):
 
 
 def follow_with_a_retry(lake, job, *rows):
-    with failing(Table, "overwrite_partitions"), pytest.raises(StreamingQueryException):
+    with failing(changes, "_move_data"), pytest.raises(StreamingQueryException):
         follow(lake, job, *rows)
     run_jobs(lake, job)
 
@@ -84,3 +84,37 @@ def test_an_acceptance_alone_recovers_a_rejection_of_the_day_before(lake):
     run_jobs(lake, start_reject_recovery)
     follow(lake, start_reject_recovery, transaction("a", "2024-01-02 01:00"))
     assert rows_of(recoveries_table(lake).read(), "recovered", "wait_seconds") == [(True, 7200.0)]
+
+
+def test_an_amount_too_large_for_a_decimal_breaches_the_limit(lake):
+    follow(lake, start_daily_limits, transaction("a", amount=1e26))
+    assert rows_of(breaches_table(lake).read(), "running_amount") == [(1e26,)]
+
+
+def test_new_users_rewrite_no_file_until_a_bucket_is_due_to_be_folded(make_lake):
+    lake = make_lake(user_buckets=1, user_fold_epochs=3)
+    totals = user_totals_table(lake)
+    follow(lake, start_user_totals, transaction("a"))
+    before = data_files(totals.table)
+    follow(lake, start_user_totals, *[transaction(str(n), user_id=str(n)) for n in range(100)])
+    assert before < data_files(totals.table)
+
+    follow(lake, start_user_totals, transaction("b"))
+    assert rows_of(totals.table.read(), "tx_count") == [(1,)] * 100 + [(2,)]
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (start_sessions, sessions_table),
+        (start_velocity_alerts, velocity_alerts_table),
+        (start_reject_recovery, recoveries_table),
+    ],
+)
+def test_a_late_row_of_another_user_rewrites_no_file(lake, job, table):
+    rows = [transaction(f"{day}-{n}", f"2024-01-0{day} 10:00") for day in (1, 2) for n in range(5)]
+    deliver(lake.quarantine, *[row | {"validation_reason": "AMOUNT_NULL"} for row in rows])
+    follow(lake, job, *rows)
+    before = data_files(table(lake))
+    follow(lake, job, transaction("late", user_id="other"))
+    assert before and before <= data_files(table(lake))
