@@ -40,11 +40,11 @@ class TableRewritten(RuntimeError):
 
 
 class RewriteLog:
-    """One numbered folder per rewrite, under the table's ``_rewrites``."""
+    """One numbered folder per rewrite. It lies beside the table, where an overwrite spares it."""
 
     def __init__(self, table: Location) -> None:
         self.table = table
-        self.folder = table / "_rewrites"
+        self.folder = Location(table.spark, f"{table.path}_rewrites")
 
     def names(self) -> list[str]:
         return self.folder.data_names()

@@ -33,7 +33,7 @@ def test_reader_lag_is_measured_against_what_was_stored_by_then(spark):
     lag = topic.reader_lag(
         frame(spark, schemas.MESSAGES, stored), frame(spark, schemas.OFFSET_COMMITS, commits)
     )
-    assert [row[2:] for row in rows_of(lag)] == [(0, None, 0), (1, 1, 0), (3, 8, 5), (8, 8, 0)]
+    assert [row[2:] for row in rows_of(lag)] == [(0, None, None), (1, 1, 0), (3, 8, 5), (8, 8, 0)]
 
 
 def test_the_memory_report_forgets_by_event_time_and_ignores_late_copies(spark):
