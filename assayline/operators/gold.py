@@ -6,7 +6,7 @@ or a busy day is summed within each input partition first. Currencies are never
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayline.functions.columns import ColumnOrName, sum_or_zero
@@ -27,6 +27,11 @@ def user_totals(transactions: DataFrame, group: Sequence[ColumnOrName] = DAILY)
     )
 
 
+def added_up(*names: str) -> list[Column]:
+    """Aggregates that sum columns of totals under their own names."""
+    return [(add_cents(name) if name == "cents" else F.sum(name)).alias(name) for name in names]
+
+
 def aggregates(totals: DataFrame, group: Sequence[str] = DAILY) -> DataFrame:
     """Sum user totals up to their groups.
 
@@ -40,9 +45,7 @@ def aggregates(totals: DataFrame, group: Sequence[str] = DAILY) -> DataFrame:
 def group_sums(totals: DataFrame, group: Sequence[str] = DAILY) -> DataFrame:
     """The counts of :func:`aggregates`, with the amounts still as ``cents`` and ``finite_count``."""
     return totals.groupBy(*group).agg(
-        add_cents("cents").alias("cents"),
-        F.sum("tx_count").alias("tx_count"),
-        F.sum("finite_count").alias("finite_count"),
+        *added_up("cents", "tx_count", "finite_count"),
         sum_or_zero(F.when(F.isnotnull("user_id"), F.col("tx_count"))).alias("unique_users"),
         F.count("user_id").alias("distinct_users"),
     )

@@ -46,7 +46,7 @@ def period_rollup(silver: DataFrame) -> DataFrame:
         with_periods(totals.repartition("user_id"), ROLLUP_GRAINS)
         .withColumn("currency", F.explode(F.array("currency", F.lit(ALL_CURRENCIES))))
         .groupBy(*group, "user_id")
-        .agg(*[F.sum(name).alias(name) for name in ("cents", "tx_count", "finite_count")])
+        .agg(*gold.added_up("cents", "tx_count", "finite_count"))
     )
     one_currency = F.col("currency") != ALL_CURRENCIES
     return gold.aggregates(per_user, group).select(

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Collection, Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -95,7 +95,7 @@ def _stage_days(
                 .unionByName(changes, allowMissingColumns=True)
                 .unionByName(newcomers, allowMissingColumns=True)
                 .groupBy(*gold.DAILY)
-                .agg(*_added_up(_DAYS.names[2:]))
+                .agg(*gold.added_up(*_DAYS.names[2:]))
             )
             touched = epoch.remember("days", _DAYS, days).where(user_days.in_partitions(dates))
             epoch.replace(lake.aggregates_daily, gold.with_amounts(touched), dates)
@@ -133,10 +133,6 @@ def _contenders(
     totals = (
         added.unionByName(earlier.withColumn("is_new", F.lit(False)))
         .groupBy(*_USER_DAY)
-        .agg(*_added_up(_SUMS.names[2:]), F.every("is_new").alias("is_new"))
+        .agg(*gold.added_up(*_SUMS.names[2:]), F.every("is_new").alias("is_new"))
     )
     return epoch.materialize(totals)
-
-
-def _added_up(names: Collection[str]) -> list[Column]:
-    return [(add_cents(name) if name == "cents" else F.sum(name)).alias(name) for name in names]
