@@ -43,7 +43,7 @@ def aggregates(totals: DataFrame, group: Sequence[str] = DAILY) -> DataFrame:
 
 
 def group_sums(totals: DataFrame, group: Sequence[str] = DAILY) -> DataFrame:
-    """The counts of :func:`aggregates`, with the amounts still as ``cents`` and ``finite_count``."""
+    """The counts of :func:`aggregates`, with ``cents`` and ``finite_count`` for the amounts."""
     return totals.groupBy(*group).agg(
         *added_up("cents", "tx_count", "finite_count"),
         sum_or_zero(F.when(F.isnotnull("user_id"), F.col("tx_count"))).alias("unique_users"),

@@ -77,7 +77,8 @@ def gold_consolidate_partials(
 
 def gold_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates of stored daily Gold that are missing, orphaned, doubled or stale."""
-    return audit(read_table(spark, data_dir, GOLD_DAILY_STORED), read_table(spark, data_dir, SILVER))
+    stored = read_table(spark, data_dir, GOLD_DAILY_STORED)
+    return audit(stored, read_table(spark, data_dir, SILVER))
 
 
 def _follow_silver(spark: SparkSession, data_dir: str, work_dir: str | None, mode: str) -> Lake:

@@ -95,7 +95,7 @@ class Follower:
             if plan is None:
                 continue
             if result is None and name == self._known[-1]:
-                raise TableRewritten(f"finish the interrupted rewrite of {self.log.table.path} first")
+                raise TableRewritten(f"finish the interrupted rewrite of {self.log.table.path}")
             saved = self.checkpoint / "rewrites" / name
             if not saved.exists():
                 saved.write_text(self._respond(name, Effect(plan["effect"])))
@@ -123,7 +123,7 @@ class Follower:
             return _Response.SKIP
         if effect != Effect.ARCHIVES and self.can_start_over:
             return _Response.START_OVER
-        cause = "changed rows" if effect == Effect.CHANGES else "replaced files that it had not read"
+        cause = "changed rows" if effect == Effect.CHANGES else "replaced files it had not read"
         raise TableRewritten(
             f"the job at {self.checkpoint.path} can't go on: a rewrite of {self.log.table.path}"
             f" {cause}. Start it again with a new checkpoint and new output folders."
@@ -132,12 +132,16 @@ class Follower:
     def _has_read_replaced_files(self, name: str) -> bool:
         """Look the files up in the logs that Spark's file sources keep in the checkpoint."""
         spark = self.checkpoint.spark
-        commits = [int(name) for name in (self.checkpoint / "commits").names() if name.isdigit()]
+        commits = [int(file) for file in (self.checkpoint / "commits").names() if file.isdigit()]
         if not commits:
             return False
         in_table = F.substring_index("path", "/", -2).alias("file")
-        replaced = spark.read.schema("path string").parquet((self.log.folder / name / "replaced").path)
-        unread = replaced.where(~_write_job(F.col("path")).isin(self._skipped_jobs)).select(in_table)
+        unread = (
+            spark.read.schema("path string")
+            .parquet((self.log.folder / name / "replaced").path)
+            .where(~_write_job(F.col("path")).isin(self._skipped_jobs))
+            .select(in_table)
+        )
         # After two lines of metadata, an offsets file has one line for each source.
         positions = (self.checkpoint / f"offsets/{max(commits)}").read_text().splitlines()[2:]
         for source, position in enumerate(positions):

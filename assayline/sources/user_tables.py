@@ -39,7 +39,8 @@ class UserTable:
         buckets = self._settings.user_buckets
         folds, since_fold = divmod(version + 1, self._settings.user_fold_epochs)
         bucket = F.pmod(F.xxhash64("user_id"), buckets)
-        rows = self.table.conform(rows.withColumns({"version": F.lit(version), "user_bucket": bucket}))
+        rows = rows.withColumns({"version": F.lit(version), "user_bucket": bucket})
+        rows = self.table.conform(rows)
         if not since_fold:
             due = [str(folds % buckets)]
             is_due = self.table.in_partitions(due)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from assayline.functions.money import add_cents, to_amount
+from assayline.functions.money import to_amount
 from assayline.operators import gold
 from assayline.operators.skew import possible_matches
 from assayline.schemas import CENTS, DATE, LONG, STRING, schema
@@ -88,7 +88,8 @@ def _stage_days(
 
         def stage_aggregates() -> None:
             changes = gold.group_sums(added).drop("distinct_users")
-            newcomers = totals.groupBy(*gold.DAILY).agg(F.count_if("is_new").alias("distinct_users"))
+            new_users = F.count_if(F.col("is_new") & F.isnotnull("user_id"))
+            newcomers = totals.groupBy(*gold.DAILY).agg(new_users.alias("distinct_users"))
             days = (
                 epoch.recall("days", _DAYS)
                 .where(~is_forgotten)

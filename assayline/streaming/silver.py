@@ -107,8 +107,11 @@ def _stage_unseen(lake: Lake, unseen: DataFrame, epoch: Epoch) -> None:
     accepted = dedup.first_arrivals(copies.join(unseen, "transaction_id", "left_semi"))
     with cached(accepted):
         epoch.append(lake.silver, accepted)
-        claims = accepted.select("epoch", "batch_id", _claim()).groupBy("epoch", "batch_id", "outcome")
-        counts = claims.agg(F.sum("rows").alias("row_count"), F.lit(None).alias("cutoff_ts"))
+        counts = (
+            accepted.select("epoch", "batch_id", _claim())
+            .groupBy("epoch", "batch_id", "outcome")
+            .agg(F.sum("rows").alias("row_count"), F.lit(None).alias("cutoff_ts"))
+        )
         epoch.append(lake.batch_metrics, counts)
 
 
@@ -214,6 +217,8 @@ def _count_outcomes(timed: DataFrame, accepted: DataFrame) -> DataFrame:
 
 def _claim() -> Column:
     """Two entries of ``outcome`` and ``rows`` that turn one duplicate into an accepted row."""
-    entries = ((ACCEPTED, 1), (DUPLICATE, -1))
-    structs = [F.struct(F.lit(name).alias("outcome"), F.lit(n).alias("rows")) for name, n in entries]
-    return F.inline(F.array(*structs))
+
+    def entry(outcome: str, rows: int) -> Column:
+        return F.struct(F.lit(outcome).alias("outcome"), F.lit(rows).alias("rows"))
+
+    return F.inline(F.array(entry(ACCEPTED, 1), entry(DUPLICATE, -1)))

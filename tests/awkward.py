@@ -17,6 +17,7 @@ DAYS = ["2023-12-30", "2023-12-31", "2024-01-01", "2024-01-02", "2024-01-08", "2
 
 # The last two sort differently by code point and by UTF-16 unit.
 USERS = ["1007"] * 8 + [str(n) for n in range(12)] + ["007", "7\t", "É1", "é1", "～", "\U0001f600"]
+ERASED = [" 1007", "7", "7", "é1", "", None]
 AMOUNTS = [50.0] * 8 + [0.1, 0.2, 0.3, 0.004, 1.005, 19.99, 500.0, 2500.0, 5000.0, 3e6, 1e12]
 NOT_FINITE = [math.nan, math.inf]
 CURRENCIES = ["USD"] * 4 + ["EUR", "ARS"]
@@ -73,7 +74,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         export.BRONZE: _bronze(random, silver),
         export.QUARANTINE: _quarantine(random, silver),
         export.TOPIC: _messages(random),
-        export.ERASURE_REQUESTS: [{"user_id": name} for name in (" 1007", "7", "7", "é1", "", None)],
+        export.ERASURE_REQUESTS: [{"user_id": name} for name in ERASED],
         export.GOLD_DAILY_STORED: _stored_gold(silver),
         export.OFFSET_COMMITS: _commits(),
         export.GOLD_PARTIALS: _partials(random),

@@ -59,7 +59,7 @@ def test_a_compaction_is_no_news_to_jobs_that_have_caught_up(make_lake):
     compact(lake.silver, LARGE)
     run_jobs(lake, start_user_totals)
     assert rows_of(user_totals_table(lake).read(), "tx_count", "amount_sum") == [(3, 30.0)]
-    with pytest.raises(TableRewritten, match="files that it had not read"):
+    with pytest.raises(TableRewritten, match="files it had not read"):
         run_jobs(lake, start_sessions)
 
 

@@ -122,7 +122,7 @@ def test_decoding_needs_no_shuffle_and_parses_the_fields_once(spark, sample_dir)
 
 
 @pytest.mark.usefixtures("skew_paths")
-def test_a_batch_too_large_to_broadcast_screens_the_stored_ids_before_any_shuffle(spark, sample_dir):
+def test_a_batch_too_large_to_broadcast_screens_stored_ids_before_any_shuffle(spark, sample_dir):
     stored = export.read_table(spark, sample_dir, export.SILVER)
     known = values_of(stored)[::20]
     incoming = frame(spark, SILVER, map(transaction, [*known, *map(str, range(2000))]))
