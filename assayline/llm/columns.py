@@ -29,6 +29,11 @@ def unused_name(frame: DataFrame, name: str) -> str:
     return name
 
 
+def neutral_names(frame: DataFrame, *kept: str) -> list[str]:
+    """Names by position for all columns but the ``kept``, so that none can clash with a result."""
+    return [name if name in kept else f"_{i}" for i, name in enumerate(frame.columns)]
+
+
 def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
     """Add a struct's fields as columns. They replace columns of the same names."""
     name = unused_name(frame, "fields")
@@ -50,15 +55,22 @@ def sliced_udf(
     return F.arrow_udf(in_slices, schema).asNondeterministic()
 
 
-def without_spans(text: Column, spans: Column) -> Column:
-    """The bytes of ``text`` that lie outside ``spans``."""
-    data = text.cast("binary")
-    starts = F.array_prepend(spans["stop"], F.lit(0).cast("long"))
-    stops = F.array_append(spans["start"], F.octet_length(text).cast("long"))
-    pieces = F.zip_with(
-        starts, stops, lambda start, stop: F.substring(data, start + 1, stop - start).cast("string")
-    )
-    return F.array_join(pieces, "").cast("binary")
+def without_spans(text: Column, spans: Column, whole_characters: bool = False) -> Column:
+    """The bytes of ``text`` outside ``spans``; optionally also partly covered characters."""
+
+    def remainder(data: Column) -> Column:
+        span_starts, span_stops = spans["start"], spans["stop"]
+        if whole_characters:
+            span_starts = F.transform(span_starts, lambda at: _to_boundary(data, at, 1))
+            span_stops = F.transform(span_stops, lambda at: _to_boundary(data, at, -1))
+            span_stops = F.zip_with(span_starts, span_stops, lambda a, b: F.greatest(a, b))
+        starts = F.array_prepend(span_stops, F.lit(0).cast("long"))
+        stops = F.array_append(span_starts, F.length(data).cast("long"))
+        pieces = F.zip_with(starts, stops, lambda a, b: F.substring(data, a + 1, b - a))
+        return F.array_join(pieces.cast("array<string>"), "").cast("binary")
+
+    # As a lambda's argument, the bytes are copied once and not for every span.
+    return F.transform(F.array(text.cast("binary")), remainder)[0]
 
 
 def cut_spans(docs: DataFrame, spans: Column) -> DataFrame:
@@ -67,22 +79,9 @@ def cut_spans(docs: DataFrame, spans: Column) -> DataFrame:
     A character that a span covers only in part stays whole. A document that loses all of its text
     is dropped; one without spans is unchanged, even if it is null or empty.
     """
-    data = F.col("text").cast("binary")
-
-    def to_boundary(position: Column, step: int) -> Column:
-        # A character has at most three continuation bytes, which lie from 0x80 to 0xBF.
-        moved = position + 3 * step
-        for nearer in (position + 2 * step, position + step, position):
-            inside = F.substring(data, nearer + 1, 1).between(F.lit(b"\x80"), F.lit(b"\xbf"))
-            moved = F.when(inside, moved).otherwise(nearer)
-        return moved
-
-    def whole_characters(span: Column) -> Column:
-        start, stop = to_boundary(span["start"], 1), to_boundary(span["stop"], -1)
-        return F.struct(start.alias("start"), F.greatest(start, stop).alias("stop"))
-
-    rest = without_spans(F.col("text"), F.transform(spans, whole_characters)).cast("string")
-    covers_all = F.exists(spans, lambda span: span["stop"] - span["start"] == F.octet_length(data))
+    rest = without_spans(F.col("text"), spans, whole_characters=True).cast("string")
+    size = F.octet_length("text")
+    covers_all = F.exists(spans, lambda span: span["stop"] - span["start"] == size)
     docs = docs.where(~covers_all).withColumn(
         "text", F.when(F.size(spans) > 0, rest).otherwise(F.col("text"))
     )
@@ -90,3 +89,12 @@ def cut_spans(docs: DataFrame, spans: Column) -> DataFrame:
         return docs
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
     return docs.withColumn("n_chars", F.when(F.size(spans) > 0, length).otherwise(F.col("n_chars")))
+
+
+def _to_boundary(data: Column, position: Column, step: int) -> Column:
+    """Step past a character's continuation bytes: at most three, which lie from 0x80 to 0xBF."""
+    moved = position + 3 * step
+    for nearer in (position + 2 * step, position + step, position):
+        inside = F.substring(data, nearer + 1, 1).between(F.lit(b"\x80"), F.lit(b"\xbf"))
+        moved = F.when(inside, moved).otherwise(nearer)
+    return moved

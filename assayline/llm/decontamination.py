@@ -26,7 +26,14 @@ from assayline.llm.arrays import (
     struct_column,
     sum_by,
 )
-from assayline.llm.columns import SPANS, cut_spans, sliced_udf, unused_name, with_fields
+from assayline.llm.columns import (
+    SPANS,
+    cut_spans,
+    neutral_names,
+    sliced_udf,
+    unused_name,
+    with_fields,
+)
 from assayline.llm.fm_index import FMIndex
 from assayline.llm.texts import LETTERS_AND_DIGITS, Words, split_words
 from assayline.session import materialize
@@ -61,9 +68,21 @@ def find_contamination(
     however often its id is repeated; one without an id hits words but isn't listed. Other columns
     are kept unless a new one has their name.
     """
+    items = benchmark.select(F.col("item_id").cast("string"), "text").distinct()
+    size = items.agg(sum_or_zero(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
+    parts = max(ceil(size / benchmark_bytes), 1)
+
     name = unused_name(docs, "found")
-    found = _search(docs, benchmark, name, window, percent, shard_bytes, benchmark_bytes)
-    return with_fields(found, F.col(name)).drop(name)
+    docs = docs.withColumn(name, F.from_json(F.lit('{"item_ids": [], "spans": []}'), _FINDINGS))
+    for part in range(parts):
+        if part:
+            docs = materialize(docs, "contamination")
+        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), parts) == part)
+        phrases = _Phrases.of(chosen.toArrow(), window)
+        shared = docs.sparkSession.sparkContext.broadcast(tuple(phrases))
+        search = sliced_udf(partial(_search_shard, shared, percent), _FINDINGS, shard_bytes)
+        docs = docs.withColumn(name, search("text", f"{name}.spans", f"{name}.item_ids"))
+    return with_fields(docs, F.col(name)).drop(name)
 
 
 def decontaminate(
@@ -74,38 +93,13 @@ def decontaminate(
     The rest keep their columns, and their text too, unless ``cut_other_spans`` asks to remove the
     passages that were too small a share to condemn the document.
     """
-    names = [name if name in ("text", "n_chars") else f"_{i}" for i, name in enumerate(docs.columns)]
+    names = neutral_names(docs, "text", "n_chars")
     kept = find_contamination(docs.toDF(*names), benchmark, **options).where("NOT contaminated")
     if cut_other_spans:
         kept = cut_spans(kept, F.col("spans"))
     return kept.select(*names).toDF(*docs.columns)
 
 
-def _search(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    name: str,
-    window: int,
-    percent: int,
-    shard_bytes: int,
-    benchmark_bytes: int,
-) -> DataFrame:
-    items = benchmark.select(F.col("item_id").cast("string"), "text").distinct()
-    size = items.agg(sum_or_zero(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
-    parts = max(ceil(size / benchmark_bytes), 1)
-    found = F.col(name)
-    docs = docs.withColumn(name, F.from_json(F.lit('{"item_ids": [], "spans": []}'), _FINDINGS))
-    for part in range(parts):
-        if part:
-            docs = materialize(docs, "contamination")
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), parts) == part)
-        phrases = _Phrases.of(chosen.toArrow(), window)
-        shared = docs.sparkSession.sparkContext.broadcast(tuple(phrases))
-        search = sliced_udf(partial(_search_shard, shared, percent), _FINDINGS, shard_bytes)
-        docs = docs.withColumn(name, search("text", found["spans"], found["item_ids"]))
-    return docs
-
-
 class _Phrases(NamedTuple):
     """The windows of some items, as ranges of the items' words."""
 

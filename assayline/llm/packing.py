@@ -70,13 +70,12 @@ def pack_examples(
 
     ``tokenizer_file`` is read where the application starts; a relative path is looked up in the
     folder that ``TOKENIZER_DIR`` names. Null texts and prompts are empty. Every row is packed,
-    whatever its ``doc_id``. Of equally good pieces, the first goes first. Other columns are dropped.
+    whatever its ``doc_id``. Ties go to the earlier piece. Other columns are dropped.
     """
     definition = Path(os.environ.get("TOKENIZER_DIR", ""), tokenizer_file).read_text("utf-8")
     shared = examples.sparkSession.sparkContext.broadcast(definition)
-    rows = examples.select(
-        F.col("doc_id").cast("long"), (F.col(prompt) if prompt else F.lit("")).alias("prompt"), "text"
-    )
+    prompts = F.col(prompt) if prompt else F.lit("")
+    rows = examples.select(F.col("doc_id").cast("long"), prompts.alias("prompt"), "text")
     # In a fixed order, a task that is run again builds the same sequences.
     rows = rows.sortWithinPartitions(*rows.columns)
     return rows.mapInArrow(partial(_pack_partition, shared, end_id, limits, pool_tokens), PIECES)
@@ -101,7 +100,7 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 def place_pieces(lengths: np.ndarray, prompts: np.ndarray, limits: Limits) -> np.ndarray:
     """Pack one pool. Returns rows of example, start, length, loss tokens, sequence and offset."""
     waiting = _Waiting(limits)
-    for example, (length, prompt) in enumerate(zip(lengths.tolist(), prompts.tolist(), strict=True)):
+    for example, (length, prompt) in enumerate(np.column_stack([lengths, prompts]).tolist()):
         start = 0
         while start < length:
             free_of_loss = max(prompt - start, 0)
@@ -189,7 +188,7 @@ def _pack_partition(
                 "doc_tokens": lengths[example],
                 "sequence_id": next_sequence + sequence,
                 "offset": offset,
-                "ids": binary_column(ids.flatten().to_numpy().astype("<u4", copy=False), 4 * length),
+                "ids": binary_column(np.asarray(ids.flatten(), "<u4"), 4 * length),
             }
         )
         next_sequence += sequence.max() + 1

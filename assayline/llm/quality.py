@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
@@ -46,9 +47,8 @@ class OrdinalModel:
     def predict(self, texts: pa.Array, grade: float) -> pa.StructArray:
         """Each text's expected grade, and its probability of having ``grade`` or a higher one."""
         rows, slots, values = _features(texts)
-        weights = np.zeros(2**_HASH_BITS, np.float32)
-        weights[self.slots] = self.weights
-        scores = sum_by(rows, weights[slots] * values, len(texts))
+        weights = np.append(self.weights, 0)[pd.Index(self.slots).get_indexer(slots)]
+        scores = sum_by(rows, weights * values, len(texts))
         cuts = np.concatenate([[-np.inf], self.thresholds, [np.inf]])[: len(self.grades) + 1]
         chances = -np.diff(_sigmoid(scores[:, None] - cuts))
         unknown = np.full(len(texts), not len(self.grades))

@@ -37,7 +37,7 @@ from assayline.llm.arrays import (
     struct_column,
 )
 from assayline.llm.blocks import CELLS, Blocks, bucket_of, from_cells, records_of, to_cells
-from assayline.llm.columns import SPANS, cut_spans, unused_name
+from assayline.llm.columns import SPANS, cut_spans, neutral_names
 from assayline.llm.induced_sorting import permuted_common_prefixes, suffix_array
 from assayline.llm.texts import hash_spans, joined_bytes
 
@@ -79,7 +79,7 @@ def find_repeats(
     if length < 8:
         raise ValueError("a window must have at least 8 bytes")
     docs = docs.drop("spans")
-    names = [name if name in ("doc_id", "text") else f"_{i}" for i, name in enumerate(docs.columns)]
+    names = neutral_names(docs, "doc_id", "text")
     blocks = Blocks.of(docs.toDF(*names), block_bytes)
     count = blocks.count
 
@@ -105,8 +105,7 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
 
     Characters stay whole, ``n_chars`` is corrected, and documents with nothing left are dropped.
     """
-    spare = unused_name(docs, "own_spans")
-    found = find_repeats(docs.withColumnRenamed("spans", spare), length)
+    found = find_repeats(docs.toDF(*neutral_names(docs, "doc_id", "text", "n_chars")), length)
     return cut_spans(found, F.col("spans")).drop("spans").toDF(*docs.columns)
 
 

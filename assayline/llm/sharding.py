@@ -88,5 +88,6 @@ def _numbered(rows: DataFrame, key: str, member: str, is_large: Column) -> DataF
     """Add a ``number`` from 0 among the rows of each key, in the order of ``member``'s hash."""
     position = F.shiftrightunsigned(F.xxhash64(member), 32)
     band = F.when(is_large, F.shiftright(position * salt_count(rows), 32))
-    counted = running_sums(rows.withColumn("one", F.lit(1)), [key], [position, member], band, ["one"])
+    rows = rows.withColumn("one", F.lit(1))
+    counted = running_sums(rows, [key], [position, member], band, ["one"])
     return counted.withColumn("number", F.col("running_one") - 1)

@@ -35,7 +35,9 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str]]) -> DataFra
     return spark.range(1, numPartitions=1).select(F.inline(listed))
 
 
-def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
+def judge_pages(
+    pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None
+) -> DataFrame:
     """Judge each page (``page_id``, ``url``, ``html``) by ``rules`` (``verdict``, ``rule``).
 
     A rule is a host and a path. It fits that host and its subdomains where the URL's path starts

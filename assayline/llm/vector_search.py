@@ -20,6 +20,7 @@ from assayline.llm.arrays import owners_of, ranges
 from assayline.session import materialize
 
 INDEX = "shard int, vec_ids array<bigint>, lowest array<bigint>, depth int, slices binary"
+_SCORES = "query_id bigint, vec_id bigint, score bigint"
 
 # Sums over every subset of this many attributes are computed once and shared by all queries.
 _GROUP = 4
@@ -45,7 +46,9 @@ def build_index(vectors: DataFrame, shard_values: int = 2**19) -> DataFrame:
     return _dealt(vectors, "shard", shard_values).groupBy("shard").applyInArrow(_slice_shard, INDEX)
 
 
-def top_k(index: DataFrame, queries: DataFrame, k: int = 10, block_values: int = 2**14) -> DataFrame:
+def top_k(
+    index: DataFrame, queries: DataFrame, k: int = 10, block_values: int = 2**14
+) -> DataFrame:
     """Each quantised query's ``k`` best rows: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Ties go to the smaller ``vec_id``, and rows with the query's own id are left out. A shorter
@@ -67,7 +70,7 @@ def top_k(index: DataFrame, queries: DataFrame, k: int = 10, block_values: int =
 
     tiles = for_each(index, "block", blocks).hint("merge")
     tiles = tiles.join(for_each(blocks, "shard", index), ["shard", "block"])
-    best = tiles.mapInArrow(partial(_search_tiles, k), "query_id bigint, vec_id bigint, score bigint")
+    best = tiles.mapInArrow(partial(_search_tiles, k), _SCORES)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -118,7 +121,8 @@ def _slice_shard(rows: pa.Table) -> pa.Table:
 def _search_tiles(k: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for tile in range(len(batch)):
-            vec_ids, lowest = (batch[name][tile].values.to_numpy() for name in ("vec_ids", "lowest"))
+            vec_ids = batch["vec_ids"][tile].values.to_numpy()
+            lowest = batch["lowest"][tile].values.to_numpy()
             slices = np.frombuffer(batch["slices"][tile].as_py(), "<u8")
             sums = _subset_sums(slices.reshape(batch["depth"][tile].as_py(), len(lowest), -1))
             query_ids, vectors = batch["queries"][tile].values.flatten()
@@ -149,7 +153,7 @@ def _add(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _subset_sums(slices: np.ndarray) -> np.ndarray:
-    """From (bit, attribute, word), the sums as (bit, subset of a group's attributes, group, word)."""
+    """From (bit, attribute, word), the sums as (bit, subset of a group, group, word)."""
     depth, attributes, words = slices.shape
     members = slices.reshape(depth, attributes // _GROUP, _GROUP, words).transpose(0, 2, 1, 3)
     chosen = -(np.arange(2**_GROUP) >> np.arange(_GROUP)[:, None] & 1)

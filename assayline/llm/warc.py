@@ -16,6 +16,7 @@ from datetime import UTC, datetime
 from functools import partial
 from itertools import chain
 from typing import NamedTuple
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -62,7 +63,8 @@ def write_archives(
     target.make_folder()
 
     payload = text_or_empty("html").cast("binary")
-    records = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("sha1"))
+    records = pages.select("page_id", "url", payload.alias("payload"))
+    records = records.withColumn("sha1", F.sha1("payload"))
     originals = (
         records.where(F.length("payload") >= revisit_bytes)
         .groupBy("sha1")
@@ -124,9 +126,8 @@ def _file_system(uri: str) -> tuple[FileSystem, str]:
 def _write_archive(
     folder: str, date: str, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    pages = chain.from_iterable(
-        batch.slice(start, 256).to_pylist() for batch in batches for start in range(0, len(batch), 256)
-    )
+    runs = (batch.slice(start, 256) for batch in batches for start in range(0, len(batch), 256))
+    pages = chain.from_iterable(run.to_pylist() for run in runs)
     first = next(pages, None)
     if first is None:
         return
@@ -137,13 +138,16 @@ def _write_archive(
     with files.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as out:
         for count, page in enumerate(chain([first], pages), 1):
             out.write(zlib.compress(_format_record(page, date), wbits=_GZIP_FORMAT))
-    files.move(draft, f"{path}/{name}")
+    if files.get_file_info(f"{path}/{name}").is_file:
+        files.delete_file(draft)
+    else:
+        files.move(draft, f"{path}/{name}")
     yield pa.record_batch({"records": [count]})
 
 
 def _format_record(page: dict, date: str) -> bytes:
     def identity(page_id: int | None, url: str | None) -> tuple[str, str]:
-        uri = re.sub(r"[\x00-\x20\x7f]", lambda found: f"%{ord(found[0]):02X}", url or "about:blank")
+        uri = re.sub(r"[\x00-\x20\x7f]", lambda found: quote(found[0]), url or "about:blank")
         name = f"{uri} {page_id} {page['sha1']} {date}"
         return f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>", uri
 
@@ -215,7 +219,7 @@ class _Archive:
         return None
 
     def _decode(self, start: int) -> _Record | None:
-        """The record at ``start``, if its header, its length and the member's checksum are sound."""
+        """The record at ``start``, if its header, its length and its checksum are sound."""
         decoder, data, position = zlib.decompressobj(_GZIP_FORMAT), bytearray(), start
         while not decoder.eof:
             chunk = self._read(position, _DECODE_BYTES)
@@ -259,8 +263,8 @@ def _read_splits(split_bytes: int, splits: Iterable[pa.RecordBatch]) -> Iterator
                 if record.headers.get("content-type", "").startswith("application/http"):
                     head, _, payload = payload.partition(_BLANK_LINE)
                     http_headers = head.decode(errors="replace")
-                kind = record.headers.get("warc-type")
-                rows.append((split["path"], record.start, kind, record.headers, http_headers, payload))
+                address = (split["path"], record.start, record.headers.get("warc-type"))
+                rows.append((*address, record.headers, http_headers, payload))
                 size += len(payload) + 1000
                 if size >= _BATCH_BYTES:
                     yield pa.record_batch(list(zip(*rows, strict=True)), schema=schema)

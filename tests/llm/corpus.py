@@ -18,7 +18,8 @@ CLASHING = ["block", "spans", "fingerprint", "node", "fields", "found", "row", "
 
 def words(seed: int, count: int) -> list[str]:
     random = Random(seed)
-    return ["".join(random.choices("abcdeéilmnñorstu", k=random.randint(2, 9))) for _ in range(count)]
+    letters = "abcdeéilmnñorstu"
+    return ["".join(random.choices(letters, k=random.randint(2, 9))) for _ in range(count)]
 
 
 def prose(seed: int, count: int = 60) -> str:

@@ -12,6 +12,7 @@ from assayline.llm.fm_index import FMIndex
 from tests.helpers import physical_plan, rows_of
 from tests.llm.corpus import CLASHING, documents, prose, sql_rows, table, with_clashing_columns
 
+SYMBOLS = st.integers(1, 3)
 WORD = re.compile(rb"[a-z0-9\x80-\xff]+")
 
 
@@ -42,7 +43,7 @@ def findings_by_brute_force(text, items, window):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.integers(1, 3), max_size=200), st.lists(st.integers(1, 3), min_size=1, max_size=4))
+@given(st.lists(SYMBOLS, max_size=200), st.lists(SYMBOLS, min_size=1, max_size=4))
 def test_the_index_locates_every_occurrence(text, phrase):
     text = [*text, 3]
     index = FMIndex(np.array(text), sample_rate=5)
@@ -56,7 +57,8 @@ def test_findings_match_brute_force(spark, options):
     random = Random(0)
 
     def text(count):
-        return "".join(random.choice("aAbcÉé7") + random.choice([" ", ", ", "\n_"]) for _ in range(count))
+        gaps = random.choices([" ", ", ", "\n_"], k=count)
+        return "".join(random.choice("aAbcÉé7") + gap for gap in gaps)
 
     items = [(n, text(random.randint(5, 9))) for n in range(8, 22)]
     items += [(1, None), (2, "?!"), (3, "Solo"), (4, "solo"), (None, "no id"), (3, "two words")]

@@ -64,7 +64,7 @@ def test_scores_match_the_recursive_definition(spark, order, block_bytes):
     model = PlainModel([text for (_, text), held in zip(rows, held_out) if not held], order)
     docs = with_clashing_columns(documents(spark, rows))
     scores = score_documents(docs, F.col("doc_id") % 3 == 1, order, block_bytes=block_bytes)
-    expected = [(doc_id, held, *model.figures(text)) for (doc_id, text), held in zip(rows, held_out)]
+    expected = [(n, held, *model.figures(text)) for (n, text), held in zip(rows, held_out)]
     assert_same_rows(rows_of(scores), expected)
 
 

@@ -45,7 +45,8 @@ def test_an_example_that_fits_is_cut_only_to_avoid_padding():
 def test_instruction_examples_come_back_whole_and_within_all_limits(spark, tokenizer, padding):
     # The prompts and answers are made up.
     pairs = [(prose(n, n % 25), prose(-n, n % 13)) for n in range(80)] + [(None, None)] * 9
-    pairs += [("", prose(1, 3000)), ("It's ΟΔΟΣ\u00a0x", "e\u0301 \u0301<|endoftext|>\x1c\x00 9.5\n")]
+    pairs += [("", prose(1, 3000)), ("Ça? ÉTÉ!!", "can't. !'s")]
+    pairs += [("It's ΟΔΟΣ\u00a0x", "e\u0301 \u0301<|endoftext|>\x1c\x00 9.5\n")]
     rows = [(n, *pair) for n, pair in enumerate(pairs)]
     examples = with_clashing_columns(table(spark, "doc_id bigint, ask string, text string", rows))
     limits = Limits(tokens=64, segments=3, loss_tokens=40, padding=padding)

@@ -15,7 +15,8 @@ TABLES = ("documents", "labels", "benchmark", "pages", "embeddings")
 def test_each_stage_catches_its_own_cases_and_spares_the_rest(spark, sample_dir, tmp_path):
     sample, labels = (pq.read_table(Path(sample_dir, f"{name}.parquet")) for name in TABLES[:2])
     clean = {row["doc_id"] for row in labels.to_pylist() if row["quality"] and not row["toxic"]}
-    long_rows = [row for row in sample.to_pylist() if row["doc_id"] in clean and row["n_chars"] > 3000]
+    long_rows = [row for row in sample.to_pylist() if row["n_chars"] > 3000]
+    long_rows = [row for row in long_rows if row["doc_id"] in clean]
     # Made-up documents: clean prose in reverse word order, which occurs nowhere in the sample.
     a, b, c, d = (" ".join(row["text"].split()[200:0:-1]) for row in long_rows[:4])
     item = " ".join(d.split()[50:80])

@@ -51,13 +51,14 @@ def test_suffixes_and_common_prefixes(pieces):
 def test_spans_match_brute_force(spark, options):
     random, passage = Random(0), prose(0, 40)
     texts = [None, "", "short", "short", "x" * 99, "y" * 100, "y" * 101, "ab " * 20_000]
-    texts += [f"{prose(n, 20)}{passage[random.randrange(60) :]}{prose(-n, 9)}" for n in range(1, 60)]
+    texts += [prose(n, 20) + passage[random.randrange(60) :] + prose(-n, 9) for n in range(1, 60)]
     texts += ["".join(random.choices("ab", weights=[30, 1], k=600)) for _ in range(20)]
     texts += [prose(99, 9000), passage[:80], passage[80:160], *[prose(7, 50)] * 5]
     rows = list(zip(random.sample(range(-50, 500), len(texts)), texts, strict=True))
 
     found = find_repeats(documents(spark, rows), **options).toArrow().to_pydict()
-    assert dict(zip(found["doc_id"], found["spans"])) == spans_by_brute_force(rows, options["length"])
+    expected = spans_by_brute_force(rows, options["length"])
+    assert dict(zip(found["doc_id"], found["spans"])) == expected
 
 
 def test_removal_keeps_characters_and_columns_whole(spark):

@@ -12,6 +12,8 @@ from assayline.llm.sharding import assign_shards, schedule
 from tests.helpers import rows_of
 from tests.llm.corpus import sample_rows, table, with_clashing_columns
 
+SIZES = st.integers(0, 12) | st.integers(0, 900)
+
 
 def one_by_one(sizes, shards):
     """How many groups of each size each shard takes, if every group goes through the heap."""
@@ -35,7 +37,7 @@ def assert_scheduled(rows, shards):
 
 
 @settings(deadline=None, database=None)
-@given(st.dictionaries(st.integers(0, 12) | st.integers(0, 900), st.integers(1, 60)), st.integers(1, 9))
+@given(st.dictionaries(SIZES, st.integers(1, 60)), st.integers(1, 9))
 def test_runs_of_equal_sizes_are_scheduled_as_single_groups_would_be(counts, shards):
     taken = Counter()
     for size, shard, count in schedule(sorted(counts.items(), reverse=True), shards):
@@ -63,5 +65,6 @@ def test_a_hot_group_a_hot_size_and_odd_rows(spark):
 def test_sample_documents(spark, sample_dir):
     texts = {n: text.encode() for n, text in sample_rows(sample_dir, "documents", "doc_id", "text")}
     rows = rows_of(queries.balanced_shards(spark, sample_dir))
-    assert [row[:4] for row in rows] == [(n, len(t) + 1, crc32(t), "bytes") for n, t in texts.items()]
+    expected = [(n, len(text) + 1, crc32(text), "bytes") for n, text in texts.items()]
+    assert [row[:4] for row in rows] == expected
     assert_scheduled([(texts[row[0]], row[1], *row[4:6]) for row in rows], 8)

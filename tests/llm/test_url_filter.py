@@ -20,7 +20,7 @@ def test_the_longest_rule_wins_and_an_allow_wins_a_tie(spark):
     rules = [*queries.URL_RULES, ("block", "tie.test/"), ("allow", "tie.test/")]
     rules += [("maybe", "test/"), ("block", None)]
     cases = {
-        "https://Blog.EXAMPLE.com/en/1?a#b": ("blog.example.com", "/en/1", "example.com/en/", "block"),
+        "https://B.EXAMPLE.com/en/1?a#b": ("b.example.com", "/en/1", "example.com/en/", "block"),
         "http://www.example.com/en/1": ("www.example.com", "/en/1", "www.example.com/en/", "allow"),
         "http://notexample.com/en/": ("notexample.com", "/en/", "com/", "allow"),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
@@ -48,7 +48,7 @@ def test_a_block_reaches_every_alias_that_no_rule_allows(spark):
         ("http://a.test/x/z/2", canonical("../y/1")),
         ("http://a.test/x/z/3?b=1&c=2", canonical("./2")),
         ("http://a.test/x/z/3", canonical("?b=1&amp;c=2")),
-        ("http://a.test/4", "<meta content='0; URL=/x/y/1' http-equiv='Refresh'>" + "text " * 50_000),
+        ("http://a.test/4", "<meta content='0; URL=/x/y/1' http-equiv='Refresh'>" + "x" * 10**6),
         ("http://b.test/", canonical("https://good.test/copy")),
     ]
     allowed = [

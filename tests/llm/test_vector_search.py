@@ -25,7 +25,8 @@ def test_results_match_brute_force(spark, k, shard_values, block_values):
     vectors += [[random.uniform(-1, 1) for _ in range(7)] for _ in range(130)]
     usable = [*enumerate(vectors), (2, [0.5])]
     unusable = [(-1, None), (-2, [None]), (-3, [math.nan]), (-4, [math.inf]), (-5, [1e30])]
-    rows = table(spark, "vec_id bigint, embedding array<double>", [*usable, *unusable, (None, [1.0])])
+    unusable.append((None, [1.0]))
+    rows = table(spark, "vec_id bigint, embedding array<double>", usable + unusable)
     quantised = quantise(with_clashing_columns(rows))
     asked = [*range(-5, 8), *range(100, 110)]
 
