@@ -6,13 +6,15 @@ keys. Instead, documents are grouped into blocks of bounded size. A block names
 once, the keys are grouped into buckets of bounded size, and the answers are cogrouped with the
 block. A key, however frequent, thus costs one record per block.
 
-The records that go from one group to another travel as one compressed row, called a cell.
+The records that go from one group to another travel as one compressed row, called a cell. Among
+very many groups, cells would shrink to single records. They then take two hops, through a grid of
+relays, so that each group sends and receives only as many cells as the square root of their number.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
-from math import ceil
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +28,12 @@ from assayline.functions.columns import sum_or_zero
 from assayline.llm.arrays import distinct_hashes, run_starts
 from assayline.llm.columns import text_or_empty
 
-CELLS = "target int, source int, kind int, records binary"
+# A negative target is a relay, and a null source means that the cell comes from one. In both cases
+# each record ends with the number that is missing.
+CELLS = "target int, source int, kind int, width int, records binary"
 COUNT_REQUEST = np.dtype([("key", "<u8"), ("count", "<u4")])
 
+_DIRECT_GROUPS = 2048
 _ROW_BYTES = 16
 _SMALLEST_BLOCK_BYTES = 2**19
 
@@ -51,12 +56,18 @@ class Blocks:
         return cls(docs.withColumn("block", block), count)
 
     def ask(self, function: Callable[[int, pa.Table], pa.Table]) -> DataFrame:
-        """The cells that ``function(block, documents)`` makes."""
+        """The cells that ``function(block, documents)`` makes, delivered."""
 
         def ask(key: tuple, docs: pa.Table) -> pa.Table:
             return function(key[0].as_py(), _in_order(docs))
 
-        return self.rows.groupBy("block").applyInArrow(ask, CELLS)
+        return self.deliver(self.rows.groupBy("block").applyInArrow(ask, CELLS))
+
+    def deliver(self, cells: DataFrame) -> DataFrame:
+        """Pass cells through their relays, if they have any, so that each names its real target."""
+        if self.count <= _DIRECT_GROUPS:
+            return cells
+        return cells.groupBy("target", "kind").applyInArrow(_relay, CELLS)
 
     def receive(
         self,
@@ -72,7 +83,7 @@ class Blocks:
         def receive(key: tuple, docs: pa.Table, arrived: pa.Table) -> pa.Table:
             return function(key[0].as_py(), _in_order(docs), arrived)
 
-        both = self.rows.groupBy("block").cogroup(cells.groupBy("target"))
+        both = self.rows.groupBy("block").cogroup(self.deliver(cells).groupBy("target"))
         return both.applyInArrow(receive, schema)
 
 
@@ -88,23 +99,16 @@ def records_of(layout: np.dtype, *columns: np.ndarray | int) -> np.ndarray:
     return records
 
 
-def to_cells(records: np.ndarray, targets: np.ndarray, source: int, kind: int = 0) -> pa.Table:
-    """One cell for each target, with its records in their given order."""
-    if np.any(targets[1:] < targets[:-1]):
-        order = np.argsort(targets, kind="stable")
-        records, targets = records[order], targets[order]
-    firsts = np.flatnonzero(run_starts(targets))
-    as_bytes = records.view(np.uint8).reshape(-1, records.itemsize)
-    compressor = zstandard.ZstdCompressor(level=1)
-    cells = [_pack(compressor, as_bytes[a:b]) for a, b in pairwise([*firsts, len(records)])]
-    return pa.table(
-        {
-            "target": targets[firsts].astype(np.int32),
-            "source": np.full(len(cells), source, np.int32),
-            "kind": np.full(len(cells), kind, np.int32),
-            "records": pa.array(cells, pa.binary()),
-        }
-    )
+def to_cells(
+    records: np.ndarray, targets: np.ndarray, source: int, groups: int, kind: int = 0
+) -> pa.Table:
+    """Cells that take each record to its target, one of ``groups``, and keep the records' order."""
+    rows = records.view(np.uint8).reshape(-1, records.itemsize)
+    if groups <= _DIRECT_GROUPS:
+        return _pack(rows, targets, source, kind)
+    side = isqrt(groups - 1) + 1
+    relays = targets // side * side + source // side
+    return _pack(_tagged(rows, targets), -1 - relays, source, kind)
 
 
 def from_cells(cells: pa.Table, layout: np.dtype, kind: int = 0) -> tuple[np.ndarray, np.ndarray]:
@@ -113,28 +117,26 @@ def from_cells(cells: pa.Table, layout: np.dtype, kind: int = 0) -> tuple[np.nda
     If a block sends ascending keys and each bucket answers record for record, the answers
     therefore line up with the keys and need not repeat them.
     """
-    cells = cells.filter(pc.equal(cells["kind"], kind)).sort_by("source")
-    width = np.dtype(layout).itemsize
-    unpack = zstandard.ZstdDecompressor().decompress
-    parts = [
-        np.frombuffer(unpack(cell), np.uint8).reshape(width, -1).T
-        for cell in cells["records"].to_pylist()
-    ]
-    lengths = np.array([len(part) for part in parts], np.int64)
-    records = np.empty(lengths.sum(), layout)
-    if parts:
-        np.concatenate(parts, out=records.view(np.uint8).reshape(-1, width))
-    return records, np.repeat(cells["source"].to_numpy(), lengths)
+    cells = cells.filter(pc.equal(cells["kind"], kind))
+    if not len(cells):
+        return np.empty(0, layout), np.empty(0, np.int32)
+    rows, sources = _unpack(cells.sort_by("source"))
+    if cells["source"].null_count:
+        rows, sources = _untagged(rows)
+        order = np.argsort(sources, kind="stable")
+        rows, sources = rows[order], sources[order]
+    return rows.reshape(-1).view(layout), sources
 
 
 def request_counts(
     keys: np.ndarray, counts: np.ndarray, block: int, buckets: int, kind: int = 0
 ) -> pa.Table:
     """Cells that add a block's ``counts`` to its ascending, distinct ``keys``."""
-    return to_cells(records_of(COUNT_REQUEST, keys, counts), bucket_of(keys, buckets), block, kind)
+    records = records_of(COUNT_REQUEST, keys, counts)
+    return to_cells(records, bucket_of(keys, buckets), block, buckets, kind)
 
 
-def total_counts(requests: DataFrame) -> DataFrame:
+def total_counts(requests: DataFrame, buckets: int) -> DataFrame:
     """Answer each key of :func:`request_counts` with its sum over all blocks, as an ``int64``."""
 
     def add_up(key: tuple, cells: pa.Table) -> pa.Table:
@@ -142,7 +144,7 @@ def total_counts(requests: DataFrame) -> DataFrame:
         records, blocks = from_cells(cells, COUNT_REQUEST, kind)
         _, index = distinct_hashes(records["key"])
         totals = np.bincount(index, records["count"]).astype(np.int64)
-        return to_cells(totals[index], blocks, bucket, kind)
+        return to_cells(totals[index], blocks, bucket, buckets, kind)
 
     return requests.groupBy("target", "kind").applyInArrow(add_up, CELLS)
 
@@ -151,10 +153,55 @@ def _in_order(docs: pa.Table) -> pa.Table:
     return docs.sort_by([(name, "ascending") for name in ("doc_id", "text")])
 
 
-def _pack(compressor: zstandard.ZstdCompressor, records: np.ndarray) -> bytes:
+def _relay(key: tuple, cells: pa.Table) -> pa.Table:
+    target, kind = (part.as_py() for part in key)
+    if target >= 0:
+        return cells
+    rows, sources = _unpack(cells)
+    rows, targets = _untagged(rows)
+    return _pack(_tagged(rows, sources), targets, None, kind)
+
+
+def _tagged(rows: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    return np.hstack([rows, numbers.astype("<i4").view(np.uint8).reshape(-1, 4)])
+
+
+def _untagged(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return rows[:, :-4], rows[:, -4:].ravel().view("<i4")
+
+
+def _pack(rows: np.ndarray, targets: np.ndarray, source: int | None, kind: int) -> pa.Table:
+    if np.any(targets[1:] < targets[:-1]):
+        order = np.argsort(targets, kind="stable")
+        rows, targets = rows[order], targets[order]
+    firsts = np.flatnonzero(run_starts(targets))
+    compressor = zstandard.ZstdCompressor(level=1)
+    cells = [_compress(compressor, rows[a:b]) for a, b in pairwise([*firsts, len(rows)])]
+    shared = {"source": source, "kind": kind, "width": rows.shape[1]}
+    return pa.table(
+        {
+            "target": targets[firsts].astype(np.int32),
+            **{name: pa.array([value] * len(cells), pa.int32()) for name, value in shared.items()},
+            "records": pa.array(cells, pa.binary()),
+        }
+    )
+
+
+def _unpack(cells: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    width, decompress = cells["width"][0].as_py(), zstandard.ZstdDecompressor().decompress
+    parts = [
+        np.frombuffer(decompress(cell), np.uint8).reshape(width, -1).T
+        for cell in cells["records"].to_pylist()
+    ]
+    lengths = [len(part) for part in parts]
+    rows = np.concatenate(parts, out=np.empty((sum(lengths), width), np.uint8))
+    return rows, np.repeat(cells["source"].to_numpy(), lengths)
+
+
+def _compress(compressor: zstandard.ZstdCompressor, rows: np.ndarray) -> bytes:
     """Compress each byte position on its own: most are nearly constant, and the rest random."""
-    stream = compressor.compressobj(records.size)
+    stream = compressor.compressobj(rows.size)
     parts = []
-    for plane in np.ascontiguousarray(records.T):
+    for plane in np.ascontiguousarray(rows.T):
         parts += [stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
     return b"".join(parts) + stream.flush()

@@ -70,7 +70,7 @@ def score_documents(
     requests = blocks.ask(partial(_request_ngrams, order, spare_bits, blocks.count))
     sizes = requests.groupBy("target", "kind").applyInArrow(_corpus_size, "n bigint, v bigint")
     size = sizes.agg(F.struct(F.sum("n").alias("n"), F.sum("v").alias("v"))).scalar()
-    answers = total_counts(requests).withColumn("corpus", size)
+    answers = total_counts(requests, blocks.count).withColumn("corpus", size)
     return blocks.receive(answers, partial(_score_block, order, spare_bits, prior), SCORES)
 
 

@@ -188,7 +188,8 @@ class _Linker:
         list with the most room to spare, and so the likeliest partner of all.
         """
         blocks = Blocks.of(texts.withColumnRenamed("node", "doc_id"), _BLOCK_BYTES)
-        counts = total_counts(blocks.ask(partial(_count_shingles, self.similarity, blocks.count)))
+        requests = blocks.ask(partial(_count_shingles, self.similarity, blocks.count))
+        counts = total_counts(requests, blocks.count)
         postings = blocks.receive(counts, partial(_rarest_shingles, self.similarity), _POSTINGS)
         postings = self.scratch.store(postings)
         centres = postings.groupBy("shingle").agg(

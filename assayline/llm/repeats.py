@@ -86,14 +86,17 @@ def find_repeats(
     verdicts = (
         blocks.ask(partial(_report_anchors, length, count))
         .groupBy("target")
-        .applyInArrow(lambda cells: _judge_anchors(anchor_fragments, cells), CELLS)
+        .applyInArrow(lambda cells: _judge_anchors(count, anchor_fragments, cells), CELLS)
     )
-    repeats = (
+    in_shards = (
         blocks.receive(verdicts, partial(_send_fragments, length, count), _FRAGMENTS)
         .groupBy("shard")
         .applyInArrow(lambda rows: _sort_shards(length, count, shard_bytes, rows), CELLS)
+    )
+    repeats = (
+        blocks.deliver(in_shards)
         .groupBy("target")
-        .applyInArrow(_compare_salts, CELLS)
+        .applyInArrow(lambda cells: _compare_salts(count, cells), CELLS)
     )
     schema = StructType([*blocks.rows.schema, *StructType.fromDDL(f"spans {SPANS}")])
     found = blocks.receive(repeats, partial(_collect_spans, length), schema)
@@ -190,10 +193,10 @@ def _report_anchors(length: int, buckets: int, block: int, docs: pa.Table) -> pa
     variants = np.bincount(np.cumsum(firsts) - 1, distinct * (1 + found.recurs))
     anchors = found.anchors[firsts]
     records = records_of(_ANCHOR, anchors, found.contents[firsts], found.doc_ids[firsts], variants)
-    return to_cells(records, bucket_of(anchors, buckets), block)
+    return to_cells(records, bucket_of(anchors, buckets), block, buckets)
 
 
-def _judge_anchors(anchor_fragments: int, cells: pa.Table) -> pa.Table:
+def _judge_anchors(groups: int, anchor_fragments: int, cells: pa.Table) -> pa.Table:
     """Tell each block over how many salts an anchor is sorted, or else if its copy comes later."""
     records, blocks = from_cells(cells, _ANCHOR)
     order = np.argsort(records["anchor"])
@@ -206,7 +209,7 @@ def _judge_anchors(anchor_fragments: int, cells: pa.Table) -> pa.Table:
     later = ~_earliest(firsts, records["doc_id"], blocks[order].astype(np.int64))
     verdicts = np.empty(len(records), _VERDICT)
     verdicts[order] = records_of(_VERDICT, later & ~contested, salts * contested)
-    return to_cells(verdicts, blocks, cells["target"][0].as_py())
+    return to_cells(verdicts, blocks, cells["target"][0].as_py(), groups)
 
 
 def _send_fragments(
@@ -255,8 +258,9 @@ def _sort_shards(length: int, buckets: int, shard_bytes: int, rows: pa.Table) ->
 
     starts, stops = map(np.concatenate, zip(*runs))
     windows = np.concatenate(undecided)
-    to_compare = to_cells(windows, bucket_of(windows["content"], buckets), source, _UNDECIDED)
-    return pa.concat_tables([_repeat_cells(starts, stops, source), to_compare])
+    targets = bucket_of(windows["content"], buckets)
+    to_compare = to_cells(windows, targets, source, buckets, _UNDECIDED)
+    return pa.concat_tables([_repeat_cells(starts, stops, source, buckets), to_compare])
 
 
 def _sort_shard(fragments: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -281,12 +285,12 @@ def _sort_shard(fragments: pa.Table, length: int) -> tuple[np.ndarray, np.ndarra
     return places[~first], records_of(_WINDOW, contents, anchors, doc_ids[unsure], places[unsure])
 
 
-def _compare_salts(cells: pa.Table) -> pa.Table:
+def _compare_salts(groups: int, cells: pa.Table) -> pa.Table:
     windows, _ = from_cells(cells, _WINDOW, _UNDECIDED)
     windows = windows[np.argsort(chain(windows["content"], windows["anchor"]))]
     firsts = run_starts(windows["content"], windows["anchor"])
     repeats = windows["place"][~_earliest(firsts, windows["doc_id"], windows["place"])]
-    found = _repeat_cells(*merge_spans(repeats, repeats + 1), cells["target"][0].as_py())
+    found = _repeat_cells(*merge_spans(repeats, repeats + 1), cells["target"][0].as_py(), groups)
     return pa.concat_tables([found, cells.filter(pc.equal(cells["kind"], _REPEATS))])
 
 
@@ -300,9 +304,9 @@ def _collect_spans(length: int, block: int, docs: pa.Table, cells: pa.Table) ->
     return docs.append_column("spans", list_column(owners, spans, len(docs)))
 
 
-def _repeat_cells(starts: np.ndarray, stops: np.ndarray, source: int) -> pa.Table:
+def _repeat_cells(starts: np.ndarray, stops: np.ndarray, source: int, groups: int) -> pa.Table:
     runs = records_of(_RUN, starts & 0xFFFFFFFF, stops - starts)
-    return to_cells(runs, starts >> 32, source, _REPEATS)
+    return to_cells(runs, starts >> 32, source, groups, _REPEATS)
 
 
 def _earliest(firsts: np.ndarray, doc_ids: np.ndarray, places: np.ndarray) -> np.ndarray:

@@ -57,6 +57,7 @@ def made_up_rows():
     return [*enumerate(texts), (None, "the of"), (7, "of"), (7, "of")]
 
 
+@pytest.mark.usefixtures("early_relays")
 @pytest.mark.parametrize(("order", "block_bytes"), [(1, 10**6), (3, 10**6), (3, 3000), (5, 9000)])
 def test_scores_match_the_recursive_definition(spark, order, block_bytes):
     rows = made_up_rows()

@@ -39,6 +39,7 @@ def test_suffixes_and_common_prefixes(pieces):
     assert permuted_common_prefixes(data, suffixes)[suffixes].tolist() == shared
 
 
+@pytest.mark.usefixtures("early_relays")
 @pytest.mark.parametrize(
     "options",
     [
