@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -56,18 +56,12 @@ class Blocks:
         return cls(docs.withColumn("block", block), count)
 
     def ask(self, function: Callable[[int, pa.Table], pa.Table]) -> DataFrame:
-        """The cells that ``function(block, documents)`` makes, delivered."""
+        """The cells that ``function(block, documents)`` makes."""
 
         def ask(key: tuple, docs: pa.Table) -> pa.Table:
             return function(key[0].as_py(), _in_order(docs))
 
-        return self.deliver(self.rows.groupBy("block").applyInArrow(ask, CELLS))
-
-    def deliver(self, cells: DataFrame) -> DataFrame:
-        """Pass cells through their relays, if they have any, so that each names its real target."""
-        if self.count <= _DIRECT_GROUPS:
-            return cells
-        return cells.groupBy("target", "kind").applyInArrow(_relay, CELLS)
+        return send(self.rows.groupBy("block"), ask, self.count)
 
     def receive(
         self,
@@ -83,10 +77,18 @@ class Blocks:
         def receive(key: tuple, docs: pa.Table, arrived: pa.Table) -> pa.Table:
             return function(key[0].as_py(), _in_order(docs), arrived)
 
-        both = self.rows.groupBy("block").cogroup(self.deliver(cells).groupBy("target"))
+        both = self.rows.groupBy("block").cogroup(cells.groupBy("target"))
         return both.applyInArrow(receive, schema)
 
 
+def send(senders: GroupedData, function: Callable[..., pa.Table], groups: int) -> DataFrame:
+    """The cells that ``function`` makes of each group, past any relay and so with real targets."""
+    cells = senders.applyInArrow(function, CELLS)
+    if groups <= _DIRECT_GROUPS:
+        return cells
+    return cells.groupBy("target", "kind").applyInArrow(_relay, CELLS)
+
+
 def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
     """Deal 64-bit hashes into buckets, so that ascending keys have ascending buckets."""
     return ((keys >> 32) * np.uint64(buckets) >> 32).astype(np.int32)
@@ -146,7 +148,7 @@ def total_counts(requests: DataFrame, buckets: int) -> DataFrame:
         totals = np.bincount(index, records["count"]).astype(np.int64)
         return to_cells(totals[index], blocks, bucket, buckets, kind)
 
-    return requests.groupBy("target", "kind").applyInArrow(add_up, CELLS)
+    return send(requests.groupBy("target", "kind"), add_up, buckets)
 
 
 def _in_order(docs: pa.Table) -> pa.Table:

@@ -36,7 +36,7 @@ from assayline.llm.arrays import (
     run_starts,
     struct_column,
 )
-from assayline.llm.blocks import CELLS, Blocks, bucket_of, from_cells, records_of, to_cells
+from assayline.llm.blocks import Blocks, bucket_of, from_cells, records_of, send, to_cells
 from assayline.llm.columns import SPANS, cut_spans, neutral_names
 from assayline.llm.induced_sorting import permuted_common_prefixes, suffix_array
 from assayline.llm.texts import hash_spans, joined_bytes
@@ -83,21 +83,12 @@ def find_repeats(
     blocks = Blocks.of(docs.toDF(*names), block_bytes)
     count = blocks.count
 
-    verdicts = (
-        blocks.ask(partial(_report_anchors, length, count))
-        .groupBy("target")
-        .applyInArrow(lambda cells: _judge_anchors(count, anchor_fragments, cells), CELLS)
-    )
-    in_shards = (
-        blocks.receive(verdicts, partial(_send_fragments, length, count), _FRAGMENTS)
-        .groupBy("shard")
-        .applyInArrow(lambda rows: _sort_shards(length, count, shard_bytes, rows), CELLS)
-    )
-    repeats = (
-        blocks.deliver(in_shards)
-        .groupBy("target")
-        .applyInArrow(lambda cells: _compare_salts(count, cells), CELLS)
-    )
+    reports = blocks.ask(partial(_report_anchors, length, count)).groupBy("target")
+    verdicts = send(reports, lambda cells: _judge_anchors(count, anchor_fragments, cells), count)
+    fragments = blocks.receive(verdicts, partial(_send_fragments, length, count), _FRAGMENTS)
+    shards = fragments.groupBy("shard")
+    outcomes = send(shards, lambda rows: _sort_shards(length, count, shard_bytes, rows), count)
+    repeats = send(outcomes.groupBy("target"), lambda cells: _compare_salts(count, cells), count)
     schema = StructType([*blocks.rows.schema, *StructType.fromDDL(f"spans {SPANS}")])
     found = blocks.receive(repeats, partial(_collect_spans, length), schema)
     return found.drop("block").toDF(*docs.columns, "spans")
