@@ -1,6 +1,8 @@
 """Turning columns of text into token ids inside a task."""
 
-from itertools import chain
+from array import array
+from collections.abc import Iterable
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -8,56 +10,94 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from assayline.llm.arrays import offsets_of
-from assayline.llm.texts import Texts, row_slices, split_words
+from assayline.llm.texts import Texts, split_words
 
 _KEEP_CASE = bytes(32 if bytes([byte]).isspace() else byte for byte in range(256))
-_PROBE = "  Two  words,\tit's\r\n1 2\x0b3\x0c. . e\u0301 \u0301a "
-_ENCODE_BYTES = 2**15
+
+# The small letters of Latin-1, which Unicode normalization leaves alone, and closing punctuation.
+_LETTERS = ascii_lowercase + "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+_MARKS = '.,;:!?)"#$%&*'
+_ANY_CASE = _LETTERS + _LETTERS[:-1].upper()
+
+_PROBE = f"  Two  words,\tit's\r\n1 2\x0b3\x0c. é ́a {_ANY_CASE}{_MARKS} " + " ".join(
+    letter + mark for letter in "aÉ" for mark in _MARKS
+)
 
 
 class Encoder:
     """A ``tokenizers`` tokenizer that adds no special tokens, and never pads or truncates.
 
-    If the tokenizer ignores white space, each different word is encoded once, and the ids of up
-    to ``cached_words`` words are remembered between calls. That is several times faster.
+    Some tokenizers fold case and split at white space and punctuation. If a probe shows that, each
+    different word is encoded only once, and up to ``cached_words`` are remembered between calls.
+    A word of plain letters then goes straight to the tokenizer's model, since normalizing and
+    splitting would only respell it. This gives the same ids in a small part of the time.
     """
 
-    def __init__(self, definition: str, cached_words: int = 600_000) -> None:
+    def __init__(self, definition: str, cached_words: int = 500_000) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        whole, words = (self._encode(pa.array(texts)) for texts in ([_PROBE], _PROBE.split()))
-        self._by_word = whole.flatten().equals(words.flatten())
         self._cached_words = cached_words
-        self._words, self._word_ids = pa.array([], pa.binary()), whole[:0]
+        self._words, self._word_ids = pa.array([], pa.string()), _lists([])
+        splitter, probe = self._tokenizer.pre_tokenizer, pa.array([_PROBE])
+        self._spelling = {
+            ord(letter): splitter.pre_tokenize_str(letter)[0][0] for letter in _LETTERS if splitter
+        }
+        self._by_word = self._encode_by_word(probe).equals(self._encode_whole(probe))
 
     def encode(self, texts: Texts) -> pa.LargeListArray:
         """The ids of each text; none for a null."""
-        if not self._by_word:
-            return self._encode(texts.fill_null(""))
+        return self._encode_by_word(texts) if self._by_word else self._encode_whole(texts)
+
+    def _encode_whole(self, texts: Texts) -> pa.LargeListArray:
+        raw = texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)
+        decoded = (text.decode(errors="replace") for text in raw)
+        encode = self._tokenizer.encode
+        return _lists(encode(text, add_special_tokens=False).ids for text in decoded)
+
+    def _encode_by_word(self, texts: Texts) -> pa.LargeListArray:
         words = split_words(texts, _KEEP_CASE)
         numbers, vocabulary = words.numbered()
-        entry = np.full(len(vocabulary) + 1, -1)
-        cached = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
+        parts = pa.concat_arrays(_stems_and_marks(vocabulary.view(pa.string()))).dictionary_encode()
+        in_pairs = parts.indices.to_numpy().reshape(2, -1).T.ravel()
+        per_part = self._look_up(parts.dictionary).take(in_pairs)
+        per_word = pa.LargeListArray.from_arrays(per_part.offsets[::2], per_part.values)
+        in_order = per_word.take(numbers)
+        offsets = in_order.offsets.take(offsets_of(words.counts))
+        return pa.LargeListArray.from_arrays(offsets, in_order.values)
+
+    def _look_up(self, words: pa.Array) -> pa.LargeListArray:
+        """The ids of distinct words, of which only those that aren't cached are encoded."""
+        entry = np.full(len(words) + 1, -1)
+        cached = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         entry[cached] = np.arange(len(cached))
         unseen = np.flatnonzero(entry[:-1] < 0)
-        entry[unseen] = len(cached) + np.arange(len(unseen))
-        new_words = vocabulary.take(unseen)
-        word_ids = pa.concat_arrays([self._word_ids, self._encode(new_words)])
-        self._words = pa.concat_arrays([self._words, new_words])[: self._cached_words]
+        is_plain = np.asarray(pc.match_substring_regex(words.take(unseen), f"^[{_LETTERS}]+$"))
+        plain, other = unseen[is_plain], unseen[~is_plain]
+        entry[np.append(plain, other)] = len(self._words) + np.arange(len(unseen))
+        plain, other = words.take(plain), words.take(other)
+
+        tokenize = self._tokenizer.model.tokenize
+        respelled = " ".join(np.asarray(plain)).translate(self._spelling).split()
+        plain_ids = _lists([token.id for token in tokenize(word)] for word in respelled)
+        word_ids = pa.concat_arrays([self._word_ids, plain_ids, self._encode_whole(other)])
+        self._words = pa.concat_arrays([self._words, plain, other])[: self._cached_words]
         self._word_ids = word_ids[: self._cached_words]
+        return word_ids.take(entry[:-1])
+
+
+def _stems_and_marks(words: pa.Array) -> list[pa.Array]:
+    """Split plain words into their letters, in lower case, and their closing punctuation."""
+    stems = pc.ascii_rtrim(words, _MARKS)
+    is_plain = pc.match_substring_regex(stems, f"^[{_ANY_CASE}]+$")
+    plain_words = pc.if_else(is_plain, words, "")
+    lowered = pc.utf8_lower(pc.if_else(is_plain, stems, ""))
+    return [pc.if_else(is_plain, lowered, words), pc.utf8_ltrim(plain_words, _ANY_CASE)]
+
 
-        per_word = word_ids.take(entry[:-1]).take(numbers)
-        offsets = per_word.offsets.take(offsets_of(words.counts))
-        return pa.LargeListArray.from_arrays(offsets, per_word.values)
-
-    def _encode(self, texts: Texts) -> pa.LargeListArray:
-        ids, lengths = [np.empty(0, np.uint32)], []
-        for rows in row_slices(texts, _ENCODE_BYTES):
-            raw = texts[rows].cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-            batch = [text.decode(errors="replace") for text in raw]
-            encoded = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            lists = [encoding.ids for encoding in encoded]
-            lengths += map(len, lists)
-            ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
-        return pa.LargeListArray.from_arrays(offsets_of(np.array(lengths, int)), np.concatenate(ids))
+def _lists(lists: Iterable[list[int]]) -> pa.LargeListArray:
+    values, offsets = array("I"), array("q", [0])
+    for ids in lists:
+        values.fromlist(ids)
+        offsets.append(len(values))
+    return pa.LargeListArray.from_arrays(np.array(offsets), np.array(values, np.uint32))
