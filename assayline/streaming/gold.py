@@ -42,7 +42,7 @@ def start_gold(lake: Lake) -> list[StreamingQuery]:
 
 
 def _prepare_daily(lake: Lake) -> Callable[[], StreamingQuery]:
-    job = EpochJob(lake, "gold", f"{lake.checkpoint('gold')}/daily")
+    job = EpochJob(lake, "gold", f"{lake.checkpoint('gold')}/daily_totals")
     rows = _observed(job.follow(lake.silver, can_start_over=True), *_USER_DAY, "amount")
     user_days = Table(lake.spark, f"{job.checkpoint.path}/user_days", _USER_DAYS)
     return partial(job.start, rows, partial(_stage_days, lake, user_days, job.starts_over()))
