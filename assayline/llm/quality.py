@@ -9,8 +9,9 @@ A text's features are which words it holds, how large a share of its tokens has
 ``Aaa,`` or ``AAA!!``), and how varied its words are.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +30,7 @@ from assayline.session import Scratch
 _HASH_BITS = 22
 _SLICE_BYTES = 2**20
 _FEATURES = "slots array<int>, values array<float>"
+_MODEL = "grades array<double>, thresholds array<double>, slots array<long>, weights array<double>"
 
 _LEARNING_RATE = 1.5
 _LEAST_EFFECT = 0.15
@@ -68,7 +70,7 @@ def fit_ordinal_model(
 ) -> OrdinalModel:
     """Learn from the documents that ``ratings`` (``doc_id``, numeric ``grade``) covers.
 
-    The fit runs on a sample chosen by a hash of the id: at most ``max_rows`` whole documents with
+    One task fits a sample chosen by a hash of the id: at most ``max_rows`` whole documents with
     at most ``max_values`` feature values between them. ``sparsity`` is the L1 penalty. Ratings
     with a null id or a grade that is null or not finite are ignored, and each different grade of
     one document is an example.
@@ -86,15 +88,9 @@ def fit_ordinal_model(
         sizes = sizes.orderBy(*luck).limit(max_rows)
         used = sizes.withColumn("used", F.sum("size").over(Window.orderBy(*luck)))
         sample = join_lookup(sample, used.where(F.col("used") <= max_values), ["doc_id", "grade"])
-        examples = sample.select("used", "grade", "slots", "values").toArrow().sort_by("used")
-
-    slots = examples["slots"].combine_chunks()
-    features = _Features(
-        pc.list_parent_indices(slots).to_numpy(),
-        slots.flatten().to_numpy(),
-        examples["values"].combine_chunks().flatten().to_numpy(),
-    )
-    return _fit(features, examples["grade"].to_numpy(), sparsity, steps)
+        examples = sample.repartition(1).sortWithinPartitions("used", "slots")
+        fitted = examples.mapInArrow(partial(_fit_examples, sparsity, steps), _MODEL).collect()
+    return OrdinalModel(*map(np.array, fitted[0] if fitted else ([], [], [], [])))
 
 
 def grade_documents(
@@ -191,6 +187,20 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * x)
 
 
+def _fit_examples(
+    sparsity: float, steps: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    parts = []
+    for batch in batches:
+        slots, values = batch["slots"], batch["values"]
+        parts.append((batch["grade"], slots.value_lengths(), slots.flatten(), values.flatten()))
+    ratings, lengths, slots, values = map(np.concatenate, zip(*parts, strict=True))
+    parts.clear()
+    rows = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+    model = _fit(_Features(rows, slots, values), ratings, sparsity, steps)
+    yield pa.record_batch({name: [array] for name, array in vars(model).items()})
+
+
 def _fit(features: _Features, ratings: np.ndarray, sparsity: float, steps: int) -> OrdinalModel:
     """Maximize the penalized likelihood by proximal gradient steps with Adam's step sizes."""
     grades, levels = np.unique(ratings, return_inverse=True)
