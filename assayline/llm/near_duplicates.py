@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from assayline.llm.arrays import distinct_hashes, list_column, run_starts, struct_column
 from assayline.llm.blocks import Blocks, from_cells, request_counts, total_counts
-from assayline.llm.columns import fingerprint, sliced_udf, text_or_empty, unused_name
+from assayline.llm.columns import fingerprint, neutral_names, sliced_udf, text_or_empty
 from assayline.llm.dart_minhash import (
     MAX_TEXTS,
     WeightedSets,
@@ -76,15 +76,13 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     All columns are kept as they are.
     """
-    key = unused_name(docs, "fingerprint")
-    names = [f"_{i}" for i in range(len(docs.columns))]
-    doc_id = F.col(names[docs.columns.index("doc_id")])
-    rows = docs.withColumn(key, fingerprint(text_or_empty())).toDF(*names, "fingerprint")
+    names = neutral_names(docs, "doc_id", "text")
+    rows = docs.toDF(*names).withColumn("fingerprint", fingerprint(text_or_empty()))
     losers = _text_classes(docs, similarity).where(~F.col("is_first")).select("fingerprint")
     return (
         join_lookup(rows, losers, ["fingerprint"], "left_anti")
         .groupBy("fingerprint")
-        .agg(F.min_by(F.struct(*names), F.struct(doc_id.isNull(), doc_id)).alias("row"))
+        .agg(F.min_by(F.struct(*names), F.struct(F.isnull("doc_id"), "doc_id")).alias("row"))
         .select("row.*")
         .toDF(*docs.columns)
     )
@@ -95,7 +93,7 @@ def _text_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     rows = docs.select("doc_id", "text", fingerprint(text_or_empty()).alias("fingerprint"))
     with Scratch(docs.sparkSession, "near-duplicates") as scratch:
         nodes = scratch.store(_signed_nodes(rows, similarity))
-        stars = scratch.store(_bucket_stars(nodes))
+        stars = scratch.store(_bucket_stars(nodes, scratch))
         wanted = nodes.join(stars.select("node").distinct(), "node").select("fingerprint", "node")
         texts = join_lookup(rows.select("fingerprint", "text"), wanted, ["fingerprint"])
         texts = scratch.store(texts.select("node", "text").dropDuplicates(["node"]))
@@ -132,7 +130,7 @@ def _signed_nodes(rows: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _bucket_stars(nodes: DataFrame) -> DataFrame:
+def _bucket_stars(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     """The members of all shared buckets, each with its bucket's lightest node as ``other``."""
     lightness = F.shiftleft(F.floor("weight"), 32) + F.crc32("fingerprint")
     members = nodes.select("node", lightness.alias("order"), F.explode("buckets").alias("bucket"))
@@ -141,8 +139,7 @@ def _bucket_stars(nodes: DataFrame) -> DataFrame:
         .agg(F.min_by("node", "order").alias("other"), F.count("*").alias("size"))
         .where(F.col("size") > 1)
     )
-    # A hot bucket is pre-aggregated above, and split here by the adaptive skew join.
-    return members.drop("order").join(leaders.hint("shuffle_hash"), "bucket")
+    return join_lookup(members.drop("order"), scratch.store(leaders), ["bucket"])
 
 
 @dataclass(frozen=True)
@@ -155,8 +152,9 @@ class _Linker:
 
     def components(self, stars: DataFrame) -> DataFrame:
         compared = self._compare(stars)
-        failed = stars.where(F.col("size") > 2).join(compared.where("NOT similar"), ["node", "other"])
-        unsettled = stars.join(failed.select("bucket").distinct(), "bucket").select("node")
+        crowds = stars.where(F.col("size") > 2)
+        failed = crowds.join(compared.where("NOT similar"), ["node", "other"]).select("bucket")
+        unsettled = join_lookup(crowds, failed.distinct(), ["bucket"]).select("node")
         unsettled = self.scratch.store(self.texts.join(unsettled.distinct(), "node"))
         if unsettled.isEmpty():
             return connected_components(_links(compared))
@@ -166,7 +164,9 @@ class _Linker:
         compared = compared.union(self._compare(untried))
         components = connected_components(_links(compared))
 
-        rest = self.scratch.store(_pairs_across_classes(postings, components, self.scratch))
+        labelled = postings.join(components, "node", "left")
+        labelled = labelled.withColumn("component", F.coalesce("component", "node"))
+        rest = self.scratch.store(_pairs_across_classes(self.scratch.store(labelled)))
         links = rest if rest.isEmpty() else _links(self._compare(rest))
         return components if links.isEmpty() else connected_components(components.union(links))
 
@@ -176,8 +176,8 @@ class _Linker:
             partial(_are_similar, self.similarity), "boolean", _SLICE_BYTES, MAX_TEXTS // 2
         )
         pairs = pairs.select("node", "other").where(F.col("node") != F.col("other")).distinct()
-        others = self.texts.toDF("other", "other_text").hint("shuffle_hash")
-        both = pairs.join(others, "other").join(self.texts.hint("shuffle_hash"), "node")
+        others = self.texts.toDF("other", "other_text")
+        both = join_salted(pairs, others, ["other"]).join(self.texts.hint("merge"), "node")
         similar = compare("text", "other_text").alias("similar")
         return self.scratch.store(both.select("node", "other", similar))
 
@@ -198,8 +198,8 @@ class _Linker:
             F.max("reach").alias("other_reach"),
             F.count("*").alias("size"),
         )
-        listed = postings.join(centres.where(F.col("size") > 1), "shingle").where(_within_reach())
-        return self.scratch.store(listed.select(*postings.columns, "other"))
+        listed = join_lookup(postings, centres.where(F.col("size") > 1), ["shingle"])
+        return self.scratch.store(listed.where(_within_reach()).select(*postings.columns, "other"))
 
 
 def _links(compared: DataFrame) -> DataFrame:
@@ -210,17 +210,15 @@ def _within_reach() -> Column:
     return (F.col("other_weight") <= F.col("reach")) & (F.col("weight") <= F.col("other_reach"))
 
 
-def _pairs_across_classes(postings: DataFrame, components: DataFrame, scratch: Scratch) -> DataFrame:
+def _pairs_across_classes(labelled: DataFrame) -> DataFrame:
     """The pairs that no bound rules out and that would join two classes.
 
     One node of such a pair is a stray, outside the class of its list's centre. Few nodes are.
     """
-    labelled = postings.join(components, "node", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "node"))
-    labelled = scratch.store(labelled)
     is_centre = F.col("node") == F.col("other")
     members = labelled.where(~is_centre).select("shingle", "node", "weight", "reach", "component")
-    strays = members.join(labelled.where(is_centre), ["shingle", "component"], "left_anti")
+    centres = labelled.where(is_centre).select("shingle", "component")
+    strays = join_lookup(members, centres, centres.columns, "left_anti")
     strays = strays.select(*members.columns).toDF(
         "shingle", "other", "other_weight", "other_reach", "other_component"
     )
