@@ -31,8 +31,8 @@ from assayline.llm.columns import text_or_empty
 # A negative target is a relay, and a null source means that the cell comes from one. In both cases
 # each record ends with the number that is missing.
 CELLS = "target int, source int, kind int, width int, records binary"
-COUNT_REQUEST = np.dtype([("key", "<u8"), ("count", "<u4")])
 
+_COUNT_REQUEST = np.dtype([("gap", "<u8"), ("count", "<u4")])
 _DIRECT_GROUPS = 2048
 _ROW_BYTES = 16
 _SMALLEST_BLOCK_BYTES = 2**19
@@ -134,8 +134,17 @@ def request_counts(
     keys: np.ndarray, counts: np.ndarray, block: int, buckets: int, kind: int = 0
 ) -> pa.Table:
     """Cells that add a block's ``counts`` to its ascending, distinct ``keys``."""
-    records = records_of(COUNT_REQUEST, keys, counts)
-    return to_cells(records, bucket_of(keys, buckets), block, buckets, kind)
+    targets = bucket_of(keys, buckets)
+    gaps = np.where(run_starts(targets), keys, keys - np.roll(keys, 1))
+    return to_cells(records_of(_COUNT_REQUEST, gaps, counts), targets, block, buckets, kind)
+
+
+def requested_counts(cells: pa.Table, kind: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys and counts that :func:`request_counts` sent to a bucket, and the block of each."""
+    records, blocks = from_cells(cells, _COUNT_REQUEST, kind)
+    firsts, keys = np.flatnonzero(run_starts(blocks)), np.cumsum(records["gap"])
+    keys -= np.repeat(keys[firsts] - records["gap"][firsts], np.diff(firsts, append=len(keys)))
+    return keys, records["count"], blocks
 
 
 def total_counts(requests: DataFrame, buckets: int) -> DataFrame:
@@ -143,9 +152,9 @@ def total_counts(requests: DataFrame, buckets: int) -> DataFrame:
 
     def add_up(key: tuple, cells: pa.Table) -> pa.Table:
         bucket, kind = (part.as_py() for part in key)
-        records, blocks = from_cells(cells, COUNT_REQUEST, kind)
-        _, index = distinct_hashes(records["key"])
-        totals = np.bincount(index, records["count"]).astype(np.int64)
+        keys, counts, blocks = requested_counts(cells, kind)
+        _, index = distinct_hashes(keys)
+        totals = np.bincount(index, counts).astype(np.int64)
         return to_cells(totals[index], blocks, bucket, buckets, kind)
 
     return send(requests.groupBy("target", "kind"), add_up, buckets)

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayline.llm.arrays import chain, distinct_hashes, offsets_of, owners_of, ranges, sum_by
-from assayline.llm.blocks import COUNT_REQUEST, Blocks, from_cells, request_counts, total_counts
+from assayline.llm.blocks import Blocks, from_cells, request_counts, requested_counts, total_counts
 from assayline.llm.texts import BETWEEN_SPACES, split_words
 
 SCORES = (
@@ -188,9 +188,8 @@ def _request_ngrams(
 
 def _corpus_size(cells: pa.Table) -> pa.Table:
     """One bucket's share of the training tokens and of the different ones among them."""
-    words, _ = from_cells(cells, COUNT_REQUEST, kind=1)
-    different = len(pd.unique(words["key"][words["count"] > 0]))
-    return pa.table({"n": [int(words["count"].sum())], "v": [different]})
+    words, counts, _ = requested_counts(cells, kind=1)
+    return pa.table({"n": [int(counts.sum())], "v": [len(pd.unique(words[counts > 0]))]})
 
 
 def _score_block(
