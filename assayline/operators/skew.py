@@ -7,6 +7,7 @@ Two session settings tune this. Neither changes a result:
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,18 +25,25 @@ _DEFAULT_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_WORD = 48
 _FEWEST_WORDS = 1024
 
-# A key that is not among this many largest holds less than a 20,000th of the rows.
-_LARGEST_KEYS = 20_000
+# Hot keys are known by this many bits of their hash, so their table never passes 32 MiB.
+_HOT_HASH_BITS = 22
 
 
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """Count the rows of each key now, and return a test for the keys that need splitting."""
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
-    key_hash = f"xxhash64({', '.join(keys)})"
-    sizes = rows.groupBy(F.expr(key_hash).alias("key_hash")).count()
-    largest = sizes.where(F.col("count") > threshold).orderBy(F.desc("count")).limit(_LARGEST_KEYS)
-    hashes = ", ".join(f"{row.key_hash}L" for row in largest.collect())
-    return F.expr(f"{key_hash} IN ({hashes})") if hashes else F.lit(False)
+    """Count the rows of each key now, and return a test for the keys that need splitting.
+
+    The test is a broadcast join and holds for every hot key, however many there are. It also holds
+    for the rare key that shares a hot key's hash; splitting that one changes no result.
+    """
+    spark, key_hash = rows.sparkSession, F.xxhash64(*keys)
+    threshold = int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+    shortened = partial(F.shiftrightunsigned, numBits=64 - _HOT_HASH_BITS)
+    sizes = rows.groupBy(key_hash.alias("key_hash")).count()
+    hot = sizes.where(F.col("count") > threshold).select(shortened("key_hash").alias("_hot_hash"))
+    hashes = hot.distinct().toArrow()
+    if not len(hashes):
+        return F.lit(False)
+    return shortened(key_hash).isin(F.broadcast(spark.createDataFrame(hashes)))
 
 
 def salt_count(frame: DataFrame) -> int:
@@ -93,7 +101,8 @@ def join_salted(
     # The input partition spreads identical rows, and unlike a random number it is the same
     # when a lost task is run again.
     salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    copies = lookup.withColumn("_salt", F.sequence(F.lit(0), salts - 1))
+    copies = copies.withColumn("_salt", F.explode("_salt"))
     return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -43,13 +43,27 @@ def test_only_keys_above_the_threshold_are_hot(spark):
     assert set(values_of(rows.where(has_hot_key(rows, ["key"])), "key")) == {"hot"}
 
 
+@pytest.mark.usefixtures("skew_paths")
+def test_any_number_of_hot_keys_is_marked_by_a_hash_join(spark):
+    key = F.when(F.col("id") < 13 * 25_000, F.col("id") % 25_000).otherwise(F.col("id"))
+    rows = spark.range(13 * 25_000 + 1000).select(F.nullif(key, F.lit(0)).alias("key"))
+    is_hot = has_hot_key(rows, ["key"])
+    cold = values_of(rows.where(~is_hot), "key")
+    assert None not in cold and min(cold) >= 25_000 and len(cold) > 950
+    for marked in (rows.where(is_hot), rows.where(~is_hot), rows.select(is_hot)):
+        plan = physical_plan(marked)
+        assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 @pytest.mark.usefixtures("skew_paths")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, how):
     rows = keyed(spark, hot=spread_values(50), unknown=spread_values(20), cold=[1.0])
     lookup = keyed(spark, hot=[7.0, 8.0], cold=[9.0], idle=[0.0]).toDF("key", "found")
     joined = join_lookup(rows, lookup, ["key"], how)
-    assert "Broadcast" not in physical_plan(joined)
+    joins = [line for line in physical_plan(joined).splitlines() if "Join" in line]
+    (with_lookup,) = [line for line in joins if "_hot_hash" not in line]
+    assert "Broadcast" not in with_lookup and "_salt" in with_lookup
     assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
 
 
