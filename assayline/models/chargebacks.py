@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from assayline.functions.money import log_amount
 from assayline.models.logistic import fit_probability
 from assayline.operators.activity import with_recent_activity
-from assayline.operators.skew import join_computed, join_lookup
+from assayline.operators.skew import join_lookup
 from assayline.reports.volumes import with_disputed
 from assayline.session import materialize
 
@@ -53,7 +53,8 @@ def _with_usual_amounts(rows: DataFrame, history: DataFrame) -> DataFrame:
         F.try_divide(F.sum("user_sum"), F.sum("user_rows")).alias("currency_mean")
     )
     rows = join_lookup(rows, users, ["user_id", "currency"], "left")
-    rows = join_computed(rows, currencies, ["currency"], "left")
+    # Silver holds only the allowed currencies, which bounds the broadcast.
+    rows = rows.join(F.broadcast(currencies), "currency", "left")
     return rows.fillna(0, ["user_rows", "user_sum"])
 
 

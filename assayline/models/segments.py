@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayline.functions.money import log_amount
-from assayline.operators.skew import join_computed
 from assayline.session import cached, materialize
 
 SEGMENTS = 4
@@ -39,8 +38,9 @@ def user_features(silver: DataFrame) -> DataFrame:
     sums = materialize(sums, "user-habits")
     usual = sums.groupBy("currency").agg((F.sum("size") / F.sum("rows")).alias("usual"))
     rows = F.sum("rows")
+    # Silver holds only the allowed currencies, which bounds the broadcast.
     return (
-        join_computed(sums, usual, ["currency"])
+        sums.join(F.broadcast(usual), "currency")
         .groupBy("user_id")
         .agg(
             F.log(rows).alias("log_count"),

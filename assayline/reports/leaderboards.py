@@ -16,30 +16,41 @@ TRAILING_DAYS = 7
 def daily_ranks(silver: DataFrame) -> DataFrame:
     """Every user's daily volume, rank and share per currency, with the rank of the day before.
 
-    Only the distinct sums are ranked, so a price that many users paid is sorted once.
+    A date and currency is ranked in one window, unless it has too many users for one task.
     """
     totals = materialize(gold.user_totals(silver).drop("finite_count"), "user-totals")
-    sums = totals.groupBy(*gold.DAILY, "cents").agg(
-        F.lit(1).alias("step"), add_cents("cents").alias("volume")
-    )
-    band = F.when(has_hot_key(totals, gold.DAILY), -magnitude_band(to_amount("cents")))
-    ranks = running_sums(sums, gold.DAILY, [F.desc("cents")], band, ["step", "volume"]).select(
-        *gold.DAILY,
-        "cents",
-        F.col("running_step").cast("int").alias("rank"),
-        F.try_divide(to_amount("cents"), to_amount("group_volume")).alias("volume_share"),
+    is_hot = has_hot_key(totals, gold.DAILY)
+    by_sum = Window.partitionBy(*gold.DAILY).orderBy(F.desc("cents"))
+    whole_day = by_sum.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = totals.where(~is_hot).withColumns(
+        {"rank": F.dense_rank().over(by_sum), "group_volume": add_cents("cents", whole_day)}
     )
+    hot = totals.where(is_hot)
+    if not hot.isEmpty():
+        ranked = ranked.unionByName(_ranked_in_bands(hot))
 
     own_days = Window.partitionBy("currency", "user_id").orderBy(F.unix_date("event_date"))
-    return join_computed(totals, ranks, [*gold.DAILY, "cents"]).select(
+    return ranked.select(
         *gold.DAILY,
         "user_id",
         to_amount("cents").alias("amount_sum"),
         "tx_count",
         "rank",
         F.max("rank").over(own_days.rangeBetween(-1, -1)).alias("previous_rank"),
-        "volume_share",
+        F.try_divide(to_amount("cents"), to_amount("group_volume")).alias("volume_share"),
+    )
+
+
+def _ranked_in_bands(totals: DataFrame) -> DataFrame:
+    """Add ``rank`` and ``group_volume``. A sum that many users share is sorted only once."""
+    sums = totals.groupBy(*gold.DAILY, "cents").agg(
+        F.lit(1).alias("step"), add_cents("cents").alias("volume")
+    )
+    band = -magnitude_band(to_amount("cents"))
+    ranks = running_sums(sums, gold.DAILY, [F.desc("cents")], band, ["step", "volume"]).select(
+        *gold.DAILY, "cents", F.col("running_step").cast("int").alias("rank"), "group_volume"
     )
+    return join_computed(totals, ranks, [*gold.DAILY, "cents"])
 
 
 def trailing_top_users(
