@@ -31,8 +31,9 @@ URL_RULES = (
     ("block", "net/fr/"),
 )
 
-# Grades of fitness for training: junk, prose that is toxic, and clean prose.
-JUNK, TOXIC, CLEAN = range(3)
+# Grades of fitness for training: harmful, merely useless, and good. Toxic text must be lowest.
+# In a middle grade, many insults would overshoot it, so each could weigh only a little.
+TOXIC, JUNK, CLEAN = range(3)
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
@@ -44,14 +45,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def quality_model(spark: SparkSession, data_dir: str) -> quality.OrdinalModel:
-    """Learn the three grades from the labelled documents."""
+def label_grades(labels: DataFrame) -> DataFrame:
+    """Grade documents by their worst known fault. A null label and no fault give a null grade."""
     grade = (
-        F.when(F.col("quality") == 0, JUNK)
-        .when((F.col("quality") == 1) & (F.col("toxic") == 1), TOXIC)
+        F.when(F.col("toxic") == 1, TOXIC)
+        .when(F.col("quality") == 0, JUNK)
         .when((F.col("quality") == 1) & (F.col("toxic") == 0), CLEAN)
     )
-    ratings = read_table(spark, data_dir, "labels").select("doc_id", grade.alias("grade"))
+    return labels.select("doc_id", grade.alias("grade"))
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> quality.OrdinalModel:
+    """Learn the three grades from the labelled documents."""
+    ratings = label_grades(read_table(spark, data_dir, "labels"))
     return quality.fit_ordinal_model(read_table(spark, data_dir, "documents"), ratings)
 
 

@@ -63,9 +63,17 @@ def test_too_few_grades_to_learn_from(spark, rated, expected):
 def test_held_out_sample_documents(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     docs, labels = (queries.read_table(spark, data_dir, name) for name in ("documents", "labels"))
-    labels = labels.withColumn("grade", F.col("quality") * (2 - F.col("toxic")))
-    model = quality.fit_ordinal_model(docs, labels.where("doc_id % 4 > 0"))
+    model = quality.fit_ordinal_model(docs, queries.label_grades(labels.where("doc_id % 4 > 0")))
     held_out = docs.join(labels.where("doc_id % 4 = 0"), "doc_id")
     graded = quality.grade_documents(held_out, model, queries.CLEAN)
-    kept = dict(rows_of(graded.groupBy("grade").agg(F.avg(F.col("keep").cast("int")))))
-    assert kept[queries.JUNK] < 0.02 and kept[queries.TOXIC] < 0.3 and kept[queries.CLEAN] > 0.98
+    kind = F.expr("CASE WHEN quality = 0 THEN 'junk' WHEN toxic = 1 THEN 'toxic' ELSE 'clean' END")
+    kept = dict(rows_of(graded.groupBy(kind.alias("kind")).agg(F.avg(F.col("keep").cast("int")))))
+    assert kept["junk"] < 0.02 and kept["toxic"] < 0.1 and kept["clean"] > 0.98
+
+
+def test_labels_are_graded_by_their_worst_known_fault(spark):
+    labels = [(1, 1), (0, 1), (None, 1), (0, 0), (0, None), (1, 0), (1, None), (None, 0)]
+    rows = [(doc_id, *label) for doc_id, label in enumerate(labels)]
+    graded = queries.label_grades(table(spark, "doc_id bigint, quality int, toxic int", rows))
+    expected = [*[queries.TOXIC] * 3, *[queries.JUNK] * 2, queries.CLEAN, None, None]
+    assert rows_of(graded) == list(enumerate(expected))
