@@ -20,6 +20,8 @@ _REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Without this, a small cached result keeps one task for every shuffle partition.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Ids and times seldom repeat, and trying dictionaries on them doubles the cost of caching.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 # What Delta Lake's documentation asks of a session, besides its package.

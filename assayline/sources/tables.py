@@ -25,6 +25,9 @@ FILES_OF_ANY_AGE = {"maxFileAge": "1000000d"}
 
 _SUMMARY_WRITERS = 8
 
+# A micro-batch reads only a few files, and tasks can share a file only by its row groups.
+_FOLLOWED_ROW_GROUP_BYTES = 8 * 2**20
+
 _Reader = TypeVar("_Reader", DataFrameReader, DataStreamReader)
 
 
@@ -55,7 +58,8 @@ class Table:
     """A Parquet or Delta table. One that was never written reads as empty.
 
     A ``summary`` table has only a few rows per partition, however large its input. A ``followed``
-    one is read by streams, and logs its rewrites for them.
+    one is read by streams, and logs its rewrites for them. A ``spread`` one is written by the tasks
+    that hold the rows, without a shuffle, which suits writes that fall in few partitions.
     """
 
     spark: SparkSession
@@ -65,6 +69,7 @@ class Table:
     format: str = "parquet"
     summary: bool = False
     followed: bool = False
+    spread: bool = False
 
     @property
     def location(self) -> Location:
@@ -251,7 +256,10 @@ class Table:
         elif self.summary:
             # The cost lies in creating the files, so keep them from being left to a single task.
             rows = rows.repartition(_SUMMARY_WRITERS, self.partition_by)
-        else:
+        elif not self.spread:
             # Rebalancing gathers a small partition in one file and splits a large one over tasks.
             rows = rows.hint("rebalance", *self.partition_columns)
-        return rows.write.format(self.format).partitionBy(*self.partition_columns)
+        writer = rows.write.format(self.format).partitionBy(*self.partition_columns)
+        if self.followed and not file_counts:
+            writer = writer.option("parquet.block.size", _FOLLOWED_ROW_GROUP_BYTES)
+        return writer

@@ -88,7 +88,8 @@ def _uses_state_store(lake: Lake) -> bool:
 
 def _candidates(lake: Lake) -> Table:
     """Each epoch's first copy of the ids that came on time. They count as duplicates so far."""
-    return Table(lake.spark, f"{_checkpoint(lake)}/candidates", schema(SILVER, epoch=LONG), "epoch")
+    path = f"{_checkpoint(lake)}/candidates"
+    return Table(lake.spark, path, schema(SILVER, epoch=LONG), "epoch", spread=True)
 
 
 def _start_id_store(lake: Lake) -> StreamingQuery:

@@ -1,8 +1,10 @@
 import logging
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from assayline.maintenance.reconciliation import ReconciliationError, reconcile
 from assayline.schemas import TRANSACTION
@@ -17,8 +19,10 @@ from tests.helpers import (
     data_files,
     deliver,
     failing,
+    frame,
     naive,
     rows_of,
+    session_settings,
     transaction,
     values_of,
 )
@@ -98,6 +102,29 @@ def test_the_state_store_keeps_the_first_copy_and_accounts_for_every_row(make_la
     ]
 
 
+def test_a_large_micro_batch_reaches_the_state_store_through_several_tasks(spark, make_lake):
+    lake = make_lake(dedup_store="state")
+    ids = sorted(f"t{number}" for number in range(2000))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        run_batch(lake, 1, *map(transaction, ids * 2))
+
+    files = Path(lake.checkpoint("silver")).rglob("candidates/epoch=0/*.parquet")
+    sizes = [pq.read_metadata(file).num_rows for file in files]
+    assert sum(sizes) == len(ids) and max(sizes) < len(ids) / 4
+    assert values_of(lake.silver.read()) == ids
+
+
+def test_several_tasks_can_share_one_file_of_a_followed_table(spark, lake):
+    ids = spark.range(400_000).select(F.sha2(F.col("id").cast("string"), 256).alias("id"))
+    rows = ids.crossJoin(frame(spark, lake.silver.schema, [transaction("t")]))
+    lake.silver.append(rows.withColumn("transaction_id", F.col("id")))
+
+    assert len(data_files(lake.silver)) == 1
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        per_task = values_of(lake.silver.read().groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 400_000 and max(per_task) < 200_000
+
+
 def test_bounded_deduplication_forgets_ids_that_no_longer_block(spark, make_lake):
     lake = make_lake(dedup_scope="bounded")
     times = {"gone": "10:00", "kept": "10:01", "newest": "14:00"}
