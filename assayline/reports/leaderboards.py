@@ -1,5 +1,7 @@
 """Rankings that the daily top 10 cannot give. Equal sums share a rank, and none is skipped."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ from assayline.settings import DEFAULT_DEPTH
 
 TRAILING_DAYS = 7
 
+# About the most copies of daily totals that one task sums and ranks.
+_COPIES_PER_TASK = 1_000_000
+
 
 def daily_ranks(silver: DataFrame) -> DataFrame:
     """Every user's daily volume, rank and share per currency, with the rank of the day before.
@@ -59,10 +64,13 @@ def trailing_top_users(
     """The leaderboard over the ``days`` days that end on each date and currency with rows."""
     ends = F.sequence("event_date", F.date_add("event_date", days - 1))
     # A user's daily totals are brought together first, so the copies for each window are made
-    # and summed again without another shuffle.
+    # and summed again without another shuffle. Spark would size those tasks before the copying,
+    # so their number is set from the most copies that there can be.
+    cores = silver.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(silver.count() * days / _COPIES_PER_TASK), cores)
     windows = (
         gold.user_totals(silver)
-        .repartition("currency", "user_id")
+        .repartition(tasks, "currency", "user_id")
         .withColumn("event_date", F.explode(ends))
         .groupBy(*gold.DAILY, "user_id")
         .agg(add_cents("cents").alias("cents"), F.sum("tx_count").alias("tx_count"))

@@ -1,5 +1,6 @@
 """The operators that spread hot groups give the plain answer, and really do spread them."""
 
+import re
 from itertools import pairwise
 from random import Random
 
@@ -12,6 +13,7 @@ from assayline.operators.messages import decode_messages
 from assayline.operators.ordering import magnitude_band, running_sums, values_at, with_previous
 from assayline.operators.skew import has_hot_key, join_lookup, possible_matches
 from assayline.operators.validation import valid_rows
+from assayline.reports.leaderboards import trailing_top_users
 from assayline.schemas import DOUBLE, LONG, SILVER, STRING, schema
 from assayline.sources import export
 from tests.helpers import (
@@ -129,6 +131,21 @@ def test_copies_and_leaders_are_cut_down_before_the_shuffle(spark, sample_dir):
     assert "Python" not in plan
 
 
+def test_trailing_leaderboards_take_more_tasks_for_more_rows_and_longer_windows(spark):
+    def tasks(rows, days):
+        silver = spark.range(rows).select(
+            F.date_from_unix_date((F.col("id") % 90).cast("int")).alias("event_date"),
+            F.lit("USD").alias("currency"),
+            F.col("id").cast("string").alias("user_id"),
+            F.lit(1.0).alias("amount"),
+        )
+        plan = physical_plan(trailing_top_users(silver, days))
+        (count,) = re.findall(r"user_id#\d+, (\d+)\), REPARTITION_BY_NUM", plan)
+        return int(count)
+
+    assert tasks(600_000_000, 7) == tasks(100_000_000, 42) == 6 * tasks(100_000_000, 7)
+
+
 def test_decoding_needs_no_shuffle_and_parses_the_fields_once(spark, sample_dir):
     plan = physical_plan(decode_messages(export.read_table(spark, sample_dir, export.TOPIC)))
     assert "Exchange" not in plan
